@@ -12,7 +12,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, rfm
+from tillroll.operators import cleaning, cohorts, geography, products, rfm
 from tillroll.settings import dataset_dir
 from tillroll.sources.exports import write_and_reload
 from tillroll.sources.retail_log import read_retail_lines
@@ -71,3 +71,83 @@ def split_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         return df.groupBy("TransactionType").agg(F.count(F.lit(1)).alias("Lines"))
 
     return lines(sales).unionByName(lines(returns))
+
+
+def _identified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.identified_sales(clean_lines(spark, data_dir))
+
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.sales(clean_lines(spark, data_dir))
+
+
+def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, customers and share per invoice country; written as a table."""
+    return _store(spark, data_dir, "country_revenue",
+                  geography.country_revenue(_sales(spark, data_dir)))
+
+
+def top_countries(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n countries with the highest sales revenue."""
+    return geography.top_countries(geography.country_revenue(_sales(spark, data_dir)), n)
+
+
+def _segment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    identified = _identified(spark, data_dir)
+    return geography.segment_by_country(identified, rfm.customer_segmentation(identified))
+
+
+def segment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue per country and segment; written as a table."""
+    return _store(spark, data_dir, "segment_by_country", _segment_by_country(spark, data_dir))
+
+
+def segment_mix_top_countries(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Segment shares of the n countries with the most customers."""
+    return geography.segment_mix_top_countries(_segment_by_country(spark, data_dir), n)
+
+
+def _affinity(spark: SparkSession, data_dir: str, top_n: int) -> DataFrame:
+    identified = _identified(spark, data_dir)
+    return products.product_affinity(identified, rfm.customer_segmentation(identified), top_n)
+
+
+def product_affinity(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Top products by revenue in each segment; written as a table."""
+    return _store(spark, data_dir, "product_affinity", _affinity(spark, data_dir, top_n))
+
+
+def product_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each segment's top-five products across all segments."""
+    return products.product_segment_matrix(_affinity(spark, data_dir, 5))
+
+
+def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.settings import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    # Cohorts x offsets: a few hundred rows at most, so a checkpoint is cheap.
+    return cohorts.cohort_activity(_identified(spark, data_dir)).checkpoint(eager=True)
+
+
+def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per cohort and elapsed month 0..12; written as a table."""
+    return _store(spark, data_dir, "cohort_counts",
+                  cohorts.cohort_counts(_activity(spark, data_dir)))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention percentages for elapsed months 0..12; written as a table."""
+    counts = cohorts.cohort_counts(_activity(spark, data_dir))
+    return _store(spark, data_dir, "cohort_retention", cohorts.cohort_retention(counts))
+
+
+def cohort_retention_long(spark: SparkSession, data_dir: str, horizon: str = "cohort") -> DataFrame:
+    """Cohort retention in long form over observable cells; written as a table."""
+    long_table = cohorts.cohort_retention_long(_activity(spark, data_dir), horizon)
+    return _store(spark, data_dir, "cohort_retention_long", long_table)
+
+
+def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort by elapsed month 0..11 retention grid; unobservable cells empty."""
+    return cohorts.retention_matrix(cohorts.cohort_retention_long(_activity(spark, data_dir)))

@@ -6,7 +6,7 @@ Each statement reads views named after the input tables (``retail_lines``,
 
 from __future__ import annotations
 
-from tillroll.operators import cleaning, rfm
+from tillroll.operators import cleaning, cohorts, geography, products, rfm
 
 ORACLES: dict[str, str] = {
     "clean_retail": cleaning.CLEAN_RETAIL_SQL,
@@ -14,4 +14,12 @@ ORACLES: dict[str, str] = {
     "split_transactions": cleaning.SPLIT_TRANSACTIONS_SQL,
     "customer_segmentation": rfm.CUSTOMER_SEGMENTATION_SQL,
     "segment_summary": rfm.SEGMENT_SUMMARY_SQL,
+    "country_revenue": geography.COUNTRY_REVENUE_SQL,
+    "top_countries": geography.TOP_COUNTRIES_SQL,
+    "segment_by_country": geography.SEGMENT_BY_COUNTRY_SQL,
+    "product_affinity": products.PRODUCT_AFFINITY_SQL,
+    "cohort_counts": cohorts.COHORT_COUNTS_SQL,
+    "cohort_retention": cohorts.COHORT_RETENTION_SQL,
+    "cohort_retention_long": cohorts.COHORT_RETENTION_LONG_SQL,
+    "retention_matrix": cohorts.RETENTION_MATRIX_SQL,
 }

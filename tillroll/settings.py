@@ -1,8 +1,10 @@
 """Where the library keeps checkpoints and the tables it writes.
 
 Everything lives under the shared folder the cluster names in
-``spark.checkpoint.dir``; the library never picks a machine-local folder. An
-explicit ``tillroll.tablesDir`` setting overrides the table location.
+``spark.checkpoint.dir``; when that is unset, under the session's table
+warehouse (``spark.sql.warehouse.dir``). The library never picks a
+machine-local temporary folder. An explicit ``tillroll.tablesDir`` setting
+overrides the table location.
 """
 
 from __future__ import annotations
@@ -24,9 +26,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
     if current is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        # No checkpoint folder configured: use one beside the session's table
+        # warehouse, which a cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = posixpath.join(warehouse.rstrip("/"), "_tillroll_checkpoints")
+        sc.setCheckpointDir(configured)
+        current = sc.getCheckpointDir()
     return configured or posixpath.dirname(current.rstrip("/"))
 
 
