@@ -12,10 +12,11 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, cohorts, geography, products, rfm
+from tillroll.functions.segments import segment_catalogue
+from tillroll.operators import cleaning, cohorts, geography, measures, model, products, rfm
 from tillroll.settings import dataset_dir
 from tillroll.sources.exports import write_and_reload
-from tillroll.sources.retail_log import read_retail_lines
+from tillroll.sources.retail_log import read_country_codes, read_retail_lines
 
 
 def _store(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -151,3 +152,122 @@ def cohort_retention_long(spark: SparkSession, data_dir: str, horizon: str = "co
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort by elapsed month 0..11 retention grid; unobservable cells empty."""
     return cohorts.retention_matrix(cohorts.cohort_retention_long(_activity(spark, data_dir)))
+
+
+class _Model:
+    """The dimensional model of one input folder, built on demand."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+        self.clean = clean_lines(spark, data_dir)
+        self._rfm = None
+
+    @property
+    def rfm(self) -> DataFrame:
+        if self._rfm is None:
+            self._rfm = rfm.customer_segmentation(cleaning.identified_sales(self.clean))
+        return self._rfm
+
+    def dim_customer(self) -> DataFrame:
+        codes = read_country_codes(self.spark, self.data_dir)
+        return model.dim_customer(self.clean, self.rfm, codes)
+
+    def dim_date(self) -> DataFrame:
+        return model.dim_date(self.clean)
+
+    def dim_product(self) -> DataFrame:
+        return model.dim_product(self.clean)
+
+    def dim_segment(self) -> DataFrame:
+        return segment_catalogue(self.spark)
+
+    def fact_sales(self) -> DataFrame:
+        return model.fact_sales(self.clean)
+
+    def fact_returns(self) -> DataFrame:
+        return model.fact_returns(self.clean)
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension over the data's months through year end; written as a table."""
+    return _store(spark, data_dir, "dim_date", _Model(spark, data_dir).dim_date())
+
+
+def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension with home country, dates, cohort, scores and a guest row."""
+    return _store(spark, data_dir, "dim_customer", _Model(spark, data_dir).dim_customer())
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: usual description and product type per stock code."""
+    return _store(spark, data_dir, "dim_product", _Model(spark, data_dir).dim_product())
+
+
+def dim_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment catalogue with sort order, description and recommended action."""
+    return _store(spark, data_dir, "dim_segment", segment_catalogue(spark))
+
+
+def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales facts, one row per clean sale line; written as a table."""
+    return _store(spark, data_dir, "fact_sales", _Model(spark, data_dir).fact_sales())
+
+
+def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns facts with positive quantity and revenue; written as a table."""
+    return _store(spark, data_dir, "fact_returns", _Model(spark, data_dir).fact_returns())
+
+
+def kpi_totals(spark: SparkSession, data_dir: str, segment: str | None = None,
+               country: str | None = None, month: int | None = None) -> DataFrame:
+    """Gross, returned and net revenue, orders and return invoices."""
+    m = _Model(spark, data_dir)
+    dim = m.dim_customer() if (segment or country) else None
+    return measures.kpi_totals(m.fact_sales(), m.fact_returns(), dim, segment, country, month)
+
+
+def kpi_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net revenue, orders and returns with change on the previous month."""
+    m = _Model(spark, data_dir)
+    return measures.kpi_month_over_month(m.fact_sales(), m.fact_returns())
+
+
+def kpi_orders_by_hour(spark: SparkSession, data_dir: str, segment: str | None = None,
+                       country: str | None = None) -> DataFrame:
+    """Sales orders per hour of day, optionally for one segment or country."""
+    m = _Model(spark, data_dir)
+    dim = m.dim_customer() if (segment or country) else None
+    return measures.kpi_orders_by_hour(m.fact_sales(), dim, segment, country)
+
+
+def net_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked net revenue by the customer's home country."""
+    m = _Model(spark, data_dir)
+    return measures.net_revenue_by_country(m.fact_sales(), m.fact_returns(), m.dim_customer())
+
+
+def daily_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue and sales orders per day."""
+    m = _Model(spark, data_dir)
+    return measures.daily_revenue_orders(m.fact_sales(), m.fact_returns(), m.dim_date())
+
+
+def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, share, averages and order value of each scored segment."""
+    m = _Model(spark, data_dir)
+    return measures.segment_profiles(m.dim_customer(), m.fact_sales())
+
+
+def campaign_brief(spark: SparkSession, data_dir: str, segment: str = "Champions") -> DataFrame:
+    """One-segment campaign brief."""
+    m = _Model(spark, data_dir)
+    return measures.campaign_brief(m.dim_customer(), m.dim_segment(), m.fact_sales(),
+                                   m.fact_returns(), segment)
+
+
+def segment_top_products(spark: SparkSession, data_dir: str, segment: str = "Champions",
+                         n: int = 10) -> DataFrame:
+    """Best-selling stock codes of one segment, named from the product dimension."""
+    m = _Model(spark, data_dir)
+    return measures.segment_top_products(m.fact_sales(), m.dim_customer(), m.dim_product(),
+                                         segment, n)

@@ -6,7 +6,7 @@ Each statement reads views named after the input tables (``retail_lines``,
 
 from __future__ import annotations
 
-from tillroll.operators import cleaning, cohorts, geography, products, rfm
+from tillroll.operators import cleaning, cohorts, geography, measures, model, products, rfm
 
 ORACLES: dict[str, str] = {
     "clean_retail": cleaning.CLEAN_RETAIL_SQL,
@@ -22,4 +22,14 @@ ORACLES: dict[str, str] = {
     "cohort_retention": cohorts.COHORT_RETENTION_SQL,
     "cohort_retention_long": cohorts.COHORT_RETENTION_LONG_SQL,
     "retention_matrix": cohorts.RETENTION_MATRIX_SQL,
+    "fact_sales": model.FACT_SALES_SQL,
+    "fact_returns": model.FACT_RETURNS_SQL,
+    "dim_date": model.DIM_DATE_SQL,
+    "dim_product": model.DIM_PRODUCT_SQL,
+    "dim_customer": model.DIM_CUSTOMER_SQL,
+    "kpi_totals": measures.KPI_TOTALS_SQL,
+    "kpi_orders_by_hour": measures.KPI_ORDERS_BY_HOUR_SQL,
+    "kpi_month_over_month": measures.KPI_MONTH_OVER_MONTH_SQL,
+    "daily_revenue_orders": measures.DAILY_REVENUE_ORDERS_SQL,
+    "net_revenue_by_country": measures.NET_REVENUE_BY_COUNTRY_SQL,
 }
