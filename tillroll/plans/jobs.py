@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import cleaning, cohorts, geography, measures, model, products, rfm
+from tillroll.plans import refresh
 from tillroll.settings import dataset_dir
 from tillroll.sources.exports import write_and_reload
 from tillroll.sources.retail_log import read_country_codes, read_retail_lines
@@ -271,3 +272,25 @@ def segment_top_products(spark: SparkSession, data_dir: str, segment: str = "Cha
     m = _Model(spark, data_dir)
     return measures.segment_top_products(m.fact_sales(), m.dim_customer(), m.dim_product(),
                                          segment, n)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds and validates all exports; raises unless every check passes."""
+    return refresh.full_refresh(spark, data_dir)
+
+
+def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence and row count of each export of this input folder."""
+    return refresh.reload_exports(spark, refresh.exports_root(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 28 checks over this input folder's stored exports.
+
+    Exports are written first when none are stored yet; the report itself never
+    raises, so failed checks can be inspected.
+    """
+    root = refresh.exports_root(spark, data_dir)
+    if all(df is None for df in refresh.read_exports(spark, root).values()):
+        refresh.write_exports(spark, data_dir, root)
+    return refresh.validate(spark, root)
