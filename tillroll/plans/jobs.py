@@ -13,7 +13,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.segments import segment_catalogue
-from tillroll.operators import cleaning, cohorts, geography, measures, model, products, rfm
+from tillroll.operators import (
+    cleaning, cohorts, geography, measures, model, products, profiling, rfm, segment_reports)
 from tillroll.plans import refresh
 from tillroll.settings import dataset_dir
 from tillroll.sources.exports import write_and_reload
@@ -294,3 +295,180 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     if all(df is None for df in refresh.read_exports(spark, root).values()):
         refresh.write_exports(spark, data_dir, root)
     return refresh.validate(spark, root)
+
+
+def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.dedupe_lines(raw_lines(spark, data_dir))
+
+
+def _scored_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.settings import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    # One row per customer; reports scan it several times, so store it once.
+    return scored_customers(spark, data_dir).checkpoint(eager=True)
+
+
+def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log column with its type and non-null count, and the row count."""
+    return profiling.table_overview(raw_lines(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count and share per log column."""
+    return profiling.null_profile(raw_lines(spark, data_dir))
+
+
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the log's numeric columns."""
+    return profiling.describe_columns(raw_lines(spark, data_dir))
+
+
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact duplicate lines in the log."""
+    return profiling.duplicate_report(raw_lines(spark, data_dir))
+
+
+def invoice_customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices carrying more than one customer number."""
+    return profiling.invoice_customer_conflicts(raw_lines(spark, data_dir))
+
+
+def negative_quantity_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative-quantity lines split into returns and other cases."""
+    return profiling.negative_quantity_breakdown(_distinct_rows(spark, data_dir))
+
+
+def units_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of units per invoice, capped at the 99th percentile."""
+    return profiling.units_per_order(_distinct_rows(spark, data_dir))
+
+
+def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive-quantity lines by sign of the unit price."""
+    return profiling.price_anomalies(_distinct_rows(spark, data_dir))
+
+
+def adjustment_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounting-adjustment lines for review."""
+    return profiling.adjustment_invoices(_distinct_rows(spark, data_dir))
+
+
+def unit_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordinary sale lines per one-pound price bin."""
+    return profiling.unit_price_distribution(_distinct_rows(spark, data_dir))
+
+
+def guest_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of invoices holding a guest purchase."""
+    return profiling.guest_order_share(_distinct_rows(spark, data_dir))
+
+
+def missing_customer_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of lines without a customer number per month."""
+    return profiling.missing_customer_by_month(_distinct_rows(spark, data_dir))
+
+
+def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of returns against sold value."""
+    return profiling.returns_summary(_distinct_rows(spark, data_dir))
+
+
+def top_returned_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Descriptions with the highest returned value."""
+    return profiling.top_returned_products(_distinct_rows(spark, data_dir), n)
+
+
+def service_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service codes in the log with their counts and first description."""
+    return profiling.service_code_audit(_distinct_rows(spark, data_dir))
+
+
+def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes with more than one description."""
+    return profiling.description_conflicts(_distinct_rows(spark, data_dir))
+
+
+def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of clean sales."""
+    return profiling.sales_overview(profiling.sales_as_written(raw_lines(spark, data_dir)))
+
+
+def top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Descriptions with the highest sales revenue."""
+    return profiling.top_products(_sales(spark, data_dir), n)
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales revenue and orders per month, empty months as zero."""
+    return profiling.monthly_revenue(_sales(spark, data_dir))
+
+
+def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales orders per weekday."""
+    return profiling.orders_by_weekday(_sales(spark, data_dir))
+
+
+def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales orders per hour of day."""
+    return profiling.orders_by_hour(_sales(spark, data_dir))
+
+
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-time and repeat customers."""
+    return profiling.repeat_buyers(_sales(spark, data_dir))
+
+
+def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of orders per customer, capped at the 99th percentile."""
+    return profiling.orders_per_customer(_sales(spark, data_dir))
+
+
+def order_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram and summary of order values."""
+    return profiling.order_value_distribution(_sales(spark, data_dir))
+
+
+def outlier_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of quantity, price and line revenue."""
+    return profiling.outlier_box_stats(_sales(spark, data_dir))
+
+
+def extreme_lines(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Sale lines with the largest quantities and highest prices."""
+    return profiling.extreme_lines(_sales(spark, data_dir), n)
+
+
+def pareto_share(spark: SparkSession, data_dir: str, p: float = 80.0) -> DataFrame:
+    """Share of customers within the top p% of cumulative revenue."""
+    return profiling.pareto_share(_sales(spark, data_dir), p)
+
+
+def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per segment in catalogue order."""
+    return segment_reports.segment_counts(_scored_checkpoint(spark, data_dir))
+
+
+def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and share of spend per segment."""
+    return segment_reports.segment_revenue_share(_scored_checkpoint(spark, data_dir))
+
+
+def rfm_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer metrics and segment for scatter views."""
+    return segment_reports.rfm_points(scored_customers(spark, data_dir))
+
+
+def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of recency, frequency and monetary value."""
+    return segment_reports.rfm_histograms(_scored_checkpoint(spark, data_dir))
+
+
+def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of each metric per segment."""
+    return segment_reports.segment_box_stats(_scored_checkpoint(spark, data_dir))
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str, p: float = 80.0) -> DataFrame:
+    """Cumulative revenue curve over customers, marking where it reaches p%."""
+    return segment_reports.revenue_concentration(_scored_checkpoint(spark, data_dir), p)
