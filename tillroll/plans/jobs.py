@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import (
     cleaning, cohorts, geography, measures, model, products, profiling, rfm, segment_reports)
-from tillroll.plans import refresh
+from tillroll.plans import feed_merge, refresh
 from tillroll.settings import dataset_dir
 from tillroll.sources.exports import write_and_reload
-from tillroll.sources.retail_log import read_country_codes, read_retail_lines
+from tillroll.sources import feed
+from tillroll.streaming import arrivals
+from tillroll.sources.retail_log import read_country_codes, read_line_arrivals, read_retail_lines
 
 
 def _store(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -472,3 +474,62 @@ def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_concentration(spark: SparkSession, data_dir: str, p: float = 80.0) -> DataFrame:
     """Cumulative revenue curve over customers, marking where it reaches p%."""
     return segment_reports.revenue_concentration(_scored_checkpoint(spark, data_dir), p)
+
+
+def _feed_root(spark: SparkSession, data_dir: str) -> str:
+    return posixpath.join(dataset_dir(spark, data_dir), "feed_state")
+
+
+def parse_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed feed rows; rows that do not parse are written to a quarantine table."""
+    accepted, rejected = feed.parse_line_feed(read_line_arrivals(spark, data_dir))
+    _store(spark, data_dir, "feed_quarantine", rejected)
+    return accepted
+
+
+def merge_arrivals_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored clean table with every delivered batch folded in, idempotently."""
+    return feed_merge.merge_arrivals(spark, raw_lines(spark, data_dir),
+                                     read_line_arrivals(spark, data_dir), _feed_root(spark, data_dir))
+
+
+def upsert_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer purchase summary kept current batch by batch."""
+    root = _feed_root(spark, data_dir)
+    store = feed_merge.CleanTableStore(spark, root)
+    customers = feed_merge.CustomerSummaryStore(spark, root)
+    # Summarise the log first, then fold the deliveries in as they would arrive.
+    store.initialise(raw_lines(spark, data_dir))
+    customers.sync(store)
+    feed_merge.merge_arrivals(spark, raw_lines(spark, data_dir), read_line_arrivals(spark, data_dir), root)
+    return customers.sync(store)
+
+
+def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: lines, rejected, late and re-sent rows."""
+    return feed_merge.feed_batch_audit(read_line_arrivals(spark, data_dir), raw_lines(spark, data_dir))
+
+
+def _stream_root(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    base = posixpath.join(dataset_dir(spark, data_dir), "arrivals_stream")
+    return posixpath.join(base, "out"), posixpath.join(base, "checkpoint")
+
+
+def _run_stream(spark: SparkSession, data_dir: str) -> str:
+    from tillroll.settings import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    out, ckpt = _stream_root(spark, data_dir)
+    arrivals.run_arrivals_stream(spark, data_dir, raw_lines(spark, data_dir), out, ckpt,
+                                 file_glob="line_arrivals.parquet")
+    return out
+
+
+def stream_clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New valid feed lines, cleaned by a restartable stream."""
+    return arrivals.clean_arrivals_table(spark, _run_stream(spark, data_dir))
+
+
+def stream_daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales, returns and orders from the feed stream, revised by late lines."""
+    return arrivals.daily_table(spark, _run_stream(spark, data_dir))
