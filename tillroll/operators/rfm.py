@@ -44,30 +44,33 @@ def customer_metrics(identified_sales: DataFrame) -> DataFrame:
     )
 
 
-def score_metrics(metrics: DataFrame) -> DataFrame:
+def score_metrics(metrics: DataFrame, by: str | None = None) -> DataFrame:
     """Adds R_Score, F_Score, M_Score, RFM_Score and Segment to customer metrics.
 
     The three metrics are stacked into one long table and ranked in a single
-    distributed sort, grouped by metric; a group-by on CustomerID turns the
-    ranks back into columns.
+    distributed sort, grouped by metric (and by ``by``, e.g. a snapshot, when
+    given); a group-by on the customer turns the ranks back into columns.
     """
+    keys = ([by] if by else []) + ["CustomerID"]
     stacked = metrics.select(
-        "CustomerID",
+        *keys,
         F.explode(F.array(
             F.struct(F.lit("R").alias("m"), F.col("Recency").cast("double").alias("v")),
             F.struct(F.lit("F").alias("m"), F.col("Frequency").cast("double").alias("v")),
             F.struct(F.lit("M").alias("m"), F.col("Monetary").alias("v")),
         )).alias("x"),
-    ).select("CustomerID", F.col("x.m").alias("_metric"), F.col("x.v").alias("_value"))
+    ).select(*keys, F.col("x.m").alias("_metric"), F.col("x.v").alias("_value"))
+    group = F.concat_ws("|", F.col(by), F.col("_metric")) if by else F.col("_metric")
+    stacked = stacked.withColumn("_group", group)
     ranked = with_rank(
         stacked, [F.col("_value").asc(), F.col("CustomerID").asc()],
-        rank_col="_k", group_col="_metric", size_col="_n",
+        rank_col="_k", group_col="_group", size_col="_n",
     ).withColumn("_bucket", quintile_bucket(F.col("_k"), F.col("_n")))
 
     def pick(metric: str, col: str):
         return F.max(F.when(F.col("_metric") == metric, F.col(col)))
 
-    scored = ranked.groupBy("CustomerID").agg(
+    scored = ranked.groupBy(*keys).agg(
         pick("R", "_value").cast("long").alias("Recency"),
         pick("M", "_value").alias("Monetary"),
         pick("F", "_value").cast("long").alias("Frequency"),
@@ -75,8 +78,13 @@ def score_metrics(metrics: DataFrame) -> DataFrame:
         pick("F", "_bucket").cast("int").alias("F_Score"),
         pick("M", "_bucket").cast("int").alias("M_Score"),
     )
+    return with_segment(scored, keys)
+
+
+def with_segment(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds RFM_Score and Segment to rows carrying the three scores."""
     return scored.select(
-        "CustomerID", "Recency", "Monetary", "Frequency", "R_Score", "F_Score", "M_Score",
+        *keys, "Recency", "Monetary", "Frequency", "R_Score", "F_Score", "M_Score",
         (F.col("R_Score") + F.col("F_Score") + F.col("M_Score")).alias("RFM_Score"),
         segment_of(F.col("R_Score"), F.col("F_Score")).alias("Segment"),
     )

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import (
-    cleaning, cohorts, geography, measures, model, products, profiling, rfm, segment_reports)
+    approx, cleaning, cohorts, geography, history, measures, model, products, profiling, rfm,
+    segment_reports)
 from tillroll.plans import feed_merge, refresh
 from tillroll.settings import dataset_dir
 from tillroll.sources.exports import write_and_reload
@@ -533,3 +534,28 @@ def stream_clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales, returns and orders from the feed stream, revised by late lines."""
     return arrivals.daily_table(spark, _run_stream(spark, data_dir))
+
+
+def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores and segments of every customer as of the end of each month."""
+    return history.monthly_snapshots(_identified(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Customers moving between segments from a cut-off date to the latest data."""
+    return history.segment_migration(_identified(spark, data_dir), cutoff)
+
+
+def approx_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer scores from sampled quintile cut points, for very large customer counts."""
+    return approx.approx_customer_scores(_identified(spark, data_dir))
+
+
+def approx_country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of customers and orders per country."""
+    return approx.approx_country_reach(_sales(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of order value."""
+    return approx.approx_order_value_quantiles(_sales(spark, data_dir))
