@@ -340,3 +340,252 @@ def pareto_share(sales: DataFrame, p: float = 80.0) -> DataFrame:
         _count_if(F.col("_cum").cast("decimal(38,0)") * 100
                   <= F.lit(p).cast("decimal(12,6)") * total.cast("decimal(38,0)")).alias("WithinP"),
     ).withColumn("SharePct", safe_pct(F.col("WithinP"), F.col("Customers")))
+
+
+# ---- reference SQL (DuckDB) over a view named retail_lines ------------------
+
+def _raw_columns():
+    from tillroll.schemas import RAW_SCHEMA
+
+    return [(f.name, f.dataType.simpleString().lower()) for f in RAW_SCHEMA.fields]
+
+
+_DISTINCT = "(SELECT DISTINCT * FROM retail_lines)"
+_SALES_WRITTEN = (f"(SELECT * FROM {_DISTINCT} AS d WHERE UnitPrice > 0 AND "
+                  "((regexp_full_match(InvoiceNo, '[0-9]+') AND Quantity > 0) OR "
+                  "(regexp_full_match(InvoiceNo, 'C[0-9]+') AND Quantity < 0)) "
+                  "AND NOT InvoiceNo LIKE 'C%')")
+
+
+def _clean_sales() -> str:
+    from tillroll.operators.cleaning import CLEAN_RETAIL_SQL
+
+    return f"(SELECT * FROM ({CLEAN_RETAIL_SQL}) AS c WHERE TransactionType = 'Sale')"
+
+
+def _capped_histogram_sql(values: str, col: str, bins: int, count_name: str) -> str:
+    """Histogram from the minimum to the 99th percentile over a relation of values."""
+    return f"""
+WITH v AS ({values}),
+b AS (SELECT min({col}) AS lo0, quantile_cont({col}, 0.99) AS hi0 FROM v),
+r AS (SELECT CASE WHEN hi0 = lo0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN hi0 = lo0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b),
+c AS (SELECT least(CAST(floor((least({col}, hi) - lo) / ((hi - lo) / {bins})) AS BIGINT) + 1, {bins}) AS bin,
+             count(*) AS n FROM v, r GROUP BY bin)
+SELECT CAST(g.bin AS INT) AS Bin, lo + (g.bin - 1) * ((hi - lo) / {bins}) AS BinStart,
+       lo + g.bin * ((hi - lo) / {bins}) AS BinEnd, CAST(coalesce(c.n, 0) AS BIGINT) AS {count_name}
+FROM range(1, {bins} + 1) AS g(bin) CROSS JOIN r LEFT JOIN c ON c.bin = g.bin
+"""
+
+
+TABLE_OVERVIEW_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS ColumnName, {i + 1} AS Position, '{dtype}' AS DataType, "
+    f"count({name}) AS NonNull, count(*) AS Rows FROM retail_lines"
+    for i, (name, dtype) in enumerate(_raw_columns()))
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS ColumnName, count(*) - count({name}) AS Nulls, "
+    f"round_even(100.0 * (count(*) - count({name})) / count(*), 2) AS NullPct FROM retail_lines"
+    for name, _ in _raw_columns())
+
+DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS Metric, count(v) AS Count, avg(v) AS Mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS Std, min(v) AS Min,
+       quantile_cont(v, 0.25) AS P25, quantile_cont(v, 0.5) AS P50, quantile_cont(v, 0.75) AS P75,
+       max(v) AS Max
+FROM (SELECT CAST({c} AS DOUBLE) AS v FROM retail_lines)""" for c in ("Quantity", "UnitPrice", "CustomerID"))
+
+DUPLICATE_REPORT_SQL = f"""
+SELECT count(*) AS RowsBefore, (SELECT count(*) FROM {_DISTINCT}) AS RowsAfter,
+       count(*) - (SELECT count(*) FROM {_DISTINCT}) AS Duplicates,
+       round_even(100.0 * (count(*) - (SELECT count(*) FROM {_DISTINCT})) / count(*), 2) AS DuplicatePct
+FROM retail_lines
+"""
+
+INVOICE_CUSTOMER_CONFLICTS_SQL = """
+SELECT count(InvoiceNo) AS Invoices, CAST(count(*) FILTER (WHERE c > 1) AS BIGINT) AS ConflictingInvoices,
+       count(*) FILTER (WHERE c > 1) > 0 AS AnyConflict
+FROM (SELECT InvoiceNo, count(DISTINCT CustomerID) AS c FROM retail_lines GROUP BY InvoiceNo)
+"""
+
+NEGATIVE_QUANTITY_BREAKDOWN_SQL = f"""
+WITH d AS {_DISTINCT},
+a AS (SELECT count(*) AS rows, count(*) FILTER (WHERE Quantity < 0) AS neg,
+             count(*) FILTER (WHERE Quantity < 0 AND InvoiceNo LIKE 'C%') AS negc,
+             count(*) FILTER (WHERE Quantity < 0 AND NOT coalesce(InvoiceNo LIKE 'C%', false)) AS nego,
+             count(*) FILTER (WHERE Quantity < 0 AND NOT coalesce(InvoiceNo LIKE 'C%', false)
+                                AND CustomerID IS NULL) AS nego_guest,
+             count(*) FILTER (WHERE Quantity > 0) AS pos FROM d)
+SELECT neg AS NegativeRows, round_even(100.0 * neg / rows, 2) AS NegativePct, negc AS NegativeC,
+       nego AS NegativeOther, round_even(100.0 * nego_guest / nullif(nego, 0), 2) AS OtherNoCustomerPct,
+       pos AS PositiveRows
+FROM a
+"""
+
+UNITS_PER_ORDER_SQL = _capped_histogram_sql(
+    f"SELECT InvoiceNo, CAST(sum(Quantity) AS DOUBLE) AS u FROM {_DISTINCT} AS d WHERE Quantity > 0 "
+    "GROUP BY InvoiceNo", "u", 50, "Invoices")
+
+PRICE_ANOMALIES_SQL = f"""
+SELECT count(*) FILTER (WHERE UnitPrice < 0) AS NegativePrice,
+       count(*) FILTER (WHERE UnitPrice = 0) AS ZeroPrice,
+       count(*) FILTER (WHERE UnitPrice > 0) AS PositivePrice
+FROM {_DISTINCT} AS d WHERE Quantity > 0
+"""
+
+ADJUSTMENT_INVOICES_SQL = f"SELECT * FROM {_DISTINCT} AS d WHERE InvoiceNo LIKE 'A%'"
+
+UNIT_PRICE_DISTRIBUTION_SQL = f"""
+SELECT CAST(g.b AS INT) AS Bin, CAST(coalesce(c.n, 0) AS BIGINT) AS Lines
+FROM range(0, 20) AS g(b) LEFT JOIN (
+  SELECT least(CAST(floor(UnitPrice) AS BIGINT), 19) AS b, count(*) AS n
+  FROM {_DISTINCT} AS d WHERE Quantity > 0 AND UnitPrice > 0 GROUP BY ALL) AS c ON c.b = g.b
+"""
+
+GUEST_ORDER_SHARE_SQL = f"""
+SELECT count(DISTINCT InvoiceNo) FILTER (WHERE CustomerID IS NULL AND Quantity > 0 AND UnitPrice > 0)
+         AS GuestInvoices,
+       count(DISTINCT InvoiceNo) AS AllInvoices,
+       round_even(100.0 * count(DISTINCT InvoiceNo) FILTER (WHERE CustomerID IS NULL AND Quantity > 0
+         AND UnitPrice > 0) / count(DISTINCT InvoiceNo), 2) AS GuestOrderPct
+FROM {_DISTINCT} AS d
+"""
+
+MISSING_CUSTOMER_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', InvoiceDate) AS DATE) AS Month, count(*) AS Lines,
+       100.0 * count(*) FILTER (WHERE CustomerID IS NULL) / count(*) AS MissingPct
+FROM {_DISTINCT} AS d GROUP BY ALL
+"""
+
+RETURNS_SUMMARY_SQL = f"""
+WITH a AS (
+  SELECT count(DISTINCT InvoiceNo) FILTER (WHERE InvoiceNo LIKE 'C%') AS ri,
+         count(*) FILTER (WHERE InvoiceNo LIKE 'C%') AS rl,
+         coalesce(sum(abs(Quantity) * UnitPrice) FILTER (WHERE InvoiceNo LIKE 'C%'), 0) AS rv,
+         coalesce(sum(Quantity * UnitPrice) FILTER (WHERE NOT coalesce(InvoiceNo LIKE 'C%', false)
+                                                    AND Quantity > 0), 0) AS sv
+  FROM {_DISTINCT} AS d)
+SELECT ri AS ReturnInvoices, rl AS ReturnLines, CAST(rv AS DOUBLE) AS ReturnValue,
+       CAST(sv AS DOUBLE) AS SoldValue, 100.0 * CAST(rv AS DOUBLE) / nullif(CAST(sv AS DOUBLE), 0) AS ReturnValuePct
+FROM a
+"""
+
+TOP_RETURNED_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY v DESC, Description) AS INT) AS Rank, Description,
+       CAST(v AS DOUBLE) AS ReturnedValue
+FROM (SELECT Description, sum(abs(Quantity) * UnitPrice) AS v FROM {_DISTINCT} AS d
+      WHERE InvoiceNo LIKE 'C%' AND Description IS NOT NULL GROUP BY Description)
+QUALIFY Rank <= 10
+"""
+
+SERVICE_CODE_AUDIT_SQL = f"""
+SELECT upper(StockCode) AS Code, count(*) AS Lines,
+       arg_min(Description, (InvoiceDate, Description)) FILTER (WHERE Description IS NOT NULL) AS FirstDescription
+FROM {_DISTINCT} AS d
+WHERE upper(StockCode) IN ({", ".join("'" + c + "'" for c in AUDITED_SERVICE_CODES)})
+GROUP BY upper(StockCode)
+"""
+
+DESCRIPTION_CONFLICTS_SQL = f"""
+SELECT count(*) AS Codes, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS ConflictingCodes
+FROM (SELECT upper(StockCode) AS code, count(DISTINCT Description) AS n FROM {_DISTINCT} AS d
+      WHERE Description IS NOT NULL GROUP BY ALL)
+"""
+
+SALES_OVERVIEW_SQL = f"""
+SELECT count(*) AS Lines, count(DISTINCT InvoiceNo) AS Orders, count(DISTINCT StockCode) AS Products,
+       count(DISTINCT CustomerID) AS Customers, count(DISTINCT Country) AS Countries,
+       min(InvoiceDate) AS FirstDate, max(InvoiceDate) AS LastDate,
+       CAST(sum(Quantity * UnitPrice) AS DOUBLE) AS Revenue
+FROM {_SALES_WRITTEN} AS s
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY v DESC, Description) AS INT) AS Rank, Description,
+       CAST(v AS DOUBLE) AS Revenue
+FROM (SELECT Description, sum(Quantity * UnitPrice) AS v FROM {_clean_sales()} AS s
+      WHERE Description IS NOT NULL GROUP BY Description)
+QUALIFY Rank <= 10
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', InvoiceDate) AS DATE) AS Month,
+                  sum(Quantity * UnitPrice) AS v, count(DISTINCT InvoiceNo) AS o
+           FROM {_clean_sales()} AS s GROUP BY ALL),
+g AS (SELECT CAST(t.d AS DATE) AS Month FROM generate_series(
+        (SELECT min(Month) FROM m), (SELECT max(Month) FROM m), INTERVAL 1 MONTH) AS t(d))
+SELECT g.Month, CAST(coalesce(v, 0) AS DOUBLE) AS Revenue, CAST(coalesce(o, 0) AS BIGINT) AS Orders
+FROM g LEFT JOIN m USING (Month)
+"""
+
+ORDERS_BY_WEEKDAY_SQL = f"""
+SELECT CAST(g.d AS INT) AS DayOfWeek,
+       ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][g.d] AS DayName,
+       CAST(coalesce(o, 0) AS BIGINT) AS Orders
+FROM range(1, 8) AS g(d) LEFT JOIN (
+  SELECT isodow(InvoiceDate) AS d, count(DISTINCT InvoiceNo) AS o FROM {_clean_sales()} AS s GROUP BY ALL
+) AS c ON c.d = g.d
+"""
+
+ORDERS_BY_HOUR_SQL = f"""
+SELECT CAST(hour(InvoiceDate) AS INT) AS Hour, count(DISTINCT InvoiceNo) AS Orders
+FROM {_clean_sales()} AS s GROUP BY ALL
+"""
+
+REPEAT_BUYERS_SQL = f"""
+WITH c AS (SELECT CustomerID, count(DISTINCT InvoiceNo) AS o FROM {_clean_sales()} AS s
+           WHERE CustomerID IS NOT NULL GROUP BY CustomerID),
+a AS (SELECT count(*) FILTER (WHERE o = 1) AS one, count(*) FILTER (WHERE o > 1) AS many,
+             count(*) AS n FROM c)
+SELECT 'One-time' AS BuyerType, one AS Customers, 100.0 * one / nullif(n, 0) AS SharePct FROM a
+UNION ALL SELECT 'Repeat', many, 100.0 * many / nullif(n, 0) FROM a
+"""
+
+ORDERS_PER_CUSTOMER_SQL = _capped_histogram_sql(
+    f"SELECT CustomerID, CAST(count(DISTINCT InvoiceNo) AS DOUBLE) AS o FROM {_clean_sales()} AS s "
+    "WHERE CustomerID IS NOT NULL GROUP BY CustomerID", "o", 30, "Customers")
+
+ORDER_VALUE_DISTRIBUTION_SQL = f"""
+WITH ov AS (SELECT InvoiceNo, CAST(sum(Quantity * UnitPrice) AS DOUBLE) AS v
+            FROM {_clean_sales()} AS s GROUP BY InvoiceNo),
+h AS ({_capped_histogram_sql("SELECT * FROM ov", "v", 40, "Orders")}),
+st AS (SELECT round_even(avg(v), 2) AS Mean, round_even(quantile_cont(v, 0.5), 2) AS Median,
+              round_even(quantile_cont(v, 0.99), 2) AS P99, round_even(max(v), 2) AS Max FROM ov)
+SELECT h.*, st.* FROM h CROSS JOIN st
+"""
+
+
+def _box_sql(values: str, keys: str) -> str:
+    return f"""
+WITH v AS ({values}),
+q AS (SELECT {keys}, quantile_cont(x, 0.25) AS Q1, quantile_cont(x, 0.5) AS Median,
+             quantile_cont(x, 0.75) AS Q3 FROM v GROUP BY {keys}),
+f AS (SELECT *, Q1 - 1.5 * (Q3 - Q1) AS lo, Q3 + 1.5 * (Q3 - Q1) AS hi FROM q)
+SELECT f.{keys.replace(', ', ', f.')}, Q1, Median, Q3, min(x) FILTER (WHERE x >= lo) AS LowerWhisker,
+       max(x) FILTER (WHERE x <= hi) AS UpperWhisker,
+       count(*) FILTER (WHERE x < lo OR x > hi) AS Outliers
+FROM f JOIN v USING ({keys}) GROUP BY ALL
+"""
+
+
+OUTLIER_BOX_STATS_SQL = _box_sql(
+    f"SELECT 'Quantity' AS Metric, CAST(Quantity AS DOUBLE) AS x FROM {_clean_sales()} AS a "
+    f"UNION ALL SELECT 'UnitPrice', CAST(UnitPrice AS DOUBLE) FROM {_clean_sales()} AS b "
+    f"UNION ALL SELECT 'Revenue', CAST(Quantity * UnitPrice AS DOUBLE) FROM {_clean_sales()} AS c",
+    "Metric")
+
+EXTREME_LINES_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  SELECT '{by}' AS By, CAST(row_number() OVER (ORDER BY {by} DESC, InvoiceDate, InvoiceNo NULLS LAST,
+         StockCode NULLS LAST, Description NULLS LAST) AS INT) AS Rank, *
+  FROM {_clean_sales()} AS s QUALIFY Rank <= 5)""" for by in ("Quantity", "UnitPrice"))
+
+PARETO_SHARE_SQL = f"""
+WITH c AS (SELECT CustomerID, sum(Quantity * UnitPrice) AS v FROM {_clean_sales()} AS s
+           WHERE CustomerID IS NOT NULL GROUP BY CustomerID),
+r AS (SELECT *, sum(v) OVER (ORDER BY v DESC, CustomerID ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(v) OVER () AS total FROM c)
+SELECT count(*) AS Customers, count(*) FILTER (WHERE cum * 100 <= 80 * total) AS WithinP,
+       100.0 * count(*) FILTER (WHERE cum * 100 <= 80 * total) / count(*) AS SharePct
+FROM r
+"""

@@ -6,7 +6,8 @@ Each statement reads views named after the input tables (``retail_lines``,
 
 from __future__ import annotations
 
-from tillroll.operators import cleaning, cohorts, geography, measures, model, products, rfm
+from tillroll.operators import (
+    cleaning, cohorts, geography, measures, model, products, profiling, rfm)
 
 ORACLES: dict[str, str] = {
     "clean_retail": cleaning.CLEAN_RETAIL_SQL,
@@ -32,4 +33,31 @@ ORACLES: dict[str, str] = {
     "kpi_month_over_month": measures.KPI_MONTH_OVER_MONTH_SQL,
     "daily_revenue_orders": measures.DAILY_REVENUE_ORDERS_SQL,
     "net_revenue_by_country": measures.NET_REVENUE_BY_COUNTRY_SQL,
+    "table_overview": profiling.TABLE_OVERVIEW_SQL,
+    "null_profile": profiling.NULL_PROFILE_SQL,
+    "describe_columns": profiling.DESCRIBE_COLUMNS_SQL,
+    "duplicate_report": profiling.DUPLICATE_REPORT_SQL,
+    "invoice_customer_conflicts": profiling.INVOICE_CUSTOMER_CONFLICTS_SQL,
+    "negative_quantity_breakdown": profiling.NEGATIVE_QUANTITY_BREAKDOWN_SQL,
+    "units_per_order": profiling.UNITS_PER_ORDER_SQL,
+    "price_anomalies": profiling.PRICE_ANOMALIES_SQL,
+    "adjustment_invoices": profiling.ADJUSTMENT_INVOICES_SQL,
+    "unit_price_distribution": profiling.UNIT_PRICE_DISTRIBUTION_SQL,
+    "guest_order_share": profiling.GUEST_ORDER_SHARE_SQL,
+    "missing_customer_by_month": profiling.MISSING_CUSTOMER_BY_MONTH_SQL,
+    "returns_summary": profiling.RETURNS_SUMMARY_SQL,
+    "top_returned_products": profiling.TOP_RETURNED_PRODUCTS_SQL,
+    "service_code_audit": profiling.SERVICE_CODE_AUDIT_SQL,
+    "description_conflicts": profiling.DESCRIPTION_CONFLICTS_SQL,
+    "sales_overview": profiling.SALES_OVERVIEW_SQL,
+    "top_products": profiling.TOP_PRODUCTS_SQL,
+    "monthly_revenue": profiling.MONTHLY_REVENUE_SQL,
+    "orders_by_weekday": profiling.ORDERS_BY_WEEKDAY_SQL,
+    "orders_by_hour": profiling.ORDERS_BY_HOUR_SQL,
+    "repeat_buyers": profiling.REPEAT_BUYERS_SQL,
+    "orders_per_customer": profiling.ORDERS_PER_CUSTOMER_SQL,
+    "order_value_distribution": profiling.ORDER_VALUE_DISTRIBUTION_SQL,
+    "outlier_box_stats": profiling.OUTLIER_BOX_STATS_SQL,
+    "extreme_lines": profiling.EXTREME_LINES_SQL,
+    "pareto_share": profiling.PARETO_SHARE_SQL,
 }
