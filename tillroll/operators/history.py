@@ -65,3 +65,40 @@ def segment_migration(identified_sales: DataFrame, cutoff=None) -> DataFrame:
                          "ToSegment").agg(
         F.count(F.lit(1)).alias("Customers"),
         F.sum(F.col("Monetary").cast("decimal(38,4)")).cast("double").alias("Monetary"))
+
+
+# ---- reference SQL (DuckDB) over a view named retail_lines ------------------
+
+def _snapshots_sql() -> str:
+    from tillroll.operators.rfm import _identified_sales_sql, _scored_sql
+
+    lines = f"""
+WITH s AS ({_identified_sales_sql()}),
+m AS (SELECT CAST(t.d AS DATE) AS mon FROM generate_series(
+        (SELECT date_trunc('month', min(InvoiceDate)) FROM s),
+        (SELECT date_trunc('month', max(InvoiceDate)) FROM s), INTERVAL 1 MONTH) AS t(d))
+SELECT strftime(m.mon, '%Y-%m') AS SnapshotMonth, s.*
+FROM s JOIN m ON s.InvoiceDate < m.mon + INTERVAL 1 MONTH
+"""
+    return _scored_sql(lines, extra_keys="SnapshotMonth")
+
+
+MONTHLY_RFM_SNAPSHOTS_SQL = _snapshots_sql()
+
+
+def _migration_sql() -> str:
+    from tillroll.operators.rfm import _identified_sales_sql, _scored_sql
+
+    ident = _identified_sales_sql()
+    cut = f"(SELECT date_trunc('month', max(InvoiceDate)) FROM ({ident}) AS z)"
+    before = _scored_sql(f"SELECT * FROM ({ident}) AS b WHERE InvoiceDate < {cut}")
+    after = _scored_sql(ident)
+    return f"""
+SELECT coalesce(b.Segment, 'New') AS FromSegment, a.Segment AS ToSegment, count(*) AS Customers,
+       CAST(sum(CAST(a.Monetary AS DECIMAL(38,4))) AS DOUBLE) AS Monetary
+FROM ({after}) AS a LEFT JOIN ({before}) AS b USING (CustomerID)
+GROUP BY ALL
+"""
+
+
+SEGMENT_MIGRATION_SQL = _migration_sql()

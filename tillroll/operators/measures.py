@@ -296,3 +296,67 @@ FROM c
 
 
 NET_REVENUE_BY_COUNTRY_SQL = _net_by_country_sql()
+
+
+def _star_sql() -> str:
+    from tillroll.operators.model import DIM_CUSTOMER_SQL
+
+    return f"WITH f AS ({_facts_sql()}), d AS ({DIM_CUSTOMER_SQL})"
+
+
+SEGMENT_PROFILES_SQL = f"""
+{_star_sql()},
+s AS (SELECT Segment, count(*) AS Customers, avg(Recency) AS AvgRecency, avg(Frequency) AS AvgFrequency,
+             avg(Monetary) AS AvgMonetary FROM d WHERE Segment <> 'Unknown' GROUP BY Segment),
+v AS (SELECT d.Segment, sum(CAST(f.Revenue AS DECIMAL(38,2))) AS rev, count(DISTINCT f.InvoiceNo) AS o
+      FROM f JOIN d USING (CustomerID) WHERE f.sale AND d.Segment <> 'Unknown' GROUP BY d.Segment)
+SELECT s.Segment, Customers, 100.0 * Customers / sum(Customers) OVER () AS CustomerSharePct,
+       AvgRecency, AvgFrequency, AvgMonetary, CAST(rev AS DOUBLE) / o AS AvgOrderValue
+FROM s LEFT JOIN v USING (Segment)
+"""
+
+
+def campaign_brief_sql(segment: str = "Champions") -> str:
+    from tillroll.functions.segments import SEGMENT_TEXT
+
+    desc, action = SEGMENT_TEXT[segment]
+    q = segment.replace("'", "''")
+    return f"""
+{_star_sql()},
+m AS (SELECT CustomerID, Recency FROM d WHERE Segment = '{q}'),
+x AS (SELECT f.* FROM f WHERE CustomerID IN (SELECT CustomerID FROM m)),
+a AS (SELECT coalesce(sum(CAST(Revenue AS DECIMAL(38,2))) FILTER (WHERE sale), 0) AS g,
+             coalesce(sum(CAST(Revenue AS DECIMAL(38,2))) FILTER (WHERE NOT sale), 0) AS r,
+             coalesce(sum(Quantity) FILTER (WHERE sale), 0) AS sq,
+             coalesce(sum(Quantity) FILTER (WHERE NOT sale), 0) AS rq,
+             count(DISTINCT InvoiceNo) FILTER (WHERE sale) AS so,
+             count(DISTINCT InvoiceNo) FILTER (WHERE NOT sale) AS ro FROM x)
+SELECT '{q}' AS Segment, '{desc.replace("'", "''")}' AS Description,
+       '{action.replace("'", "''")}' AS RecommendedAction,
+       (SELECT count(*) FROM m) AS Customers, CAST(g - r AS DOUBLE) AS NetRevenue,
+       CAST(g AS DOUBLE) / nullif(so, 0) AS AvgOrderValue, CAST(r AS DOUBLE) / nullif(CAST(g AS DOUBLE), 0) AS ReturnRateValue,
+       CAST(rq AS DOUBLE) / nullif(sq, 0) AS ReturnRateUnits, CAST(ro AS DOUBLE) / nullif(so, 0) AS ReturnRateOrders,
+       (SELECT avg(Recency) FROM m) AS AvgRecency
+FROM a
+"""
+
+
+CAMPAIGN_BRIEF_SQL = campaign_brief_sql()
+
+
+def _segment_top_products_sql(segment: str = "Champions", n: int = 10) -> str:
+    from tillroll.operators.model import DIM_PRODUCT_SQL
+
+    q = segment.replace("'", "''")
+    return f"""
+{_star_sql()}, p AS ({DIM_PRODUCT_SQL}),
+t AS (SELECT StockCode, sum(CAST(Revenue AS DECIMAL(38,2))) AS rev, sum(Quantity) AS qty
+      FROM f WHERE sale AND CustomerID IN (SELECT CustomerID FROM d WHERE Segment = '{q}')
+      GROUP BY StockCode QUALIFY row_number() OVER (ORDER BY rev DESC, StockCode) <= {n})
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, t.StockCode) AS INT) AS Rank, t.StockCode,
+       p.Description, p.ProductType, CAST(rev AS DOUBLE) AS Revenue, CAST(qty AS BIGINT) AS Quantity
+FROM t LEFT JOIN p USING (StockCode)
+"""
+
+
+SEGMENT_TOP_PRODUCTS_SQL = _segment_top_products_sql()

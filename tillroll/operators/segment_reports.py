@@ -89,3 +89,102 @@ def revenue_concentration(rfm: DataFrame, p: float = 80.0) -> DataFrame:
         (F.col("Rank") * 100.0 / n).alias("CustomerPct"),
         (F.col("_cum").cast("double") * 100.0 / total.cast("double")).alias("CumulativeRevenuePct"),
         F.coalesce(F.col("Rank") == threshold, F.lit(False)).alias("IsThreshold"))
+
+
+# ---- reference SQL (DuckDB) over a view named retail_lines ------------------
+
+def _rfm_sql() -> str:
+    from tillroll.operators.rfm import CUSTOMER_SEGMENTATION_SQL
+
+    return f"({CUSTOMER_SEGMENTATION_SQL})"
+
+
+def _catalogue_sql() -> str:
+    rows = ", ".join(f"({i + 1}, '{s.replace(chr(39), chr(39) * 2)}')" for i, s in enumerate(SEGMENTS))
+    return f"(VALUES {rows}) AS cat(SortOrder, Segment)"
+
+
+SEGMENT_COUNTS_SQL = f"""
+SELECT CAST(SortOrder AS INT) AS SortOrder, cat.Segment, CAST(coalesce(n, 0) AS BIGINT) AS Customers
+FROM {_catalogue_sql()} LEFT JOIN (SELECT Segment, count(*) AS n FROM {_rfm_sql()} AS r GROUP BY Segment) AS c
+  ON c.Segment = cat.Segment
+"""
+
+SEGMENT_REVENUE_SHARE_SQL = f"""
+WITH r AS {_rfm_sql()},
+s AS (SELECT Segment, sum(CAST(Monetary AS DECIMAL(38,4))) AS m FROM r GROUP BY Segment)
+SELECT cat.Segment, CAST(coalesce(m, 0) AS DOUBLE) AS Monetary,
+       round_even(100.0 * CAST(coalesce(m, 0) AS DOUBLE)
+                  / (SELECT CAST(sum(CAST(Monetary AS DECIMAL(38,4))) AS DOUBLE) FROM r), 1) AS SharePct
+FROM {_catalogue_sql()} LEFT JOIN s ON s.Segment = cat.Segment
+"""
+
+RFM_POINTS_SQL = f"SELECT CustomerID, Recency, Frequency, Monetary, Segment FROM {_rfm_sql()} AS r"
+
+RFM_HISTOGRAMS_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+WITH v AS (SELECT CAST({m} AS DOUBLE) AS x FROM {_rfm_sql()} AS r),
+b AS (SELECT min(x) AS lo0, max(x) AS hi0 FROM v),
+g AS (SELECT CASE WHEN hi0 = lo0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN hi0 = lo0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b),
+c AS (SELECT least(CAST(floor((least(x, hi) - lo) / ((hi - lo) / 50)) AS BIGINT) + 1, 50) AS bin,
+             count(*) AS n FROM v, g GROUP BY bin)
+SELECT '{m}' AS Metric, CAST(s.bin AS INT) AS Bin, lo + (s.bin - 1) * ((hi - lo) / 50) AS BinStart,
+       lo + s.bin * ((hi - lo) / 50) AS BinEnd, CAST(coalesce(c.n, 0) AS BIGINT) AS Customers
+FROM range(1, 51) AS s(bin) CROSS JOIN g LEFT JOIN c ON c.bin = s.bin)""" for m in ("Recency", "Frequency", "Monetary"))
+
+SEGMENT_BOX_STATS_SQL = f"""
+WITH v AS (
+  SELECT Segment, 'Recency' AS Metric, CAST(Recency AS DOUBLE) AS x FROM {_rfm_sql()} AS a
+  UNION ALL SELECT Segment, 'Frequency', CAST(Frequency AS DOUBLE) FROM {_rfm_sql()} AS b
+  UNION ALL SELECT Segment, 'Monetary', Monetary FROM {_rfm_sql()} AS c),
+q AS (SELECT Segment, Metric, quantile_cont(x, 0.25) AS Q1, quantile_cont(x, 0.5) AS Median,
+             quantile_cont(x, 0.75) AS Q3 FROM v GROUP BY ALL),
+f AS (SELECT *, Q1 - 1.5 * (Q3 - Q1) AS lo, Q3 + 1.5 * (Q3 - Q1) AS hi FROM q)
+SELECT f.Segment, f.Metric, Q1, Median, Q3, min(x) FILTER (WHERE x >= lo) AS LowerWhisker,
+       max(x) FILTER (WHERE x <= hi) AS UpperWhisker
+FROM f JOIN v USING (Segment, Metric) GROUP BY ALL
+"""
+
+REVENUE_CONCENTRATION_SQL = f"""
+WITH r AS (SELECT CustomerID, CAST(Monetary AS DECIMAL(38,4)) AS m FROM {_rfm_sql()} AS x),
+c AS (SELECT CustomerID, row_number() OVER (ORDER BY m DESC, CustomerID) AS Rank,
+             sum(m) OVER (ORDER BY m DESC, CustomerID ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(m) OVER () AS total, count(*) OVER () AS n FROM r),
+t AS (SELECT min(Rank) AS th FROM c WHERE cum * 100 >= 80 * total)
+SELECT CustomerID, CAST(Rank AS BIGINT) AS Rank, 100.0 * Rank / n AS CustomerPct,
+       100.0 * CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) AS CumulativeRevenuePct,
+       coalesce(Rank = (SELECT th FROM t), false) AS IsThreshold
+FROM c
+"""
+
+
+def _segment_mix_sql(n: int = 5) -> str:
+    from tillroll.operators.geography import SEGMENT_BY_COUNTRY_SQL
+
+    return f"""
+WITH s AS ({SEGMENT_BY_COUNTRY_SQL}),
+z AS (SELECT Country, sum(Customers) AS size FROM s GROUP BY Country),
+t AS (SELECT * FROM z QUALIFY row_number() OVER (ORDER BY size DESC, Country) <= {n})
+SELECT t.Country, cat.Segment, CAST(coalesce(s.Customers, 0) AS BIGINT) AS Customers,
+       100.0 * coalesce(s.Customers, 0) / t.size AS SharePct
+FROM t CROSS JOIN {_catalogue_sql()} LEFT JOIN s ON s.Country = t.Country AND s.Segment = cat.Segment
+"""
+
+
+SEGMENT_MIX_TOP_COUNTRIES_SQL = _segment_mix_sql()
+
+
+def _product_matrix_sql() -> str:
+    from tillroll.operators.products import product_affinity_sql
+
+    return f"""
+WITH a AS ({product_affinity_sql(5)}),
+d AS (SELECT DISTINCT Description FROM a)
+SELECT d.Description, cat.Segment, coalesce(sum(a.Revenue), 0.0) AS Revenue
+FROM d CROSS JOIN {_catalogue_sql()} LEFT JOIN a ON a.Description = d.Description AND a.Segment = cat.Segment
+GROUP BY ALL
+"""
+
+
+PRODUCT_SEGMENT_MATRIX_SQL = _product_matrix_sql()

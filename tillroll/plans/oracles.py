@@ -7,7 +7,8 @@ Each statement reads views named after the input tables (``retail_lines``,
 from __future__ import annotations
 
 from tillroll.operators import (
-    cleaning, cohorts, geography, measures, model, products, profiling, rfm)
+    cleaning, cohorts, geography, history, measures, model, products, profiling, rfm,
+    segment_reports)
 
 ORACLES: dict[str, str] = {
     "clean_retail": cleaning.CLEAN_RETAIL_SQL,
@@ -60,4 +61,17 @@ ORACLES: dict[str, str] = {
     "outlier_box_stats": profiling.OUTLIER_BOX_STATS_SQL,
     "extreme_lines": profiling.EXTREME_LINES_SQL,
     "pareto_share": profiling.PARETO_SHARE_SQL,
+    "segment_counts": segment_reports.SEGMENT_COUNTS_SQL,
+    "segment_revenue_share": segment_reports.SEGMENT_REVENUE_SHARE_SQL,
+    "rfm_points": segment_reports.RFM_POINTS_SQL,
+    "rfm_histograms": segment_reports.RFM_HISTOGRAMS_SQL,
+    "segment_box_stats": segment_reports.SEGMENT_BOX_STATS_SQL,
+    "revenue_concentration": segment_reports.REVENUE_CONCENTRATION_SQL,
+    "segment_mix_top_countries": segment_reports.SEGMENT_MIX_TOP_COUNTRIES_SQL,
+    "product_segment_matrix": segment_reports.PRODUCT_SEGMENT_MATRIX_SQL,
+    "segment_profiles": measures.SEGMENT_PROFILES_SQL,
+    "campaign_brief": measures.CAMPAIGN_BRIEF_SQL,
+    "segment_top_products": measures.SEGMENT_TOP_PRODUCTS_SQL,
+    "monthly_rfm_snapshots": history.MONTHLY_RFM_SNAPSHOTS_SQL,
+    "segment_migration": history.SEGMENT_MIGRATION_SQL,
 }
