@@ -109,7 +109,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the clean table over a view named retail_lines.
 # The character class is Unicode white space, as Java's (?U)\s matches it.
-CLEAN_RETAIL_SQL = r"""
+_CLEAN_TEMPLATE = r"""
 SELECT InvoiceNo,
        upper(regexp_replace(StockCode,
              '^[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
@@ -117,12 +117,21 @@ SELECT InvoiceNo,
        Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
        CASE WHEN InvoiceNo LIKE 'C%' THEN 'Return' ELSE 'Sale' END AS TransactionType
 FROM (SELECT DISTINCT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
-                      CustomerID, Country FROM retail_lines) AS d
+                      CustomerID, Country FROM {source}) AS d
 WHERE UnitPrice > 0
   AND ((regexp_full_match(InvoiceNo, '[0-9]+') AND Quantity > 0)
     OR (regexp_full_match(InvoiceNo, 'C[0-9]+') AND Quantity < 0))
 """
 
+
+
+def clean_sql(source: str) -> str:
+    """Reference cleaning SQL over any relation with the eight log columns."""
+    return _CLEAN_TEMPLATE.replace("{source}", source)
+
+
+CLEAN_RETAIL_SQL = clean_sql("retail_lines")
+
 # Reference SQL for the quarantine of rejected raw lines.
 QUARANTINE_SQL = r"""
 WITH g AS (

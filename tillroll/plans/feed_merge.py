@@ -311,3 +311,55 @@ def feed_batch_audit(feed: DataFrame, raw_log: DataFrame) -> DataFrame:
         F.coalesce(F.col("Late"), F.lit(0)).cast("long").alias("Late"),
         F.coalesce(F.col("Resent"), F.lit(0)).cast("long").alias("Resent"),
         "FirstArrival", "LastArrival")
+
+
+# ---- reference SQL (DuckDB) over views retail_lines and line_arrivals -----------
+
+def _merged_sql() -> str:
+    from tillroll.operators.cleaning import clean_sql
+    from tillroll.sources.feed import PARSE_LINE_FEED_SQL
+
+    cols = ", ".join(LOG_COLUMNS)
+    union = f"(SELECT {cols} FROM retail_lines UNION ALL SELECT {cols} FROM ({PARSE_LINE_FEED_SQL}) AS p)"
+    return clean_sql(union)
+
+
+MERGE_ARRIVALS_INTO_CLEAN_SQL = _merged_sql()
+
+UPSERT_CUSTOMER_METRICS_SQL = f"""
+SELECT CustomerID, min(InvoiceDate) AS FirstPurchase, max(InvoiceDate) AS LastPurchase,
+       CAST(sum(Quantity * UnitPrice) AS DOUBLE) AS Monetary, count(DISTINCT InvoiceNo) AS Frequency
+FROM ({MERGE_ARRIVALS_INTO_CLEAN_SQL}) AS c
+WHERE TransactionType = 'Sale' AND CustomerID IS NOT NULL GROUP BY CustomerID
+"""
+
+
+def _audit_sql() -> str:
+    from tillroll.sources.feed import PARSE_LINE_FEED_SQL
+
+    cols = ", ".join(LOG_COLUMNS)
+    same = " AND ".join(f"a.{c} IS NOT DISTINCT FROM l.{c}" for c in LOG_COLUMNS)
+    return f"""
+WITH acc AS ({PARSE_LINE_FEED_SQL}),
+k AS (SELECT {cols}, BatchId, count(*) AS copies,
+             count(*) FILTER (WHERE epoch_us(ArrivedAt) - epoch_us(CAST(InvoiceDate AS TIMESTAMPTZ)) > 86400000000)
+               AS late
+      FROM acc GROUP BY ALL),
+g AS (SELECT *, min(BatchId) OVER (PARTITION BY {cols}) AS first_batch,
+             EXISTS (SELECT 1 FROM retail_lines AS l WHERE {same.replace('a.', 'k.')}) AS in_log
+      FROM k),
+b AS (SELECT BatchId, sum(late) AS Late,
+             sum(CASE WHEN in_log OR BatchId > first_batch THEN copies ELSE copies - 1 END) AS Resent
+      FROM g GROUP BY BatchId),
+t AS (SELECT BatchId, count(*) AS Lines, min(ArrivedAt) AS FirstArrival, max(ArrivedAt) AS LastArrival
+      FROM line_arrivals GROUP BY BatchId),
+r AS (SELECT BatchId, count(*) AS n FROM line_arrivals GROUP BY BatchId)
+SELECT t.BatchId, t.Lines, CAST(t.Lines - coalesce((SELECT count(*) FROM acc WHERE acc.BatchId = t.BatchId), 0)
+         AS BIGINT) AS Rejected,
+       CAST(coalesce(b.Late, 0) AS BIGINT) AS Late, CAST(coalesce(b.Resent, 0) AS BIGINT) AS Resent,
+       t.FirstArrival, t.LastArrival
+FROM t LEFT JOIN b USING (BatchId)
+"""
+
+
+FEED_BATCH_AUDIT_SQL = _audit_sql()

@@ -6,6 +6,9 @@ Each statement reads views named after the input tables (``retail_lines``,
 
 from __future__ import annotations
 
+from tillroll.plans import feed_merge
+from tillroll.sources import feed
+from tillroll.streaming import arrivals
 from tillroll.operators import (
     cleaning, cohorts, geography, history, measures, model, products, profiling, rfm,
     segment_reports)
@@ -74,4 +77,10 @@ ORACLES: dict[str, str] = {
     "segment_top_products": measures.SEGMENT_TOP_PRODUCTS_SQL,
     "monthly_rfm_snapshots": history.MONTHLY_RFM_SNAPSHOTS_SQL,
     "segment_migration": history.SEGMENT_MIGRATION_SQL,
+    "parse_line_feed": feed.PARSE_LINE_FEED_SQL,
+    "merge_arrivals_into_clean": feed_merge.MERGE_ARRIVALS_INTO_CLEAN_SQL,
+    "upsert_customer_metrics": feed_merge.UPSERT_CUSTOMER_METRICS_SQL,
+    "feed_batch_audit": feed_merge.FEED_BATCH_AUDIT_SQL,
+    "stream_clean_arrivals": arrivals.STREAM_CLEAN_ARRIVALS_SQL,
+    "stream_daily_net_revenue": arrivals.STREAM_DAILY_NET_REVENUE_SQL,
 }

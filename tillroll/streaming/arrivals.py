@@ -135,3 +135,39 @@ def daily_table(spark: SparkSession, out_root: str) -> DataFrame:
             [], "InvoiceDay date, SalesValue double, ReturnsValue double, NetValue double, "
                 "Orders bigint, Returns bigint")
     return daily.select(*DAILY_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) over views retail_lines and line_arrivals -----------
+
+def _stream_lines_sql() -> str:
+    from tillroll.operators.cleaning import CLEAN_RETAIL_SQL
+    from tillroll.sources.feed import PARSE_LINE_FEED_SQL
+
+    cols = ", ".join(LOG_COLUMNS)
+    same = " AND ".join(f"d.{c} IS NOT DISTINCT FROM l.{c}" for c in LOG_COLUMNS)
+    # Cleaning rules applied to the distinct new feed lines, keeping the first batch.
+    clean = CLEAN_RETAIL_SQL.replace("retail_lines", "fresh")
+    return f"""
+WITH d AS (SELECT {cols}, min(BatchId) AS FirstBatchId FROM ({PARSE_LINE_FEED_SQL}) AS p GROUP BY ALL),
+fresh AS (SELECT * FROM d WHERE NOT EXISTS (SELECT 1 FROM retail_lines AS l WHERE {same})),
+c AS ({clean.replace("SELECT InvoiceNo,", "SELECT FirstBatchId, InvoiceNo,", 1).replace(
+        "CustomerID, Country FROM fresh", "CustomerID, Country, FirstBatchId FROM fresh")})
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       TransactionType, FirstBatchId FROM c
+"""
+
+
+STREAM_CLEAN_ARRIVALS_SQL = _stream_lines_sql()
+
+STREAM_DAILY_NET_REVENUE_SQL = f"""
+WITH s AS ({STREAM_CLEAN_ARRIVALS_SQL}),
+a AS (SELECT CAST(InvoiceDate AS DATE) AS InvoiceDay,
+             coalesce(sum(Quantity * UnitPrice) FILTER (WHERE TransactionType = 'Sale'), 0) AS sv,
+             coalesce(sum(-Quantity * UnitPrice) FILTER (WHERE TransactionType = 'Return'), 0) AS rv,
+             count(DISTINCT InvoiceNo) FILTER (WHERE TransactionType = 'Sale') AS o,
+             count(DISTINCT InvoiceNo) FILTER (WHERE TransactionType = 'Return') AS r
+      FROM s GROUP BY ALL)
+SELECT InvoiceDay, CAST(sv AS DOUBLE) AS SalesValue, CAST(rv AS DOUBLE) AS ReturnsValue,
+       CAST(sv - rv AS DOUBLE) AS NetValue, o AS Orders, r AS Returns
+FROM a
+"""
