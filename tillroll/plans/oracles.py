@@ -7,7 +7,7 @@ Each statement reads views named after the input tables (``retail_lines``,
 from __future__ import annotations
 
 from tillroll.plans import feed_merge
-from tillroll.sources import feed
+from tillroll.sources import feed, retail_log
 from tillroll.streaming import arrivals
 from tillroll.operators import (
     cleaning, cohorts, geography, history, measures, model, products, profiling, rfm,
@@ -83,4 +83,5 @@ ORACLES: dict[str, str] = {
     "feed_batch_audit": feed_merge.FEED_BATCH_AUDIT_SQL,
     "stream_clean_arrivals": arrivals.STREAM_CLEAN_ARRIVALS_SQL,
     "stream_daily_net_revenue": arrivals.STREAM_DAILY_NET_REVENUE_SQL,
+    "ingest_retail_lines": retail_log.INGEST_RETAIL_LINES_SQL,
 }

@@ -72,3 +72,10 @@ def read_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c) for c in LOG_COLUMNS])
+
+
+# Reference SQL (DuckDB): the log as stored, every row unchanged.
+INGEST_RETAIL_LINES_SQL = (
+    "SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country "
+    "FROM retail_lines"
+)
