@@ -31,6 +31,8 @@ def spark():
         "spark.checkpoint.dir", None
     ):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-test-ckpt-"))
+    # Tables and feed state of this test run only, so every run starts empty.
+    session.conf.set("tillroll.tablesDir", tempfile.mkdtemp(prefix="run-tillroll-tables-"))
     yield session
 
 

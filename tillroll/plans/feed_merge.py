@@ -2,21 +2,24 @@
 
 Stored layout under one state folder:
 
-``clean/``      the clean lines, partitioned by ``InvoiceMonth`` and ``SourceBatch``
-                (0 for the log itself). ``RawStockCode`` keeps the code as
-                written, because line identity is judged on the raw values.
-``applied/``    one row per applied batch.
+``clean/``      the clean lines, partitioned by ``InvoiceMonth`` and ``Pass``. Pass 0
+                is the log itself; every later pass folds in all batches not
+                yet applied. ``SourceBatch`` is the first batch that carried the
+                line and ``RawStockCode`` the code as written, because line
+                identity is judged on the raw values.
+``applied/``    one row per applied batch, with its pass.
 ``customers/``  the per-customer purchase summary, partitioned by ``Bucket``
-                (a hash of CustomerID); ``AsOfBatch`` is the last batch
-                folded into the row.
+                (a hash of CustomerID); ``AsOfPass`` is the last pass folded
+                into the row.
 ``invoices/``   (CustomerID, InvoiceNo) pairs of identified sales, by ``Bucket``,
-                with the batch that first brought each pair.
-
-Batch ``b`` only reads the partitions it can touch (its invoice months, or its
-customers' buckets) and only overwrites its own output partitions, so
-re-applying it, or restarting after a failure part way, rewrites the same
-content. Writes use dynamic partition overwrite, which replaces exactly the
-partitions present in the new data.
+                with the pass that first brought each pair.
+
+A pass only reads the partitions it can touch (its invoice months, or its
+customers' buckets) and only overwrites its own output partitions. A pass that
+fails part way is not recorded, so the rerun takes the same pass number and
+rewrites the same partitions: nothing is counted twice. Writes use dynamic
+partition overwrite, which replaces exactly the partitions present in the new
+data.
 """
 
 from __future__ import annotations
@@ -56,14 +59,14 @@ def _write_partitions(df: DataFrame, path: str, *cols: str) -> None:
      .partitionBy(*cols).parquet(path))
 
 
-def _to_stored(lines: DataFrame, batch: int) -> DataFrame:
+def _to_stored(lines: DataFrame, batch: Column, pass_no: int) -> DataFrame:
     """Valid raw lines in stored form: normalised code, raw code kept, labelled."""
     kept = lines.filter(valid_line())
     return label_transactions(
         kept.withColumn("RawStockCode", F.col("StockCode")).withColumn(
             "StockCode", normalise_code(F.col("StockCode")))
     ).withColumn("InvoiceMonth", F.date_format("InvoiceDate", "yyyy-MM")).withColumn(
-        "SourceBatch", F.lit(batch).cast("long"))
+        "SourceBatch", batch.cast("long")).withColumn("Pass", F.lit(pass_no).cast("long"))
 
 
 class CleanTableStore:
@@ -74,61 +77,67 @@ class CleanTableStore:
         self.clean_path = posixpath.join(root, "clean")
         self.applied_path = posixpath.join(root, "applied")
 
+    def _log(self) -> DataFrame | None:
+        return _read(self.spark, self.applied_path)
+
     def applied(self) -> set[int]:
-        df = _read(self.spark, self.applied_path)
-        return set() if df is None else {r[0] for r in df.select("BatchId").distinct().collect()}
+        log = self._log()
+        return set() if log is None else {r[0] for r in log.select("BatchId").distinct().collect()}
 
-    def _record(self, batch: int, lines: int) -> None:
-        row = self.spark.createDataFrame([(batch, lines)], "BatchId bigint, NewLines bigint")
-        _write_partitions(row.withColumn("Batch", F.col("BatchId")), self.applied_path, "Batch")
+    def last_pass(self) -> int | None:
+        log = self._log()
+        return None if log is None else log.select(F.max("Pass")).first()[0]
+
+    def _record(self, rows: list[tuple[int, int]], pass_no: int) -> None:
+        log = self.spark.createDataFrame(rows, "BatchId bigint, NewLines bigint")
+        _write_partitions(log.withColumn("Pass", F.lit(pass_no).cast("long")), self.applied_path, "Pass")
 
     def initialise(self, raw_log: DataFrame) -> None:
-        """Stores the clean log as batch 0 unless already done."""
-        if BASE_BATCH in self.applied():
+        """Stores the clean log as pass 0 (batch 0) unless already done."""
+        if self.last_pass() is not None:
             return
-        stored = _to_stored(raw_log.select(*LOG_COLUMNS).dropDuplicates(), BASE_BATCH)
-        _write_partitions(stored, self.clean_path, "InvoiceMonth", "SourceBatch")
-        self._record(BASE_BATCH, -1)
+        stored = _to_stored(raw_log.select(*LOG_COLUMNS).dropDuplicates(), F.lit(BASE_BATCH), 0)
+        _write_partitions(stored, self.clean_path, "InvoiceMonth", "Pass")
+        self._record([(BASE_BATCH, -1)], 0)
 
     def apply_batches(self, batches: list[int], accepted: DataFrame) -> DataFrame:
-        """Folds pending batches in; returns the lines they add, with SourceBatch.
+        """Folds pending batches in as one pass; returns the lines they add.
 
-        Each new line belongs to the smallest pending batch that carries it,
-        which is what applying the batches one by one in BatchId order gives.
-        Lines are compared only with stored partitions of their invoice months
-        from batches before the first pending one, so a rerun finds the same
-        new lines and rewrites the same partitions with the same content.
+        Each new line records the smallest pending batch that carries it, which
+        is what applying the batches one by one in BatchId order gives. Lines
+        are compared with every earlier pass, pruned to their invoice months.
         """
-        first = min(batches)
+        pass_no = (self.last_pass() or 0) + 1
         pending = accepted.filter(F.col("BatchId").isin(batches))
         lines = pending.groupBy(*LOG_COLUMNS).agg(F.min("BatchId").alias("_batch"))
         months = [r[0] for r in lines.select(F.date_format("InvoiceDate", "yyyy-MM")).distinct().collect()]
         stored = _read(self.spark, self.clean_path)
         if stored is not None and months:
-            earlier = stored.filter(F.col("InvoiceMonth").isin(months) & (F.col("SourceBatch") < first))
+            earlier = stored.filter(F.col("InvoiceMonth").isin(months) & (F.col("Pass") < pass_no))
             earlier = earlier.select(*[c for c in LOG_COLUMNS if c != "StockCode"], "RawStockCode")
             fresh = lines.join(earlier, _same_line(lines, earlier, "RawStockCode"), "left_anti")
         else:
             fresh = lines
-        new = _to_stored(fresh, first).withColumn("SourceBatch", F.col("_batch").cast("long")).drop("_batch")
+        new = _to_stored(fresh, F.col("_batch"), pass_no).drop("_batch")
         ensure_checkpoint_dir(self.spark)
         new = new.checkpoint(eager=True)
-        if new.limit(1).count():
-            _write_partitions(new, self.clean_path, "InvoiceMonth", "SourceBatch")
         counts = dict(new.groupBy("SourceBatch").count().collect())
-        rows = [(b, int(counts.get(b, 0))) for b in batches]
-        log = self.spark.createDataFrame(rows, "BatchId bigint, NewLines bigint")
-        _write_partitions(log.withColumn("Batch", F.col("BatchId")), self.applied_path, "Batch")
+        added = sum(counts.values())
+        if added:
+            # A pass is small next to the table: about one file per month touched.
+            files = max(1, added // 2_000_000)
+            _write_partitions(new.repartition(files, "InvoiceMonth"), self.clean_path, "InvoiceMonth", "Pass")
+        self._record([(b, int(counts.get(b, 0))) for b in batches], pass_no)
         return new
 
     def clean_table(self) -> DataFrame:
         stored = self.spark.read.parquet(self.clean_path)
         return stored.select(*CLEAN_SCHEMA.fieldNames())
 
-    def lines_after(self, batch: int) -> DataFrame:
-        """Stored lines of batches after ``batch`` (pruned on the partition column)."""
+    def lines_after(self, pass_no: int) -> DataFrame:
+        """Stored lines of passes after ``pass_no`` (pruned on the partition column)."""
         stored = self.spark.read.parquet(self.clean_path)
-        return stored.filter(F.col("SourceBatch") > batch)
+        return stored.filter(F.col("Pass") > pass_no)
 
 
 def merge_arrivals(spark: SparkSession, raw_log: DataFrame, feed: DataFrame, root: str) -> DataFrame:
@@ -167,28 +176,28 @@ class CustomerSummaryStore:
 
     def progress(self) -> int | None:
         df = _read(self.spark, self.progress_path)
-        return None if df is None else df.select(F.max("Batch")).first()[0]
+        return None if df is None else df.select(F.max("Pass")).first()[0]
 
-    def _record(self, batch: int) -> None:
-        row = self.spark.createDataFrame([(batch,)], "Batch bigint")
+    def _record(self, pass_no: int) -> None:
+        row = self.spark.createDataFrame([(pass_no,)], "Pass bigint")
         row.write.mode("append").parquet(self.progress_path)
 
     def sync(self, clean_store: CleanTableStore) -> DataFrame:
         """Brings the summary up to the stored clean table and returns it.
 
         The first call summarises the whole clean table; later calls fold in
-        only lines of batches after the last recorded one.
+        only lines of passes after the last recorded one.
         """
         ensure_checkpoint_dir(self.spark)
         done = self.progress()
         if done is None:
             clean = self.spark.read.parquet(clean_store.clean_path)
-            top = clean.select(F.max("SourceBatch")).first()[0]
+            top = clean.select(F.max("Pass")).first()[0]
             self.rebuild(clean, int(top))
             self._record(int(top))
         else:
             added = clean_store.lines_after(done).checkpoint(eager=True)
-            top = added.select(F.max("SourceBatch")).first()[0]
+            top = added.select(F.max("Pass")).first()[0]
             if top is not None:
                 self.upsert(added)
                 self._record(int(top))
@@ -197,12 +206,12 @@ class CustomerSummaryStore:
     def rebuild(self, clean: DataFrame, as_of: int) -> None:
         """Summary of every identified sale in ``clean`` (the initial load)."""
         sales = clean.filter((F.col("TransactionType") == SALE) & F.col("CustomerID").isNotNull())
-        pairs = sales.groupBy("CustomerID", "InvoiceNo").agg(F.lit(as_of).cast("long").alias("FirstBatch"))
+        pairs = sales.groupBy("CustomerID", "InvoiceNo").agg(F.lit(as_of).cast("long").alias("FirstPass"))
         summary = sales.groupBy("CustomerID").agg(
             F.min("InvoiceDate").alias("FirstPurchase"), F.max("InvoiceDate").alias("LastPurchase"),
             F.sum(line_value()).cast("decimal(38,4)").alias("MonetaryExact"),
             F.count_distinct("InvoiceNo").alias("Frequency"))
-        summary = summary.withColumn("AsOfBatch", F.lit(as_of).cast("long"))
+        summary = summary.withColumn("AsOfPass", F.lit(as_of).cast("long"))
         (pairs.withColumn("Bucket", _bucket(F.col("CustomerID"))).write.mode("overwrite")
          .partitionBy("Bucket").parquet(self.invoices_path))
         (summary.withColumn("Bucket", _bucket(F.col("CustomerID"))).write.mode("overwrite")
@@ -212,26 +221,26 @@ class CustomerSummaryStore:
         """Folds newly added clean lines into the customers they touch.
 
         Only the hash buckets of those customers are read and rewritten. A line
-        counts for a customer row only if its SourceBatch is after the row's
-        AsOfBatch, so replaying lines that were already folded in changes
-        nothing, whatever the grouping of batches in the replay.
+        counts for a customer row only if its Pass is after the row's
+        AsOfPass, so replaying lines that were already folded in changes
+        nothing.
         """
         sales = added.filter((F.col("TransactionType") == SALE) & F.col("CustomerID").isNotNull())
         sales = sales.withColumn("Bucket", _bucket(F.col("CustomerID")))
         buckets = [r[0] for r in sales.select("Bucket").distinct().collect()]
         if not buckets:
             return
-        top = sales.select(F.max("SourceBatch")).first()[0]
+        top = sales.select(F.max("Pass")).first()[0]
         old_rows = self.spark.read.parquet(self.customers_path).filter(F.col("Bucket").isin(buckets))
         old_pairs = self.spark.read.parquet(self.invoices_path).filter(F.col("Bucket").isin(buckets))
-        as_of = old_rows.select("CustomerID", F.col("AsOfBatch").alias("_asof"))
+        as_of = old_rows.select("CustomerID", F.col("AsOfPass").alias("_asof"))
         fresh = sales.join(as_of, "CustomerID", "left").filter(
-            F.col("SourceBatch") > F.coalesce(F.col("_asof"), F.lit(-1)))
+            F.col("Pass") > F.coalesce(F.col("_asof"), F.lit(-1)))
         counted = old_pairs.join(as_of, "CustomerID", "left").filter(
-            F.col("FirstBatch") <= F.coalesce(F.col("_asof"), F.lit(-1))).select(
-            "CustomerID", "InvoiceNo", "FirstBatch", "Bucket")
+            F.col("FirstPass") <= F.coalesce(F.col("_asof"), F.lit(-1))).select(
+            "CustomerID", "InvoiceNo", "FirstPass", "Bucket")
         fresh_pairs = fresh.groupBy("CustomerID", "InvoiceNo", "Bucket").agg(
-            F.min("SourceBatch").alias("FirstBatch"))
+            F.min("Pass").alias("FirstPass"))
         new_pairs = fresh_pairs.join(counted.select("CustomerID", "InvoiceNo"),
                                      ["CustomerID", "InvoiceNo"], "left_anti")
         delta = fresh.groupBy("CustomerID").agg(
@@ -251,9 +260,9 @@ class CustomerSummaryStore:
             .otherwise(F.col("MonetaryExact")).alias("MonetaryExact"),
             F.when(hit, F.coalesce(F.col("Frequency"), F.lit(0)) + F.coalesce(F.col("_orders"), F.lit(0)))
             .otherwise(F.col("Frequency")).cast("long").alias("Frequency"),
-            F.when(hit, F.lit(top)).otherwise(F.col("AsOfBatch")).cast("long").alias("AsOfBatch"),
+            F.when(hit, F.lit(top)).otherwise(F.col("AsOfPass")).cast("long").alias("AsOfPass"),
         ).withColumn("Bucket", _bucket(F.col("CustomerID")))
-        pairs = counted.unionByName(new_pairs.select("CustomerID", "InvoiceNo", "FirstBatch", "Bucket"))
+        pairs = counted.unionByName(new_pairs.select("CustomerID", "InvoiceNo", "FirstPass", "Bucket"))
         # Both results read the partitions they replace, so store them first.
         pairs = pairs.checkpoint(eager=True)
         updated = updated.checkpoint(eager=True)

@@ -15,6 +15,9 @@ import posixpath
 from pyspark.sql import SparkSession
 
 TABLES_DIR_KEY = "tillroll.tablesDir"
+# Version of the stored layout (tables, feed state, stream output). A new
+# layout gets a new folder, so it never reads state written in an older one.
+LAYOUT_VERSION = "v2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,4 +56,4 @@ def dataset_dir(spark: SparkSession, data_dir: str) -> str:
     Outputs of different inputs never overwrite each other.
     """
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return posixpath.join(tables_root(spark), key)
+    return posixpath.join(tables_root(spark), LAYOUT_VERSION, key)
