@@ -16,7 +16,7 @@ from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import (
     approx, cleaning, cohorts, geography, history, measures, model, products, profiling, rfm,
     segment_reports)
-from tillroll.plans import feed_merge, refresh
+from tillroll.plans import feed_merge, refresh, stored
 from tillroll.settings import dataset_dir
 from tillroll.sources.exports import write_and_reload
 from tillroll.sources import feed
@@ -32,12 +32,30 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_retail_lines(spark, data_dir)
 
 
+def _log_path(data_dir: str) -> list[str]:
+    from tillroll.sources.retail_log import table_path as input_path
+
+    return [input_path(data_dir, "retail_lines")]
+
+
+def _build_clean(spark: SparkSession, data_dir: str):
+    return lambda: cleaning.clean_retail(raw_lines(spark, data_dir))
+
+
+def _build_scores(spark: SparkSession, data_dir: str):
+    return lambda: rfm.customer_segmentation(cleaning.identified_sales(clean_lines(spark, data_dir)))
+
+
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_retail(raw_lines(spark, data_dir))
+    """The clean lines of the log, reused from storage while the log is unchanged."""
+    path = stored.table_path(spark, data_dir, "clean_retail")
+    return stored.current_table(spark, path, _log_path(data_dir), _build_clean(spark, data_dir))
 
 
 def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.customer_segmentation(cleaning.identified_sales(clean_lines(spark, data_dir)))
+    """The customer table, reused from storage while the log is unchanged."""
+    path = stored.table_path(spark, data_dir, "customer_rmf")
+    return stored.current_table(spark, path, _log_path(data_dir), _build_scores(spark, data_dir))
 
 
 def ingest_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +64,15 @@ def ingest_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_retail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sale and return lines, written as the clean table."""
-    return _store(spark, data_dir, "clean_retail", clean_lines(spark, data_dir))
+    """Clean sale and return lines, rebuilt and written as the clean table."""
+    path = stored.table_path(spark, data_dir, "clean_retail")
+    return stored.build_table(spark, path, _log_path(data_dir), _build_clean(spark, data_dir))
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored and segmented customers, written as the customer_rmf table."""
-    return _store(spark, data_dir, "customer_rmf", scored_customers(spark, data_dir))
+    """Scored and segmented customers, rebuilt and written as the customer_rmf table."""
+    path = stored.table_path(spark, data_dir, "customer_rmf")
+    return stored.build_table(spark, path, _log_path(data_dir), _build_scores(spark, data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +119,7 @@ def top_countries(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def _segment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    identified = _identified(spark, data_dir)
-    return geography.segment_by_country(identified, rfm.customer_segmentation(identified))
+    return geography.segment_by_country(_identified(spark, data_dir), scored_customers(spark, data_dir))
 
 
 def segment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +133,7 @@ def segment_mix_top_countries(spark: SparkSession, data_dir: str, n: int = 5) ->
 
 
 def _affinity(spark: SparkSession, data_dir: str, top_n: int) -> DataFrame:
-    identified = _identified(spark, data_dir)
-    return products.product_affinity(identified, rfm.customer_segmentation(identified), top_n)
+    return products.product_affinity(_identified(spark, data_dir), scored_customers(spark, data_dir), top_n)
 
 
 def product_affinity(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
@@ -170,7 +188,7 @@ class _Model:
     @property
     def rfm(self) -> DataFrame:
         if self._rfm is None:
-            self._rfm = rfm.customer_segmentation(cleaning.identified_sales(self.clean))
+            self._rfm = scored_customers(self.spark, self.data_dir)
         return self._rfm
 
     def dim_customer(self) -> DataFrame:
@@ -305,11 +323,8 @@ def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.settings import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    # One row per customer; reports scan it several times, so store it once.
-    return scored_customers(spark, data_dir).checkpoint(eager=True)
+    # Reports scan the customer table several times; it is read from storage.
+    return scored_customers(spark, data_dir)
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
