@@ -38,8 +38,13 @@ def _sorted_checkpoint(df: DataFrame, group_col: str | None, order: Sequence[Col
     return df.orderBy(*keys).checkpoint(eager=True)
 
 
-def _maybe_broadcast(small: DataFrame) -> DataFrame:
-    if small.count() <= BROADCAST_ROW_LIMIT:
+def _offsets_join(small: DataFrame, partitions: int, max_groups: int) -> DataFrame:
+    """Broadcasts the offset table when its size bound allows.
+
+    Rows are sorted by group first, so the table has at most one row per
+    partition plus one per group.
+    """
+    if partitions + max_groups <= BROADCAST_ROW_LIMIT:
         return F.broadcast(small)
     return small
 
@@ -54,11 +59,13 @@ def with_rank(
     rank_col: str = "Rank",
     group_col: str | None = None,
     size_col: str | None = None,
+    max_groups: int = 10_000,
 ) -> DataFrame:
     """Adds the exact 1-based row number of each row in ``order`` within its group.
 
     ``order`` must make rows distinct (end it with a key) for the result to be
     repeatable. ``size_col`` optionally receives the group's row count.
+    ``max_groups`` bounds the number of groups for the broadcast decision.
     """
     sorted_df = _sorted_checkpoint(df, group_col, order)
     tagged = (
@@ -74,7 +81,8 @@ def with_rank(
     stats = stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     if size_col:
         stats = stats.withColumn(size_col, F.sum("_cnt").over(Window.partitionBy(*part)))
-    joined = tagged.join(_maybe_broadcast(stats), on=_join_keys(group_col), how="inner")
+    parts = sorted_df.rdd.getNumPartitions()
+    joined = tagged.join(_offsets_join(stats, parts, max_groups), on=_join_keys(group_col), how="inner")
     out = joined.withColumn(rank_col, F.col("_before") + F.col("_local") - F.col("_first") + 1)
     return out.drop("_mid", "_pid", "_local", "_first", "_cnt", "_before")
 
@@ -116,6 +124,7 @@ def with_running_sum(
     value_cols: Sequence[str],
     out_cols: Sequence[str],
     group_col: str | None = None,
+    max_groups: int = 10_000,
 ) -> DataFrame:
     """Adds inclusive running sums of integer columns in ``order`` within groups.
 
@@ -134,7 +143,8 @@ def with_running_sum(
         stats = stats.withColumn(
             f"_prior_{v}", F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).cast("long")
         ).drop(f"_tot_{v}")
-    joined = tagged.join(_maybe_broadcast(stats), on=_join_keys(group_col), how="inner")
+    parts = sorted_df.rdd.getNumPartitions()
+    joined = tagged.join(_offsets_join(stats, parts, max_groups), on=_join_keys(group_col), how="inner")
     # Keep the sorted column order; the join moves its keys to the front.
     joined = joined.select(*tagged.columns, *[f"_prior_{v}" for v in value_cols])
     out_schema = T.StructType(

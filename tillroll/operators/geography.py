@@ -37,12 +37,10 @@ def country_revenue(sales: DataFrame) -> DataFrame:
 
 def top_countries(country_rows: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` countries with the highest revenue, ranked; shares stay over all countries."""
-    w = Window.orderBy(F.col("Revenue").desc(), F.col("Country").asc())
-    return (
-        country_rows.withColumn("Rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("Rank") <= n)
-        .select("Rank", "Country", "Revenue", "Orders", "Customers", "RevenueShare")
-    )
+    order = [F.col("Revenue").desc(), F.col("Country").asc()]
+    top = country_rows.orderBy(*order).limit(n)
+    return top.withColumn("Rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "Rank", "Country", "Revenue", "Orders", "Customers", "RevenueShare")
 
 
 def segment_by_country(identified_sales: DataFrame, rfm: DataFrame) -> DataFrame:

@@ -80,8 +80,9 @@ def kpi_month_over_month(fact_sales: DataFrame, fact_returns: DataFrame) -> Data
     Months without facts inside the range appear with zeros. The per-month
     table has one row per month, so its ordered window is small.
     """
-    facts = _tagged_facts(fact_sales, fact_returns).withColumn(
-        "_month", F.to_date((F.col("DateKey") / 100).cast("int").cast("string"), "yyyyMM"))
+    key = F.col("DateKey")
+    month = F.make_date((key / 10000).cast("int"), F.pmod((key / 100).cast("int"), F.lit(100)), F.lit(1))
+    facts = _tagged_facts(fact_sales, fact_returns).withColumn("_month", month)
     sale = F.col("_sale")
     monthly = facts.groupBy("_month").agg(
         (F.coalesce(F.sum(F.when(sale, _money())), F.lit(0))
@@ -212,8 +213,10 @@ def segment_top_products(fact_sales: DataFrame, dim_customer: DataFrame, dim_pro
         F.sum(_money()).alias("_rev"), F.sum("Quantity").alias("_qty"))
     mine = per_customer.join(members, "CustomerID", "left_semi")
     per_code = mine.groupBy("StockCode").agg(F.sum("_rev").alias("_rev"), F.sum("_qty").alias("_qty"))
+    # Distributed top-n: each task keeps n rows before the final merge.
+    top = per_code.orderBy(F.col("_rev").desc(), F.col("StockCode").asc()).limit(n)
     w = Window.orderBy(F.col("_rev").desc(), F.col("StockCode").asc())
-    top = per_code.withColumn("Rank", F.row_number().over(w).cast("int")).filter(F.col("Rank") <= n)
+    top = top.withColumn("Rank", F.row_number().over(w).cast("int"))
     named = top.join(dim_product.select("StockCode", "Description", "ProductType"), "StockCode", "left")
     return named.select(
         "Rank", "StockCode", "Description", "ProductType",

@@ -177,9 +177,10 @@ def returns_summary(distinct_rows: DataFrame) -> DataFrame:
 
 
 def _top_by(df: DataFrame, key: str, value: str, n: int) -> DataFrame:
-    # A global top-n over aggregated rows: Spark keeps n rows per task before the final merge.
-    w = Window.orderBy(F.col(value).desc(), F.col(key).asc())
-    return df.withColumn("Rank", F.row_number().over(w).cast("int")).filter(F.col("Rank") <= n)
+    """Global top-n with ranks: each task keeps n rows before the final merge."""
+    order = [F.col(value).desc(), F.col(key).asc()]
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn("Rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_returned_products(distinct_rows: DataFrame, n: int = 10) -> DataFrame:
@@ -318,8 +319,10 @@ def extreme_lines(clean_sales: DataFrame, n: int = 5) -> DataFrame:
     cols = clean_sales.columns
 
     def top(by: str) -> DataFrame:
-        w = Window.orderBy(F.col(by).desc(), *tie)
-        ranked = clean_sales.withColumn("Rank", F.row_number().over(w).cast("int")).filter(F.col("Rank") <= n)
+        order = [F.col(by).desc(), *tie]
+        # Distributed top-n over the lines, then ranks over the n survivors.
+        kept = clean_sales.orderBy(*order).limit(n)
+        ranked = kept.withColumn("Rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
         return ranked.select(F.lit(by).alias("By"), "Rank", *cols)
 
     return top("Quantity").unionByName(top("UnitPrice"))

@@ -300,10 +300,12 @@ def feed_batch_audit(feed: DataFrame, raw_log: DataFrame) -> DataFrame:
     copies = accepted.groupBy(*LOG_COLUMNS, "BatchId").agg(
         F.count(F.lit(1)).alias("_copies"), F.sum(F.when(late, 1).otherwise(0)).alias("_late"))
     # The log rows that can match: only invoice dates the feed carries.
-    bounds = accepted.agg(F.min("InvoiceDate").alias("a"), F.max("InvoiceDate").alias("b"))
-    log_keys = raw_log.select(*LOG_COLUMNS).filter(
-        F.col("InvoiceDate").between(bounds.select("a").scalar(), bounds.select("b").scalar())
-    ).dropDuplicates().withColumn("_in_log", F.lit(True))
+    # Two values to the driver, so the date filter reaches the log's Parquet scan.
+    low, high = accepted.agg(F.min("InvoiceDate"), F.max("InvoiceDate")).first()
+    log_keys = raw_log.select(*LOG_COLUMNS)
+    if low is not None:
+        log_keys = log_keys.filter(F.col("InvoiceDate").between(F.lit(low), F.lit(high)))
+    log_keys = log_keys.dropDuplicates().withColumn("_in_log", F.lit(True))
     keyed = copies.join(log_keys, _same_line(copies, log_keys), "left").select(
         *[copies[c] for c in LOG_COLUMNS], copies["BatchId"], "_copies", "_late",
         F.coalesce(F.col("_in_log"), F.lit(False)).alias("_in_log"))
