@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 SALE_INVOICE = r"\A[0-9]+\z"
 RETURN_INVOICE = r"\AC[0-9]+\z"
 
-# Any Unicode white space (space, tab, newline, no-break space) at either end.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White-space characters stripped from codes and numbers, as Python's str.strip
+# strips them: tab, line feed, vertical tab, form feed, carriage return, the
+# separators U+001C..U+001F, space, next line, no-break space, ogham space mark,
+# the spaces U+2000..U+200A, line and paragraph separators, narrow no-break
+# space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Non-product stock codes: postage, fees, manual adjustments and charges.
 SERVICE_CODES = ["POST", "DOT", "C2", "M", "S", "B", "BANK CHARGES", "AMAZONFEE", "CRUK", "D"]
@@ -20,7 +28,8 @@ AUDITED_SERVICE_CODES = SERVICE_CODES + ["PADS"]
 
 
 def strip_space(col: Column) -> Column:
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Removes white space of any kind from both ends."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def normalise_code(col: Column) -> Column:

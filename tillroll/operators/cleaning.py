@@ -108,11 +108,11 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the clean table over a view named retail_lines.
-# The character class is Unicode white space, as Java's (?U)\s matches it.
+# The character class is the white space Python's str.strip removes.
 _CLEAN_TEMPLATE = r"""
 SELECT InvoiceNo,
        upper(regexp_replace(StockCode,
-             '^[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+             '^[\s\x{000B}\x{001C}-\x{001F}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{000B}\x{001C}-\x{001F}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
              '', 'g')) AS StockCode,
        Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
        CASE WHEN InvoiceNo LIKE 'C%' THEN 'Return' ELSE 'Sale' END AS TransactionType

@@ -42,47 +42,61 @@ def _parse_date(text: Column) -> Column:
 
 
 def with_parsed_columns(feed: DataFrame) -> DataFrame:
-    """Adds typed ``_p_*`` columns and a ``_reject`` reason (null when accepted)."""
-    qty, price, cust, date = (_trimmed(c) for c in ("Quantity", "UnitPrice", "CustomerID", "InvoiceDate"))
-    cust = F.when(F.lower(cust) == "nan", F.lit(None)).otherwise(cust)
-    p_qty = F.when(qty.rlike(QUANTITY_TEXT), _integer_part(qty).try_cast("bigint"))
-    p_price = F.when(price.rlike(PRICE_TEXT), price.try_cast("decimal(18,4)"))
-    p_cust = F.when(cust.rlike(CUSTOMER_TEXT), _integer_part(cust).try_cast("bigint"))
-    p_date = _parse_date(date)
-    invoice = _blank_to_null(F.col("InvoiceNo"))
-    reject = (
-        F.when(qty.isNotNull() & p_qty.isNull(), F.lit("bad_quantity"))
-        .when(price.isNotNull() & p_price.isNull(), F.lit("bad_price"))
-        .when(cust.isNotNull() & p_cust.isNull(), F.lit("bad_customer"))
-        .when(date.isNotNull() & p_date.isNull(), F.lit("bad_date"))
-        .when(invoice.isNull(), F.lit("missing_invoice"))
-        .when(qty.isNull(), F.lit("missing_quantity"))
-        .when(price.isNull(), F.lit("missing_price"))
-        .when(date.isNull(), F.lit("missing_date"))
+    """Adds typed ``_p_*`` columns and a ``_reject`` reason (null when accepted).
+
+    Three stacked projections (trimmed text, typed values, reason) keep every
+    expression evaluated once per row.
+    """
+    cust = _trimmed("CustomerID")
+    text = feed.select(
+        "*",
+        _trimmed("Quantity").alias("_t_qty"),
+        _trimmed("UnitPrice").alias("_t_price"),
+        F.when(F.lower(cust) == "nan", F.lit(None)).otherwise(cust).alias("_t_cust"),
+        _trimmed("InvoiceDate").alias("_t_date"),
     )
-    return feed.select(
+    qty, price, cust, date = (F.col(c) for c in ("_t_qty", "_t_price", "_t_cust", "_t_date"))
+    typed = text.select(
         "*",
-        invoice.alias("_p_InvoiceNo"),
+        _blank_to_null(F.col("InvoiceNo")).alias("_p_InvoiceNo"),
         _blank_to_null(F.col("StockCode")).alias("_p_StockCode"),
         _blank_to_null(F.col("Description")).alias("_p_Description"),
-        p_qty.alias("_p_Quantity"),
-        p_date.alias("_p_InvoiceDate"),
-        p_price.alias("_p_UnitPrice"),
-        p_cust.alias("_p_CustomerID"),
+        F.when(qty.rlike(QUANTITY_TEXT), _integer_part(qty).try_cast("bigint")).alias("_p_Quantity"),
+        _parse_date(date).alias("_p_InvoiceDate"),
+        F.when(price.rlike(PRICE_TEXT), price.try_cast("decimal(18,4)")).alias("_p_UnitPrice"),
+        F.when(cust.rlike(CUSTOMER_TEXT), _integer_part(cust).try_cast("bigint")).alias("_p_CustomerID"),
         _blank_to_null(F.col("Country")).alias("_p_Country"),
-        reject.alias("_reject"),
     )
+    reject = (
+        F.when(qty.isNotNull() & F.col("_p_Quantity").isNull(), F.lit("bad_quantity"))
+        .when(price.isNotNull() & F.col("_p_UnitPrice").isNull(), F.lit("bad_price"))
+        .when(cust.isNotNull() & F.col("_p_CustomerID").isNull(), F.lit("bad_customer"))
+        .when(date.isNotNull() & F.col("_p_InvoiceDate").isNull(), F.lit("bad_date"))
+        .when(F.col("_p_InvoiceNo").isNull(), F.lit("missing_invoice"))
+        .when(qty.isNull(), F.lit("missing_quantity"))
+        .when(price.isNull(), F.lit("missing_price"))
+        .when(date.isNull(), F.lit("missing_date"))
+    )
+    # The partition id is nondeterministic; filters that also test it stay above
+    # this projection instead of having every parsing expression inlined into them.
+    return typed.select("*", reject.alias("_reject"), F.spark_partition_id().alias("_part")).drop(
+        "_t_qty", "_t_price", "_t_cust", "_t_date")
+
+
+def _parsed_once(cond):
+    return cond & (F.col("_part") >= 0)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows in the log's schema plus BatchId and ArrivedAt."""
-    return parsed.filter(F.col("_reject").isNull()).select(
+    return parsed.filter(_parsed_once(F.col("_reject").isNull())).select(
         *[F.col(f"_p_{c}").alias(c) for c in LOG_COLUMNS], "BatchId", "ArrivedAt")
 
 
+
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """Rejected rows with their original text and the reason."""
-    return parsed.filter(F.col("_reject").isNotNull()).select(
+    return parsed.filter(_parsed_once(F.col("_reject").isNotNull())).select(
         *LOG_COLUMNS, "BatchId", "ArrivedAt", F.col("_reject").alias("Reason"))
 
 
