@@ -24,17 +24,26 @@ def _sample(metrics: DataFrame, n: int) -> DataFrame:
     return metrics.filter(F.pmod(F.xxhash64("CustomerID"), F.lit(_HASH_RANGE)) < keep)
 
 
-def _cut_points(sample: DataFrame, metric: str) -> list[tuple[float, int]]:
-    """The (value, CustomerID) ending each of the first four quintile buckets."""
+METRICS = ("Recency", "Frequency", "Monetary")
+
+
+def _cut_points(sample: DataFrame) -> dict[str, list[tuple[float, int]]]:
+    """Per metric, the (value, CustomerID) ending each of the first four quintile buckets.
+
+    The three metrics are ranked in one distributed sort, grouped by metric.
+    """
     ns = sample.count()
     if ns == 0:
-        return []
-    ranks = sorted({(b * (ns - 1)) // 5 + 1 for b in range(1, 5)})
-    ranked = with_rank(sample.select(F.col(metric).cast("double").alias("_v"), "CustomerID"),
-                       [F.col("_v").asc(), F.col("CustomerID").asc()], rank_col="_k")
-    rows = ranked.filter(F.col("_k").isin(ranks)).collect()
-    by_rank = {r["_k"]: (r["_v"], r["CustomerID"]) for r in rows}
-    return [by_rank[(b * (ns - 1)) // 5 + 1] for b in range(1, 5)]
+        return {m: [] for m in METRICS}
+    cut_ranks = [(b * (ns - 1)) // 5 + 1 for b in range(1, 5)]
+    stacked = sample.select("CustomerID", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("m"), F.col(m).cast("double").alias("v")) for m in METRICS
+    ])).alias("x")).select("CustomerID", F.col("x.m").alias("_metric"), F.col("x.v").alias("_v"))
+    ranked = with_rank(stacked, [F.col("_v").asc(), F.col("CustomerID").asc()], rank_col="_k",
+                       group_col="_metric", max_groups=len(METRICS))
+    rows = ranked.filter(F.col("_k").isin(sorted(set(cut_ranks)))).collect()
+    found = {(r["_metric"], r["_k"]): (r["_v"], r["CustomerID"]) for r in rows}
+    return {m: [found[(m, k)] for k in cut_ranks] for m in METRICS}
 
 
 def _bucket(metric: str, cuts: list[tuple[float, int]]) -> Column:
@@ -55,7 +64,7 @@ def approx_customer_scores(identified_sales: DataFrame) -> DataFrame:
         "CustomerID", "Recency", "Monetary", "Frequency").checkpoint(eager=True)
     n = metrics.count()
     sample = _sample(metrics, n).checkpoint(eager=True)
-    cuts = {m: _cut_points(sample, m) for m in ("Recency", "Frequency", "Monetary")}
+    cuts = _cut_points(sample)
     scored = metrics.select(
         "CustomerID", "Recency", "Monetary", "Frequency",
         (F.lit(6) - _bucket("Recency", cuts["Recency"])).cast("int").alias("R_Score"),

@@ -32,6 +32,15 @@ def _tagged_facts(fact_sales: DataFrame, fact_returns: DataFrame) -> DataFrame:
     )
 
 
+def _invoice_totals(facts: DataFrame, *keys: str) -> DataFrame:
+    """One row per (keys, invoice, side) with its revenue.
+
+    Distinct order counts then become plain row counts, so lines are shuffled
+    once on the invoice instead of being expanded per distinct count.
+    """
+    return facts.groupBy(*keys, "InvoiceNo", "_sale").agg(F.sum(_money()).alias("_rev"))
+
+
 def filter_facts(facts: DataFrame, dim_customer: DataFrame | None = None,
                  segment: str | None = None, country: str | None = None,
                  month: int | None = None) -> DataFrame:
@@ -57,15 +66,16 @@ def kpi_totals(fact_sales: DataFrame, fact_returns: DataFrame, dim_customer: Dat
                month: int | None = None) -> DataFrame:
     """One row: GrossRevenue, ReturnsRevenue, NetRevenue, Orders, Returns."""
     facts = filter_facts(_tagged_facts(fact_sales, fact_returns), dim_customer, segment, country, month)
+    invoices = _invoice_totals(facts)
     sale = F.col("_sale")
-    gross = F.coalesce(F.sum(F.when(sale, _money())), F.lit(0).cast(_CENTS))
-    back = F.coalesce(F.sum(F.when(~sale, _money())), F.lit(0).cast(_CENTS))
-    return facts.agg(
+    gross = F.coalesce(F.sum(F.when(sale, F.col("_rev"))), F.lit(0).cast(_CENTS))
+    back = F.coalesce(F.sum(F.when(~sale, F.col("_rev"))), F.lit(0).cast(_CENTS))
+    return invoices.agg(
         gross.cast("double").alias("GrossRevenue"),
         back.cast("double").alias("ReturnsRevenue"),
         (gross - back).cast("double").alias("NetRevenue"),
-        F.count_distinct(F.when(sale, F.col("InvoiceNo"))).alias("Orders"),
-        F.count_distinct(F.when(~sale, F.col("InvoiceNo"))).alias("Returns"),
+        F.count(F.when(sale, F.lit(1))).alias("Orders"),
+        F.count(F.when(~sale, F.lit(1))).alias("Returns"),
     )
 
 
@@ -84,11 +94,11 @@ def kpi_month_over_month(fact_sales: DataFrame, fact_returns: DataFrame) -> Data
     month = F.make_date((key / 10000).cast("int"), F.pmod((key / 100).cast("int"), F.lit(100)), F.lit(1))
     facts = _tagged_facts(fact_sales, fact_returns).withColumn("_month", month)
     sale = F.col("_sale")
-    monthly = facts.groupBy("_month").agg(
-        (F.coalesce(F.sum(F.when(sale, _money())), F.lit(0))
-         - F.coalesce(F.sum(F.when(~sale, _money())), F.lit(0))).alias("_net"),
-        F.count_distinct(F.when(sale, F.col("InvoiceNo"))).alias("_orders"),
-        F.count_distinct(F.when(~sale, F.col("InvoiceNo"))).alias("_returns"),
+    monthly = _invoice_totals(facts, "_month").groupBy("_month").agg(
+        (F.coalesce(F.sum(F.when(sale, F.col("_rev"))), F.lit(0))
+         - F.coalesce(F.sum(F.when(~sale, F.col("_rev"))), F.lit(0))).alias("_net"),
+        F.count(F.when(sale, F.lit(1))).alias("_orders"),
+        F.count(F.when(~sale, F.lit(1))).alias("_returns"),
     )
     spine = monthly.agg(F.min("_month").alias("a"), F.max("_month").alias("b")).select(
         F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("_month"))
@@ -133,9 +143,9 @@ def daily_revenue_orders(fact_sales: DataFrame, fact_returns: DataFrame, dim_dat
     """
     facts = _tagged_facts(fact_sales, fact_returns)
     sale = F.col("_sale")
-    daily = facts.groupBy("DateKey").agg(
-        F.sum(F.when(sale, _money()).otherwise(-_money())).cast("double").alias("NetRevenue"),
-        F.count_distinct(F.when(sale, F.col("InvoiceNo"))).alias("Orders"),
+    daily = _invoice_totals(facts, "DateKey").groupBy("DateKey").agg(
+        F.sum(F.when(sale, F.col("_rev")).otherwise(-F.col("_rev"))).cast("double").alias("NetRevenue"),
+        F.count(F.when(sale, F.lit(1))).alias("Orders"),
     )
     dates = F.broadcast(dim_date.select("DateKey", "Date"))
     return daily.join(dates, "DateKey", "left").select("DateKey", "Date", "NetRevenue", "Orders")
