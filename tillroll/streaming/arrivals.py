@@ -1,10 +1,12 @@
 """Cleaning the delivery feed as a stream, and daily totals kept up to date.
 
 The feed folder is read with Structured Streaming; each micro-batch is parsed
-and cleaned in ``foreachBatch``. Output is written per micro-batch into its own
-partition (``Epoch``) with dynamic partition overwrite, and compared only with
-the output of earlier micro-batches, so a micro-batch replayed after a restart
-rewrites exactly what it wrote before: nothing is lost or emitted twice.
+and cleaned in ``foreachBatch``. Output lines are partitioned by invoice day
+and micro-batch (``InvoiceDay``, ``Epoch``) and written with dynamic partition
+overwrite. A micro-batch is compared only with earlier micro-batches' lines of
+the days it touches, so a micro-batch replayed after a restart rewrites exactly
+what it wrote before: nothing is lost or emitted twice, and the work per
+micro-batch follows its own days rather than the whole history.
 Nothing is dropped for lateness, so no watermark is used; the state needed to
 recognise a repeated line is the stored output itself, not the state store.
 
@@ -67,9 +69,10 @@ class ArrivalsCleaner:
             return
         log = self.log.filter(F.col("InvoiceDate").between(bounds[0], bounds[1]))
         lines = lines.join(log, _same(lines, log, "StockCode"), "left_anti")
+        days = [r[0] for r in lines.select(F.to_date("InvoiceDate")).distinct().collect()]
         earlier = _read(self.spark, self.lines_path)
         if earlier is not None:
-            earlier = earlier.filter(F.col("Epoch") < epoch).select(
+            earlier = earlier.filter(F.col("InvoiceDay").isin(days) & (F.col("Epoch") < epoch)).select(
                 *[c for c in LOG_COLUMNS if c != "StockCode"], "RawStockCode")
             lines = lines.join(earlier, _same(lines, earlier, "RawStockCode"), "left_anti")
         new = label_transactions(
@@ -77,7 +80,8 @@ class ArrivalsCleaner:
             .withColumn("StockCode", normalise_code(F.col("StockCode"))))
         new = new.withColumn("InvoiceDay", F.to_date("InvoiceDate")).withColumn(
             "Epoch", F.lit(epoch).cast("long")).checkpoint(eager=True)
-        _overwrite(new, self.lines_path, "Epoch")
+        # A micro-batch is small next to the history: one file per day it touches.
+        _overwrite(new.repartition("InvoiceDay"), self.lines_path, "InvoiceDay", "Epoch")
         days = [r[0] for r in new.select("InvoiceDay").distinct().collect()]
         if days:
             stored = self.spark.read.parquet(self.lines_path).filter(
