@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import safe_pct
 from tillroll.functions.segments import UNKNOWN
+from tillroll.operators.model import GUEST
 
 _CENTS = "decimal(38,2)"
 
@@ -51,6 +52,10 @@ def filter_facts(facts: DataFrame, dim_customer: DataFrame | None = None,
     """
     if month is not None:
         facts = facts.filter((F.col("DateKey") / 100).cast("int") == month)
+    if segment is not None and segment != UNKNOWN or country is not None and country != UNKNOWN:
+        # Guests (customer -1) belong to segment and country Unknown only: drop
+        # them before the join rather than shuffle them all to one partition.
+        facts = facts.filter(F.col("CustomerID") != GUEST)
     if segment is not None or country is not None:
         chosen = dim_customer
         if segment is not None:
@@ -165,7 +170,9 @@ def segment_profiles(dim_customer: DataFrame, fact_sales: DataFrame) -> DataFram
         F.avg("Frequency").alias("AvgFrequency"),
         F.avg("Monetary").alias("AvgMonetary"),
     )
-    invoices = _per_invoice(fact_sales).join(scored.select("CustomerID", "Segment"), "CustomerID")
+    # Guests are never scored, so their invoices are dropped before the join.
+    invoices = _per_invoice(fact_sales.filter(F.col("CustomerID") != GUEST)).join(
+        scored.select("CustomerID", "Segment"), "CustomerID")
     values = invoices.groupBy("Segment").agg(
         F.sum("_rev").alias("_rev"), F.count_distinct("InvoiceNo").alias("_orders"))
     total = F.sum("Customers").over(Window.partitionBy())
@@ -183,6 +190,8 @@ def campaign_brief(dim_customer: DataFrame, dim_segment: DataFrame, fact_sales:
     members = dim_customer.filter(F.col("Segment") == segment)
     people = members.agg(F.count(F.lit(1)).alias("Customers"), F.avg("Recency").alias("AvgRecency"))
     facts = _tagged_facts(fact_sales, fact_returns)
+    if segment != UNKNOWN:
+        facts = facts.filter(F.col("CustomerID") != GUEST)
     per_invoice = facts.groupBy("CustomerID", "InvoiceNo", "_sale").agg(
         F.sum(_money()).alias("_rev"), F.sum("Quantity").alias("_qty"))
     mine = per_invoice.join(members.select("CustomerID"), "CustomerID", "left_semi")
@@ -219,6 +228,8 @@ def segment_top_products(fact_sales: DataFrame, dim_customer: DataFrame, dim_pro
                          segment: str = "Champions", n: int = 10) -> DataFrame:
     """The ``n`` stock codes with the highest sales revenue in one segment."""
     members = dim_customer.filter(F.col("Segment") == segment).select("CustomerID")
+    if segment != UNKNOWN:
+        fact_sales = fact_sales.filter(F.col("CustomerID") != GUEST)
     per_customer = fact_sales.groupBy("CustomerID", "StockCode").agg(
         F.sum(_money()).alias("_rev"), F.sum("Quantity").alias("_qty"))
     mine = per_customer.join(members, "CustomerID", "left_semi")
