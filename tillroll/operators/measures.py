@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import safe_pct
 from tillroll.functions.segments import UNKNOWN
 from tillroll.operators.model import GUEST
 
