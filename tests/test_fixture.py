@@ -115,12 +115,12 @@ def test_each_check_can_fail(spark, tables):
 
 def test_csv_round_trip_passes_with_suitable_bounds(spark, tables, tmp_path):
     from tillroll.plans.refresh import read_exports
-    from tillroll.sources.exports import write_table
+    from tillroll.sources.exports import write_export
 
     root = str(tmp_path / "exports")
     for name in quality._SECTIONS["model"][1] + ["clean_retail", "customer_rmf", "cohort_retention",
                                                  "cohort_retention_long"]:
-        write_table(tables[name], os.path.join(root, name), "csv")
+        write_export(spark, root, name, tables[name], "csv")
     back = read_exports(spark, root, "csv")
     report = {r["CheckNo"]: r["Passed"] for r in quality.quality_report(spark, back, (1, 100)).collect()}
     assert [k for k, ok in report.items() if not ok] == [17]

@@ -1,25 +1,27 @@
 """Folding delivery batches into the stored clean table and the customer summary.
 
-Stored layout under one state folder:
-
-``clean/``      the clean lines, partitioned by ``InvoiceMonth`` and ``Pass``. Pass 0
-                is the log itself; every later pass folds in all batches not
-                yet applied. ``SourceBatch`` is the first batch that carried the
-                line and ``RawStockCode`` the code as written, because line
-                identity is judged on the raw values.
-``applied/``    one row per applied batch, with its pass.
-``customers/``  the per-customer purchase summary, partitioned by ``Bucket``
-                (a hash of CustomerID); ``AsOfPass`` is the last pass folded
-                into the row.
-``invoices/``   (CustomerID, InvoiceNo) pairs of identified sales, by ``Bucket``,
-                with the pass that first brought each pair.
-
-A pass only reads the partitions it can touch (its invoice months, or its
-customers' buckets) and only overwrites its own output partitions. A pass that
-fails part way is not recorded, so the rerun takes the same pass number and
-rewrites the same partitions: nothing is counted twice. Writes use dynamic
-partition overwrite, which replaces exactly the partitions present in the new
-data.
+Stored layout under one state folder; every folder is append-only:
+
+``clean/``      the clean lines, partitioned by ``Pass``, ``Attempt`` and
+                ``InvoiceMonth``. Pass 0 is the log itself; every later pass
+                folds in all batches not yet applied. ``SourceBatch`` is the
+                first batch that carried the line and ``RawStockCode`` the code
+                as written, because line identity is judged on the raw values.
+``applied/``    the commit log of passes: one row per applied batch, with the
+                pass and the attempt that wrote it.
+``customers/``  the per-customer purchase summary, partitioned by ``Bucket`` (a
+                hash of CustomerID), ``Pass`` and ``Attempt``; each pass writes
+                new versions of the buckets it touches. ``AsOfPass`` is the last
+                pass folded into a row.
+``invoices/``   (CustomerID, InvoiceNo) pairs of identified sales, versioned the
+                same way, with the pass that first brought each pair.
+``customers_progress/``  the commit log of bucket versions.
+
+A pass writes its lines under a new attempt id and only then appends its rows
+to the commit log. Readers see committed attempts only, so a pass that fails
+part way leaves files nobody reads, its rerun writes a fresh attempt, and no
+line is counted twice. Nothing is deleted or overwritten. A pass reads only the
+partitions it can touch: its invoice months, or its customers' buckets.
 """
 
 from __future__ import annotations
@@ -29,17 +31,39 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from tillroll.functions.columns import line_value, normalise_code
 from tillroll.operators.cleaning import SALE, label_transactions, valid_line
 from tillroll.schemas import CLEAN_SCHEMA, LOG_COLUMNS
 from tillroll.settings import ensure_checkpoint_dir
 from tillroll.sources.feed import parse_line_feed
+from tillroll.sources.tables import TableStore, append_rows, new_id, read_or_none
 
 BUCKETS = 64
 BASE_BATCH = 0
 
+STORED_CLEAN = T.StructType(
+    CLEAN_SCHEMA.fields + [
+        T.StructField("RawStockCode", T.StringType()), T.StructField("SourceBatch", T.LongType()),
+        T.StructField("Pass", T.LongType()), T.StructField("Attempt", T.StringType()),
+        T.StructField("InvoiceMonth", T.StringType()),
+    ])
+APPLIED_SCHEMA = "BatchId bigint, NewLines bigint, Pass bigint, Attempt string"
+PROGRESS_SCHEMA = "Pass bigint, Attempt string, Bucket int"
+CUSTOMER_STATE = T.StructType([
+    T.StructField("CustomerID", T.LongType()), T.StructField("FirstPurchase", T.TimestampNTZType()),
+    T.StructField("LastPurchase", T.TimestampNTZType()),
+    T.StructField("MonetaryExact", T.DecimalType(38, 4)), T.StructField("Frequency", T.LongType()),
+    T.StructField("AsOfPass", T.LongType()), T.StructField("Bucket", T.IntegerType()),
+    T.StructField("Pass", T.LongType()), T.StructField("Attempt", T.StringType()),
+])
+INVOICE_STATE = T.StructType([
+    T.StructField("CustomerID", T.LongType()), T.StructField("InvoiceNo", T.StringType()),
+    T.StructField("FirstPass", T.LongType()), T.StructField("Bucket", T.IntegerType()),
+    T.StructField("Pass", T.LongType()), T.StructField("Attempt", T.StringType()),
+])
+
 
 def _same_line(left: DataFrame, right: DataFrame, right_code: str = "StockCode") -> Column:
     """Null-safe equality on all eight raw columns."""
@@ -47,30 +71,24 @@ def _same_line(left: DataFrame, right: DataFrame, right_code: str = "StockCode")
     return reduce(lambda a, b: a & b, conds)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _write_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
+def _append(df: DataFrame, path: str, *cols: str) -> None:
+    """Adds new partition files; existing files are never touched."""
+    df.write.mode("append").partitionBy(*cols).parquet(path)
 
 
-def _to_stored(lines: DataFrame, batch: Column, pass_no: int) -> DataFrame:
+def _to_stored(lines: DataFrame, batch: Column, pass_no: int, attempt: str) -> DataFrame:
     """Valid raw lines in stored form: normalised code, raw code kept, labelled."""
     kept = lines.filter(valid_line())
     return label_transactions(
         kept.withColumn("RawStockCode", F.col("StockCode")).withColumn(
             "StockCode", normalise_code(F.col("StockCode")))
-    ).withColumn("InvoiceMonth", F.date_format("InvoiceDate", "yyyy-MM")).withColumn(
-        "SourceBatch", batch.cast("long")).withColumn("Pass", F.lit(pass_no).cast("long"))
+    ).withColumn("SourceBatch", batch.cast("long")).withColumn(
+        "Pass", F.lit(pass_no).cast("long")).withColumn("Attempt", F.lit(attempt)).withColumn(
+        "InvoiceMonth", F.date_format("InvoiceDate", "yyyy-MM")).select(*STORED_CLEAN.fieldNames())
 
 
 class CleanTableStore:
-    """The stored clean table and its applied-batch log."""
+    """The stored clean table and its commit log of applied batches."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -78,7 +96,7 @@ class CleanTableStore:
         self.applied_path = posixpath.join(root, "applied")
 
     def _log(self) -> DataFrame | None:
-        return _read(self.spark, self.applied_path)
+        return read_or_none(self.spark, self.applied_path, APPLIED_SCHEMA)
 
     def applied(self) -> set[int]:
         log = self._log()
@@ -88,68 +106,78 @@ class CleanTableStore:
         log = self._log()
         return None if log is None else log.select(F.max("Pass")).first()[0]
 
-    def _record(self, rows: list[tuple[int, int]], pass_no: int) -> None:
-        log = self.spark.createDataFrame(rows, "BatchId bigint, NewLines bigint")
-        _write_partitions(log.withColumn("Pass", F.lit(pass_no).cast("long")), self.applied_path, "Pass")
+    def _stored(self) -> DataFrame | None:
+        """Lines of committed attempts only."""
+        log = self._log()
+        if log is None:
+            return None
+        attempts = [r[0] for r in log.select("Attempt").distinct().collect()]
+        stored = read_or_none(self.spark, self.clean_path, STORED_CLEAN)
+        if stored is None:
+            return None
+        return stored.filter(F.col("Attempt").isin(attempts))
+
+    def _commit(self, rows: list[tuple[int, int]], pass_no: int, attempt: str) -> None:
+        append_rows(self.spark, self.applied_path, [(b, n, pass_no, attempt) for b, n in rows],
+                    APPLIED_SCHEMA)
 
     def initialise(self, raw_log: DataFrame) -> None:
         """Stores the clean log as pass 0 (batch 0) unless already done."""
         if self.last_pass() is not None:
             return
-        stored = _to_stored(raw_log.select(*LOG_COLUMNS).dropDuplicates(), F.lit(BASE_BATCH), 0)
-        _write_partitions(stored, self.clean_path, "InvoiceMonth", "Pass")
-        self._record([(BASE_BATCH, -1)], 0)
+        attempt = new_id()
+        stored = _to_stored(raw_log.select(*LOG_COLUMNS).dropDuplicates(), F.lit(BASE_BATCH), 0, attempt)
+        _append(stored, self.clean_path, "Pass", "Attempt", "InvoiceMonth")
+        self._commit([(BASE_BATCH, -1)], 0, attempt)
 
     def apply_batches(self, batches: list[int], accepted: DataFrame) -> DataFrame:
         """Folds pending batches in as one pass; returns the lines they add.
 
         Each new line records the smallest pending batch that carries it, which
         is what applying the batches one by one in BatchId order gives. Lines
-        are compared with every earlier pass, pruned to their invoice months.
+        are compared with every committed earlier pass, pruned to their months.
         """
         pass_no = (self.last_pass() or 0) + 1
+        attempt = new_id()
         pending = accepted.filter(F.col("BatchId").isin(batches))
         lines = pending.groupBy(*LOG_COLUMNS).agg(F.min("BatchId").alias("_batch"))
         months = [r[0] for r in lines.select(F.date_format("InvoiceDate", "yyyy-MM")).distinct().collect()]
-        stored = _read(self.spark, self.clean_path)
+        stored = self._stored()
         if stored is not None and months:
             earlier = stored.filter(F.col("InvoiceMonth").isin(months) & (F.col("Pass") < pass_no))
             earlier = earlier.select(*[c for c in LOG_COLUMNS if c != "StockCode"], "RawStockCode")
             fresh = lines.join(earlier, _same_line(lines, earlier, "RawStockCode"), "left_anti")
         else:
             fresh = lines
-        new = _to_stored(fresh, F.col("_batch"), pass_no).drop("_batch")
         ensure_checkpoint_dir(self.spark)
-        new = new.checkpoint(eager=True)
+        new = _to_stored(fresh, F.col("_batch"), pass_no, attempt).checkpoint(eager=True)
         counts = dict(new.groupBy("SourceBatch").count().collect())
         added = sum(counts.values())
         if added:
             # A pass is small next to the table: about one file per month touched.
             files = max(1, added // 2_000_000)
-            _write_partitions(new.repartition(files, "InvoiceMonth"), self.clean_path, "InvoiceMonth", "Pass")
-        self._record([(b, int(counts.get(b, 0))) for b in batches], pass_no)
+            _append(new.repartition(files, "InvoiceMonth"), self.clean_path, "Pass", "Attempt", "InvoiceMonth")
+        self._commit([(b, int(counts.get(b, 0))) for b in batches], pass_no, attempt)
         return new
 
     def clean_table(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.clean_path)
-        return stored.select(*CLEAN_SCHEMA.fieldNames())
+        return self._stored().select(*CLEAN_SCHEMA.fieldNames())
 
     def lines_after(self, pass_no: int) -> DataFrame:
-        """Stored lines of passes after ``pass_no`` (pruned on the partition column)."""
-        stored = self.spark.read.parquet(self.clean_path)
-        return stored.filter(F.col("Pass") > pass_no)
+        """Committed lines of passes after ``pass_no`` (pruned on the partition column)."""
+        return self._stored().filter(F.col("Pass") > pass_no)
 
 
 def merge_arrivals(spark: SparkSession, raw_log: DataFrame, feed: DataFrame, root: str) -> DataFrame:
     """Applies every not yet applied batch; returns the whole clean table.
 
-    Unparseable feed rows are written to ``<root>/feed_rejects``.
+    Unparseable feed rows are stored as a new version of ``feed_rejects``.
     """
     ensure_checkpoint_dir(spark)
     store = CleanTableStore(spark, root)
     store.initialise(raw_log)
     accepted, rejected = parse_line_feed(feed)
-    rejected.write.mode("overwrite").parquet(posixpath.join(root, "feed_rejects"))
+    TableStore(spark, root).write("feed_rejects", rejected)
     accepted = accepted.checkpoint(eager=True)
     done = store.applied()
     pending = sorted(r[0] for r in accepted.select("BatchId").distinct().collect() if r[0] not in done)
@@ -174,37 +202,56 @@ class CustomerSummaryStore:
         self.invoices_path = posixpath.join(root, "invoices")
         self.progress_path = posixpath.join(root, "customers_progress")
 
+    def _progress(self) -> DataFrame | None:
+        return read_or_none(self.spark, self.progress_path, PROGRESS_SCHEMA)
+
     def progress(self) -> int | None:
-        df = _read(self.spark, self.progress_path)
-        return None if df is None else df.select(F.max("Pass")).first()[0]
+        log = self._progress()
+        return None if log is None else log.select(F.max("Pass")).first()[0]
 
-    def _record(self, pass_no: int) -> None:
-        row = self.spark.createDataFrame([(pass_no,)], "Pass bigint")
-        row.write.mode("append").parquet(self.progress_path)
+    def _versions(self) -> DataFrame | None:
+        """(Bucket, Attempt) of each bucket's latest committed version: at most BUCKETS rows."""
+        log = self._progress()
+        if log is None:
+            return None
+        latest = Window.partitionBy("Bucket").orderBy(F.col("Pass").desc())
+        return log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).select(
+            "Bucket", "Attempt")
+
+    def _current(self, path: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame | None:
+        versions = self._versions()
+        rows = read_or_none(self.spark, path, schema)
+        if versions is None or rows is None:
+            return None
+        if buckets is not None:
+            rows = rows.filter(F.col("Bucket").isin(buckets))
+        return rows.join(F.broadcast(versions), ["Bucket", "Attempt"], "left_semi")
+
+    def _commit(self, pass_no: int, attempt: str, buckets: list[int]) -> None:
+        append_rows(self.spark, self.progress_path, [(pass_no, attempt, b) for b in buckets],
+                    PROGRESS_SCHEMA)
 
     def sync(self, clean_store: CleanTableStore) -> DataFrame:
         """Brings the summary up to the stored clean table and returns it.
 
         The first call summarises the whole clean table; later calls fold in
-        only lines of passes after the last recorded one.
+        only lines of passes after the last committed one.
         """
         ensure_checkpoint_dir(self.spark)
         done = self.progress()
         if done is None:
-            clean = self.spark.read.parquet(clean_store.clean_path)
+            clean = clean_store._stored()
             top = clean.select(F.max("Pass")).first()[0]
             self.rebuild(clean, int(top))
-            self._record(int(top))
         else:
             added = clean_store.lines_after(done).checkpoint(eager=True)
-            top = added.select(F.max("Pass")).first()[0]
-            if top is not None:
+            if added.select(F.max("Pass")).first()[0] is not None:
                 self.upsert(added)
-                self._record(int(top))
         return self.table()
 
     def rebuild(self, clean: DataFrame, as_of: int) -> None:
         """Summary of every identified sale in ``clean`` (the initial load)."""
+        attempt = new_id()
         sales = clean.filter((F.col("TransactionType") == SALE) & F.col("CustomerID").isNotNull())
         pairs = sales.groupBy("CustomerID", "InvoiceNo").agg(F.lit(as_of).cast("long").alias("FirstPass"))
         summary = sales.groupBy("CustomerID").agg(
@@ -212,18 +259,25 @@ class CustomerSummaryStore:
             F.sum(line_value()).cast("decimal(38,4)").alias("MonetaryExact"),
             F.count_distinct("InvoiceNo").alias("Frequency"))
         summary = summary.withColumn("AsOfPass", F.lit(as_of).cast("long"))
-        (pairs.withColumn("Bucket", _bucket(F.col("CustomerID"))).write.mode("overwrite")
-         .partitionBy("Bucket").parquet(self.invoices_path))
-        (summary.withColumn("Bucket", _bucket(F.col("CustomerID"))).write.mode("overwrite")
-         .partitionBy("Bucket").parquet(self.customers_path))
+
+        def versioned(df: DataFrame, schema: T.StructType) -> DataFrame:
+            return df.withColumn("Bucket", _bucket(F.col("CustomerID"))).withColumn(
+                "Pass", F.lit(as_of).cast("long")).withColumn("Attempt", F.lit(attempt)).select(
+                *schema.fieldNames())
+
+        _append(versioned(pairs, INVOICE_STATE), self.invoices_path, "Bucket", "Pass", "Attempt")
+        summary = versioned(summary, CUSTOMER_STATE).checkpoint(eager=True)
+        _append(summary, self.customers_path, "Bucket", "Pass", "Attempt")
+        buckets = [r[0] for r in summary.select("Bucket").distinct().collect()]
+        self._commit(as_of, attempt, buckets)
 
     def upsert(self, added: DataFrame) -> None:
         """Folds newly added clean lines into the customers they touch.
 
-        Only the hash buckets of those customers are read and rewritten. A line
-        counts for a customer row only if its Pass is after the row's
-        AsOfPass, so replaying lines that were already folded in changes
-        nothing.
+        Only the hash buckets of those customers are read, and new versions of
+        just those buckets are written. A line counts for a customer row only
+        if its Pass is after the row's AsOfPass, so replaying lines that were
+        already folded in changes nothing.
         """
         sales = added.filter((F.col("TransactionType") == SALE) & F.col("CustomerID").isNotNull())
         sales = sales.withColumn("Bucket", _bucket(F.col("CustomerID")))
@@ -231,8 +285,9 @@ class CustomerSummaryStore:
         if not buckets:
             return
         top = sales.select(F.max("Pass")).first()[0]
-        old_rows = self.spark.read.parquet(self.customers_path).filter(F.col("Bucket").isin(buckets))
-        old_pairs = self.spark.read.parquet(self.invoices_path).filter(F.col("Bucket").isin(buckets))
+        attempt = new_id()
+        old_rows = self._current(self.customers_path, CUSTOMER_STATE, buckets)
+        old_pairs = self._current(self.invoices_path, INVOICE_STATE, buckets)
         as_of = old_rows.select("CustomerID", F.col("AsOfPass").alias("_asof"))
         fresh = sales.join(as_of, "CustomerID", "left").filter(
             F.col("Pass") > F.coalesce(F.col("_asof"), F.lit(-1)))
@@ -248,7 +303,7 @@ class CustomerSummaryStore:
             F.sum(line_value()).alias("_value"))
         delta = delta.join(new_pairs.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("_orders")),
                            "CustomerID", "left")
-        merged = old_rows.join(delta, "CustomerID", "full_outer")
+        merged = old_rows.drop("Bucket", "Pass", "Attempt").join(delta, "CustomerID", "full_outer")
         hit = F.col("_value").isNotNull()
         updated = merged.select(
             "CustomerID",
@@ -263,14 +318,17 @@ class CustomerSummaryStore:
             F.when(hit, F.lit(top)).otherwise(F.col("AsOfPass")).cast("long").alias("AsOfPass"),
         ).withColumn("Bucket", _bucket(F.col("CustomerID")))
         pairs = counted.unionByName(new_pairs.select("CustomerID", "InvoiceNo", "FirstPass", "Bucket"))
-        # Both results read the partitions they replace, so store them first.
-        pairs = pairs.checkpoint(eager=True)
-        updated = updated.checkpoint(eager=True)
-        _write_partitions(pairs, self.invoices_path, "Bucket")
-        _write_partitions(updated, self.customers_path, "Bucket")
+
+        def versioned(df: DataFrame, schema: T.StructType) -> DataFrame:
+            return df.withColumn("Pass", F.lit(top).cast("long")).withColumn(
+                "Attempt", F.lit(attempt)).select(*schema.fieldNames())
+
+        _append(versioned(pairs, INVOICE_STATE), self.invoices_path, "Bucket", "Pass", "Attempt")
+        _append(versioned(updated, CUSTOMER_STATE), self.customers_path, "Bucket", "Pass", "Attempt")
+        self._commit(top, attempt, buckets)
 
     def table(self) -> DataFrame:
-        rows = self.spark.read.parquet(self.customers_path)
+        rows = self._current(self.customers_path, CUSTOMER_STATE)
         return rows.select("CustomerID", "FirstPurchase", "LastPurchase",
                            F.col("MonetaryExact").cast("double").alias("Monetary"),
                            F.col("Frequency").cast("long"))

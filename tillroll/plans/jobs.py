@@ -19,7 +19,7 @@ from tillroll.operators import (
     segment_reports)
 from tillroll.plans import feed_merge, refresh, stored
 from tillroll.settings import dataset_dir, ensure_checkpoint_dir
-from tillroll.sources.exports import write_and_reload
+from tillroll.sources.tables import TableStore
 from tillroll.sources import feed
 from tillroll.streaming import arrivals
 from tillroll.sources.retail_log import read_country_codes, read_line_arrivals, read_retail_lines
@@ -27,7 +27,8 @@ from tillroll.sources.retail_log import table_path as input_path
 
 
 def _store(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
-    return write_and_reload(spark, df, posixpath.join(dataset_dir(spark, data_dir), name))
+    """Writes a new committed version of a result table and returns a scan of it."""
+    return TableStore(spark, dataset_dir(spark, data_dir)).write(name, df)
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +49,12 @@ def _build_scores(spark: SparkSession, data_dir: str):
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of the log, reused from storage while the log is unchanged."""
-    path = stored.table_path(spark, data_dir, "clean_retail")
-    return stored.current_table(spark, path, _log_path(data_dir), _build_clean(spark, data_dir))
+    return stored.current_table(spark, data_dir, "clean_retail", _log_path(data_dir), _build_clean(spark, data_dir))
 
 
 def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table, reused from storage while the log is unchanged."""
-    path = stored.table_path(spark, data_dir, "customer_rmf")
-    return stored.current_table(spark, path, _log_path(data_dir), _build_scores(spark, data_dir))
+    return stored.current_table(spark, data_dir, "customer_rmf", _log_path(data_dir), _build_scores(spark, data_dir))
 
 
 def ingest_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +64,12 @@ def ingest_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sale and return lines, rebuilt and written as the clean table."""
-    path = stored.table_path(spark, data_dir, "clean_retail")
-    return stored.build_table(spark, path, _log_path(data_dir), _build_clean(spark, data_dir))
+    return stored.build_table(spark, data_dir, "clean_retail", _log_path(data_dir), _build_clean(spark, data_dir))
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored and segmented customers, rebuilt and written as the customer_rmf table."""
-    path = stored.table_path(spark, data_dir, "customer_rmf")
-    return stored.build_table(spark, path, _log_path(data_dir), _build_scores(spark, data_dir))
+    return stored.build_table(spark, data_dir, "customer_rmf", _log_path(data_dir), _build_scores(spark, data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Full refresh: rebuild every export from the raw log, write, read back, validate.
 
+Each export is written as a new committed version; nothing is overwritten.
 The clean table is written first and every later export is derived from the
 written copy, so the de-duplication shuffle over the whole log runs once and
 later stages restart from stored files rather than from the raw log. The
@@ -18,7 +19,7 @@ from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import cleaning, cohorts, geography, model, products, quality, rfm
 from tillroll.schemas import EXPORT_SCHEMAS, EXPORT_TABLES
 from tillroll.settings import dataset_dir, ensure_checkpoint_dir
-from tillroll.sources.exports import read_export, write_table
+from tillroll.sources.exports import read_export, write_export
 from tillroll.sources.retail_log import read_country_codes, read_retail_lines
 
 
@@ -37,12 +38,11 @@ def exports_root(spark: SparkSession, data_dir: str) -> str:
 
 def write_exports(spark: SparkSession, data_dir: str, root: str, fmt: str = "parquet",
                   top_n: int = 10) -> None:
-    """Builds and overwrites the 14 export tables under ``root``."""
+    """Builds the 14 export tables under ``root``, each as a new committed version."""
     ensure_checkpoint_dir(spark)
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        df = df.select(*EXPORT_SCHEMAS[name].fieldNames())
-        write_table(df, posixpath.join(root, name), fmt)
+        write_export(spark, root, name, df.select(*EXPORT_SCHEMAS[name].fieldNames()), fmt)
         return read_export(spark, root, name, fmt)
 
     clean = put("clean_retail", cleaning.clean_retail(read_retail_lines(spark, data_dir)))

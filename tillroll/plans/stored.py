@@ -1,24 +1,23 @@
 """Stored intermediate tables reused while their inputs are unchanged.
 
 De-duplicating the whole log is the most expensive step of every report, so
-the clean lines (and the customer scores built on them) are written once to
-the shared table folder together with a manifest of the input files they were
-built from (path, length, modification time). A later job reuses a stored table
-only when the manifest still matches the input listing; otherwise it rebuilds
-the table. A manifest is written after its table, so a failed build is never
-taken for a finished one.
+the clean lines (and the customer scores built on them) are stored once, as a
+committed table version carrying a manifest of the input files it was built
+from (path, length, modification time). A later job reuses the current
+version only when its manifest still matches the input listing; otherwise it
+writes a new version. The manifest is part of the version's commit, so a
+failed build is never taken for a finished one.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.settings import dataset_dir
+from tillroll.sources.tables import TableStore
 
 
 def input_signature(spark: SparkSession, paths: list[str]) -> list[list]:
@@ -35,40 +34,21 @@ def input_signature(spark: SparkSession, paths: list[str]) -> list[list]:
     return sorted(files)
 
 
-def _manifest_path(table: str) -> str:
-    return table.rstrip("/") + "_manifest"
-
-
-def _read_manifest(spark: SparkSession, table: str) -> str | None:
-    try:
-        row = spark.read.text(_manifest_path(table)).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
-
-
-def build_table(spark: SparkSession, table: str, inputs: list[str],
+def build_table(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
                 build: Callable[[], DataFrame]) -> DataFrame:
-    """Writes ``build()`` to ``table`` with a fresh manifest; returns a scan of it."""
+    """Writes ``build()`` as a new version carrying the input manifest; returns a scan of it."""
     signature = json.dumps(input_signature(spark, inputs))
-    df = build()
-    df.write.mode("overwrite").parquet(table)
-    spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode(
-        "overwrite").text(_manifest_path(table))
-    return spark.read.schema(df.schema).parquet(table)
+    return TableStore(spark, dataset_dir(spark, data_dir)).write(name, build(), signature=signature)
 
 
-def current_table(spark: SparkSession, table: str, inputs: list[str],
+def current_table(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
                   build: Callable[[], DataFrame]) -> DataFrame:
-    """The stored table when its manifest matches ``inputs``, else a rebuilt one."""
+    """The stored table when its manifest matches ``inputs``, else a newly built version."""
+    store = TableStore(spark, dataset_dir(spark, data_dir))
     signature = json.dumps(input_signature(spark, inputs))
-    if _read_manifest(spark, table) == signature:
-        try:
-            return spark.read.parquet(table)
-        except AnalysisException:
-            pass
-    return build_table(spark, table, inputs, build)
-
-
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return posixpath.join(dataset_dir(spark, data_dir), name)
+    found = store.current(name)
+    if found is not None and found[1] == signature:
+        table = store.read(name)
+        if table is not None:
+            return table
+    return store.write(name, build(), signature=signature)

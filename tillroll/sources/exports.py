@@ -1,52 +1,32 @@
-"""Writing export tables and reading them back with their declared schemas."""
+"""Export tables: written as committed versions and read back with declared schemas."""
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.schemas import EXPORT_SCHEMAS
+from tillroll.sources.tables import TableStore
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrites the table at ``path``; CSV gets a header row."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
-
-
-def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` and returns a scan of what was written.
-
-    The returned frame reads the stored files, so later work does not repeat the
-    computation and a lost executor only costs a re-read.
-    """
-    write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+def write_export(spark: SparkSession, root: str, name: str, df: DataFrame,
+                 fmt: str = "parquet") -> DataFrame:
+    """Writes a new version of an export (CSV gets a header row) and returns a scan of it."""
+    return TableStore(spark, root).write(name, df, fmt)
 
 
 def read_export(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                 schema: T.StructType | None = None) -> DataFrame | None:
-    """Reads one export with its declared schema, or None when it is absent.
+    """The current version of an export read with its declared schema, or None when absent.
 
     A table lacking a declared column counts as absent.
     """
     schema = schema or EXPORT_SCHEMAS[name]
-    path = posixpath.join(root, name)
-    try:
-        if fmt == "parquet":
-            found = spark.read.parquet(path).schema
-            names = {f.name for f in found.fields}
-            if any(f.name not in names for f in schema.fields):
-                return None
-            return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-        reader = spark.read.schema(schema).option("mode", "FAILFAST")
-        if fmt == "csv":
-            reader = reader.option("header", "true").option("enforceSchema", "false")
-        return reader.format(fmt).load(path).select(*schema.fieldNames())
-    except AnalysisException:
-        return None
+    store = TableStore(spark, root)
+    if fmt == "parquet":
+        found = store.read(name)
+        if found is None or any(f.name not in found.columns for f in schema.fields):
+            return None
+        return store.read(name, schema).select(*schema.fieldNames())
+    found = store.read(name, schema, fmt)
+    return None if found is None else found.select(*schema.fieldNames())
