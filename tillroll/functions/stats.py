@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import round_even
 from tillroll.functions.ranking import with_running_sum
 
 _ALL = "_all"
@@ -129,3 +130,26 @@ def box_stats(df: DataFrame, value_col: str, group_col: str | None = None) -> Da
     cols = ([F.col(g)] if group_col else []) + ["Q1", "Median", "Q3", "LowerWhisker", "UpperWhisker",
                                                  "Outliers"]
     return out.select(*cols)
+
+
+def summary_stats(values: DataFrame, value_col: str, digits: int | None = None) -> DataFrame:
+    """One row: Count, Mean, Std (sample), Min, P25, Median, P75, Max of a column.
+
+    Quartiles interpolate linearly; ``digits`` rounds every statistic but Count
+    half to even.
+    """
+    v = F.col(value_col).cast("double")
+    moments = values.agg(F.count(v).alias("Count"), F.avg(v).alias("Mean"),
+                         F.stddev_samp(v).alias("Std"), F.min(v).alias("Min"), F.max(v).alias("Max"))
+    q = quantile_columns(exact_quantiles(values, value_col, [0.25, 0.5, 0.75]),
+                         {0.25: "P25", 0.5: "Median", 0.75: "P75"})
+    # Two one-row aggregates stacked and folded into one row.
+    parts = moments.unionByName(q, allowMissingColumns=True)
+    row = parts.agg(*[F.max(c).alias(c) for c in ["Count", "Mean", "Std", "Min", "Max",
+                                                    "P25", "Median", "P75"]])
+    stats = ["Mean", "Std", "Min", "P25", "Median", "P75", "Max"]
+
+    def fmt(c: str):
+        col = F.when(F.col("Count") >= 2, F.col(c)) if c == "Std" else F.col(c)
+        return (round_even(col, digits) if digits is not None else col).alias(c)
+    return row.select(F.col("Count").cast("long").alias("Count"), *[fmt(c) for c in stats])

@@ -187,27 +187,30 @@ def campaign_brief(dim_customer: DataFrame, dim_segment: DataFrame, fact_sales:
                    fact_returns: DataFrame, segment: str = "Champions") -> DataFrame:
     """One-row brief of a segment: text, size, net revenue, order value, return rates, recency."""
     members = dim_customer.filter(F.col("Segment") == segment)
-    people = members.agg(F.count(F.lit(1)).alias("Customers"), F.avg("Recency").alias("AvgRecency"))
     facts = _tagged_facts(fact_sales, fact_returns)
     if segment != UNKNOWN:
         facts = facts.filter(F.col("CustomerID") != GUEST)
     per_invoice = facts.groupBy("CustomerID", "InvoiceNo", "_sale").agg(
         F.sum(_money()).alias("_rev"), F.sum("Quantity").alias("_qty"))
     mine = per_invoice.join(members.select("CustomerID"), "CustomerID", "left_semi")
-    sale = F.col("_sale")
-    money = mine.agg(
-        F.coalesce(F.sum(F.when(sale, F.col("_rev"))), F.lit(0)).alias("_gross"),
-        F.coalesce(F.sum(F.when(~sale, F.col("_rev"))), F.lit(0)).alias("_back"),
-        F.coalesce(F.sum(F.when(sale, F.col("_qty"))), F.lit(0)).alias("_sold"),
-        F.coalesce(F.sum(F.when(~sale, F.col("_qty"))), F.lit(0)).alias("_returned"),
-        F.count_distinct(F.when(sale, F.col("InvoiceNo"))).alias("_orders"),
-        F.count_distinct(F.when(~sale, F.col("InvoiceNo"))).alias("_return_invoices"),
-    )
     text = dim_segment.filter(F.col("Segment") == segment).select("Description", "RecommendedAction")
-    # Three one-row tables side by side.
-    row = (people.withColumn("_k", F.lit(1))
-           .join(money.withColumn("_k", F.lit(1)), "_k")
-           .join(text.withColumn("_k", F.lit(1)), "_k", "left"))
+    # Members, their invoices and the catalogue text, stacked and folded into one row.
+    stacked = (members.select("CustomerID", "Recency", F.lit("member").alias("_kind"))
+               .unionByName(mine.withColumn("_kind", F.lit("invoice")), allowMissingColumns=True)
+               .unionByName(text.withColumn("_kind", F.lit("text")), allowMissingColumns=True))
+    member, invoice, sale = F.col("_kind") == "member", F.col("_kind") == "invoice", F.col("_sale")
+    row = stacked.agg(
+        F.count(F.when(member, F.lit(1))).alias("Customers"),
+        F.avg(F.when(member, F.col("Recency"))).alias("AvgRecency"),
+        F.coalesce(F.sum(F.when(invoice & sale, F.col("_rev"))), F.lit(0)).alias("_gross"),
+        F.coalesce(F.sum(F.when(invoice & ~sale, F.col("_rev"))), F.lit(0)).alias("_back"),
+        F.coalesce(F.sum(F.when(invoice & sale, F.col("_qty"))), F.lit(0)).alias("_sold"),
+        F.coalesce(F.sum(F.when(invoice & ~sale, F.col("_qty"))), F.lit(0)).alias("_returned"),
+        F.count_distinct(F.when(invoice & sale, F.col("InvoiceNo"))).alias("_orders"),
+        F.count_distinct(F.when(invoice & ~sale, F.col("InvoiceNo"))).alias("_return_invoices"),
+        F.max(F.when(F.col("_kind") == "text", F.col("Description"))).alias("Description"),
+        F.max(F.when(F.col("_kind") == "text", F.col("RecommendedAction"))).alias("RecommendedAction"),
+    )
 
     def ratio(a: str, b: str) -> Column:
         return F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))

@@ -15,7 +15,7 @@ from tillroll.functions.columns import (
     AUDITED_SERVICE_CODES, line_value, round_even, safe_pct)
 from tillroll.functions.ranking import with_running_sum
 from tillroll.functions.stats import (
-    box_stats, capped_histogram, exact_quantiles, histogram, quantile_columns)
+    box_stats, capped_histogram, exact_quantiles, histogram, quantile_columns, summary_stats)
 from tillroll.operators.cleaning import dedupe_lines, filter_valid_lines, label_transactions
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -117,9 +117,28 @@ def negative_quantity_breakdown(distinct_rows: DataFrame) -> DataFrame:
 
 def units_per_order(distinct_rows: DataFrame, bins: int = 50) -> DataFrame:
     """50-bin histogram of units per invoice (positive quantities), capped at p99."""
-    units = (distinct_rows.filter(F.col("Quantity") > 0).groupBy("InvoiceNo")
-             .agg(F.sum("Quantity").alias("_units")))
-    return capped_histogram(units, "_units", bins, 0.99, "Invoices")
+    return capped_histogram(_units_per_invoice(distinct_rows), "_units", bins, 0.99, "Invoices")
+
+
+def _units_per_invoice(distinct_rows: DataFrame) -> DataFrame:
+    return (distinct_rows.filter(F.col("Quantity") > 0).groupBy("InvoiceNo")
+            .agg(F.sum("Quantity").alias("_units")))
+
+
+def units_per_order_summary(distinct_rows: DataFrame) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of units per invoice (1 decimal)."""
+    return summary_stats(_units_per_invoice(distinct_rows), "_units", 1)
+
+
+def unit_price_summary(distinct_rows: DataFrame) -> DataFrame:
+    """Summary of unit prices of ordinary sale lines, positive quantity and price (2 decimals)."""
+    lines = distinct_rows.filter((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
+    return summary_stats(lines, "UnitPrice", 2)
+
+
+def order_value_summary(sales: DataFrame) -> DataFrame:
+    """Summary of order values (exact sum per invoice) over clean sales (2 decimals)."""
+    return summary_stats(_order_values(sales), "_value", 2)
 
 
 def price_anomalies(distinct_rows: DataFrame) -> DataFrame:
@@ -591,3 +610,25 @@ SELECT count(*) AS Customers, count(*) FILTER (WHERE cum * 100 <= 80 * total) AS
        100.0 * count(*) FILTER (WHERE cum * 100 <= 80 * total) / count(*) AS SharePct
 FROM r
 """
+
+
+def _summary_sql(values: str, col: str, digits: int) -> str:
+    stats = {"Mean": f"avg({col})", "Std": f"CASE WHEN count({col}) >= 2 THEN stddev_samp({col}) END",
+             "Min": f"min({col})", "P25": f"quantile_cont({col}, 0.25)",
+             "Median": f"quantile_cont({col}, 0.5)", "P75": f"quantile_cont({col}, 0.75)",
+             "Max": f"max({col})"}
+    cols = ", ".join(f"round_even(CAST({e} AS DOUBLE), {digits}) AS {k}" for k, e in stats.items())
+    return f"SELECT count({col}) AS Count, {cols} FROM ({values}) AS v"
+
+
+UNITS_PER_ORDER_SUMMARY_SQL = _summary_sql(
+    f"SELECT InvoiceNo, CAST(sum(Quantity) AS DOUBLE) AS u FROM {_DISTINCT} AS d WHERE Quantity > 0 "
+    "GROUP BY InvoiceNo", "u", 1)
+
+UNIT_PRICE_SUMMARY_SQL = _summary_sql(
+    f"SELECT CAST(UnitPrice AS DOUBLE) AS p FROM {_DISTINCT} AS d WHERE Quantity > 0 AND UnitPrice > 0",
+    "p", 2)
+
+ORDER_VALUE_SUMMARY_SQL = _summary_sql(
+    f"SELECT InvoiceNo, CAST(sum(Quantity * UnitPrice) AS DOUBLE) AS v FROM {_clean_sales()} AS s "
+    "GROUP BY InvoiceNo", "v", 2)

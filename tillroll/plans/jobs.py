@@ -355,6 +355,21 @@ def units_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.units_per_order(_distinct_rows(spark, data_dir))
 
 
+def units_per_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of units per invoice."""
+    return profiling.units_per_order_summary(_distinct_rows(spark, data_dir))
+
+
+def unit_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of unit prices of ordinary sale lines."""
+    return profiling.unit_price_summary(_distinct_rows(spark, data_dir))
+
+
+def order_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of order values."""
+    return profiling.order_value_summary(_sales(spark, data_dir))
+
+
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive-quantity lines by sign of the unit price."""
     return profiling.price_anomalies(_distinct_rows(spark, data_dir))

@@ -84,4 +84,7 @@ ORACLES: dict[str, str] = {
     "stream_clean_arrivals": arrivals.STREAM_CLEAN_ARRIVALS_SQL,
     "stream_daily_net_revenue": arrivals.STREAM_DAILY_NET_REVENUE_SQL,
     "ingest_retail_lines": retail_log.INGEST_RETAIL_LINES_SQL,
+    "units_per_order_summary": profiling.UNITS_PER_ORDER_SUMMARY_SQL,
+    "unit_price_summary": profiling.UNIT_PRICE_SUMMARY_SQL,
+    "order_value_summary": profiling.ORDER_VALUE_SUMMARY_SQL,
 }
