@@ -33,3 +33,19 @@ def test_distinct_counts_are_split_for_hot_customers(spark):
     plan = plan_text(rfm.customer_metrics(ident))
     # The distinct invoice count first shuffles on (customer, invoice), not on the customer alone.
     assert "hashpartitioning(CustomerID" in plan and "InvoiceNo" in plan
+
+
+JOBS_WITH_JOINS = [
+    "segment_by_country", "product_affinity", "dim_customer", "net_revenue_by_country",
+    "segment_profiles", "campaign_brief", "segment_top_products", "kpi_month_over_month",
+    "segment_mix_top_countries", "product_segment_matrix", "describe_columns", "outlier_box_stats",
+    "order_value_summary", "monthly_rfm_snapshots", "feed_batch_audit", "cohort_retention_long",
+]
+
+
+def test_no_cartesian_or_nested_loop_joins(spark):
+    for name in JOBS_WITH_JOINS:
+        plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+        assert "CartesianProduct" not in plan, name
+        assert "BroadcastNestedLoopJoin" not in plan, name
+        assert "BatchEvalPython" not in plan, name
