@@ -11,7 +11,10 @@ failed build is never taken for a finished one.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import json
+import pathlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +37,25 @@ def input_signature(spark: SparkSession, paths: list[str]) -> list[list]:
     return sorted(files)
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """Hash of the library's source files: a code change invalidates stored tables."""
+    digest = hashlib.sha1()
+    package = pathlib.Path(__file__).resolve().parent.parent
+    for path in sorted(package.rglob("*.py")):
+        digest.update(path.relative_to(package).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def _signature(spark: SparkSession, inputs: list[str]) -> str:
+    return json.dumps({"code": code_fingerprint(), "inputs": input_signature(spark, inputs)})
+
+
 def build_table(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
                 build: Callable[[], DataFrame]) -> DataFrame:
     """Writes ``build()`` as a new version carrying the input manifest; returns a scan of it."""
-    signature = json.dumps(input_signature(spark, inputs))
+    signature = _signature(spark, inputs)
     return TableStore(spark, dataset_dir(spark, data_dir)).write(name, build(), signature=signature)
 
 
@@ -45,7 +63,7 @@ def current_table(spark: SparkSession, data_dir: str, name: str, inputs: list[st
                   build: Callable[[], DataFrame]) -> DataFrame:
     """The stored table when its manifest matches ``inputs``, else a newly built version."""
     store = TableStore(spark, dataset_dir(spark, data_dir))
-    signature = json.dumps(input_signature(spark, inputs))
+    signature = _signature(spark, inputs)
     found = store.current(name)
     if found is not None and found[1] == signature:
         table = store.read(name)
