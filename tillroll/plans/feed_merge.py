@@ -160,12 +160,16 @@ class CleanTableStore:
         self._commit([(b, int(counts.get(b, 0))) for b in batches], pass_no, attempt)
         return new
 
+    def _stored_or_empty(self) -> DataFrame:
+        stored = self._stored()
+        return stored if stored is not None else self.spark.createDataFrame([], STORED_CLEAN)
+
     def clean_table(self) -> DataFrame:
-        return self._stored().select(*CLEAN_SCHEMA.fieldNames())
+        return self._stored_or_empty().select(*CLEAN_SCHEMA.fieldNames())
 
     def lines_after(self, pass_no: int) -> DataFrame:
         """Committed lines of passes after ``pass_no`` (pruned on the partition column)."""
-        return self._stored().filter(F.col("Pass") > pass_no)
+        return self._stored_or_empty().filter(F.col("Pass") > pass_no)
 
 
 def merge_arrivals(spark: SparkSession, raw_log: DataFrame, feed: DataFrame, root: str) -> DataFrame:
@@ -241,8 +245,8 @@ class CustomerSummaryStore:
         done = self.progress()
         if done is None:
             clean = clean_store._stored()
-            top = clean.select(F.max("Pass")).first()[0]
-            self.rebuild(clean, int(top))
+            if clean is not None:
+                self.rebuild(clean, clean_store.last_pass() or 0)
         else:
             added = clean_store.lines_after(done).checkpoint(eager=True)
             if added.select(F.max("Pass")).first()[0] is not None:
@@ -329,6 +333,8 @@ class CustomerSummaryStore:
 
     def table(self) -> DataFrame:
         rows = self._current(self.customers_path, CUSTOMER_STATE)
+        if rows is None:
+            rows = self.spark.createDataFrame([], CUSTOMER_STATE)
         return rows.select("CustomerID", "FirstPurchase", "LastPurchase",
                            F.col("MonetaryExact").cast("double").alias("Monetary"),
                            F.col("Frequency").cast("long"))

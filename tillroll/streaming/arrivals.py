@@ -30,7 +30,8 @@ from tillroll.schemas import CLEAN_SCHEMA, FEED_SCHEMA, LOG_COLUMNS
 from tillroll.sources.feed import parse_line_feed
 from tillroll.sources.tables import append_rows, new_id, read_or_none
 
-OUTPUT_COLUMNS = CLEAN_SCHEMA.fieldNames() + ["FirstBatchId"]
+OUTPUT_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("FirstBatchId", T.LongType())])
+OUTPUT_COLUMNS = OUTPUT_SCHEMA.fieldNames()
 DAILY_COLUMNS = ["InvoiceDay", "SalesValue", "ReturnsValue", "NetValue", "Orders", "Returns"]
 EPOCH_SCHEMA = "Epoch bigint, Attempt string"
 _PARTS = [T.StructField("InvoiceDay", T.DateType()), T.StructField("Epoch", T.LongType()),
@@ -171,7 +172,7 @@ def clean_arrivals_table(spark: SparkSession, out_root: str) -> DataFrame:
     out = ArrivalsOutput(spark, out_root)
     lines = out.lines(out.committed().values())
     if lines is None:
-        return spark.createDataFrame([], CLEAN_SCHEMA.add("FirstBatchId", "bigint"))
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
     return lines.select(*OUTPUT_COLUMNS)
 
 
