@@ -417,7 +417,7 @@ def _audit_sql() -> str:
     return f"""
 WITH acc AS ({PARSE_LINE_FEED_SQL}),
 k AS (SELECT {cols}, BatchId, count(*) AS copies,
-             count(*) FILTER (WHERE epoch_us(ArrivedAt) - epoch_us(CAST(InvoiceDate AS TIMESTAMPTZ)) > 86400000000)
+             count(*) FILTER (WHERE epoch_us(ArrivedAt) - epoch_us(InvoiceDate) > 86400000000)
                AS late
       FROM acc GROUP BY ALL),
 g AS (SELECT *, min(BatchId) OVER (PARTITION BY {cols}) AS first_batch,
