@@ -38,7 +38,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from --list and an input folder")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"tillroll {args.job}").getOrCreate()
+    # A batch run needs no web UI; keep it off so the run opens no port of its own.
+    spark = (SparkSession.builder.appName(f"tillroll {args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
