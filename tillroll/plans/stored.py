@@ -18,23 +18,28 @@ import pathlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.settings import dataset_dir
 from tillroll.sources.tables import TableStore
 
 
-def input_signature(spark: SparkSession, paths: list[str]) -> list[list]:
-    """Every file under ``paths`` with its length and modification time."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    files = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        listing = path.getFileSystem(conf).listFiles(path, True)
-        while listing.hasNext():
-            status = listing.next()
-            files.append([status.getPath().toString(), status.getLen(), status.getModificationTime()])
-    return sorted(files)
+def input_signature(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Count, total length, latest modification and a hash of every input file.
+
+    Spark lists the files in parallel (file contents are never read) and
+    reduces the listing to one row, so the check stays cheap for inputs of
+    many thousands of files. The hash is a sum over files, so it does not
+    depend on listing order, and it changes when any file is added, removed,
+    resized or rewritten.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", "length", "modificationTime"))
+    row = files.agg(
+        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
+    ).first()
+    return [None if v is None else str(v) for v in row]
 
 
 @functools.cache
