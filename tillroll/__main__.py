@@ -2,7 +2,8 @@
 
     python -m tillroll <job> <input-folder> [--show N] [--out PATH]
 
-``--show`` prints the first N rows; ``--out`` writes the result as Parquet.
+``--show`` prints the first N rows; ``--out`` writes the result as Parquet to a
+path that must not exist yet.
 ``python -m tillroll --list`` lists the jobs.
 """
 
@@ -43,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
              .config("spark.ui.enabled", "false").getOrCreate())
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        # Never replaces existing data: the write fails if the path already exists.
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     return 0
