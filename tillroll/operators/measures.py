@@ -128,12 +128,18 @@ def kpi_orders_by_hour(fact_sales: DataFrame, dim_customer: DataFrame | None = N
 
 
 def net_revenue_by_country(fact_sales: DataFrame, fact_returns: DataFrame,
-                           dim_customer: DataFrame) -> DataFrame:
-    """Net revenue by the customer's home country, ranked; guests fall under Unknown."""
-    facts = _tagged_facts(fact_sales, fact_returns)
+                           dim_customer: DataFrame, segment: str | None = None) -> DataFrame:
+    """Net revenue by the customer's home country, ranked; guests fall under Unknown.
+
+    ``segment`` keeps only that segment's customers, as the campaign view does.
+    """
+    facts = filter_facts(_tagged_facts(fact_sales, fact_returns), dim_customer, segment)
     per_customer = facts.groupBy("CustomerID").agg(
         F.sum(F.when(F.col("_sale"), _money()).otherwise(-_money())).alias("_net"))
-    joined = per_customer.join(dim_customer.select("CustomerID", "Country"), "CustomerID", "left")
+    customers = dim_customer.select("CustomerID", "Country", "Segment")
+    if segment is not None:
+        customers = customers.filter(F.col("Segment") == segment)
+    joined = per_customer.join(customers.drop("Segment"), "CustomerID", "left")
     per_country = joined.groupBy("Country").agg(F.sum("_net").cast("double").alias("NetRevenue"))
     w = Window.orderBy(F.col("NetRevenue").desc(), F.col("Country").asc_nulls_last())
     return per_country.select(F.row_number().over(w).cast("int").alias("Rank"), "Country", "NetRevenue")
@@ -305,16 +311,17 @@ FROM t WINDOW w AS (ORDER BY MonthYearKey)
 """
 
 
-def _net_by_country_sql() -> str:
+def _net_by_country_sql(segment: str | None = None) -> str:
     from tillroll.operators.model import DIM_CUSTOMER_SQL
 
+    where = "" if segment is None else "WHERE d.Segment = '" + segment.replace("'", "''") + "'"
     return f"""
 WITH f AS ({_facts_sql()}), d AS ({DIM_CUSTOMER_SQL}),
 c AS (
   SELECT d.Country,
          CAST(sum(CASE WHEN sale THEN CAST(Revenue AS DECIMAL(38,2))
                        ELSE -CAST(Revenue AS DECIMAL(38,2)) END) AS DOUBLE) AS NetRevenue
-  FROM f LEFT JOIN d USING (CustomerID) GROUP BY d.Country)
+  FROM f LEFT JOIN d USING (CustomerID) {where} GROUP BY d.Country)
 SELECT CAST(row_number() OVER (ORDER BY NetRevenue DESC, Country ASC NULLS LAST) AS INT) AS Rank,
        Country, NetRevenue
 FROM c
@@ -322,6 +329,7 @@ FROM c
 
 
 NET_REVENUE_BY_COUNTRY_SQL = _net_by_country_sql()
+SEGMENT_NET_REVENUE_BY_COUNTRY_SQL = _net_by_country_sql("Champions")
 
 
 def _star_sql() -> str:

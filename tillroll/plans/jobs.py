@@ -262,6 +262,13 @@ def net_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.net_revenue_by_country(m.fact_sales(), m.fact_returns(), m.dim_customer())
 
 
+def segment_net_revenue_by_country(spark: SparkSession, data_dir: str,
+                                   segment: str = "Champions") -> DataFrame:
+    """Ranked net revenue by home country of one segment's customers."""
+    m = _Model(spark, data_dir)
+    return measures.net_revenue_by_country(m.fact_sales(), m.fact_returns(), m.dim_customer(), segment)
+
+
 def daily_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue and sales orders per day."""
     m = _Model(spark, data_dir)

@@ -87,4 +87,5 @@ ORACLES: dict[str, str] = {
     "units_per_order_summary": profiling.UNITS_PER_ORDER_SUMMARY_SQL,
     "unit_price_summary": profiling.UNIT_PRICE_SUMMARY_SQL,
     "order_value_summary": profiling.ORDER_VALUE_SUMMARY_SQL,
+    "segment_net_revenue_by_country": measures.SEGMENT_NET_REVENUE_BY_COUNTRY_SQL,
 }
