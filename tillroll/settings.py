@@ -1,9 +1,8 @@
 """Where the library keeps checkpoints and the tables it writes.
 
 Everything lives under the shared folder the cluster names in
-``spark.checkpoint.dir``; when that is unset, under the session's table
-warehouse (``spark.sql.warehouse.dir``). The library never picks a
-machine-local temporary folder. An explicit ``tillroll.tablesDir`` setting
+``spark.checkpoint.dir``, and jobs that need it fail when that is unset: the
+library never picks a folder of its own. An explicit ``tillroll.tablesDir`` setting
 overrides the table location.
 """
 
@@ -29,12 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
     if current is None:
-        # No checkpoint folder configured: use one beside the session's table
-        # warehouse, which a cluster keeps on shared storage.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = posixpath.join(warehouse.rstrip("/"), "_tillroll_checkpoints")
-        sc.setCheckpointDir(configured)
-        current = sc.getCheckpointDir()
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all "
+                           "executors share; checkpoints and written tables go there.")
     return configured or posixpath.dirname(current.rstrip("/"))
 
 
