@@ -272,14 +272,16 @@ def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = TRAIN_TOXIC,
     Takes docs (doc_id, text) and labels (doc_id, toxic 0/1). Null labels and texts are left out,
     as are texts over TRAIN_CHARS characters, so that the sample fits in the driver's memory.
     """
-    marked = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("_toxic"))
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= TRAIN_CHARS)
-            .join(marked, "doc_id"))
-    sample = []
+    ids = None
     for value, count in ((1, toxic_rows), (0, clean_rows)):
-        sample += (rows.where(F.col("_toxic") == value)
-                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
-                   .select("text", "_toxic").collect())
+        part = (labels.where(F.col("toxic") == value).select("doc_id", "toxic")
+                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(count))
+        ids = part if ids is None else ids.union(part)
+    # At most toxic_rows + clean_rows ids, so they are broadcast and no text is shuffled.
+    marked = ids.select("doc_id", F.col("toxic").alias("_toxic"))
+    sample = (docs.select("doc_id", "text").where(F.length("text") <= TRAIN_CHARS)
+              .join(F.broadcast(marked), "doc_id").select("text", "_toxic", "doc_id").collect())
+    sample.sort(key=lambda row: row.doc_id)
     return fit([r[0] for r in sample], [int(r[1]) for r in sample])
 
 
