@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, mixing, secrets, simhash, toxicity
+from tillroll.llm import (contamination, mixing, neighbours, secrets, simhash, toxicity,
+                          url_rules)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +49,25 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages that documents hold, with their place and edit distance."""
     return contamination.find_leaks(_table(spark, folder, "documents"),
                                     _table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+#: (host, path, verdict) of the crawl's URL rules.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of the URL rules on every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
