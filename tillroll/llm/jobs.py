@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (contamination, mixing, neighbours, secrets, simhash, toxicity,
-                          url_rules)
+from tillroll.llm import (contamination, licences, mixing, neighbours, passages, quality, secrets,
+                          simhash, toxicity, url_rules)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,22 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the URL rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, by a model that never saw the held-out labels."""
+    docs, held_out = _table(spark, folder, "documents"), _held_out(5, 0)
+    model = quality.train(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the documents, with their places."""
+    return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that repeat across documents, and which occurrences to remove."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))

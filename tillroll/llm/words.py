@@ -20,6 +20,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: White space and all other ASCII characters that are neither letters nor digits.
+_MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 @dataclass
@@ -94,8 +96,11 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8), at
 
 
-def blocks(column: pa.Array) -> Iterator[Block]:
-    """The words of a text column, in blocks of whole rows."""
+def blocks(column: pa.Array, marks_split: bool = False) -> Iterator[Block]:
+    """The words of a text column, in blocks of whole rows.
+
+    With `marks_split`, punctuation separates words as white space does.
+    """
     data, at = _buffers(column)
     row = 0
     while row < len(column):
@@ -103,7 +108,7 @@ def blocks(column: pa.Array) -> Iterator[Block]:
         stop = min(max(stop, row + 1), len(column))
         raw = data[at[row]:at[stop]]
         text_at = at[row:stop + 1] - at[row]
-        solid = ~_SPACE[raw]
+        solid = ~(_MARKS if marks_split else _SPACE)[raw]
         # A word begins after white space or at the start of a row, and ends likewise.
         edge = np.zeros(len(raw) + 1, dtype=bool)
         edge[text_at] = True
