@@ -230,7 +230,9 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit(texts: list[str], labels: list[int], landmarks: int = LANDMARKS) -> StringKernelSVM:
     """Trains on labelled texts held in memory. With one class only, every score is its share."""
     labels = np.array(labels, dtype=float)
-    sentences = [[s for piece in _pieces(t) for s in sentence_words(piece)] for t in texts]
+    same: dict[bytes, bytes] = {}                   # one object for all places of a word
+    sentences = [[{same.setdefault(w, w) for w in s}
+                  for piece in _pieces(t) for s in sentence_words(piece)] for t in texts]
     bags = [set().union(*s) for s in sentences]
     toxic = [b for b, y in zip(bags, labels) if y]
     clean = [b for b, y in zip(bags, labels) if not y]
