@@ -18,24 +18,20 @@ def identified(spark):
     return cleaning.identified_sales(jobs.clean_lines(spark, data_dir("sf0.1"))).checkpoint(eager=True)
 
 
-def test_sampled_scores_stay_near_exact_ranks(spark, identified, monkeypatch):
-    monkeypatch.setattr(approx, "SAMPLE_TARGET", 1500)  # forces sampling of ~2,700 customers
+def test_approximate_scores_stay_near_exact_ranks(identified):
     got = approx.approx_customer_scores(identified)
     exact = rfm.customer_segmentation(identified)
     joined = got.alias("a").join(exact.alias("e"), "CustomerID")
-    worst = joined.agg(*[F.max(F.abs(F.col(f"a.{c}") - F.col(f"e.{c}"))).alias(c)
-                         for c in ("R_Score", "F_Score", "M_Score")]).first()
+    scores = ("R_Score", "F_Score", "M_Score")
+    worst = joined.agg(*[F.max(F.abs(F.col(f"a.{c}") - F.col(f"e.{c}"))) for c in scores]).first()
+    moved = joined.agg(*[F.count_if(F.col(f"a.{c}") != F.col(f"e.{c}")) for c in scores]).first()
+    n = exact.count()
     assert max(worst) <= 1
-    assert got.count() == exact.count()
+    assert max(moved) <= 4 * 0.005 * n  # each of four cuts is off by 0.5% of the customers at most
+    assert got.count() == n
     assert got.filter(F.col("RFM_Score") != F.col("R_Score") + F.col("F_Score") + F.col("M_Score")).count() == 0
 
 
-def test_unsampled_scores_are_exact(spark, identified):
-    got = {r[0]: tuple(r[1:]) for r in approx.approx_customer_scores(identified).collect()}
-    exact = {r[0]: tuple(r[1:]) for r in rfm.customer_segmentation(identified).collect()}
-    assert got == exact
-
-
 def test_country_reach_within_five_percent(spark):
     sales = cleaning.sales(jobs.clean_lines(spark, data_dir("sf0.1")))
     est = {r[0]: (r[1], r[2]) for r in approx.approx_country_reach(sales).collect()}

@@ -124,3 +124,32 @@ def test_box_stats_whiskers_and_outliers(spark):
     assert r["LowerWhisker"] == min(v for v in values if v >= lo)
     assert r["UpperWhisker"] == max(v for v in values if v <= hi)
     assert r["Outliers"] == sum(1 for v in values if v < lo or v > hi)
+
+
+def test_running_sums_hold_without_a_broadcast(spark):
+    rows = spark.range(20_000).select(
+        F.col("id"), (F.col("id") % 3).cast("string").alias("g"), (F.col("id") % 97).alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = with_running_sum(rows, [F.col("id")], ["v"], ["s"], group_col="g").collect()
+        plain = with_running_sum(rows, [F.col("id")], ["v"], ["s"]).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    sums, total = {}, 0
+    expected, expected_plain = {}, {}
+    for i in range(20_000):
+        sums[i % 3] = sums.get(i % 3, 0) + i % 97
+        total += i % 97
+        expected[i], expected_plain[i] = sums[i % 3], total
+    assert {r.id: r.s for r in got} == expected
+    assert {r.id: r.s for r in plain} == expected_plain
+
+
+def test_histogram_follows_its_own_edges(spark):
+    values = spark.createDataFrame([(float(v),) for v in range(1, 48)], "v double")
+    bins = histogram(values, "v", 30, 1.0, 47.0).collect()
+    for b in bins:
+        last = b.Bin == 30
+        assert b.Count == sum(b.BinStart <= v < b.BinEnd or (last and v >= b.BinStart)
+                              for v in range(1, 48))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import data_dir
-from tillroll.plans import oracles
+from tillroll.plans import jobs, oracles
 from tillroll.sources.retail_log import read_line_arrivals, read_retail_lines
 from tillroll.streaming import arrivals
 from conftest import duck_for
@@ -44,3 +44,14 @@ def test_restart_neither_loses_nor_repeats_lines(spark, tmp_path):
                     (daily, oracles.ORACLES["stream_daily_net_revenue"])):
         expected = con.execute(sql)
         assert_same_rows([tuple(r) for r in df.collect()], expected.fetchall(), df.columns)
+
+
+def test_feed_folder_gives_the_same_stream_as_a_feed_file(spark, tmp_path):
+    source = data_dir("sf0.001")
+    for name in ("retail_lines", "country_codes"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    feed = spark.read.parquet(os.path.join(source, "line_arrivals.parquet"))
+    feed.repartition(3).write.parquet(str(tmp_path / "line_arrivals.parquet"))
+    from_file = jobs.stream_clean_arrivals(spark, source).count()
+    assert from_file > 0
+    assert jobs.stream_clean_arrivals(spark, str(tmp_path)).count() == from_file

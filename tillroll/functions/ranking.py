@@ -10,8 +10,8 @@ number in the lower 33). Running sums need the values of the rows before, so
 they are added per partition with Arrow batches in ``mapInPandas``.
 
 Groups (``group_col``) must be few, such as metric names or months: the offset
-table has at most one row per partition plus one per group, and it is
-broadcast only under a checked row limit.
+table has at most one row per partition plus one per group. Spark chooses how
+to join it, and nothing relies on the order in which the join returns rows.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from tillroll.settings import ensure_checkpoint_dir
 
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
-# Offset tables above this many rows are joined without a broadcast.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def _sorted_checkpoint(df: DataFrame, group_col: str | None, order: Sequence[Column]) -> DataFrame:
@@ -38,17 +36,6 @@ def _sorted_checkpoint(df: DataFrame, group_col: str | None, order: Sequence[Col
     return df.orderBy(*keys).checkpoint(eager=True)
 
 
-def _offsets_join(small: DataFrame, partitions: int, max_groups: int) -> DataFrame:
-    """Broadcasts the offset table when its size bound allows.
-
-    Rows are sorted by group first, so the table has at most one row per
-    partition plus one per group.
-    """
-    if partitions + max_groups <= BROADCAST_ROW_LIMIT:
-        return F.broadcast(small)
-    return small
-
-
 def _join_keys(group_col: str | None) -> list[str]:
     return ["_pid"] + ([group_col] if group_col else [])
 
@@ -59,13 +46,11 @@ def with_rank(
     rank_col: str = "Rank",
     group_col: str | None = None,
     size_col: str | None = None,
-    max_groups: int = 10_000,
 ) -> DataFrame:
     """Adds the exact 1-based row number of each row in ``order`` within its group.
 
     ``order`` must make rows distinct (end it with a key) for the result to be
     repeatable. ``size_col`` optionally receives the group's row count.
-    ``max_groups`` bounds the number of groups for the broadcast decision.
     """
     sorted_df = _sorted_checkpoint(df, group_col, order)
     tagged = (
@@ -81,36 +66,32 @@ def with_rank(
     stats = stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     if size_col:
         stats = stats.withColumn(size_col, F.sum("_cnt").over(Window.partitionBy(*part)))
-    parts = sorted_df.rdd.getNumPartitions()
-    joined = tagged.join(_offsets_join(stats, parts, max_groups), on=_join_keys(group_col), how="inner")
+    joined = tagged.join(stats, on=_join_keys(group_col), how="inner")
     out = joined.withColumn(rank_col, F.col("_before") + F.col("_local") - F.col("_first") + 1)
     return out.drop("_mid", "_pid", "_local", "_first", "_cnt", "_before")
 
 
 def _running_sum_batches(group_col: str | None, value_cols: list[str], out_cols: list[str]):
+    dropped = [f"_prior_{v}" for v in value_cols] + ["_pid", "_mid"]
+    keys = ["_pid"] + ([group_col] if group_col else [])
+
     def run(batches):
         last_key = None
         carry = np.zeros(len(value_cols), dtype=np.int64)
         for pdf in batches:
             if pdf.empty:
-                yield pdf.drop(columns=[f"_prior_{v}" for v in value_cols] + ["_pid"])
+                yield pdf.drop(columns=dropped)
                 continue
             values = pdf[value_cols].to_numpy(dtype=np.int64)
-            if group_col:
-                key = pdf[group_col]
-                block = (key != key.shift()).cumsum().to_numpy()
-                sums = pd.DataFrame(values).groupby(block).cumsum().to_numpy(dtype=np.int64)
-                if last_key is not None and key.iloc[0] == last_key:
-                    first_block = block == block[0]
-                    sums[first_block] += carry
-                new_last = key.iloc[-1]
-            else:
-                sums = np.cumsum(values, axis=0) + carry
-                new_last = None
+            key = pdf[keys]
+            block = (key != key.shift()).any(axis=1).cumsum().to_numpy()
+            sums = pd.DataFrame(values).groupby(block).cumsum().to_numpy(dtype=np.int64)
+            if last_key == tuple(key.iloc[0]):
+                sums[block == block[0]] += carry
             carry = sums[-1].copy()
-            last_key = new_last
+            last_key = tuple(key.iloc[-1])
             prior = pdf[[f"_prior_{v}" for v in value_cols]].to_numpy(dtype=np.int64)
-            result = pdf.drop(columns=[f"_prior_{v}" for v in value_cols] + ["_pid"])
+            result = pdf.drop(columns=dropped)
             for i, name in enumerate(out_cols):
                 result[name] = sums[:, i] + prior[:, i]
             yield result
@@ -124,7 +105,6 @@ def with_running_sum(
     value_cols: Sequence[str],
     out_cols: Sequence[str],
     group_col: str | None = None,
-    max_groups: int = 10_000,
 ) -> DataFrame:
     """Adds inclusive running sums of integer columns in ``order`` within groups.
 
@@ -135,7 +115,8 @@ def with_running_sum(
     sorted_df = _sorted_checkpoint(df, group_col, order)
     for v in value_cols:
         sorted_df = sorted_df.withColumn(v, F.col(v).cast("long"))
-    tagged = sorted_df.withColumn("_pid", F.spark_partition_id())
+    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
+        "_pid", F.shiftright("_mid", _ROW_BITS))
     part = [group_col] if group_col else []
     stats = tagged.groupBy("_pid", *part).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
     before = Window.partitionBy(*part).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -143,12 +124,13 @@ def with_running_sum(
         stats = stats.withColumn(
             f"_prior_{v}", F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).cast("long")
         ).drop(f"_tot_{v}")
-    parts = sorted_df.rdd.getNumPartitions()
-    joined = tagged.join(_offsets_join(stats, parts, max_groups), on=_join_keys(group_col), how="inner")
+    # A join may mix the rows of several sorted partitions; each is put back in order.
+    joined = tagged.join(stats, on=_join_keys(group_col), how="inner").sortWithinPartitions(
+        *_join_keys(group_col), "_mid")
     # Keep the sorted column order; the join moves its keys to the front.
     joined = joined.select(*tagged.columns, *[f"_prior_{v}" for v in value_cols])
     out_schema = T.StructType(
-        [f for f in tagged.schema.fields if f.name != "_pid"]
+        [f for f in tagged.schema.fields if f.name not in ("_pid", "_mid")]
         + [T.StructField(c, T.LongType()) for c in out_cols]
     )
     return joined.mapInPandas(_running_sum_batches(group_col, value_cols, out_cols), out_schema)

@@ -23,45 +23,32 @@ SEGMENTS = [
 ]
 UNKNOWN = "Unknown"
 
-# Catalogue text: what each segment is and what marketing should do about it.
-SEGMENT_TEXT = {
-    "Champions": (
-        "Most recent, most frequent buyers who also spend the most.",
-        "Reward them: early access to new lines, loyalty perks and a referral scheme."),
-    "Loyal Customers": (
-        "Order often and fairly recently; just behind the top spenders.",
-        "Offer higher-value products, ask for reviews and invite them to the loyalty scheme."),
-    "Potential Loyalists": (
-        "Recent buyers with a moderate number of orders.",
-        "Membership offers and tailored recommendations to raise order frequency."),
-    "New Customers": (
-        "First order placed very recently.",
-        "Welcome series and a follow-up on the first order to build the relationship."),
-    "Promising": (
-        "Fairly recent buyers who have ordered only once.",
-        "Brand content and a small incentive for a second order."),
-    "Need Attention": (
-        "Middling recency with several orders; starting to drift.",
-        "Time-limited offers and reminders based on what they bought before."),
-    "About to Sleep": (
-        "Middling recency and a single order.",
-        "Show best sellers and a come-back discount before they lapse."),
-    "At Risk": (
-        "Ordered several times but not for a long while.",
-        "Win-back campaign with personal reactivation mails and a strong offer."),
-    "Can't Lose Them": (
-        "Were among the most frequent buyers, now silent for a long time.",
-        "Personal contact or a premium offer to keep them from leaving."),
-    "Hibernating": (
-        "Long since the last order, with few orders before.",
-        "Low-cost reactivation through seasonal newsletters and relevant discounts."),
-    "Lost": (
-        "Least recent and least frequent buyers.",
-        "Keep to broad campaigns; try a single revival offer."),
-    UNKNOWN: (
-        "Purchases without a customer number.",
-        "Cannot be targeted by customer campaigns; track the volume only."),
-}
+# Why a campaign addresses customers of a recency score, and how its success is judged for a
+# frequency score; the measures are those of the campaign brief.
+_TIMING = {5: "Active now: contact them with the next campaign.",
+           4: "Active now: contact them with the next campaign.",
+           3: "Slowing down: contact them within a month.",
+           2: "Inactive: contact them once, apart from regular campaigns.",
+           1: "Inactive: contact them once, apart from regular campaigns."}
+_MEASURE = {1: "Judge by how many order again.", 2: "Judge by average order value.",
+            3: "Judge by average order value.", 4: "Judge by net revenue after returns.",
+            5: "Judge by net revenue after returns."}
+
+
+def _span(scores: list[int]) -> str:
+    low, high = min(scores), max(scores)
+    return str(low) if low == high else f"{low} to {high}"
+
+
+def segment_text(name: str) -> tuple[str, str]:
+    """Description and recommended action of a segment, read off its cells in the grid."""
+    cells = [(r, f) for r, names in SEGMENT_GRID.items() for f, n in enumerate(names, 1) if n == name]
+    if not cells:
+        return ("Sales without a customer number, so without scores.",
+                "No campaign can address them; compare their revenue share month by month.")
+    recency, frequency = [r for r, _ in cells], [f for _, f in cells]
+    return (f"Recency score {_span(recency)}, frequency score {_span(frequency)} (5 is best).",
+            f"{_TIMING[max(recency)]} {_MEASURE[max(frequency)]}")
 
 
 def segment_of(r_score: Column, f_score: Column) -> Column:
@@ -77,7 +64,7 @@ def segment_of(r_score: Column, f_score: Column) -> Column:
 def segment_catalogue(spark: SparkSession, include_unknown: bool = True) -> DataFrame:
     """The segment dimension: Segment, SortOrder, Description, RecommendedAction."""
     names = SEGMENTS + ([UNKNOWN] if include_unknown else [])
-    rows = [(name, i + 1, *SEGMENT_TEXT[name]) for i, name in enumerate(names)]
+    rows = [(name, i + 1, *segment_text(name)) for i, name in enumerate(names)]
     return spark.createDataFrame(
         rows, "Segment string, SortOrder int, Description string, RecommendedAction string"
     )

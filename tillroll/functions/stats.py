@@ -83,6 +83,9 @@ def histogram(values: DataFrame, value_col: str, bins: int, lo: float | None, hi
     width = (hi - lo) / bins
     v = F.least(F.col(value_col).cast("double"), F.lit(hi))
     b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("long") + 1, F.lit(bins))
+    # Division can put a value on an edge one bin off; the reported edges decide.
+    b = (F.when(v < F.lit(lo) + (b - 1) * F.lit(width), b - 1)
+         .when((b < bins) & (v >= F.lit(lo) + b * F.lit(width)), b + 1).otherwise(b))
     counts = (values.filter(F.col(value_col).isNotNull()).groupBy(b.alias("Bin"))
               .agg(F.count(F.lit(1)).alias("_n")))
     spine = values.sparkSession.range(1, bins + 1).select(F.col("id").alias("Bin"))

@@ -1,4 +1,4 @@
-"""Approximate variants for very large inputs: sampled score cut points,
+"""Approximate variants for very large inputs: approximate score cut points,
 sketch-based distinct counts and quantiles."""
 
 from __future__ import annotations
@@ -7,43 +7,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import line_value
-from tillroll.functions.ranking import with_rank
 from tillroll.operators.rfm import customer_metrics, with_segment
 
-# Customers kept for estimating cut points; the rank error of a cut is about
-# n / sqrt(SAMPLE_TARGET), well inside 0.5% of n.
-SAMPLE_TARGET = 1_000_000
-_HASH_RANGE = 1 << 30
-
-
-def _sample(metrics: DataFrame, n: int) -> DataFrame:
-    """A deterministic sample by hash of CustomerID (all customers when few)."""
-    if n <= SAMPLE_TARGET:
-        return metrics
-    keep = int(_HASH_RANGE * SAMPLE_TARGET / n)
-    return metrics.filter(F.pmod(F.xxhash64("CustomerID"), F.lit(_HASH_RANGE)) < keep)
-
-
+# Relative accuracy of each cut point's rank: off by at most 1 / ACCURACY of the customers.
+ACCURACY = 2_000
 METRICS = ("Recency", "Frequency", "Monetary")
 
 
-def _cut_points(sample: DataFrame) -> dict[str, list[tuple[float, int]]]:
+def _cut_points(metrics: DataFrame, n: int) -> dict[str, list[tuple[float, int]]]:
     """Per metric, the (value, CustomerID) ending each of the first four quintile buckets.
 
-    The three metrics are ranked in one distributed sort, grouped by metric.
+    Three passes of partial aggregates over all customers, without a sort: the value at each cut,
+    how many customers lie below and at it, and the CustomerID that splits those at it.
     """
-    ns = sample.count()
-    if ns == 0:
+    if n == 0:
         return {m: [] for m in METRICS}
-    cut_ranks = [(b * (ns - 1)) // 5 + 1 for b in range(1, 5)]
-    stacked = sample.select("CustomerID", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("m"), F.col(m).cast("double").alias("v")) for m in METRICS
-    ])).alias("x")).select("CustomerID", F.col("x.m").alias("_metric"), F.col("x.v").alias("_v"))
-    ranked = with_rank(stacked, [F.col("_v").asc(), F.col("CustomerID").asc()], rank_col="_k",
-                       group_col="_metric", max_groups=len(METRICS))
-    rows = ranked.filter(F.col("_k").isin(sorted(set(cut_ranks)))).collect()
-    found = {(r["_metric"], r["_k"]): (r["_v"], r["CustomerID"]) for r in rows}
-    return {m: [found[(m, k)] for k in cut_ranks] for m in METRICS}
+    ranks = [(b * (n - 1)) // 5 + 1 for b in range(1, 5)]
+    value = {m: F.col(m).cast("double") for m in METRICS}
+    at = metrics.agg(*[F.percentile_approx(value[m], [k / n for k in ranks], ACCURACY).alias(m)
+                       for m in METRICS]).first()
+    cuts = [(m, k, cut) for m in METRICS for k, cut in zip(ranks, at[m])]
+    sizes = metrics.agg(*[F.count_if(test) for m, _, cut in cuts
+                          for test in (value[m] < cut, value[m] == cut)]).first()
+    shares = [min(1.0, max(0.0, (k - below) / tied))
+              for (_, k, _), below, tied in zip(cuts, sizes[::2], sizes[1::2])]
+    ids = metrics.agg(*[F.percentile_approx(F.when(value[m] == cut, F.col("CustomerID")), share, ACCURACY)
+                        for (m, _, cut), share in zip(cuts, shares)]).first()
+    found = [(cut, last) for (_, _, cut), last in zip(cuts, ids)]
+    return {m: found[4 * i:4 * i + 4] for i, m in enumerate(METRICS)}
 
 
 def _bucket(metric: str, cuts: list[tuple[float, int]]) -> Column:
@@ -54,7 +45,7 @@ def _bucket(metric: str, cuts: list[tuple[float, int]]) -> Column:
 
 
 def approx_customer_scores(identified_sales: DataFrame) -> DataFrame:
-    """Customer scores from sampled quintile cut points.
+    """Customer scores from approximate quintile cut points.
 
     Metrics are exact. Each customer is scored by comparing its (metric,
     CustomerID) with four cut points per metric: a projection with no sort or
@@ -62,9 +53,7 @@ def approx_customer_scores(identified_sales: DataFrame) -> DataFrame:
     """
     metrics = customer_metrics(identified_sales).select(
         "CustomerID", "Recency", "Monetary", "Frequency").checkpoint(eager=True)
-    n = metrics.count()
-    sample = _sample(metrics, n).checkpoint(eager=True)
-    cuts = _cut_points(sample)
+    cuts = _cut_points(metrics, metrics.count())
     scored = metrics.select(
         "CustomerID", "Recency", "Monetary", "Frequency",
         (F.lit(6) - _bucket("Recency", cuts["Recency"])).cast("int").alias("R_Score"),

@@ -51,7 +51,7 @@ def source_checks(clean: DataFrame, row_bounds=DEFAULT_ROW_BOUNDS) -> list[Check
     stats = clean.agg(
         F.count(F.lit(1)).alias("rows"),
         _count_if(((kind == "Sale") & (qty <= 0)) | ((kind == "Return") & (qty >= 0))).alias("signs"),
-        _count_if((kind == "Return") & ~F.col("InvoiceNo").startswith("C")).alias("not_c"),
+        _count_if((kind == "Return") & ~F.coalesce(F.col("InvoiceNo").startswith("C"), F.lit(False))).alias("not_c"),
         _count_if(F.col("UnitPrice") <= 0).alias("price"),
     ).first()
     rows = int(stats["rows"])

@@ -368,7 +368,8 @@ def feed_batch_audit(feed: DataFrame, raw_log: DataFrame) -> DataFrame:
     low, high = accepted.agg(F.min("InvoiceDate"), F.max("InvoiceDate")).first()
     log_keys = raw_log.select(*LOG_COLUMNS)
     if low is not None:
-        log_keys = log_keys.filter(F.col("InvoiceDate").between(F.lit(low), F.lit(high)))
+        log_keys = log_keys.filter(F.col("InvoiceDate").between(
+            *[F.lit(str(bound)).cast("timestamp_ntz") for bound in (low, high)]))
     log_keys = log_keys.dropDuplicates().withColumn("_in_log", F.lit(True))
     keyed = copies.join(log_keys, _same_line(copies, log_keys), "left").select(
         *[copies[c] for c in LOG_COLUMNS], copies["BatchId"], "_copies", "_late",

@@ -549,8 +549,9 @@ def _stream_root(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 def _run_stream(spark: SparkSession, data_dir: str) -> str:
     ensure_checkpoint_dir(spark)
     out, ckpt = _stream_root(spark, data_dir)
-    arrivals.run_arrivals_stream(spark, data_dir, raw_lines(spark, data_dir), out, ckpt,
-                                 file_glob="line_arrivals.parquet")
+    # A pattern, as a stream takes a single file only from one; it also finds a folder of parts.
+    arrivals.run_arrivals_stream(spark, input_path(data_dir, "[l]ine_arrivals"),
+                                 raw_lines(spark, data_dir), out, ckpt)
     return out
 
 

@@ -38,7 +38,7 @@ def _integer_part(text: Column) -> Column:
 def _parse_date(text: Column) -> Column:
     part = [F.substring(text, start, length).cast("int")
             for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
-    return F.when(text.rlike(DATE_TEXT), F.try_make_timestamp_ntz(*part))
+    return F.when(text.rlike(DATE_TEXT) & (part[5] < 60), F.try_make_timestamp_ntz(*part))
 
 
 def with_parsed_columns(feed: DataFrame) -> DataFrame:

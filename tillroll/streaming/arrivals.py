@@ -106,7 +106,8 @@ class ArrivalsCleaner:
         if bounds[0] is None:
             self.out.commit(epoch, attempt)
             return
-        log = self.log.filter(F.col("InvoiceDate").between(F.lit(bounds[0]), F.lit(bounds[1])))
+        log = self.log.filter(F.col("InvoiceDate").between(
+            *[F.lit(str(bound)).cast("timestamp_ntz") for bound in bounds]))
         lines = lines.join(log, _same(lines, log, "StockCode"), "left_anti")
         days = [r[0] for r in lines.select(F.to_date("InvoiceDate")).distinct().collect()]
         earlier = self.out.lines(committed.values())
