@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import data_dir
+from fixture_lines import fixture_log
 from tillroll.operators import cleaning
 from tillroll.plans import feed_merge
 from tillroll.schemas import FEED_SCHEMA, LOG_COLUMNS
@@ -88,7 +88,7 @@ def test_incremental_customer_summary_equals_full_rebuild(spark, sources, tmp_pa
     root = str(tmp_path / "state")
     store = feed_merge.CleanTableStore(spark, root)
     customers = feed_merge.CustomerSummaryStore(spark, root)
-    store.initialise(raw)
+    store.merge(raw)
     customers.sync(store)
     batches = sorted(r[0] for r in feed.select("BatchId").distinct().collect())
     for part in (feed.filter(F.col("BatchId") < batches[40]), feed):
@@ -107,6 +107,45 @@ def test_incremental_customer_summary_equals_full_rebuild(spark, sources, tmp_pa
                      ["CustomerID", "FirstPurchase", "LastPurchase", "Monetary", "Frequency"])
 
 
+def test_late_lines_of_a_known_batch_and_a_grown_log_are_folded_in(spark, sources, tmp_path):
+    raw, feed = sources
+    root = str(tmp_path / "state")
+    even = F.pmod(F.hash("InvoiceNo", "StockCode"), F.lit(2)) == 0
+    feed_merge.merge_arrivals(spark, raw.filter(even), feed.filter(even), root)
+    result = feed_merge.merge_arrivals(spark, raw, feed, root).collect()
+    expected = _brute_force_clean(spark, raw, feed).collect()
+    assert_same_rows([tuple(r) for r in result], [tuple(r) for r in expected], list(expected[0].asDict()))
+
+
+def test_each_file_is_read_once_and_new_files_are_found(spark, tmp_path):
+    log, feed, root = (str(tmp_path / name) for name in ("log", "feed", "state"))
+    fixture_log(spark).write.parquet(log)
+    spark.createDataFrame([feed_row("7001", "2", "1.50", "2024-01-02 10:00:00")], FEED_SCHEMA).write.parquet(feed)
+    store = feed_merge.CleanTableStore(spark, root)
+    feed_merge.merge_new_files(spark, root, log, feed)
+    before = store.clean_table().count()
+    feed_merge.merge_new_files(spark, root, log, feed)
+    assert store.last_pass() == 0 and store.clean_table().count() == before
+    late = [feed_row("7002", "3", "1.50", "2024-01-02 11:00:00"), feed_row("7003", "x", "1", "")]
+    spark.createDataFrame(late, FEED_SCHEMA).write.mode("append").parquet(feed)
+    feed_merge.merge_new_files(spark, root, log, feed)
+    assert store.last_pass() == 1 and store.clean_table().count() == before + 1
+    assert [r["InvoiceNo"] for r in store.rejects().collect()] == ["7003"]
+
+
+def test_only_customers_with_new_lines_get_a_new_row(spark, tmp_path):
+    root = str(tmp_path / "state")
+    store, customers = feed_merge.CleanTableStore(spark, root), feed_merge.CustomerSummaryStore(spark, root)
+    store.merge(fixture_log(spark))
+    customers.sync(store)
+    row = feed_row("7001", "2", "1.50", "2024-01-02 10:00:00", cust="5")
+    store.merge(feed=spark.createDataFrame([row], FEED_SCHEMA))
+    got = {r["CustomerID"]: r["Frequency"] for r in customers.sync(store).collect()}
+    assert got == {1: 2, 2: 1, 3: 1, 4: 1, 5: 3}
+    written = spark.read.parquet(customers.path)
+    assert [r["CustomerID"] for r in written.filter("Pass = 1").collect()] == [5]
+
+
 def test_batch_audit_counts_every_line(spark, sources):
     raw, feed = sources
     audit = feed_merge.feed_batch_audit(feed, raw)

@@ -32,20 +32,14 @@ def test_failed_pass_is_invisible_and_rerun_is_exact(spark, sources, tmp_path, m
     raw, feed = sources
     root = str(tmp_path / "state")
     store = feed_merge.CleanTableStore(spark, root)
-    store.initialise(raw)
-    real_commit = feed_merge.CleanTableStore._commit
-
-    def crash_on_pass(self, rows, pass_no, attempt):
-        if pass_no > 0:
-            raise Crash("lost before commit")
-        return real_commit(self, rows, pass_no, attempt)
-
-    monkeypatch.setattr(feed_merge.CleanTableStore, "_commit", crash_on_pass)
+    store.merge(raw)
+    monkeypatch.setattr(feed_merge.CleanTableStore, "_commit",
+                        lambda *a: (_ for _ in ()).throw(Crash("lost before commit")))
     with pytest.raises(Crash):
         feed_merge.merge_arrivals(spark, raw, feed, root)
     # The lines were written, but nothing reads them: the table is still the log alone.
     assert store.clean_table().count() == cleaning.clean_retail(raw).count()
-    monkeypatch.setattr(feed_merge.CleanTableStore, "_commit", real_commit)
+    monkeypatch.undo()
     result = feed_merge.merge_arrivals(spark, raw, feed, root).collect()
     accepted, _ = parse_line_feed(feed)
     expected = cleaning.clean_retail(raw.unionByName(accepted.select(*LOG_COLUMNS))).collect()
@@ -57,7 +51,7 @@ def test_failed_upsert_is_invisible(spark, sources, tmp_path, monkeypatch):
     root = str(tmp_path / "state")
     store = feed_merge.CleanTableStore(spark, root)
     customers = feed_merge.CustomerSummaryStore(spark, root)
-    store.initialise(raw)
+    store.merge(raw)
     before = sorted(tuple(r) for r in customers.sync(store).collect())
     feed_merge.merge_arrivals(spark, raw, feed, root)
     monkeypatch.setattr(feed_merge.CustomerSummaryStore, "_commit",
@@ -76,13 +70,15 @@ def test_failed_micro_batch_is_replayed_once(spark, tmp_path, monkeypatch):
     folder = data_dir("sf0.01")
     log = read_retail_lines(spark, folder)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    real_commit = arrivals.ArrivalsOutput.commit
-    monkeypatch.setattr(arrivals.ArrivalsOutput, "commit",
+    feed_merge.merge_arrivals(spark, log, None, out)
+    monkeypatch.setattr(feed_merge.CleanTableStore, "_commit",
                         lambda *a: (_ for _ in ()).throw(Crash("lost before commit")))
+    pattern = os.path.join(folder, "[l]ine_arrivals.parquet")
     with pytest.raises(Exception):
-        arrivals.run_arrivals_stream(spark, folder, log, out, ckpt, file_glob="line_arrivals.parquet")
-    monkeypatch.setattr(arrivals.ArrivalsOutput, "commit", real_commit)
-    arrivals.run_arrivals_stream(spark, folder, log, out, ckpt, file_glob="line_arrivals.parquet")
+        arrivals.run_arrivals_stream(spark, pattern, None, out, ckpt)
+    assert arrivals.clean_arrivals_table(spark, out).count() == 0
+    monkeypatch.undo()
+    arrivals.run_arrivals_stream(spark, pattern, None, out, ckpt)
     lines = arrivals.clean_arrivals_table(spark, out)
     expected = duck_for(folder).execute(oracles.ORACLES["stream_clean_arrivals"]).fetchall()
     assert_same_rows([tuple(r) for r in lines.collect()], expected, lines.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -25,25 +26,31 @@ def _split_feed(spark, folder, tmp_path):
     return deliveries
 
 
-def test_restart_neither_loses_nor_repeats_lines(spark, tmp_path):
+def _assert_complete(folder, lines, daily):
+    con = duck_for(folder)
+    for df, sql in ((lines, oracles.ORACLES["stream_clean_arrivals"]),
+                    (daily, oracles.ORACLES["stream_daily_net_revenue"])):
+        assert_same_rows([tuple(r) for r in df.collect()], con.execute(sql).fetchall(), df.columns)
+
+
+@pytest.mark.parametrize("same_checkpoint", [True, False])
+def test_restart_neither_loses_nor_repeats_lines(spark, tmp_path, same_checkpoint):
     folder = data_dir("sf0.01")
     deliveries = _split_feed(spark, folder, tmp_path)
     log = read_retail_lines(spark, folder)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    # First run sees only the first delivery folder, as if the stream stopped there.
-    arrivals.run_arrivals_stream(spark, os.path.join(deliveries, "d1"), log, out, ckpt + "1")
-    first = arrivals.clean_arrivals_table(spark, out).count()
-    assert first > 0
-    # Restart over everything with one file per micro-batch, then once more with nothing new.
-    arrivals.run_arrivals_stream(spark, deliveries + "/*", log, out, ckpt + "2", max_files_per_trigger=1)
-    arrivals.run_arrivals_stream(spark, deliveries + "/*", log, out, ckpt + "2", max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    first, second = str(tmp_path / "one"), str(tmp_path / ("one" if same_checkpoint else "two"))
+    # The second delivery lands after the first run has stopped.
+    hidden = str(tmp_path / "later")
+    os.rename(os.path.join(deliveries, "d2"), hidden)
+    arrivals.run_arrivals_stream(spark, deliveries + "/*", log, out, first)
+    before = arrivals.clean_arrivals_table(spark, out).count()
+    os.rename(hidden, os.path.join(deliveries, "d2"))
+    arrivals.run_arrivals_stream(spark, deliveries + "/*", None, out, second, max_files_per_trigger=1)
+    arrivals.run_arrivals_stream(spark, deliveries + "/*", None, out, second, max_files_per_trigger=1)
     lines = arrivals.clean_arrivals_table(spark, out)
-    daily = arrivals.daily_table(spark, out)
-    con = duck_for(folder)
-    for df, sql in ((lines, oracles.ORACLES["stream_clean_arrivals"]),
-                    (daily, oracles.ORACLES["stream_daily_net_revenue"])):
-        expected = con.execute(sql)
-        assert_same_rows([tuple(r) for r in df.collect()], expected.fetchall(), df.columns)
+    assert 0 < before < lines.count()
+    _assert_complete(folder, lines, arrivals.daily_table(spark, out))
 
 
 def test_feed_folder_gives_the_same_stream_as_a_feed_file(spark, tmp_path):

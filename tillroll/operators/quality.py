@@ -4,12 +4,14 @@ Checks are grouped in four sections: the clean source table, the customer
 scores, the cohort tables and the dimensional model. Each table is scanned by
 a single aggregate that evaluates all of its checks together; only the small
 result reaches the driver. A section whose tables are missing yields one
-failed row instead of its checks. Null values pass the sign and range checks
-(3, 5, 13, 25) and fail the equality checks (8, 12, 14).
+failed row instead of its checks; a clean or customer table that lacks a column
+fails the column check, and its other checks see nulls there. Null values pass
+the sign and range checks (3, 5, 7, 13, 25) and fail the equality checks (8, 12, 14).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import SALE_INVOICE
 from tillroll.functions.segments import SEGMENTS
+from tillroll.operators.cleaning import dedupe_lines
 from tillroll.operators.rfm import RFM_COLUMNS
 from tillroll.schemas import CLEAN_SCHEMA
 
-DEFAULT_ROW_BOUNDS = (525_000, 545_000)
+#: Share of the log's distinct rows that cleaning may leave.
+KEPT_SHARE = (0.95, 1.0)
 MAX_SEGMENT_SHARE = 0.60
 
 REPORT_SCHEMA = "CheckNo int, Section string, CheckName string, Passed boolean, Observed string"
@@ -45,8 +49,21 @@ def _violations(df: DataFrame, **conds: Column) -> dict[str, int]:
     return {k: int(row[k]) for k in conds}
 
 
-def source_checks(clean: DataFrame, row_bounds=DEFAULT_ROW_BOUNDS) -> list[CheckResult]:
+def default_row_bounds(raw: DataFrame) -> tuple[int, int]:
+    """Bounds on the clean table's rows that follow the size of the log."""
+    rows = dedupe_lines(raw).count()
+    return math.ceil(rows * KEPT_SHARE[0]), math.floor(rows * KEPT_SHARE[1])
+
+
+def _complete(df: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
+    """The table with null in place of each column it lacks, and the names of those columns."""
+    missing = [c for c in columns if c not in df.columns]
+    return df.select("*", *[F.lit(None).alias(c) for c in missing]), missing
+
+
+def source_checks(clean: DataFrame, row_bounds: tuple[int, int]) -> list[CheckResult]:
     lo, hi = row_bounds
+    clean, missing = _complete(clean, CLEAN_SCHEMA.fieldNames())
     qty, kind = F.col("Quantity"), F.col("TransactionType")
     stats = clean.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -55,7 +72,6 @@ def source_checks(clean: DataFrame, row_bounds=DEFAULT_ROW_BOUNDS) -> list[Check
         _count_if(F.col("UnitPrice") <= 0).alias("price"),
     ).first()
     rows = int(stats["rows"])
-    missing = [c for c in CLEAN_SCHEMA.fieldNames() if c not in clean.columns]
 
     def n(x):
         return int(x or 0)
@@ -73,6 +89,7 @@ def source_checks(clean: DataFrame, row_bounds=DEFAULT_ROW_BOUNDS) -> list[Check
 
 
 def rfm_checks(rfm: DataFrame) -> list[CheckResult]:
+    rfm, missing = _complete(rfm, RFM_COLUMNS)
     scores = [F.col("R_Score"), F.col("F_Score"), F.col("M_Score")]
     out_of_range = F.lit(False)
     for s in scores:
@@ -87,7 +104,6 @@ def rfm_checks(rfm: DataFrame) -> list[CheckResult]:
         F.max("count").alias("top"), F.sum("count").alias("all")).first()
     top, everyone = int(shares["top"] or 0), int(shares["all"] or 0)
     share = top / everyone if everyone else 0.0
-    missing = [c for c in RFM_COLUMNS if c not in rfm.columns]
     return [
         CheckResult(6, "rfm", "rfm_columns", not missing, f"missing={missing}"),
         CheckResult(7, "rfm", "rfm_score_range", v["range"] == 0, f"violations={v['range']}"),
@@ -190,7 +206,7 @@ _SECTIONS = {
 
 
 def quality_report(spark: SparkSession, tables: dict[str, DataFrame | None],
-                   row_bounds=DEFAULT_ROW_BOUNDS) -> DataFrame:
+                   row_bounds: tuple[int, int]) -> DataFrame:
     """All checks over the given tables (None for a missing table), as a report."""
     results: list[CheckResult] = []
     for section, (first_no, needed) in _SECTIONS.items():

@@ -1,27 +1,25 @@
-"""Folding delivery batches into the stored clean table and the customer summary.
+"""Folding new log lines and deliveries into the stored clean table and what is derived from it.
+
+Every fold is a pass: it compares the lines it is given with the stored ones on
+all eight raw columns and appends those that are new. It therefore does not
+matter whether a line comes late in a known batch, again, or after a restart.
 
 Stored layout under one state folder; every folder is append-only:
 
 ``clean/``      the clean lines, partitioned by ``Pass``, ``Attempt`` and
-                ``InvoiceMonth``. Pass 0 is the log itself; every later pass
-                folds in all batches not yet applied. ``SourceBatch`` is the
-                first batch that carried the line and ``RawStockCode`` the code
-                as written, because line identity is judged on the raw values.
-``applied/``    the commit log of passes: one row per applied batch, with the
-                pass and the attempt that wrote it.
-``customers/``  the per-customer purchase summary, partitioned by ``Bucket`` (a
-                hash of CustomerID), ``Pass`` and ``Attempt``; each pass writes
-                new versions of the buckets it touches. ``AsOfPass`` is the last
-                pass folded into a row.
-``invoices/``   (CustomerID, InvoiceNo) pairs of identified sales, versioned the
-                same way, with the pass that first brought each pair.
-``customers_progress/``  the commit log of bucket versions.
-
-A pass writes its lines under a new attempt id and only then appends its rows
-to the commit log. Readers see committed attempts only, so a pass that fails
-part way leaves files nobody reads, its rerun writes a fresh attempt, and no
-line is counted twice. Nothing is deleted or overwritten. A pass reads only the
-partitions it can touch: its invoice months, or its customers' buckets.
+                ``InvoiceMonth``. ``SourceBatch`` is the first batch that
+                carried the line (0: the log) and ``RawStockCode`` the code as
+                written, because line identity is judged on the raw values.
+``rejects/``    feed rows that do not parse, with the reason.
+``applied/``    the commit log of passes: one row per batch a pass was given.
+``customers/``  the per-customer purchase summary: each pass adds a new row for
+                every customer whose lines it adds, and for no other.
+``invoices/``   (CustomerID, InvoiceNo) pairs of identified sales.
+``days/``       totals per invoice day of delivered lines, added likewise.
+
+Rows are written under a new attempt id, and a row in the commit log then makes
+the attempt visible. A pass that fails part way leaves files that nobody reads.
+Nothing is deleted or overwritten. One pass may run at a time.
 """
 
 from __future__ import annotations
@@ -34,35 +32,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import line_value, normalise_code
-from tillroll.operators.cleaning import SALE, label_transactions, valid_line
-from tillroll.schemas import CLEAN_SCHEMA, LOG_COLUMNS
+from tillroll.operators.cleaning import RETURN, SALE, label_transactions, valid_line
+from tillroll.schemas import CLEAN_SCHEMA, FEED_SCHEMA, LOG_COLUMNS, RAW_SCHEMA
 from tillroll.settings import ensure_checkpoint_dir
 from tillroll.sources.feed import parse_line_feed
-from tillroll.sources.tables import TableStore, append_rows, new_id, read_or_none
+from tillroll.sources.retail_log import read_declared
+from tillroll.sources.tables import append_rows, new_id, read_or_none
 
-BUCKETS = 64
 BASE_BATCH = 0
 
+_VERSION = [T.StructField("Pass", T.LongType()), T.StructField("Attempt", T.StringType())]
 STORED_CLEAN = T.StructType(
     CLEAN_SCHEMA.fields + [
         T.StructField("RawStockCode", T.StringType()), T.StructField("SourceBatch", T.LongType()),
-        T.StructField("Pass", T.LongType()), T.StructField("Attempt", T.StringType()),
-        T.StructField("InvoiceMonth", T.StringType()),
+        *_VERSION, T.StructField("InvoiceMonth", T.StringType()),
     ])
+REJECTS = T.StructType(FEED_SCHEMA.fields + [T.StructField("Reason", T.StringType()), *_VERSION])
 APPLIED_SCHEMA = "BatchId bigint, NewLines bigint, Pass bigint, Attempt string"
-PROGRESS_SCHEMA = "Pass bigint, Attempt string, Bucket int"
+PROGRESS_SCHEMA = "Pass bigint, Attempt string"
+FILES_SCHEMA = "path string, length bigint, modificationTime timestamp"
 CUSTOMER_STATE = T.StructType([
     T.StructField("CustomerID", T.LongType()), T.StructField("FirstPurchase", T.TimestampNTZType()),
     T.StructField("LastPurchase", T.TimestampNTZType()),
     T.StructField("MonetaryExact", T.DecimalType(38, 4)), T.StructField("Frequency", T.LongType()),
-    T.StructField("AsOfPass", T.LongType()), T.StructField("Bucket", T.IntegerType()),
-    T.StructField("Pass", T.LongType()), T.StructField("Attempt", T.StringType()),
+    *_VERSION,
 ])
 INVOICE_STATE = T.StructType([
-    T.StructField("CustomerID", T.LongType()), T.StructField("InvoiceNo", T.StringType()),
-    T.StructField("FirstPass", T.LongType()), T.StructField("Bucket", T.IntegerType()),
-    T.StructField("Pass", T.LongType()), T.StructField("Attempt", T.StringType()),
-])
+    T.StructField("CustomerID", T.LongType()), T.StructField("InvoiceNo", T.StringType()), *_VERSION])
+DAY_STATE = T.StructType([
+    T.StructField("InvoiceDay", T.DateType()), T.StructField("SalesValue", T.DoubleType()),
+    T.StructField("ReturnsValue", T.DoubleType()), T.StructField("NetValue", T.DoubleType()),
+    T.StructField("Orders", T.LongType()), T.StructField("Returns", T.LongType()), *_VERSION])
 
 
 def _same_line(left: DataFrame, right: DataFrame, right_code: str = "StockCode") -> Column:
@@ -71,20 +71,18 @@ def _same_line(left: DataFrame, right: DataFrame, right_code: str = "StockCode")
     return reduce(lambda a, b: a & b, conds)
 
 
-def _append(df: DataFrame, path: str, *cols: str) -> None:
-    """Adds new partition files; existing files are never touched."""
-    df.write.mode("append").partitionBy(*cols).parquet(path)
+def _append(df: DataFrame, path: str, schema: T.StructType, pass_no: int, attempt: str, *more: str) -> None:
+    """Adds new partition files of one attempt; existing files are never touched."""
+    df.withColumn("Pass", F.lit(pass_no).cast("long")).withColumn("Attempt", F.lit(attempt)).select(
+        *schema.fieldNames()).write.mode("append").partitionBy("Pass", "Attempt", *more).parquet(path)
 
 
-def _to_stored(lines: DataFrame, batch: Column, pass_no: int, attempt: str) -> DataFrame:
-    """Valid raw lines in stored form: normalised code, raw code kept, labelled."""
-    kept = lines.filter(valid_line())
-    return label_transactions(
-        kept.withColumn("RawStockCode", F.col("StockCode")).withColumn(
-            "StockCode", normalise_code(F.col("StockCode")))
-    ).withColumn("SourceBatch", batch.cast("long")).withColumn(
-        "Pass", F.lit(pass_no).cast("long")).withColumn("Attempt", F.lit(attempt)).withColumn(
-        "InvoiceMonth", F.date_format("InvoiceDate", "yyyy-MM")).select(*STORED_CLEAN.fieldNames())
+def _committed(spark: SparkSession, path: str, schema: T.StructType, log: DataFrame | None) -> DataFrame:
+    """Rows of the attempts in a commit log, which Spark broadcasts while it is small."""
+    rows = None if log is None else read_or_none(spark, path, schema)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.join(log.select("Attempt").distinct(), "Attempt", "left_semi")
 
 
 class CleanTableStore:
@@ -93,251 +91,219 @@ class CleanTableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.clean_path = posixpath.join(root, "clean")
+        self.rejects_path = posixpath.join(root, "rejects")
         self.applied_path = posixpath.join(root, "applied")
 
     def _log(self) -> DataFrame | None:
         return read_or_none(self.spark, self.applied_path, APPLIED_SCHEMA)
 
-    def applied(self) -> set[int]:
-        log = self._log()
-        return set() if log is None else {r[0] for r in log.select("BatchId").distinct().collect()}
-
     def last_pass(self) -> int | None:
         log = self._log()
         return None if log is None else log.select(F.max("Pass")).first()[0]
 
-    def _stored(self) -> DataFrame | None:
-        """Lines of committed attempts only."""
-        log = self._log()
-        if log is None:
-            return None
-        attempts = [r[0] for r in log.select("Attempt").distinct().collect()]
-        stored = read_or_none(self.spark, self.clean_path, STORED_CLEAN)
-        if stored is None:
-            return None
-        return stored.filter(F.col("Attempt").isin(attempts))
-
-    def _commit(self, rows: list[tuple[int, int]], pass_no: int, attempt: str) -> None:
-        append_rows(self.spark, self.applied_path, [(b, n, pass_no, attempt) for b, n in rows],
-                    APPLIED_SCHEMA)
-
-    def initialise(self, raw_log: DataFrame) -> None:
-        """Stores the clean log as pass 0 (batch 0) unless already done."""
-        if self.last_pass() is not None:
-            return
-        attempt = new_id()
-        stored = _to_stored(raw_log.select(*LOG_COLUMNS).dropDuplicates(), F.lit(BASE_BATCH), 0, attempt)
-        _append(stored, self.clean_path, "Pass", "Attempt", "InvoiceMonth")
-        self._commit([(BASE_BATCH, -1)], 0, attempt)
-
-    def apply_batches(self, batches: list[int], accepted: DataFrame) -> DataFrame:
-        """Folds pending batches in as one pass; returns the lines they add.
+    def merge(self, raw_log: DataFrame | None = None, feed: DataFrame | None = None) -> None:
+        """One pass over log lines, feed rows or both; lines stored already add nothing.
 
-        Each new line records the smallest pending batch that carries it, which
-        is what applying the batches one by one in BatchId order gives. Lines
-        are compared with every committed earlier pass, pruned to their months.
+        A new line records the smallest batch that carries it, which is what
+        applying the batches one by one in BatchId order gives.
         """
-        pass_no = (self.last_pass() or 0) + 1
-        attempt = new_id()
-        pending = accepted.filter(F.col("BatchId").isin(batches))
-        lines = pending.groupBy(*LOG_COLUMNS).agg(F.min("BatchId").alias("_batch"))
-        months = [r[0] for r in lines.select(F.date_format("InvoiceDate", "yyyy-MM")).distinct().collect()]
-        stored = self._stored()
-        if stored is not None and months:
-            earlier = stored.filter(F.col("InvoiceMonth").isin(months) & (F.col("Pass") < pass_no))
-            earlier = earlier.select(*[c for c in LOG_COLUMNS if c != "StockCode"], "RawStockCode")
-            fresh = lines.join(earlier, _same_line(lines, earlier, "RawStockCode"), "left_anti")
-        else:
-            fresh = lines
         ensure_checkpoint_dir(self.spark)
-        new = _to_stored(fresh, F.col("_batch"), pass_no, attempt).checkpoint(eager=True)
-        counts = dict(new.groupBy("SourceBatch").count().collect())
-        added = sum(counts.values())
-        if added:
-            # A pass is small next to the table: about one file per month touched.
-            files = max(1, added // 2_000_000)
-            _append(new.repartition(files, "InvoiceMonth"), self.clean_path, "Pass", "Attempt", "InvoiceMonth")
-        self._commit([(b, int(counts.get(b, 0))) for b in batches], pass_no, attempt)
-        return new
-
-    def _stored_or_empty(self) -> DataFrame:
-        stored = self._stored()
-        return stored if stored is not None else self.spark.createDataFrame([], STORED_CLEAN)
+        last = self.last_pass()
+        pass_no, attempt = (0 if last is None else last + 1), new_id()
+        base = F.lit(BASE_BATCH).cast("long").alias("SourceBatch")
+        given = self.spark.range(1).select(base)
+        lines = self.spark.createDataFrame([], RAW_SCHEMA).select("*", base)
+        if raw_log is not None:
+            lines = lines.unionByName(raw_log.select(*LOG_COLUMNS, base))
+        if feed is not None:
+            accepted, rejected = parse_line_feed(feed)
+            lines = lines.unionByName(accepted.select(*LOG_COLUMNS, F.col("BatchId").alias("SourceBatch")))
+            given = given.unionByName(feed.select(F.col("BatchId").alias("SourceBatch")).distinct())
+            _append(rejected, self.rejects_path, REJECTS, pass_no, attempt)
+        lines = lines.filter(valid_line()).groupBy(*LOG_COLUMNS).agg(F.min("SourceBatch").alias("SourceBatch"))
+        lines = lines.withColumn("InvoiceMonth", F.date_format("InvoiceDate", "yyyy-MM"))
+        if last is not None:
+            lines = lines.checkpoint()
+            # One value per calendar month, so that only those partitions are read.
+            months = [r[0] for r in lines.select("InvoiceMonth").distinct().collect()]
+            stored = self.stored().filter(F.col("InvoiceMonth").isin(months)).select(
+                *[c for c in LOG_COLUMNS if c != "StockCode"], "RawStockCode")
+            lines = lines.join(stored, _same_line(lines, stored, "RawStockCode"), "left_anti")
+        new = label_transactions(lines.withColumn("RawStockCode", F.col("StockCode")).withColumn(
+            "StockCode", normalise_code(F.col("StockCode"))))
+        _append(new, self.clean_path, STORED_CLEAN, pass_no, attempt, "InvoiceMonth")
+        written = read_or_none(self.spark, self.clean_path, STORED_CLEAN)
+        if written is None:
+            written = self.spark.createDataFrame([], STORED_CLEAN)
+        counts = written.filter((F.col("Pass") == pass_no) & (F.col("Attempt") == attempt)).groupBy(
+            "SourceBatch").agg(F.count(F.lit(1)).alias("NewLines"))
+        self._commit(given.join(counts, "SourceBatch", "left").select(
+            F.col("SourceBatch").alias("BatchId"), F.coalesce("NewLines", F.lit(0)).alias("NewLines"),
+            F.lit(pass_no).cast("long").alias("Pass"), F.lit(attempt).alias("Attempt")))
+
+    def _commit(self, batches: DataFrame) -> None:
+        batches.coalesce(1).write.mode("append").parquet(self.applied_path)
+
+    def stored(self) -> DataFrame:
+        """Lines of committed passes."""
+        return _committed(self.spark, self.clean_path, STORED_CLEAN, self._log())
 
     def clean_table(self) -> DataFrame:
-        return self._stored_or_empty().select(*CLEAN_SCHEMA.fieldNames())
+        return self.stored().select(*CLEAN_SCHEMA.fieldNames())
+
+    def delivered(self) -> DataFrame:
+        """Clean lines that a delivery brought and the log did not hold by then."""
+        return self.stored().filter(F.col("SourceBatch") != BASE_BATCH).select(
+            *CLEAN_SCHEMA.fieldNames(), F.col("SourceBatch").alias("FirstBatchId"))
+
+    def rejects(self) -> DataFrame:
+        """Distinct feed rows that did not parse, however often they were delivered."""
+        return _committed(self.spark, self.rejects_path, REJECTS, self._log()).drop(
+            "Pass", "Attempt").dropDuplicates()
 
     def lines_after(self, pass_no: int) -> DataFrame:
         """Committed lines of passes after ``pass_no`` (pruned on the partition column)."""
-        return self._stored_or_empty().filter(F.col("Pass") > pass_no)
-
+        return self.stored().filter(F.col("Pass") > pass_no)
 
-def merge_arrivals(spark: SparkSession, raw_log: DataFrame, feed: DataFrame, root: str) -> DataFrame:
-    """Applies every not yet applied batch; returns the whole clean table.
 
-    Unparseable feed rows are stored as a new version of ``feed_rejects``.
-    """
-    ensure_checkpoint_dir(spark)
+def merge_arrivals(spark: SparkSession, raw_log: DataFrame | None, feed: DataFrame | None,
+                   root: str) -> DataFrame:
+    """Folds log lines and feed rows into the clean table under ``root`` and returns it."""
     store = CleanTableStore(spark, root)
-    store.initialise(raw_log)
-    accepted, rejected = parse_line_feed(feed)
-    TableStore(spark, root).write("feed_rejects", rejected)
-    accepted = accepted.checkpoint(eager=True)
-    done = store.applied()
-    pending = sorted(r[0] for r in accepted.select("BatchId").distinct().collect() if r[0] not in done)
-    if pending:
-        store.apply_batches(pending, accepted)
+    store.merge(raw_log, feed)
     return store.clean_table()
 
 
-# ---- customer summary -----------------------------------------------------
+def merge_new_files(spark: SparkSession, root: str, log_path: str, feed_path: str | None = None) -> None:
+    """One pass over those files of the log and the feed that no earlier pass has read.
 
+    Files count as read once their pass is committed. A stop in between has them
+    read again, which adds nothing.
+    """
+    ledger = posixpath.join(root, "files")
+    paths = [p for p in (log_path, feed_path) if p]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    seen = read_or_none(spark, ledger, FILES_SCHEMA)
+    frames, found = [], []
+    for path, schema in zip(paths, (RAW_SCHEMA, FEED_SCHEMA)):
+        unread = files.load(path).select("path", "length", "modificationTime")
+        if seen is not None:
+            unread = unread.join(seen, ["path", "length", "modificationTime"], "left_anti")
+        rows = [tuple(r) for r in unread.collect()]
+        found += rows
+        frames.append(read_declared(spark, [r[0] for r in rows], schema) if rows else None)
+    if found:
+        CleanTableStore(spark, root).merge(*frames)
+        append_rows(spark, ledger, found, FILES_SCHEMA)
 
-def _bucket(col: Column) -> Column:
-    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
 
+# ---- tables derived from the clean table ----------------------------------
 
-class CustomerSummaryStore:
-    """Per-customer first and last purchase, exact spend and distinct orders."""
+
+class _Derived:
+    """A keyed table that takes in the passes of the clean table after its last one."""
+
+    name: str
+    key: str
+    schema: T.StructType
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.customers_path = posixpath.join(root, "customers")
-        self.invoices_path = posixpath.join(root, "invoices")
-        self.progress_path = posixpath.join(root, "customers_progress")
+        self.spark, self.root = spark, root
+        self.path = posixpath.join(root, self.name)
+        self.progress_path = posixpath.join(root, f"{self.name}_progress")
 
-    def _progress(self) -> DataFrame | None:
+    def _log(self) -> DataFrame | None:
         return read_or_none(self.spark, self.progress_path, PROGRESS_SCHEMA)
 
-    def progress(self) -> int | None:
-        log = self._progress()
-        return None if log is None else log.select(F.max("Pass")).first()[0]
+    def progress(self) -> int:
+        """The last pass taken in, or -1."""
+        log = self._log()
+        return -1 if log is None else log.select(F.max("Pass")).first()[0]
 
-    def _versions(self) -> DataFrame | None:
-        """(Bucket, Attempt) of each bucket's latest committed version: at most BUCKETS rows."""
-        log = self._progress()
-        if log is None:
-            return None
-        latest = Window.partitionBy("Bucket").orderBy(F.col("Pass").desc())
-        return log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).select(
-            "Bucket", "Attempt")
-
-    def _current(self, path: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame | None:
-        versions = self._versions()
-        rows = read_or_none(self.spark, path, schema)
-        if versions is None or rows is None:
-            return None
-        if buckets is not None:
-            rows = rows.filter(F.col("Bucket").isin(buckets))
-        return rows.join(F.broadcast(versions), ["Bucket", "Attempt"], "left_semi")
-
-    def _commit(self, pass_no: int, attempt: str, buckets: list[int]) -> None:
-        append_rows(self.spark, self.progress_path, [(pass_no, attempt, b) for b in buckets],
-                    PROGRESS_SCHEMA)
+    def current(self) -> DataFrame:
+        """The latest row of every key."""
+        rows = _committed(self.spark, self.path, self.schema, self._log())
+        values = [c for c in self.schema.fieldNames() if c not in (self.key, "Pass", "Attempt")]
+        latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*values), "Pass").alias("_row"))
+        return latest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
-    def sync(self, clean_store: CleanTableStore) -> DataFrame:
-        """Brings the summary up to the stored clean table and returns it.
+    def _commit(self, pass_no: int, attempt: str) -> None:
+        append_rows(self.spark, self.progress_path, [(pass_no, attempt)], PROGRESS_SCHEMA)
 
-        The first call summarises the whole clean table; later calls fold in
-        only lines of passes after the last committed one.
-        """
-        ensure_checkpoint_dir(self.spark)
-        done = self.progress()
-        if done is None:
-            clean = clean_store._stored()
-            if clean is not None:
-                self.rebuild(clean, clean_store.last_pass() or 0)
-        else:
-            added = clean_store.lines_after(done).checkpoint(eager=True)
-            if added.select(F.max("Pass")).first()[0] is not None:
-                self.upsert(added)
-        return self.table()
 
-    def rebuild(self, clean: DataFrame, as_of: int) -> None:
-        """Summary of every identified sale in ``clean`` (the initial load)."""
-        attempt = new_id()
-        sales = clean.filter((F.col("TransactionType") == SALE) & F.col("CustomerID").isNotNull())
-        pairs = sales.groupBy("CustomerID", "InvoiceNo").agg(F.lit(as_of).cast("long").alias("FirstPass"))
-        summary = sales.groupBy("CustomerID").agg(
-            F.min("InvoiceDate").alias("FirstPurchase"), F.max("InvoiceDate").alias("LastPurchase"),
-            F.sum(line_value()).cast("decimal(38,4)").alias("MonetaryExact"),
-            F.count_distinct("InvoiceNo").alias("Frequency"))
-        summary = summary.withColumn("AsOfPass", F.lit(as_of).cast("long"))
-
-        def versioned(df: DataFrame, schema: T.StructType) -> DataFrame:
-            return df.withColumn("Bucket", _bucket(F.col("CustomerID"))).withColumn(
-                "Pass", F.lit(as_of).cast("long")).withColumn("Attempt", F.lit(attempt)).select(
-                *schema.fieldNames())
-
-        _append(versioned(pairs, INVOICE_STATE), self.invoices_path, "Bucket", "Pass", "Attempt")
-        summary = versioned(summary, CUSTOMER_STATE).checkpoint(eager=True)
-        _append(summary, self.customers_path, "Bucket", "Pass", "Attempt")
-        buckets = [r[0] for r in summary.select("Bucket").distinct().collect()]
-        self._commit(as_of, attempt, buckets)
+class CustomerSummaryStore(_Derived):
+    """Per-customer first and last purchase, exact spend and distinct orders."""
 
-    def upsert(self, added: DataFrame) -> None:
-        """Folds newly added clean lines into the customers they touch.
+    name, key, schema = "customers", "CustomerID", CUSTOMER_STATE
 
-        Only the hash buckets of those customers are read, and new versions of
-        just those buckets are written. A line counts for a customer row only
-        if its Pass is after the row's AsOfPass, so replaying lines that were
-        already folded in changes nothing.
-        """
-        sales = added.filter((F.col("TransactionType") == SALE) & F.col("CustomerID").isNotNull())
-        sales = sales.withColumn("Bucket", _bucket(F.col("CustomerID")))
-        buckets = [r[0] for r in sales.select("Bucket").distinct().collect()]
-        if not buckets:
+    def sync(self, clean_store: CleanTableStore) -> DataFrame:
+        """Brings the summary up to the stored clean table and returns it."""
+        self.upsert(clean_store.lines_after(self.progress()))
+        return self.table()
+
+    def upsert(self, added: DataFrame) -> None:
+        """Writes a new row for each customer with added lines; lines taken in before count once."""
+        added = added.filter(F.col("Pass") > self.progress())
+        top = added.select(F.max("Pass")).first()[0]
+        if top is None:
             return
-        top = sales.select(F.max("Pass")).first()[0]
-        attempt = new_id()
-        old_rows = self._current(self.customers_path, CUSTOMER_STATE, buckets)
-        old_pairs = self._current(self.invoices_path, INVOICE_STATE, buckets)
-        as_of = old_rows.select("CustomerID", F.col("AsOfPass").alias("_asof"))
-        fresh = sales.join(as_of, "CustomerID", "left").filter(
-            F.col("Pass") > F.coalesce(F.col("_asof"), F.lit(-1)))
-        counted = old_pairs.join(as_of, "CustomerID", "left").filter(
-            F.col("FirstPass") <= F.coalesce(F.col("_asof"), F.lit(-1))).select(
-            "CustomerID", "InvoiceNo", "FirstPass", "Bucket")
-        fresh_pairs = fresh.groupBy("CustomerID", "InvoiceNo", "Bucket").agg(
-            F.min("Pass").alias("FirstPass"))
-        new_pairs = fresh_pairs.join(counted.select("CustomerID", "InvoiceNo"),
-                                     ["CustomerID", "InvoiceNo"], "left_anti")
-        delta = fresh.groupBy("CustomerID").agg(
+        attempt, pairs_path = new_id(), posixpath.join(self.root, "invoices")
+        sales = added.filter((F.col("TransactionType") == SALE) & F.col("CustomerID").isNotNull())
+        known = _committed(self.spark, pairs_path, INVOICE_STATE, self._log())
+        pairs = sales.select("CustomerID", "InvoiceNo").distinct().join(
+            known, ["CustomerID", "InvoiceNo"], "left_anti").checkpoint()
+        _append(pairs, pairs_path, INVOICE_STATE, top, attempt)
+        change = sales.groupBy("CustomerID").agg(
             F.min("InvoiceDate").alias("_first"), F.max("InvoiceDate").alias("_last"),
             F.sum(line_value()).alias("_value"))
-        delta = delta.join(new_pairs.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("_orders")),
-                           "CustomerID", "left")
-        merged = old_rows.drop("Bucket", "Pass", "Attempt").join(delta, "CustomerID", "full_outer")
-        hit = F.col("_value").isNotNull()
-        updated = merged.select(
-            "CustomerID",
-            F.when(hit, F.least(F.col("FirstPurchase"), F.col("_first"))).otherwise(F.col("FirstPurchase"))
-            .alias("FirstPurchase"),
-            F.when(hit, F.greatest(F.col("LastPurchase"), F.col("_last"))).otherwise(F.col("LastPurchase"))
-            .alias("LastPurchase"),
-            F.when(hit, (F.coalesce(F.col("MonetaryExact"), F.lit(0)) + F.col("_value")).cast("decimal(38,4)"))
-            .otherwise(F.col("MonetaryExact")).alias("MonetaryExact"),
-            F.when(hit, F.coalesce(F.col("Frequency"), F.lit(0)) + F.coalesce(F.col("_orders"), F.lit(0)))
-            .otherwise(F.col("Frequency")).cast("long").alias("Frequency"),
-            F.when(hit, F.lit(top)).otherwise(F.col("AsOfPass")).cast("long").alias("AsOfPass"),
-        ).withColumn("Bucket", _bucket(F.col("CustomerID")))
-        pairs = counted.unionByName(new_pairs.select("CustomerID", "InvoiceNo", "FirstPass", "Bucket"))
-
-        def versioned(df: DataFrame, schema: T.StructType) -> DataFrame:
-            return df.withColumn("Pass", F.lit(top).cast("long")).withColumn(
-                "Attempt", F.lit(attempt)).select(*schema.fieldNames())
-
-        _append(versioned(pairs, INVOICE_STATE), self.invoices_path, "Bucket", "Pass", "Attempt")
-        _append(versioned(updated, CUSTOMER_STATE), self.customers_path, "Bucket", "Pass", "Attempt")
-        self._commit(top, attempt, buckets)
+        orders = pairs.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("_orders"))
+        rows = change.join(orders, "CustomerID", "left").join(self.current(), "CustomerID", "left").select(
+            "CustomerID", F.least("FirstPurchase", "_first").alias("FirstPurchase"),
+            F.greatest("LastPurchase", "_last").alias("LastPurchase"),
+            (F.coalesce("MonetaryExact", F.lit(0)) + F.col("_value")).cast("decimal(38,4)").alias("MonetaryExact"),
+            (F.coalesce("Frequency", F.lit(0)) + F.coalesce("_orders", F.lit(0))).cast("long").alias("Frequency"))
+        _append(rows, self.path, CUSTOMER_STATE, top, attempt)
+        self._commit(top, attempt)
 
     def table(self) -> DataFrame:
-        rows = self._current(self.customers_path, CUSTOMER_STATE)
-        if rows is None:
-            rows = self.spark.createDataFrame([], CUSTOMER_STATE)
-        return rows.select("CustomerID", "FirstPurchase", "LastPurchase",
-                           F.col("MonetaryExact").cast("double").alias("Monetary"),
-                           F.col("Frequency").cast("long"))
+        return self.current().select("CustomerID", "FirstPurchase", "LastPurchase",
+                                     F.col("MonetaryExact").cast("double").alias("Monetary"), "Frequency")
+
+
+class DailyTotalsStore(_Derived):
+    """Sales, returns and orders of delivered lines per invoice day."""
+
+    name, key, schema = "days", "InvoiceDay", DAY_STATE
+
+    def sync(self, clean_store: CleanTableStore) -> DataFrame:
+        """Recomputes the days that passes since the last one added lines to; returns all days."""
+        last = clean_store.last_pass()
+        if last is not None and last > self.progress():
+            lines = clean_store.stored().filter(F.col("SourceBatch") != BASE_BATCH).withColumn(
+                "InvoiceDay", F.to_date("InvoiceDate"))
+            added = lines.filter(F.col("Pass") > self.progress())
+            # One value per calendar month, so that only those partitions are read.
+            months = [r[0] for r in added.select("InvoiceMonth").distinct().collect()]
+            days = added.select("InvoiceDay").distinct()
+            attempt = new_id()
+            _append(daily_totals(lines.filter(F.col("InvoiceMonth").isin(months)).join(
+                days, "InvoiceDay", "left_semi")), self.path, DAY_STATE, last, attempt)
+            self._commit(last, attempt)
+        return self.current()
+
+
+def daily_totals(lines: DataFrame) -> DataFrame:
+    """Per invoice day: sales and returns value, net value, orders and return invoices."""
+    sale, back = F.col("TransactionType") == SALE, F.col("TransactionType") == RETURN
+    sales_value = F.coalesce(F.sum(F.when(sale, line_value())), F.lit(0))
+    returns_value = F.coalesce(F.sum(F.when(back, -line_value())), F.lit(0))
+    return lines.groupBy("InvoiceDay").agg(
+        sales_value.cast("double").alias("SalesValue"),
+        returns_value.cast("double").alias("ReturnsValue"),
+        (sales_value - returns_value).cast("double").alias("NetValue"),
+        F.count_distinct(F.when(sale, F.col("InvoiceNo"))).alias("Orders"),
+        F.count_distinct(F.when(back, F.col("InvoiceNo"))).alias("Returns"),
+    )
 
 
 # ---- batch audit ----------------------------------------------------------

@@ -301,21 +301,25 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, data_dir)
 
 
+def _exports(spark: SparkSession, data_dir: str) -> str:
+    """Where this input folder's exports are; writes them if there are none yet."""
+    root = refresh.exports_root(spark, data_dir)
+    if all(df is None for df in refresh.read_exports(spark, root).values()):
+        refresh.write_exports(spark, data_dir, root)
+    return root
+
+
 def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence and row count of each export of this input folder."""
-    return refresh.reload_exports(spark, refresh.exports_root(spark, data_dir))
+    return refresh.reload_exports(spark, _exports(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 checks over this input folder's stored exports.
 
-    Exports are written first when none are stored yet; the report itself never
-    raises, so failed checks can be inspected.
+    The report itself never raises, so failed checks can be inspected.
     """
-    root = refresh.exports_root(spark, data_dir)
-    if all(df is None for df in refresh.read_exports(spark, root).values()):
-        refresh.write_exports(spark, data_dir, root)
-    return refresh.validate(spark, root)
+    return refresh.validate(spark, data_dir, _exports(spark, data_dir))
 
 
 def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,8 +524,10 @@ def parse_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_arrivals_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table with every delivered batch folded in, idempotently."""
-    return feed_merge.merge_arrivals(spark, raw_lines(spark, data_dir),
-                                     read_line_arrivals(spark, data_dir), _feed_root(spark, data_dir))
+    root = _feed_root(spark, data_dir)
+    feed_merge.merge_new_files(spark, root, input_path(data_dir, "retail_lines"),
+                               input_path(data_dir, "line_arrivals"))
+    return feed_merge.CleanTableStore(spark, root).clean_table()
 
 
 def upsert_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,9 +536,9 @@ def upsert_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     store = feed_merge.CleanTableStore(spark, root)
     customers = feed_merge.CustomerSummaryStore(spark, root)
     # Summarise the log first, then fold the deliveries in as they would arrive.
-    store.initialise(raw_lines(spark, data_dir))
+    feed_merge.merge_new_files(spark, root, input_path(data_dir, "retail_lines"))
     customers.sync(store)
-    feed_merge.merge_arrivals(spark, raw_lines(spark, data_dir), read_line_arrivals(spark, data_dir), root)
+    merge_arrivals_into_clean(spark, data_dir)
     return customers.sync(store)
 
 
@@ -541,18 +547,13 @@ def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_merge.feed_batch_audit(read_line_arrivals(spark, data_dir), raw_lines(spark, data_dir))
 
 
-def _stream_root(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    base = posixpath.join(dataset_dir(spark, data_dir), "arrivals_stream")
-    return posixpath.join(base, "out"), posixpath.join(base, "checkpoint")
-
-
 def _run_stream(spark: SparkSession, data_dir: str) -> str:
-    ensure_checkpoint_dir(spark)
-    out, ckpt = _stream_root(spark, data_dir)
+    root = _feed_root(spark, data_dir)
+    feed_merge.merge_new_files(spark, root, input_path(data_dir, "retail_lines"))
     # A pattern, as a stream takes a single file only from one; it also finds a folder of parts.
-    arrivals.run_arrivals_stream(spark, input_path(data_dir, "[l]ine_arrivals"),
-                                 raw_lines(spark, data_dir), out, ckpt)
-    return out
+    arrivals.run_arrivals_stream(spark, input_path(data_dir, "[l]ine_arrivals"), None, root,
+                                 posixpath.join(root, "stream_checkpoint"))
+    return root
 
 
 def stream_clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tillroll.schemas import EXPORT_SCHEMAS, EXPORT_TABLES
 from tillroll.settings import dataset_dir, ensure_checkpoint_dir
 from tillroll.sources.exports import read_export, write_export
 from tillroll.sources.retail_log import read_country_codes, read_retail_lines
+from tillroll.sources.tables import TableStore
 
 
 class QualityCheckFailed(RuntimeError):
@@ -73,14 +74,23 @@ def read_exports(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[s
     return {name: read_export(spark, root, name, fmt) for name in EXPORT_TABLES}
 
 
-def validate(spark: SparkSession, root: str, fmt: str = "parquet",
-             row_bounds=quality.DEFAULT_ROW_BOUNDS) -> DataFrame:
-    """The check report over the exports stored under ``root``."""
-    return quality.quality_report(spark, read_exports(spark, root, fmt), row_bounds)
+def validate(spark: SparkSession, data_dir: str, root: str, fmt: str = "parquet",
+             row_bounds: tuple[int, int] | None = None) -> DataFrame:
+    """The check report over the exports stored under ``root``.
+
+    ``row_bounds`` limits the clean table's rows; by default it follows the size
+    of the log in ``data_dir``.
+    """
+    tables = read_exports(spark, root, fmt)
+    for name in ("clean_retail", "customer_rmf"):  # their checks report a missing column themselves
+        if tables[name] is None:
+            tables[name] = TableStore(spark, root).read(name, fmt=fmt)
+    bounds = row_bounds or quality.default_row_bounds(read_retail_lines(spark, data_dir))
+    return quality.quality_report(spark, tables, bounds)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
-                 fmt: str = "parquet", row_bounds=quality.DEFAULT_ROW_BOUNDS,
+                 fmt: str = "parquet", row_bounds: tuple[int, int] | None = None,
                  top_n: int = 10) -> DataFrame:
     """Rebuilds all exports, validates the stored copies and returns the report.
 
@@ -89,7 +99,7 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     root = root or exports_root(spark, data_dir)
     write_exports(spark, data_dir, root, fmt, top_n)
-    report = validate(spark, root, fmt, row_bounds)
+    report = validate(spark, data_dir, root, fmt, row_bounds)
     failed = [r.asDict() for r in report.filter(~F.col("Passed")).collect()]
     if failed:
         raise QualityCheckFailed(failed)

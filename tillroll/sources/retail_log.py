@@ -34,9 +34,9 @@ def _check_columns(found: T.StructType, expected: T.StructType, source: str) ->
         raise SchemaMismatch(f"{source}: " + "; ".join(problems))
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                  **options) -> DataFrame:
-    """Reads ``path`` with a declared schema and never infers types.
+def read_declared(spark: SparkSession, path: str | list[str], schema: T.StructType,
+                  fmt: str = "parquet", **options) -> DataFrame:
+    """Reads a path, or several, with a declared schema and never infers types.
 
     Parquet carries its own types: they are compared with the declaration and a
     missing or mistyped column raises ``SchemaMismatch`` before any data is
@@ -44,9 +44,9 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     Extra columns are dropped.
     """
     if fmt == "parquet":
-        found = spark.read.parquet(path).schema
-        _check_columns(found, schema, path)
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        found = spark.read.format(fmt).load(path).schema
+        _check_columns(found, schema, path if isinstance(path, str) else path[0])
+        return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
     if fmt == "csv":
         reader = reader.option("header", "true")

@@ -1,191 +1,55 @@
 """Cleaning the delivery feed as a stream, and daily totals kept up to date.
 
-The feed folder is read with Structured Streaming; each micro-batch is parsed
-and cleaned in ``foreachBatch``. Output lines are partitioned by invoice day,
-micro-batch (``Epoch``) and a fresh ``Attempt`` id, written append-only, and
-made visible by appending (Epoch, Attempt) to a commit log. A micro-batch
-replayed after a restart is skipped when it already committed; otherwise its
-earlier attempt is simply never read. So nothing is lost, nothing is emitted
-twice, and nothing is deleted. A micro-batch is compared only with committed
-lines of the days it touches, so its work follows its own days rather than the
-whole history. Nothing is dropped for lateness, so no watermark is used; the
-state that recognises a repeated line is the stored output itself.
-
-Daily totals are recomputed for the invoice days a micro-batch touches, from
-the stored lines of those days only, and written as new versions of those days.
+The feed folder is read with Structured Streaming. Each micro-batch is one pass
+over the stored clean table (``tillroll.plans.feed_merge``), which adds only
+lines it does not hold yet, and then revises the totals of the days that got new
+lines. A micro-batch replayed after a restart, or read again under a new
+checkpoint, therefore adds nothing, and none is skipped. Nothing is dropped for
+lateness, so no watermark is used: the stored table is the state that recognises
+a repeated line.
 """
 
 from __future__ import annotations
 
-import posixpath
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tillroll.functions.columns import line_value, normalise_code
-from tillroll.operators.cleaning import RETURN, SALE, label_transactions, valid_line
-from tillroll.schemas import CLEAN_SCHEMA, FEED_SCHEMA, LOG_COLUMNS
-from tillroll.sources.feed import parse_line_feed
-from tillroll.sources.tables import append_rows, new_id, read_or_none
-
-OUTPUT_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("FirstBatchId", T.LongType())])
-OUTPUT_COLUMNS = OUTPUT_SCHEMA.fieldNames()
-DAILY_COLUMNS = ["InvoiceDay", "SalesValue", "ReturnsValue", "NetValue", "Orders", "Returns"]
-EPOCH_SCHEMA = "Epoch bigint, Attempt string"
-_PARTS = [T.StructField("InvoiceDay", T.DateType()), T.StructField("Epoch", T.LongType()),
-          T.StructField("Attempt", T.StringType())]
-LINES_SCHEMA = T.StructType(
-    CLEAN_SCHEMA.fields + [T.StructField("FirstBatchId", T.LongType()),
-                           T.StructField("RawStockCode", T.StringType())] + _PARTS)
-DAILY_SCHEMA = T.StructType([
-    T.StructField("SalesValue", T.DoubleType()), T.StructField("ReturnsValue", T.DoubleType()),
-    T.StructField("NetValue", T.DoubleType()), T.StructField("Orders", T.LongType()),
-    T.StructField("Returns", T.LongType())] + _PARTS)
-
-
-def _append(df: DataFrame, path: str, *cols: str) -> None:
-    df.write.mode("append").partitionBy(*cols).parquet(path)
-
-
-def _same(left: DataFrame, right: DataFrame, right_code: str):
-    return reduce(lambda a, b: a & b, [
-        left[c].eqNullSafe(right[right_code if c == "StockCode" else c]) for c in LOG_COLUMNS])
-
-
-class ArrivalsOutput:
-    """The stream's stored lines, daily totals and commit log."""
-
-    def __init__(self, spark: SparkSession, out_root: str):
-        self.spark = spark
-        self.lines_path = posixpath.join(out_root, "lines")
-        self.daily_path = posixpath.join(out_root, "daily")
-        self.rejects_path = posixpath.join(out_root, "rejects")
-        self.epochs_path = posixpath.join(out_root, "epochs")
-
-    def committed(self) -> dict[int, str]:
-        log = read_or_none(self.spark, self.epochs_path, EPOCH_SCHEMA)
-        return {} if log is None else {r[0]: r[1] for r in log.collect()}
-
-    def commit(self, epoch: int, attempt: str) -> None:
-        append_rows(self.spark, self.epochs_path, [(epoch, attempt)], EPOCH_SCHEMA)
-
-    def lines(self, attempts) -> DataFrame | None:
-        rows = read_or_none(self.spark, self.lines_path, LINES_SCHEMA)
-        return None if rows is None else rows.filter(F.col("Attempt").isin(list(attempts)))
-
-    def daily(self, attempts) -> DataFrame | None:
-        rows = read_or_none(self.spark, self.daily_path, DAILY_SCHEMA)
-        if rows is None:
-            return None
-        rows = rows.filter(F.col("Attempt").isin(list(attempts)))
-        latest = Window.partitionBy("InvoiceDay").orderBy(F.col("Epoch").desc())
-        return rows.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1)
-
-
-class ArrivalsCleaner:
-    """The foreachBatch body: new valid lines, rejects and touched days' totals."""
-
-    def __init__(self, spark: SparkSession, log: DataFrame, out_root: str):
-        self.spark = spark
-        self.log = log.select(*LOG_COLUMNS)
-        self.out = ArrivalsOutput(spark, out_root)
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        committed = self.out.committed()
-        if epoch in committed:
-            return
-        attempt = new_id()
-        accepted, rejected = parse_line_feed(batch)
-        _append(rejected.withColumn("Epoch", F.lit(epoch).cast("long")).withColumn("Attempt", F.lit(attempt)),
-                self.out.rejects_path, "Epoch", "Attempt")
-        lines = accepted.groupBy(*LOG_COLUMNS).agg(F.min("BatchId").alias("FirstBatchId"))
-        # Lines already in the log: only log rows within the batch's date range can match.
-        bounds = lines.agg(F.min("InvoiceDate"), F.max("InvoiceDate")).first()
-        if bounds[0] is None:
-            self.out.commit(epoch, attempt)
-            return
-        log = self.log.filter(F.col("InvoiceDate").between(
-            *[F.lit(str(bound)).cast("timestamp_ntz") for bound in bounds]))
-        lines = lines.join(log, _same(lines, log, "StockCode"), "left_anti")
-        days = [r[0] for r in lines.select(F.to_date("InvoiceDate")).distinct().collect()]
-        earlier = self.out.lines(committed.values())
-        if earlier is not None:
-            earlier = earlier.filter(F.col("InvoiceDay").isin(days) & (F.col("Epoch") < epoch)).select(
-                *[c for c in LOG_COLUMNS if c != "StockCode"], "RawStockCode")
-            lines = lines.join(earlier, _same(lines, earlier, "RawStockCode"), "left_anti")
-        new = label_transactions(
-            lines.filter(valid_line()).withColumn("RawStockCode", F.col("StockCode"))
-            .withColumn("StockCode", normalise_code(F.col("StockCode"))))
-        new = new.withColumn("InvoiceDay", F.to_date("InvoiceDate")).withColumn(
-            "Epoch", F.lit(epoch).cast("long")).withColumn("Attempt", F.lit(attempt)).select(
-            *LINES_SCHEMA.fieldNames()).checkpoint(eager=True)
-        # A micro-batch is small next to the history: one file per day it touches.
-        _append(new.repartition("InvoiceDay"), self.out.lines_path, "InvoiceDay", "Epoch", "Attempt")
-        touched = [r[0] for r in new.select("InvoiceDay").distinct().collect()]
-        if touched:
-            stored = self.out.lines(list(committed.values()) + [attempt]).filter(
-                F.col("InvoiceDay").isin(touched))
-            totals = daily_totals(stored).withColumn("Epoch", F.lit(epoch).cast("long")).withColumn(
-                "Attempt", F.lit(attempt)).select(*DAILY_SCHEMA.fieldNames())
-            _append(totals, self.out.daily_path, "InvoiceDay", "Epoch", "Attempt")
-        self.out.commit(epoch, attempt)
-
-
-def daily_totals(lines: DataFrame) -> DataFrame:
-    """Per invoice day: sales and returns value, net value, orders and return invoices."""
-    sale = F.col("TransactionType") == SALE
-    back = F.col("TransactionType") == RETURN
-    sales_value = F.coalesce(F.sum(F.when(sale, line_value())), F.lit(0))
-    returns_value = F.coalesce(F.sum(F.when(back, -line_value())), F.lit(0))
-    return lines.groupBy("InvoiceDay").agg(
-        sales_value.cast("double").alias("SalesValue"),
-        returns_value.cast("double").alias("ReturnsValue"),
-        (sales_value - returns_value).cast("double").alias("NetValue"),
-        F.count_distinct(F.when(sale, F.col("InvoiceNo"))).alias("Orders"),
-        F.count_distinct(F.when(back, F.col("InvoiceNo"))).alias("Returns"),
-    )
-
-
-def run_arrivals_stream(spark: SparkSession, feed_path: str, log: DataFrame, out_root: str,
-                        checkpoint: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Processes every feed file available now, then stops.
-
-    ``feed_path`` is a folder (or file) of delivery files in the feed schema.
-    Restarting with the same ``checkpoint`` resumes after the last committed
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.plans.feed_merge import CleanTableStore, DailyTotalsStore
+from tillroll.schemas import FEED_SCHEMA, LOG_COLUMNS
+
+
+def run_arrivals_stream(spark: SparkSession, feed_path: str, log: DataFrame | None, root: str,
+                        checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Folds every feed file available now into the clean table under ``root``, then stops.
+
+    ``feed_path`` is a folder or pattern of delivery files in the feed schema.
+    ``log`` holds log lines to store first; None when the table has them.
+    Restarting with the same ``checkpoint`` resumes after the last finished
     micro-batch.
     """
+    store, days = CleanTableStore(spark, root), DailyTotalsStore(spark, root)
+    if log is not None:
+        store.merge(raw_log=log)
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        store.merge(feed=batch)
+        days.sync(store)
+
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(feed_path)
-    query = (stream.writeStream.foreachBatch(ArrivalsCleaner(spark, log, out_root))
+    query = (reader.parquet(feed_path).writeStream.foreachBatch(take_in)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def clean_arrivals_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """Final emitted lines: one row per distinct new valid line."""
-    out = ArrivalsOutput(spark, out_root)
-    lines = out.lines(out.committed().values())
-    if lines is None:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return lines.select(*OUTPUT_COLUMNS)
+def clean_arrivals_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every new valid line that deliveries brought, once, with the first batch that held it."""
+    return CleanTableStore(spark, root).delivered()
 
 
-def daily_table(spark: SparkSession, out_root: str) -> DataFrame:
+def daily_table(spark: SparkSession, root: str) -> DataFrame:
     """The latest totals of every invoice day."""
-    out = ArrivalsOutput(spark, out_root)
-    daily = out.daily(out.committed().values())
-    if daily is None:
-        return spark.createDataFrame(
-            [], "InvoiceDay date, SalesValue double, ReturnsValue double, NetValue double, "
-                "Orders bigint, Returns bigint")
-    return daily.select(*DAILY_COLUMNS)
+    return DailyTotalsStore(spark, root).sync(CleanTableStore(spark, root))
 
 
 # ---- reference SQL (DuckDB) over views retail_lines and line_arrivals -----------
