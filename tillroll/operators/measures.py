@@ -252,6 +252,29 @@ def segment_top_products(fact_sales: DataFrame, dim_customer: DataFrame, dim_pro
         F.col("_rev").cast("double").alias("Revenue"), F.col("_qty").cast("long").alias("Quantity"))
 
 
+def segment_country_top_products(fact_sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                                 segment: str | None = None, country: str | None = None,
+                                 n: int = 10) -> DataFrame:
+    """The ``n`` best-selling stock codes of each segment in each home country.
+
+    ``segment`` and ``country`` narrow the result to one of each. Guests count as
+    one customer of segment and country Unknown.
+    """
+    members = dim_customer.select("CustomerID", "Segment", "Country")
+    for column, wanted in (("Segment", segment), ("Country", country)):
+        if wanted is not None:
+            members = members.filter(F.col(column) == wanted)
+    per_customer = fact_sales.groupBy("CustomerID", "StockCode").agg(
+        F.sum(_money()).alias("_rev"), F.sum("Quantity").alias("_qty"))
+    codes = per_customer.join(members, "CustomerID").groupBy("Country", "Segment", "StockCode").agg(
+        F.sum("_rev").alias("_rev"), F.sum("_qty").alias("_qty"))
+    best = Window.partitionBy("Country", "Segment").orderBy(F.col("_rev").desc(), "StockCode")
+    top = codes.withColumn("Rank", F.row_number().over(best)).filter(F.col("Rank") <= n)
+    return top.join(dim_product.select("StockCode", "Description", "ProductType"), "StockCode", "left").select(
+        "Country", "Segment", "Rank", "StockCode", "Description", "ProductType",
+        F.col("_rev").cast("double").alias("Revenue"), F.col("_qty").cast("long").alias("Quantity"))
+
+
 def _facts_sql() -> str:
     from tillroll.operators.model import FACT_RETURNS_SQL, FACT_SALES_SQL
 
@@ -394,3 +417,19 @@ FROM t LEFT JOIN p USING (StockCode)
 
 
 SEGMENT_TOP_PRODUCTS_SQL = _segment_top_products_sql()
+
+
+def _segment_country_top_products_sql() -> str:
+    from tillroll.operators.model import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, FACT_SALES_SQL
+
+    return f"""
+WITH g AS (SELECT c.Country, c.Segment, f.StockCode, sum(f.Revenue::DECIMAL(38,2)) AS rev,
+                  sum(f.Quantity)::BIGINT AS Quantity
+           FROM ({FACT_SALES_SQL}) AS f JOIN ({DIM_CUSTOMER_SQL}) AS c USING (CustomerID) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY Country, Segment ORDER BY rev DESC, StockCode) AS Rank FROM g)
+SELECT Country, Segment, Rank, StockCode, Description, ProductType, rev::DOUBLE AS Revenue, Quantity
+FROM r LEFT JOIN ({DIM_PRODUCT_SQL}) AS p USING (StockCode) WHERE Rank <= 10
+"""
+
+
+SEGMENT_COUNTRY_TOP_PRODUCTS_SQL = _segment_country_top_products_sql()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import (
-    approx, cleaning, cohorts, geography, history, measures, model, products, profiling, rfm,
+    approx, baskets, cleaning, cohorts, cube, geography, history, measures, model, products, profiling, rfm,
     segment_reports)
 from tillroll.plans import feed_merge, refresh, stored
 from tillroll.settings import dataset_dir, ensure_checkpoint_dir
@@ -296,6 +296,36 @@ def segment_top_products(spark: SparkSession, data_dir: str, segment: str = "Cha
                                          segment, n)
 
 
+def segment_country_top_products(spark: SparkSession, data_dir: str, segment: str | None = None,
+                                 country: str | None = None, n: int = 10) -> DataFrame:
+    """Best-selling stock codes of each segment within each home country."""
+    m = _Model(spark, data_dir)
+    return measures.segment_country_top_products(m.fact_sales(), m.dim_customer(), m.dim_product(),
+                                                 segment, country, n)
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard totals, hours and days for every choice of segment, country and month."""
+    m = _Model(spark, data_dir)
+    return cube.dashboard_cube(m.fact_sales(), m.fact_returns(), m.dim_customer())
+
+
+def bought_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every product, the products most often bought in the same order."""
+    return baskets.bought_together(_sales(spark, data_dir), _Model(spark, data_dir).dim_product(), n)
+
+
+def recommend_products(spark: SparkSession, data_dir: str, m: int = 5) -> DataFrame:
+    """For every customer, products not bought yet that sell together with what they have."""
+    return baskets.recommend_products(_identified(spark, data_dir), bought_together(spark, data_dir),
+                                      scored_customers(spark, data_dir), _Model(spark, data_dir).dim_product(), m)
+
+
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units traced to the purchases they undo."""
+    return baskets.match_returns_to_sales(clean_lines(spark, data_dir))
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds and validates all exports; raises unless every check passes."""
     return refresh.full_refresh(spark, data_dir)

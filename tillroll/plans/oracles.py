@@ -10,7 +10,7 @@ from tillroll.plans import feed_merge
 from tillroll.sources import feed, retail_log
 from tillroll.streaming import arrivals
 from tillroll.operators import (
-    cleaning, cohorts, geography, history, measures, model, products, profiling, rfm,
+    baskets, cleaning, cohorts, cube, geography, history, measures, model, products, profiling, rfm,
     segment_reports)
 
 ORACLES: dict[str, str] = {
@@ -87,5 +87,9 @@ ORACLES: dict[str, str] = {
     "units_per_order_summary": profiling.UNITS_PER_ORDER_SUMMARY_SQL,
     "unit_price_summary": profiling.UNIT_PRICE_SUMMARY_SQL,
     "order_value_summary": profiling.ORDER_VALUE_SUMMARY_SQL,
+    "segment_country_top_products": measures.SEGMENT_COUNTRY_TOP_PRODUCTS_SQL,
+    "dashboard_cube": cube.DASHBOARD_CUBE_SQL,
+    "bought_together": baskets.BOUGHT_TOGETHER_SQL,
+    "recommend_products": baskets.RECOMMEND_PRODUCTS_SQL,
     "segment_net_revenue_by_country": measures.SEGMENT_NET_REVENUE_BY_COUNTRY_SQL,
 }
