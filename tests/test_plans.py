@@ -40,6 +40,7 @@ JOBS_WITH_JOINS = [
     "segment_profiles", "campaign_brief", "segment_top_products", "kpi_month_over_month",
     "segment_mix_top_countries", "product_segment_matrix", "describe_columns", "outlier_box_stats",
     "order_value_summary", "monthly_rfm_snapshots", "feed_batch_audit", "cohort_retention_long",
+    "segment_country_top_products", "dashboard_cube", "recommend_products", "match_returns_to_sales",
 ]
 
 
