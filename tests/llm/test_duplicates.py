@@ -106,6 +106,20 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
     assert not any(r.removed for r in found if r.doc_id in planted and r.doc_id < 24)
 
 
+def test_passages_around_a_common_phrase_are_all_matched(spark):
+    rng = random.Random(6)
+    phrase = "all rights reserved by the owner".split()
+    texts = [" ".join(words(rng, 14) + phrase + words(rng, 14)) for _ in range(2000)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(5000 + i, t) for i, t in enumerate(texts[:1500])]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # A copy starts and ends with its document, so short paragraphs at its rim can be left out.
+    pairs = {(r.doc_id, r.first_doc_id) for r in found if r.removed}
+    whole = {r.doc_id for r in found}
+    assert all(a == b + 5000 for a, b in pairs)
+    assert {d for d in whole if d < 5000} == {d - 5000 for d in whole if d >= 5000}
+    assert len(pairs) >= 0.6 * 1500
+
+
 def test_benchmark_leaks_survive_edits(spark):
     rng = random.Random(5)
     items = [(i, " ".join(words(rng, rng.randrange(15, 60)))) for i in range(40)]

@@ -3,14 +3,15 @@
 Texts are cut into paragraphs of about fifteen words at places that the words themselves choose,
 so a copied passage is cut alike in every document, whatever surrounds it. Paragraphs meet by the
 MinHash of their five-word shingles and are verified by exact Jaccard similarity; what is linked
-forms components, and each component keeps its first occurrence. One band of one MinHash value
-finds a pair of paragraphs as often as they are similar, and a passage of fifty words holds about
-three, so it is missed in about one of a hundred cases at 0.8, and never if copied exactly.
+forms components, and each component keeps its first occurrence. A band holds one MinHash value,
+which two paragraphs share as often as they are similar. At 0.8, two bands find 96 % of pairs; a
+passage of fifty words holds about three paragraphs, so hardly any is missed, and no exact copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ REACH = 7            # a cut is the smallest word hash of so many words to eithe
 LONGEST = 64         # words in a paragraph
 #: Words that a repeated stretch must have; shorter ones are everyday phrases.
 MIN_WORDS = 25
-#: Distinct paragraphs that a bucket compares with; the rest meet again by another hash.
-LEADERS = 50
-ROUNDS = 6
+BANDS = 2
+#: Distinct paragraphs that a bucket compares with. What is like none of them meets again by
+#: another hash, for as many turns as it takes.
+MEMBERS = 50
 
 _ROWS = "key long, content long, doc_id long, begin int, end int, words binary"
 
@@ -62,11 +64,9 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             own = np.concatenate([shingles(block.hashes, SHINGLE),
                                   np.zeros(SHINGLE - 1, np.uint64)])[:len(block.hashes)]
-            values = mix(own, 1)
             # Shingles that run over a paragraph's end don't count.
             at = np.arange(len(own))
-            values[at + SHINGLE > np.repeat(end, end - begin)] = ~np.uint64(0)
-            key = np.minimum.reduceat(values, begin)
+            over = at + SHINGLE > np.repeat(end, end - begin)
             place = (at - np.repeat(begin, end - begin)).astype(np.uint64)
             content = np.add.reduceat(mix(block.hashes + place * np.uint64(0x9E3779B97F4A7C15)),
                                       begin)
@@ -74,12 +74,15 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             small = block.hashes.astype(np.uint32)
             words = [small[b:e].tobytes() for b, e in zip(begin[keep], end[keep])]
             first = block.splits[row]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(key[keep].view(np.int64)), pa.array(content[keep].view(np.int64)),
-                pa.array(ids[block.first_row + row[keep]]),
-                pa.array((begin - first)[keep], pa.int32()),
-                pa.array((end - first)[keep], pa.int32()), pa.array(words, pa.binary()),
-            ], ["key", "content", "doc_id", "begin", "end", "words"])
+            columns = [pa.array(content[keep].view(np.int64)),
+                       pa.array(ids[block.first_row + row[keep]]),
+                       pa.array((begin - first)[keep], pa.int32()),
+                       pa.array((end - first)[keep], pa.int32()), pa.array(words, pa.binary())]
+            for band in range(BANDS):
+                key = np.minimum.reduceat(np.where(over, ~np.uint64(0), mix(own, band)), begin)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[keep].view(np.int64)), *columns],
+                    ["key", "content", "doc_id", "begin", "end", "words"])
 
 
 def _shingle_set(words: bytes) -> set[int]:
@@ -87,13 +90,15 @@ def _shingle_set(words: bytes) -> set[int]:
 
 
 def _match(similarity: float, turn: int):
-    """Links each paragraph of a bucket to the first one there that is similar enough.
+    """Links the paragraphs of each bucket that are similar enough.
 
-    Rows with a null leader found none among LEADERS distinct ones; they carry a new key.
+    The first distinct ones become members, which all later ones are compared with; one link to
+    each group of linked members is enough. Half of the places are kept for paragraphs that are
+    like no member. Rows with a null leader found neither a match nor a place; they carry a new key.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, leaders, joined = None, {}, {}
+        here, members, waiting, joined = None, {}, {}, {}
         for parts in whole_buckets(batches, "key", 20_000):
             out = []
             for rows in parts:
@@ -107,27 +112,33 @@ def _match(similarity: float, turn: int):
                 for i in np.flatnonzero(again):
                     row = tuple(rows[n][i] for n in ("doc_id", "begin", "end", "content", "words"))
                     if keys[i] != here:
-                        here, leaders, joined = keys[i], {}, {}
+                        here, members, waiting, joined = keys[i], {}, {}, {}
                     content = row[3]
-                    if content not in joined:
-                        own = _shingle_set(row[4])
-                        leader = next((c for c, (other, _) in leaders.items()
-                                       if len(own & other) >= similarity * len(own | other)), None)
-                        if leader is None and len(leaders) < LEADERS:
-                            leaders[content], leader = (own, [row]), content
-                            joined[content] = content
-                            continue
-                        if leader is None:
-                            new_key = int(min(mix(np.fromiter(own, np.uint64), turn + 2)))
-                            out.append((*row[:4], None, np.uint64(new_key).astype(np.int64), row[4]))
+                    if content in joined:
+                        leaders = [joined[content]]
+                    else:
+                        own, near = _shingle_set(row[4]), {}
+                        for other, (theirs, group) in members.items():
+                            if (group not in near
+                                    and len(own & theirs) >= similarity * len(own | theirs)):
+                                near[group] = other
+                        group, leaders = next(iter(near), content), list(near.values())
+                        for member in members.values() if len(near) > 1 else ():
+                            member[1] = group if member[1] in near else member[1]
+                        if len(members) < (MEMBERS // 2 if near else MEMBERS):
+                            members[content] = [own, group]
+                        elif not near:
+                            new_key = min(mix(np.fromiter(own, np.uint64), BANDS + turn))
+                            out.append((*row[:4], None, new_key.astype(np.int64), row[4]))
                             continue
                         if len(joined) < 100_000:
-                            joined[content] = leader
-                    leader = joined.get(content, content)
-                    waiting = leaders[leader][1] if leader in leaders else []
-                    out += [(*w[:4], leader, None, None) for w in waiting]
-                    waiting.clear()
-                    out.append((*row[:4], leader, None, None))
+                            joined[content] = leaders[0] if near else content
+                        if not near:
+                            waiting[content] = row        # until another one is like it
+                    for leader in leaders:
+                        if leader in waiting:
+                            out.append((*waiting.pop(leader)[:4], leader, None, None))
+                        out.append((*row[:4], leader, None, None))
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(),
                      pa.binary()]
             yield pa.RecordBatch.from_arrays(
@@ -149,7 +160,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8,
     """
     rows = docs.select("doc_id", "text").mapInArrow(_paragraphs, _ROWS)
     found = None
-    for turn in range(ROUNDS):
+    for turn in count():
         met = (rows.repartition("key").sortWithinPartitions("key", "content", "doc_id", "begin")
                .mapInArrow(_match(similarity, turn), "doc_id long, begin int, end int, "
                            "content long, leader long, key long, words binary").checkpoint())

@@ -26,7 +26,6 @@ TRAIN_CHARS = 20_000
 LANDMARKS = 32
 GAP_WEIGHT = 0.5
 POWER = 3          # of the kernel: sets close matches apart from chance ones
-THRESHOLD = 0.3
 MIN_SHARE = 0.03   # of toxic documents that a landmark's words must occur in
 NEAR = 0.1         # kernel values below this count as zero
 THRESHOLD = 0.3
@@ -231,9 +230,8 @@ def fit(texts: list[str], labels: list[int], landmarks: int = LANDMARKS) -> Stri
     """Trains on labelled texts held in memory. With one class only, every score is its share."""
     labels = np.array(labels, dtype=float)
     same: dict[bytes, bytes] = {}                   # one object for all places of a word
-    sentences = [[{same.setdefault(w, w) for w in s}
-                  for piece in _pieces(t) for s in sentence_words(piece)] for t in texts]
-    bags = [set().union(*s) for s in sentences]
+    bags = [{same.setdefault(w, w) for piece in _pieces(t) for w in piece_words(piece)}
+            for t in texts]
     toxic = [b for b, y in zip(bags, labels) if y]
     clean = [b for b, y in zip(bags, labels) if not y]
     if not toxic or not clean:
@@ -250,8 +248,8 @@ def fit(texts: list[str], labels: list[int], landmarks: int = LANDMARKS) -> Stri
         kernel = model.kernel([b"<" + w + b">" for w in part])
         near.update((part[j], kernel[j]) for j in np.flatnonzero(kernel.any(axis=1)))
     rows, owner = [np.zeros(len(model.landmarks))], [int(np.argmin(labels))]
-    for d, document in enumerate(sentences):
-        for sentence in document:
+    for d in (d for d, bag in enumerate(bags) if bag & near.keys()):
+        for sentence in (s for piece in _pieces(texts[d]) for s in sentence_words(piece)):
             close = sentence & near.keys()
             if close:
                 rows.append(np.sum([near[w] for w in close], axis=0))
