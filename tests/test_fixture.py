@@ -85,7 +85,7 @@ def test_dimensions(tables):
 
 
 def test_quality_report_on_fixture(spark, tables):
-    report = {r["CheckNo"]: r["Passed"] for r in quality.quality_report(spark, tables).collect()}
+    report = {r["CheckNo"]: r["Passed"] for r in quality.quality_report(spark, tables, (100, 200)).collect()}
     assert len(report) == 28
     failed = sorted(k for k, ok in report.items() if not ok)
     assert failed == [2, 17]
@@ -95,7 +95,7 @@ def test_quality_sections_fail_once_when_tables_are_missing(spark, tables):
     partial = dict(tables)
     partial["cohort_retention"] = None
     partial["customer_rmf"] = None
-    rows = quality.quality_report(spark, partial).collect()
+    rows = quality.quality_report(spark, partial, (1, 100)).collect()
     names = {(r["Section"], r["CheckName"]) for r in rows if not r["Passed"]}
     assert ("rfm", "tables_present") in names and ("cohort", "tables_present") in names
     assert len(rows) == 28 - 6 - 3 + 2
@@ -108,7 +108,7 @@ def test_each_check_can_fail(spark, tables):
     bad["customer_rmf"] = tables["customer_rmf"].withColumn("RFM_Score", F.col("RFM_Score") + 1)
     bad["fact_returns"] = tables["fact_returns"].withColumn("Revenue", -F.col("Revenue"))
     bad["dim_customer"] = tables["dim_customer"].filter(F.col("CustomerID") != -1)
-    report = {r["CheckNo"]: r["Passed"] for r in quality.quality_report(spark, bad).collect()}
+    report = {r["CheckNo"]: r["Passed"] for r in quality.quality_report(spark, bad, (1, 100)).collect()}
     for check in (3, 8, 15, 22, 25):
         assert report[check] is False, check
 

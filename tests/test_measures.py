@@ -55,6 +55,18 @@ def test_orders_by_hour_for_a_segment(model):
     assert got == expected
 
 
+def test_months_and_days_of_a_segment_add_up_to_its_totals(model):
+    sales, returns, dim = model
+    gross, back, orders, rets = brute_totals(sales, returns, dim, "Champions", "United Kingdom")
+    months = measures.kpi_month_over_month(sales, returns, dim, "Champions", "United Kingdom").collect()
+    assert math.isclose(sum(r["NetRevenue"] for r in months), gross - back, abs_tol=1e-3)
+    assert (sum(r["Orders"] for r in months), sum(r["Returns"] for r in months)) == (orders, rets)
+    dates = sales.select("DateKey", F.lit(None).cast("date").alias("Date")).distinct()
+    days = measures.daily_revenue_orders(sales, returns, dates, dim, "Champions", "United Kingdom").collect()
+    assert math.isclose(sum(r["NetRevenue"] for r in days), gross - back, abs_tol=1e-3)
+    assert sum(r["Orders"] for r in days) == orders
+
+
 def test_campaign_brief_for_guests_segment(model):
     sales, returns, dim = model
     from tillroll.functions.segments import segment_catalogue

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tillroll.schemas import RAW_SCHEMA
+from tillroll.plans import jobs
 from tillroll.sources.retail_log import SchemaMismatch, read_retail_lines, read_transactions
 
 
@@ -28,6 +29,18 @@ def test_missing_or_mistyped_column_is_refused(spark, tmp_path):
         read_transactions(spark, mistyped)
 
 
+def test_one_file_without_a_column_is_refused(spark, tmp_path):
+    good = read_retail_lines(spark, data_dir("sf0.001"))
+    log = str(tmp_path / "a day" / "retail_lines.parquet")
+    good.withColumn("CustomerID", F.lit(None).cast(good.schema["CustomerID"].dataType)).write.parquet(log)
+    good.write.mode("append").parquet(log)
+    folder = str(tmp_path / "a day")
+    assert jobs.ingest_retail_lines(spark, folder).count() == 2 * good.count()
+    good.drop("Country").write.mode("append").parquet(log)
+    with pytest.raises(SchemaMismatch, match="missing Country"):
+        jobs.ingest_retail_lines(spark, folder)
+
+
 def test_extra_columns_are_dropped_and_csv_uses_declared_types(spark, tmp_path):
     good = read_retail_lines(spark, data_dir("sf0.001"))
     extra = str(tmp_path / "extra")

@@ -41,35 +41,39 @@ def _invoice_totals(facts: DataFrame, *keys: str) -> DataFrame:
     return facts.groupBy(*keys, "InvoiceNo", "_sale").agg(F.sum(_money()).alias("_rev"))
 
 
-def filter_facts(facts: DataFrame, dim_customer: DataFrame | None = None,
+def filter_facts(facts: DataFrame, keys: list[str], dim_customer: DataFrame | None = None,
                  segment: str | None = None, country: str | None = None,
                  month: int | None = None) -> DataFrame:
-    """Keeps fact rows of one segment, customer country and/or month (yyyyMM).
+    """Revenue of one segment, customer country and/or month (yyyyMM) by ``keys``.
 
     Segment and country are those of the row's customer in the customer
-    dimension; guests are customer -1 with segment and country Unknown.
+    dimension; guests are customer -1 with segment and country Unknown. Lines
+    are summed per customer and ``keys`` before they meet the dimension;
+    without a segment or country they stay as they are.
     """
     if month is not None:
         facts = facts.filter((F.col("DateKey") / 100).cast("int") == month)
+    if segment is None and country is None:
+        return facts
     if segment is not None and segment != UNKNOWN or country is not None and country != UNKNOWN:
         # Guests (customer -1) belong to segment and country Unknown only: drop
         # them before the join rather than shuffle them all to one partition.
         facts = facts.filter(F.col("CustomerID") != GUEST)
-    if segment is not None or country is not None:
-        chosen = dim_customer
-        if segment is not None:
-            chosen = chosen.filter(F.col("Segment") == segment)
-        if country is not None:
-            chosen = chosen.filter(F.col("Country") == country)
-        facts = facts.join(chosen.select("CustomerID"), "CustomerID", "left_semi")
-    return facts
+    chosen = dim_customer
+    if segment is not None:
+        chosen = chosen.filter(F.col("Segment") == segment)
+    if country is not None:
+        chosen = chosen.filter(F.col("Country") == country)
+    sums = facts.groupBy("CustomerID", *keys).agg(F.sum(_money()).alias("Revenue"))
+    return sums.join(chosen.select("CustomerID"), "CustomerID", "left_semi")
 
 
 def kpi_totals(fact_sales: DataFrame, fact_returns: DataFrame, dim_customer: DataFrame | None = None,
                segment: str | None = None, country: str | None = None,
                month: int | None = None) -> DataFrame:
     """One row: GrossRevenue, ReturnsRevenue, NetRevenue, Orders, Returns."""
-    facts = filter_facts(_tagged_facts(fact_sales, fact_returns), dim_customer, segment, country, month)
+    facts = filter_facts(_tagged_facts(fact_sales, fact_returns), ["InvoiceNo", "_sale"],
+                         dim_customer, segment, country, month)
     invoices = _invoice_totals(facts)
     sale = F.col("_sale")
     gross = F.coalesce(F.sum(F.when(sale, F.col("_rev"))), F.lit(0).cast(_CENTS))
@@ -88,15 +92,19 @@ def _change(col: str) -> Column:
     return F.try_divide((F.col(col) - prev).cast("double") * 100.0, F.nullif(prev, F.lit(0)).cast("double"))
 
 
-def kpi_month_over_month(fact_sales: DataFrame, fact_returns: DataFrame) -> DataFrame:
+def kpi_month_over_month(fact_sales: DataFrame, fact_returns: DataFrame,
+                         dim_customer: DataFrame | None = None, segment: str | None = None,
+                         country: str | None = None) -> DataFrame:
     """Monthly NetRevenue, Orders and Returns with change against the previous month.
 
-    Months without facts inside the range appear with zeros. The per-month
-    table has one row per month, so its ordered window is small.
+    Optionally for one segment or country. Months without facts inside the
+    range appear with zeros. The per-month table has one row per month, so its
+    ordered window is small.
     """
     key = F.col("DateKey")
     month = F.make_date((key / 10000).cast("int"), F.pmod((key / 100).cast("int"), F.lit(100)), F.lit(1))
-    facts = _tagged_facts(fact_sales, fact_returns).withColumn("_month", month)
+    facts = filter_facts(_tagged_facts(fact_sales, fact_returns), ["InvoiceNo", "_sale", "DateKey"],
+                         dim_customer, segment, country).withColumn("_month", month)
     sale = F.col("_sale")
     monthly = _invoice_totals(facts, "_month").groupBy("_month").agg(
         (F.coalesce(F.sum(F.when(sale, F.col("_rev"))), F.lit(0))
@@ -123,7 +131,7 @@ def kpi_month_over_month(fact_sales: DataFrame, fact_returns: DataFrame) -> Data
 def kpi_orders_by_hour(fact_sales: DataFrame, dim_customer: DataFrame | None = None,
                        segment: str | None = None, country: str | None = None) -> DataFrame:
     """Distinct sales orders per hour of day, optionally for one segment or country."""
-    facts = filter_facts(fact_sales, dim_customer, segment, country)
+    facts = filter_facts(fact_sales, ["InvoiceNo", "Hour"], dim_customer, segment, country)
     return facts.groupBy("Hour").agg(F.count_distinct("InvoiceNo").alias("Orders"))
 
 
@@ -133,25 +141,29 @@ def net_revenue_by_country(fact_sales: DataFrame, fact_returns: DataFrame,
 
     ``segment`` keeps only that segment's customers, as the campaign view does.
     """
-    facts = filter_facts(_tagged_facts(fact_sales, fact_returns), dim_customer, segment)
+    facts = _tagged_facts(fact_sales, fact_returns)
     per_customer = facts.groupBy("CustomerID").agg(
         F.sum(F.when(F.col("_sale"), _money()).otherwise(-_money())).alias("_net"))
-    customers = dim_customer.select("CustomerID", "Country", "Segment")
-    if segment is not None:
-        customers = customers.filter(F.col("Segment") == segment)
-    joined = per_customer.join(customers.drop("Segment"), "CustomerID", "left")
+    if segment is None:
+        joined = per_customer.join(dim_customer.select("CustomerID", "Country"), "CustomerID", "left")
+    else:
+        members = dim_customer.filter(F.col("Segment") == segment).select("CustomerID", "Country")
+        joined = per_customer.join(members, "CustomerID")
     per_country = joined.groupBy("Country").agg(F.sum("_net").cast("double").alias("NetRevenue"))
     w = Window.orderBy(F.col("NetRevenue").desc(), F.col("Country").asc_nulls_last())
     return per_country.select(F.row_number().over(w).cast("int").alias("Rank"), "Country", "NetRevenue")
 
 
-def daily_revenue_orders(fact_sales: DataFrame, fact_returns: DataFrame, dim_date: DataFrame) -> DataFrame:
+def daily_revenue_orders(fact_sales: DataFrame, fact_returns: DataFrame, dim_date: DataFrame,
+                         dim_customer: DataFrame | None = None, segment: str | None = None,
+                         country: str | None = None) -> DataFrame:
     """Net revenue and distinct sales orders per day that has a fact row.
 
-    The date dimension covers one calendar span (a few hundred days per year
+    Optionally for one segment or country. The date dimension covers one calendar span (a few hundred days per year
     of data), so it is broadcast.
     """
-    facts = _tagged_facts(fact_sales, fact_returns)
+    facts = filter_facts(_tagged_facts(fact_sales, fact_returns), ["InvoiceNo", "_sale", "DateKey"],
+                         dim_customer, segment, country)
     sale = F.col("_sale")
     daily = _invoice_totals(facts, "DateKey").groupBy("DateKey").agg(
         F.sum(F.when(sale, F.col("_rev")).otherwise(-F.col("_rev"))).cast("double").alias("NetRevenue"),

@@ -33,7 +33,7 @@ def customer_metrics(identified_sales: DataFrame) -> DataFrame:
         F.sum(line_value()).alias("MonetaryExact"),
         F.count_distinct("InvoiceNo").alias("Frequency"),
     )
-    anchor = per_customer.select(F.max("LastPurchase")).scalar()
+    anchor = identified_sales.select(F.max("InvoiceDate")).scalar()
     return per_customer.select(
         "CustomerID",
         "LastPurchase",

@@ -22,7 +22,9 @@ from tillroll.settings import dataset_dir, ensure_checkpoint_dir
 from tillroll.sources.tables import TableStore
 from tillroll.sources import feed
 from tillroll.streaming import arrivals
-from tillroll.sources.retail_log import read_country_codes, read_line_arrivals, read_retail_lines
+from tillroll.schemas import RAW_SCHEMA
+from tillroll.sources.retail_log import (check_every_file, read_country_codes, read_line_arrivals,
+                                         read_retail_lines)
 from tillroll.sources.retail_log import table_path as input_path
 
 
@@ -58,8 +60,10 @@ def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log read with its declared schema; fails on a missing or mistyped column."""
-    return raw_lines(spark, data_dir)
+    """The log read with its declared schema; fails if any file lacks or mistypes a column."""
+    lines = raw_lines(spark, data_dir)
+    check_every_file(spark, input_path(data_dir, "retail_lines"), RAW_SCHEMA)
+    return lines
 
 
 def clean_retail(spark: SparkSession, data_dir: str) -> DataFrame:

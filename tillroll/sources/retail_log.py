@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,21 @@ def read_declared(spark: SparkSession, path: str | list[str], schema: T.StructTy
     return reader.options(**options).format(fmt).load(path).select(*schema.fieldNames())
 
 
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raises ``SchemaMismatch`` if any Parquet file under ``path`` lacks a declared column.
+
+    Spark reads such a column as null, so only files in which some column is
+    null throughout have their own schema looked up. This scans the data once.
+    """
+    filled = [F.count(F.col(c)) for c in schema.fieldNames()]
+    suspects = (spark.read.schema(schema).parquet(path)
+                .groupBy(F.col("_metadata.file_path").alias("file"))
+                .agg(F.least(*filled).alias("filled")).filter("filled = 0"))
+    for row in suspects.toLocalIterator():
+        file = unquote(row.file)
+        _check_columns(spark.read.parquet(file).schema, schema, file)
+
+
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """The eight-column invoice-line log, every row unchanged."""
     return read_declared(spark, path, RAW_SCHEMA, fmt, **options)
