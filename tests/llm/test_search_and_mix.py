@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from conftest import data_dir
@@ -40,6 +41,27 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.05, 10])
+def test_neighbours_among_many_copies(spark, spread):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(60, 16))[np.arange(6000) % 60] + spread * rng.normal(size=(6000, 16))
+    vectors[::3] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10,
+                                          curves=4, window=50).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    truth = {(q, int(v)) for q in range(0, 6000, 20)
+             for v in np.lexsort((np.arange(6000), -scores[q].round(9)))[:10]}
+    assert len(found) == len(truth)
+    hits = truth & {(r.query_id, r.vec_id) for r in found}
+    assert len(hits) >= 0.9 * len(truth)
+    copies = {(q, v) for q, v in truth if q % 3 == 0}
+    assert copies <= hits
+
+
 def test_url_rules_match_plain_search(spark):
     rng = random.Random(2)
     rules = [("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/xy", "allow"),
