@@ -146,3 +146,18 @@ def test_benchmark_leaks_survive_edits(spark):
     clean = {r.doc_id for r in drop_contaminated(docs, bench).collect()}
     assert clean == {r[0] for r in rows} - {d for d, _ in pairs}
     assert find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_short_benchmark_items_survive_edits_at_any_place(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(words(rng, 15))) for i in range(400)]
+    rows = []
+    for i, item in items:
+        copy = item.split()
+        for at in rng.sample(range(15), 3):
+            copy[at] = "changed"
+        rows.append((i, " ".join(words(rng, rng.randrange(20, 40)) + copy + words(rng, 30))))
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id for r in found)
+    assert len(found) >= 0.95 * len(items)

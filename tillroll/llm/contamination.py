@@ -65,7 +65,6 @@ class Index:
     """Bucket keys of every start inside every item, and the items' words."""
 
     items: list[tuple[int, np.ndarray]]
-    stride: int
     keys: list[np.ndarray]        # sorted, per depth
     item: list[np.ndarray]
     offset: list[np.ndarray]
@@ -79,9 +78,7 @@ def build_index(rows: list[tuple[int, str | None]]) -> Index:
             words = block.hashes[block.splits[r]:block.splits[r + 1]]
             if len(words) >= MIN_WORDS:
                 items.append((rows[block.first_row + r][0], words))
-    shortest = min((len(w) for _, w in items), default=MIN_WORDS)
-    # Documents are entered every few words; items at every word, so that one entry always fits.
-    index = Index(items, max(1, min(4, (shortest - MIN_WORDS) // 2)), [], [], [], [])
+    index = Index(items, [], [], [], [])
     for depth, (least, _, _) in enumerate(DEPTHS):
         keys, item, offset = [], [], []
         most = DEPTHS[depth - 1][0] if depth else 1 << 62
@@ -137,8 +134,7 @@ def edit_match(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int,
 
 def _candidates(hashes: np.ndarray, splits: np.ndarray, index: Index) -> np.ndarray:
     """Distinct (row, item, word at which the item would begin) of bucket meetings."""
-    starts = np.concatenate([np.arange(a, b, index.stride) for a, b in zip(splits, splits[1:])]
-                            or [np.zeros(0, dtype=np.int64)])
+    starts = np.arange(len(hashes))    # an edited passage may meet its item from one word only
     padded = np.concatenate([hashes, np.zeros(64, dtype=np.uint64)])
     out = [np.zeros((0, 3), dtype=np.int64)]
     for depth in range(len(DEPTHS)):
