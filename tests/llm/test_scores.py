@@ -102,3 +102,20 @@ def test_secret_scan_learns_from_reviewed_findings(spark):
                                  "doc_id long, text string")
     found = {r.value: r.is_secret for r in secrets.scan_secrets(docs, reviewed).collect()}
     assert found == {"77Zx9Qw8Er7Ty6": True, "abc000000777def": False}
+
+
+def test_whatever_is_assigned_to_a_credential_is_masked(spark):
+    # These credentials are made up for the test.
+    key = "q7Zx9Qw8Er7Ty6Pl"
+    rows = [(1, 'password = "hunter2024"', "hunter2024"),
+            (2, "password: CorrectHorseBattery.", "CorrectHorseBattery"),
+            (3, 'pwd="Tr0ub4dor&3xyz!"', "Tr0ub4dor&3xyz!"),
+            (4, f"we saw {key} in plain prose, and much later on api_key = {key}", key),
+            (5, 'a cat sat; DB_PASSWORD = "cat" and a cat', 'D = "cat"')]
+    kept = [(10, "The password: choose a good one"), (11, "token = get_token(user)"),
+            (12, "author: Smith, version 2024"), (13, "mail some.body77@mail.example.com")]
+    docs = spark.createDataFrame([r[:2] for r in rows] + kept, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
+    assert not [i for i, _, secret in rows if secret in texts[i]]
+    assert texts[5] == 'a cat sat; DB_PASSWORD = "[REDACTED]" and a cat'
+    assert {i: texts[i] for i, _ in kept} == dict(kept)
