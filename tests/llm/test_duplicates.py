@@ -161,3 +161,17 @@ def test_short_benchmark_items_survive_edits_at_any_place(spark):
                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert all(r.doc_id == r.item_id for r in found)
     assert len(found) >= 0.95 * len(items)
+
+
+def test_copies_beside_first_occurrences_are_removed(spark):
+    rng = random.Random(9)
+    long, line = words(rng, 400), words(rng, 100)
+    rows = [(1, " ".join(long[:220])), (2, " ".join(long)), (3, " ".join(long[180:])),
+            (4, " ".join(line * 4))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    size = {(d, removed): sum(r.end_word - r.begin_word for r in found
+                              if r.doc_id == d and r.removed == removed)
+            for d in range(1, 5) for removed in (True, False)}
+    assert size[1, True] == size[3, False] == 0
+    assert size[2, True] >= 150 and size[2, False] >= 130
+    assert size[4, True] >= 250 and 50 <= size[4, False] <= 130

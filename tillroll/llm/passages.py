@@ -152,10 +152,11 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8,
                       min_words: int = MIN_WORDS) -> DataFrame:
     """Stretches of text that occur more than once, and which of them to remove.
 
-    Takes doc_id (long, unique) and text; other columns are ignored. Returns one row per repeated
-    stretch of at least `min_words` words: doc_id, begin_word, end_word (end excluded; words are
-    split at ASCII white space), first_doc_id (the smallest document that holds a like passage)
-    and removed (false where the stretch holds a passage's first occurrence). A-Z count as
+    Takes doc_id (long, unique) and text; other columns are ignored. Repeated stretches of at least
+    `min_words` words are returned, in one row or, where copies stand beside first occurrences, in
+    a row for each: doc_id, begin_word, end_word (end excluded; words are split at ASCII white
+    space), first_doc_id (the smallest document that holds a like passage in such a stretch) and
+    removed (false for a passage's first occurrence). A-Z count as
     lower-case. Null, empty and short texts have none, nor does an empty table.
     """
     rows = docs.select("doc_id", "text").mapInArrow(_paragraphs, _ROWS)
@@ -173,17 +174,23 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8,
     links = found.select(F.col("content").alias("a"), F.col("leader").alias("b")).distinct()
     groups = connected_components(links).select(F.col("node").alias("content"), "component")
     members = (found.select("doc_id", "begin", "end", "content").distinct()
-               .join(groups, "content").checkpoint())
-    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "begin")).alias("first"))
-    marked = members.join(first, "component")
-    # Neighbouring paragraphs make one stretch.
+               .join(groups, "content"))
+    # Neighbouring paragraphs make one stretch, which has to be long enough as a whole.
     along = Window.partitionBy("doc_id").orderBy("begin")
-    is_first = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.begin") == F.col("begin"))
-    steps = marked.select("doc_id", "begin", "end", F.col("first.doc_id").alias("first_doc_id"),
-                          is_first.alias("is_first"),
-                          F.when(F.lag("end").over(along) == F.col("begin"), 0).otherwise(1)
-                          .alias("new"))
-    return (steps.withColumn("stretch", F.sum("new").over(along)).groupBy("doc_id", "stretch")
+    whole = Window.partitionBy("doc_id", "stretch")
+    apart = F.when(F.lag("end").over(along) == F.col("begin"), 0).otherwise(1)
+    members = (members.withColumn("new", apart).withColumn("stretch", F.sum("new").over(along))
+               .withColumn("size", F.max("end").over(whole) - F.min("begin").over(whole))
+               .where(F.col("size") >= min_words)
+               .select("doc_id", "begin", "end", "component", "stretch").checkpoint())
+    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "begin")).alias("first"))
+    # Each paragraph is judged by itself: a copy can stand beside a first occurrence.
+    removed = (F.col("first.doc_id") != F.col("doc_id")) | (F.col("first.begin") != F.col("begin"))
+    marked = members.join(first, "component").withColumn("removed", removed)
+    same = ((F.lag("stretch").over(along) == F.col("stretch"))
+            & (F.lag("removed").over(along) == F.col("removed")))
+    return (marked.withColumn("new", F.when(same, 0).otherwise(1))
+            .withColumn("part", F.sum("new").over(along)).groupBy("doc_id", "part", "removed")
             .agg(F.min("begin").alias("begin_word"), F.max("end").alias("end_word"),
-                 F.min("first_doc_id").alias("first_doc_id"), (~F.bool_or("is_first")).alias("removed"))
-            .where(F.col("end_word") - F.col("begin_word") >= min_words).drop("stretch"))
+                 F.min("first.doc_id").alias("first_doc_id"))
+            .select("doc_id", "begin_word", "end_word", "first_doc_id", "removed"))
