@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (contamination, licences, mixing, neighbours, passages, quality, secrets,
-                          simhash, toxicity, url_rules)
+from tillroll.llm import (contamination, filter_audit, licences, mixing, neighbours, passages, quality,
+                          rules, runs, secrets, simhash, toxicity, url_rules)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +90,36 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that repeat across documents, and which occurrences to remove."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document filter removes at each step of every order, by source."""
+    labels = _table(spark, folder, "labels").select(
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), labels)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules on every document; good ones by label are trusted."""
+    docs = _table(spark, folder, "documents")
+    trusted = (_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+               .withColumn("trusted", F.lit(True)))
+    model = rules.train(docs.select("doc_id", "text").join(trusted, "doc_id", "left"))
+    return rules.judge_quality(docs, model)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each document, its longest one, and digests to compare results by."""
+    found = runs.collapse_runs(docs)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(
+        ",", r["start"], r["length"], r["period"])), "\n")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    found = found.withColumns({"longest": longest, "listed": F.when(
+        F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("")})
+    length, period = -F.col("longest.less"), F.col("longest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
