@@ -104,7 +104,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     trusted = (_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
                .withColumn("trusted", F.lit(True)))
-    model = rules.train(docs.select("doc_id", "text").join(trusted, "doc_id", "left"))
+    # Labels grow with the corpus, so they are shuffled at every size rather than broadcast.
+    model = rules.train(docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left"))
     return rules.judge_quality(docs, model)
 
 
