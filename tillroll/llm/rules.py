@@ -37,19 +37,6 @@ def _length_without(text: Column, characters: str) -> Column:
     return F.length(F.translate(text, characters, ""))
 
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words stand in a window that occurs twice or more."""
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    neighbours = F.arrays_zip(F.slice(placed, 1, F.size(windows) - 1).alias("a"),
-                              F.slice(placed, 2, F.size(windows)).alias("b"))
-    alike = F.filter(neighbours, lambda n: n["a"]["h"] == n["b"]["h"])
-    starts = F.array_union(F.transform(alike, lambda n: n["a"]["i"]),
-                           F.transform(alike, lambda n: n["b"]["i"]))
-    covered = F.flatten(F.transform(starts, lambda s: F.sequence(s, s + WINDOW - 1)))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
-        F.size(F.array_distinct(covered)))
-
-
 def text_counts(docs: DataFrame) -> DataFrame:
     """`docs` with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of each text.
 
@@ -58,19 +45,32 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    found = docs.withColumn("_words", F.array_remove(F.split(text, _SPACE_RUN), "")).withColumn(
-        "_lines", lines)
-    words = F.col("_words")
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
-    found = found.withColumn("_windows", F.coalesce(F.transform(
-        starts, lambda i: F.xxhash64(*[words[i + step] for step in range(WINDOW)])), F.array()))
+    # Each step is a column of its own, used more than once by the next, so it is worked out once.
+    found = docs.withColumns({"_words": F.array_remove(F.split(text, _SPACE_RUN), ""),
+                              "_lines": lines})
+    size = F.size("_words")
+    found = found.withColumn("_windows", F.when(size >= WINDOW, F.transform(
+        F.sequence(F.lit(0), size - WINDOW),
+        lambda i: F.xxhash64(*[F.get("_words", i + step) for step in range(WINDOW)])))
+        .otherwise(F.array()))
+    # Sorted by hash where any repeats, so that equal windows stand next to each other.
+    found = found.withColumn("_sorted", F.when(
+        F.size(F.array_distinct("_windows")) < F.size("_windows"),
+        F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    repeated = F.filter("_sorted", lambda x, i: (x["h"] == F.get("_sorted", i - 1)["h"])
+                        | (x["h"] == F.get("_sorted", i + 1)["h"]))
+    found = found.withColumn("_starts", F.sort_array(repeated["i"]))
+    # A repeated window adds its words up to the start of the next one.
+    gaps = F.zip_with("_starts", F.slice("_starts", 2, F.greatest(F.size("_starts"), F.lit(1))),
+                      lambda start, following: F.least(F.lit(WINDOW), following - start))
+    repeated_words = F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
     return found.select(
         *docs.columns,
-        F.size(words).cast("long").alias("n_words"),
+        size.cast("long").alias("n_words"),
         _length_without(text, _SPACES).cast("long").alias("word_chars"),
         (F.length(text) - _length_without(text, SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"))
+        F.coalesce(repeated_words, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
 def _ngrams(docs: DataFrame, *keys: str) -> DataFrame:
@@ -78,11 +78,11 @@ def _ngrams(docs: DataFrame, *keys: str) -> DataFrame:
     tokens = docs.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), F.lit(0))
                          .alias("tokens"))
     following = F.slice("tokens", 2, F.greatest(F.size("tokens"), F.lit(1)))
-    pairs = F.zip_with("tokens", following, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    single = F.transform("tokens", lambda t: F.xxhash64(t))
-    hashes = tokens.select(*keys, F.explode(F.concat(single, pairs)).alias("hash"))
-    return hashes.where("hash IS NOT NULL").select(
-        *keys, F.pmod("hash", F.lit(BUCKETS)).cast("int").alias("bucket"))
+    rows = tokens.select(*keys, F.inline(F.arrays_zip("tokens", following.alias("following"))))
+    pair = F.when(F.col("following").isNotNull(), F.xxhash64("tokens", "following"))
+    return rows.select(*keys, F.explode(F.array(*[
+        F.pmod(h, F.lit(BUCKETS)).cast("int") for h in (F.xxhash64("tokens"), pair)])).alias("bucket")
+    ).where("bucket IS NOT NULL")
 
 
 def train(docs: DataFrame) -> DataFrame:
