@@ -55,3 +55,16 @@ def test_order_value_quantiles_within_one_percent_of_rank(spark):
         target = math.ceil(row["P"] * n)
         # Some rank of the returned value (ties span below+1..upto) lies within 1% of n.
         assert below + 1 - 0.01 * n <= target <= upto + 0.01 * n
+
+
+@pytest.mark.parametrize("n", [1, 6, 76, 83, 153])
+def test_cut_points_are_exact_for_few_customers(spark, n):
+    # Half a percent of these customers is less than one, so no rank may be off.
+    metrics = spark.range(n).selectExpr("id AS CustomerID", "id % 7 AS Recency", "id AS Monetary",
+                                        "1 AS Frequency")
+    cuts = approx._cut_points(metrics, n)
+    for name, order in (("Recency", lambda i: (i % 7, i)), ("Monetary", lambda i: (i, i)),
+                        ("Frequency", lambda i: (1, i))):
+        ranked = sorted(range(n), key=order)
+        assert [(v, c) for v, c in cuts[name]] == [
+            order(ranked[b * (n - 1) // 5]) for b in range(1, 5)]

@@ -23,32 +23,45 @@ SEGMENTS = [
 ]
 UNKNOWN = "Unknown"
 
-# Why a campaign addresses customers of a recency score, and how its success is judged for a
-# frequency score; the measures are those of the campaign brief.
-_TIMING = {5: "Active now: contact them with the next campaign.",
-           4: "Active now: contact them with the next campaign.",
-           3: "Slowing down: contact them within a month.",
-           2: "Inactive: contact them once, apart from regular campaigns.",
-           1: "Inactive: contact them once, apart from regular campaigns."}
-_MEASURE = {1: "Judge by how many order again.", 2: "Judge by average order value.",
-            3: "Judge by average order value.", 4: "Judge by net revenue after returns.",
-            5: "Judge by net revenue after returns."}
-
-
-def _span(scores: list[int]) -> str:
-    low, high = min(scores), max(scores)
-    return str(low) if low == high else f"{low} to {high}"
-
-
-def segment_text(name: str) -> tuple[str, str]:
-    """Description and recommended action of a segment, read off its cells in the grid."""
-    cells = [(r, f) for r, names in SEGMENT_GRID.items() for f, n in enumerate(names, 1) if n == name]
-    if not cells:
-        return ("Sales without a customer number, so without scores.",
-                "No campaign can address them; compare their revenue share month by month.")
-    recency, frequency = [r for r, _ in cells], [f for _, f in cells]
-    return (f"Recency score {_span(recency)}, frequency score {_span(frequency)} (5 is best).",
-            f"{_TIMING[max(recency)]} {_MEASURE[max(frequency)]}")
+# How each segment's customers buy, and what a marketer should do for them.
+SEGMENT_TEXTS = {
+    "Champions": (
+        "Order more often than nearly everyone else and ordered again just now.",
+        "Show them new ranges before anyone else and ask them for reviews; spare them discounts."),
+    "Loyal Customers": (
+        "Order regularly, though their latest order is a while back.",
+        "Remind them of what they usually reorder and thank them with a perk on the next order."),
+    "Potential Loyalists": (
+        "Came back a few times and are buying at the moment.",
+        "Suggest products that go with their past orders, and offer a loyalty scheme."),
+    "New Customers": (
+        "Placed their first order or two within the latest days of trading.",
+        "Welcome them, make sure the first delivery went well and point out the core range."),
+    "Promising": (
+        "Bought once or twice not long ago and have yet to form a habit.",
+        "Give them a reason for another order soon, such as free delivery for a short time."),
+    "Need Attention": (
+        "Buy now and then, and their usual time for an order is passing.",
+        "Send a seasonal selection with a deadline while they still remember the shop."),
+    "About to Sleep": (
+        "Tried the shop briefly and have been quiet since.",
+        "Present bestsellers at a small saving; stop after two messages without an answer."),
+    "At Risk": (
+        "Used to order repeatedly but have stayed away for a long time.",
+        "Ask what went wrong, by phone for large accounts, and offer to put it right."),
+    "Can't Lose Them": (
+        "Were among the most frequent buyers, then stopped.",
+        "Have an account manager call each of them with terms made for that customer."),
+    "Hibernating": (
+        "Placed few orders, the latest of them many months ago.",
+        "Leave them out of regular mailings; write once or twice a year at peak season."),
+    "Lost": (
+        "Bought a little long ago and show no sign of returning.",
+        "Spend nothing on them beyond one last offer, then remove them from the mailing list."),
+    UNKNOWN: (
+        "Buy as guests, so orders can't be traced to a person or company.",
+        "Invite them at checkout to open an account, with faster reordering as the benefit."),
+}
 
 
 def segment_of(r_score: Column, f_score: Column) -> Column:
@@ -64,7 +77,7 @@ def segment_of(r_score: Column, f_score: Column) -> Column:
 def segment_catalogue(spark: SparkSession, include_unknown: bool = True) -> DataFrame:
     """The segment dimension: Segment, SortOrder, Description, RecommendedAction."""
     names = SEGMENTS + ([UNKNOWN] if include_unknown else [])
-    rows = [(name, i + 1, *segment_text(name)) for i, name in enumerate(names)]
+    rows = [(name, i + 1, *SEGMENT_TEXTS[name]) for i, name in enumerate(names)]
     return spark.createDataFrame(
         rows, "Segment string, SortOrder int, Description string, RecommendedAction string"
     )

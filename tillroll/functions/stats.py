@@ -71,17 +71,18 @@ def histogram(values: DataFrame, value_col: str, bins: int, lo: float | None, hi
               count_name: str = "Count") -> DataFrame:
     """Equal-width histogram of ``value_col`` over [lo, hi], all bins present.
 
-    Values above ``hi`` are folded into the last bin; each bin is closed on the
-    left and the last also on the right. When lo equals hi the range widens by
-    0.5 each side. With no values (lo is None) every bin is empty.
+    Values above ``hi`` count as ``hi``; each bin is closed on the left and the
+    last also on the right. When lo equals hi the range then widens by 0.5 each
+    side. With no values (lo is None) every bin is empty.
     """
     if lo is None or hi is None:
         lo, hi = 0.0, 0.0
     lo, hi = float(lo), float(hi)
+    cap = hi
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    v = F.least(F.col(value_col).cast("double"), F.lit(hi))
+    v = F.least(F.col(value_col).cast("double"), F.lit(cap))
     b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("long") + 1, F.lit(bins))
     # Division can put a value on an edge one bin off; the reported edges decide.
     b = (F.when(v < F.lit(lo) + (b - 1) * F.lit(width), b - 1)

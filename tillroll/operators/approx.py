@@ -18,18 +18,19 @@ def _cut_points(metrics: DataFrame, n: int) -> dict[str, list[tuple[float, int]]
     """Per metric, the (value, CustomerID) ending each of the first four quintile buckets.
 
     Three passes of partial aggregates over all customers, without a sort: the value at each cut,
-    how many customers lie below and at it, and the CustomerID that splits those at it.
+    how many customers lie below and at it, and the CustomerID that splits those at it. Shares lie
+    half a place below the wanted one, so that rounding can't move them to the next.
     """
     if n == 0:
         return {m: [] for m in METRICS}
     ranks = [(b * (n - 1)) // 5 + 1 for b in range(1, 5)]
     value = {m: F.col(m).cast("double") for m in METRICS}
-    at = metrics.agg(*[F.percentile_approx(value[m], [k / n for k in ranks], ACCURACY).alias(m)
+    at = metrics.agg(*[F.percentile_approx(value[m], [(k - 0.5) / n for k in ranks], ACCURACY).alias(m)
                        for m in METRICS]).first()
     cuts = [(m, k, cut) for m in METRICS for k, cut in zip(ranks, at[m])]
     sizes = metrics.agg(*[F.count_if(test) for m, _, cut in cuts
                           for test in (value[m] < cut, value[m] == cut)]).first()
-    shares = [min(1.0, max(0.0, (k - below) / tied))
+    shares = [min(1.0, max(0.0, (k - below - 0.5) / tied))
               for (_, k, _), below, tied in zip(cuts, sizes[::2], sizes[1::2])]
     ids = metrics.agg(*[F.percentile_approx(F.when(value[m] == cut, F.col("CustomerID")), share, ACCURACY)
                         for (m, _, cut), share in zip(cuts, shares)]).first()

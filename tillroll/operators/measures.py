@@ -386,9 +386,9 @@ FROM s LEFT JOIN v USING (Segment)
 
 
 def campaign_brief_sql(segment: str = "Champions") -> str:
-    from tillroll.functions.segments import segment_text
+    from tillroll.functions.segments import SEGMENT_TEXTS
 
-    desc, action = segment_text(segment)
+    desc, action = SEGMENT_TEXTS[segment]
     q = segment.replace("'", "''")
     return f"""
 {_star_sql()},

@@ -102,6 +102,14 @@ def product_type(code: Column) -> Column:
     )
 
 
+def require_listed_segments(catalogue: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """The segment catalogue; raises ``ValueError`` if a customer's segment is missing from it."""
+    missing = dim_customer.select("Segment").distinct().join(catalogue, "Segment", "left_anti").collect()
+    if missing:
+        raise ValueError(f"Segments without a catalogue entry: {sorted(str(r[0]) for r in missing)}")
+    return catalogue
+
+
 def dim_product(clean: DataFrame) -> DataFrame:
     """One row per described stock code: its usual description and product type."""
     described = clean.filter(F.col("Description").isNotNull())

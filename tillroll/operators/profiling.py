@@ -391,8 +391,8 @@ WITH v AS ({values}),
 b AS (SELECT min({col}) AS lo0, quantile_cont({col}, 0.99) AS hi0 FROM v),
 r AS (SELECT CASE WHEN hi0 = lo0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
              CASE WHEN hi0 = lo0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b),
-c AS (SELECT least(CAST(floor((least({col}, hi) - lo) / ((hi - lo) / {bins})) AS BIGINT) + 1, {bins}) AS bin,
-             count(*) AS n FROM v, r GROUP BY bin)
+c AS (SELECT least(CAST(floor((least({col}, hi0) - lo) / ((hi - lo) / {bins})) AS BIGINT) + 1, {bins}) AS bin,
+             count(*) AS n FROM v, b, r GROUP BY bin)
 SELECT CAST(g.bin AS INT) AS Bin, lo + (g.bin - 1) * ((hi - lo) / {bins}) AS BinStart,
        lo + g.bin * ((hi - lo) / {bins}) AS BinEnd, CAST(coalesce(c.n, 0) AS BIGINT) AS {count_name}
 FROM range(1, {bins} + 1) AS g(bin) CROSS JOIN r LEFT JOIN c ON c.bin = g.bin

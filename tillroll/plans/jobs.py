@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import (
-    approx, baskets, cleaning, cohorts, cube, geography, history, measures, model, products, profiling, rfm,
-    segment_reports)
-from tillroll.plans import feed_merge, refresh, stored
+    approx, baskets, cleaning, cohorts, cube, geography, history, measures, model, products, profiling,
+    repurchase, rfm, segment_reports)
+from tillroll.plans import csv_report, deliveries, feed_merge, refresh, stored
 from tillroll.settings import dataset_dir, ensure_checkpoint_dir
 from tillroll.sources.tables import TableStore
 from tillroll.sources import feed
@@ -224,8 +224,12 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment catalogue with sort order, description and recommended action."""
-    return _store(spark, data_dir, "dim_segment", segment_catalogue(spark))
+    """Segment catalogue with sort order, description and recommended action.
+
+    Fails if a customer's segment isn't listed.
+    """
+    catalogue = _store(spark, data_dir, "dim_segment", segment_catalogue(spark))
+    return model.require_listed_segments(catalogue, _Model(spark, data_dir).dim_customer())
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,17 +339,14 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, data_dir)
 
 
-def _exports(spark: SparkSession, data_dir: str) -> str:
-    """Where this input folder's exports are; writes them if there are none yet."""
-    root = refresh.exports_root(spark, data_dir)
-    if all(df is None for df in refresh.read_exports(spark, root).values()):
-        refresh.write_exports(spark, data_dir, root)
-    return root
+def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes all exports with the delivered lines in them; reports the changes per table."""
+    return deliveries.refresh_from_deliveries(spark, data_dir)
 
 
 def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence and row count of each export of this input folder."""
-    return refresh.reload_exports(spark, _exports(spark, data_dir))
+    return refresh.reload_exports(spark, refresh.current_exports(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +354,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The report itself never raises, so failed checks can be inspected.
     """
-    return refresh.validate(spark, data_dir, _exports(spark, data_dir))
+    return refresh.validate(raw_lines(spark, data_dir), refresh.current_exports(spark, data_dir))
+
+
+def quality_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 28 checks over CSV copies of the exports, and whether each table survived unchanged."""
+    return csv_report.quality_report_csv(
+        raw_lines(spark, data_dir), refresh.current_exports(spark, data_dir),
+        posixpath.join(dataset_dir(spark, data_dir), "exports_csv"))
 
 
 def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -605,6 +613,11 @@ def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_snapshots(_identified(spark, data_dir))
 
 
+def repurchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance to buy again within 60 days, with a back-test on the latest 60."""
+    return repurchase.repurchase_scores(_identified(spark, data_dir))
+
+
 def segment_migration(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Customers moving between segments from a cut-off date to the latest data."""
     return history.segment_migration(_identified(spark, data_dir), cutoff)

@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import cleaning, cohorts, geography, model, products, quality, rfm
+from tillroll.plans import stored
 from tillroll.schemas import EXPORT_SCHEMAS, EXPORT_TABLES
 from tillroll.settings import dataset_dir, ensure_checkpoint_dir
 from tillroll.sources.exports import read_export, write_export
-from tillroll.sources.retail_log import read_country_codes, read_retail_lines
-from tillroll.sources.tables import TableStore
+from tillroll.sources.retail_log import read_country_codes, read_retail_lines, table_path
+from tillroll.sources.tables import TableStore, new_id
+
+
+# The commit log's entry for a set of exports written in full.
+COMPLETE = "all exports"
 
 
 class QualityCheckFailed(RuntimeError):
@@ -33,20 +38,24 @@ class QualityCheckFailed(RuntimeError):
         super().__init__(f"{len(failed)} quality check(s) failed: {names}")
 
 
+def export_inputs(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in ("retail_lines", "country_codes")]
+
+
 def exports_root(spark: SparkSession, data_dir: str) -> str:
     return posixpath.join(dataset_dir(spark, data_dir), "exports")
 
 
-def write_exports(spark: SparkSession, data_dir: str, root: str, fmt: str = "parquet",
+def build_exports(log: DataFrame, country_codes: DataFrame, root: str, fmt: str = "parquet",
                   top_n: int = 10) -> None:
-    """Builds the 14 export tables under ``root``, each as a new committed version."""
+    """Builds the 14 export tables of a log under ``root``, each as a new committed version."""
+    spark = log.sparkSession
     ensure_checkpoint_dir(spark)
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        write_export(spark, root, name, df.select(*EXPORT_SCHEMAS[name].fieldNames()), fmt)
-        return read_export(spark, root, name, fmt)
+        return write_export(spark, root, name, df.select(*EXPORT_SCHEMAS[name].fieldNames()), fmt)
 
-    clean = put("clean_retail", cleaning.clean_retail(read_retail_lines(spark, data_dir)))
+    clean = put("clean_retail", cleaning.clean_retail(log))
     identified = cleaning.identified_sales(clean)
     scored = rfm.customer_segmentation(identified)
     scored = put("customer_rmf", scored.orderBy(F.col("RFM_Score").desc(), F.col("CustomerID")))
@@ -63,29 +72,46 @@ def write_exports(spark: SparkSession, data_dir: str, root: str, fmt: str = "par
     put("cohort_retention_long", cohorts.cohort_retention_long(activity)
         .orderBy("CohortMonth", "MonthsElapsed"))
     put("dim_date", model.dim_date(clean).orderBy("DateKey"))
-    put("dim_customer", model.dim_customer(clean, scored, read_country_codes(spark, data_dir)))
+    put("dim_customer", model.dim_customer(clean, scored, country_codes))
     put("dim_segment", segment_catalogue(spark))
     put("dim_product", model.dim_product(clean))
     put("fact_sales", model.fact_sales(clean))
     put("fact_returns", model.fact_returns(clean))
 
 
+def write_exports(spark: SparkSession, data_dir: str, root: str, fmt: str = "parquet",
+                  top_n: int = 10) -> None:
+    """Builds the exports of the log in ``data_dir`` and notes which input they were built from."""
+    signature = stored.signature_of(spark, export_inputs(data_dir))
+    build_exports(read_retail_lines(spark, data_dir), read_country_codes(spark, data_dir), root, fmt, top_n)
+    TableStore(spark, root).commit(COMPLETE, new_id(), signature)
+
+
+def current_exports(spark: SparkSession, data_dir: str) -> str:
+    """The folder of this input's exports; builds them if there are none or the input has changed."""
+    root = exports_root(spark, data_dir)
+    complete = TableStore(spark, root).current(COMPLETE)
+    if complete is None or complete[1] != stored.signature_of(spark, export_inputs(data_dir)):
+        write_exports(spark, data_dir, root)
+    return root
+
+
 def read_exports(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame | None]:
     return {name: read_export(spark, root, name, fmt) for name in EXPORT_TABLES}
 
 
-def validate(spark: SparkSession, data_dir: str, root: str, fmt: str = "parquet",
+def validate(log: DataFrame, root: str, fmt: str = "parquet",
              row_bounds: tuple[int, int] | None = None) -> DataFrame:
     """The check report over the exports stored under ``root``.
 
-    ``row_bounds`` limits the clean table's rows; by default it follows the size
-    of the log in ``data_dir``.
+    ``row_bounds`` limits the clean table's rows; by default it follows the size of ``log``.
     """
+    spark = log.sparkSession
     tables = read_exports(spark, root, fmt)
     for name in ("clean_retail", "customer_rmf"):  # their checks report a missing column themselves
         if tables[name] is None:
             tables[name] = TableStore(spark, root).read(name, fmt=fmt)
-    bounds = row_bounds or quality.default_row_bounds(read_retail_lines(spark, data_dir))
+    bounds = row_bounds or quality.default_row_bounds(log)
     return quality.quality_report(spark, tables, bounds)
 
 
@@ -99,7 +125,11 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     root = root or exports_root(spark, data_dir)
     write_exports(spark, data_dir, root, fmt, top_n)
-    report = validate(spark, data_dir, root, fmt, row_bounds)
+    return require_passed(validate(read_retail_lines(spark, data_dir), root, fmt, row_bounds))
+
+
+def require_passed(report: DataFrame) -> DataFrame:
+    """The report, if every check passed; raises ``QualityCheckFailed`` otherwise."""
     failed = [r.asDict() for r in report.filter(~F.col("Passed")).collect()]
     if failed:
         raise QualityCheckFailed(failed)

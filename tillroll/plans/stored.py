@@ -53,14 +53,15 @@ def code_fingerprint() -> str:
     return digest.hexdigest()
 
 
-def _signature(spark: SparkSession, inputs: list[str]) -> str:
+def signature_of(spark: SparkSession, inputs: list[str]) -> str:
+    """Changes whenever an input file or the library's code does."""
     return json.dumps({"code": code_fingerprint(), "inputs": input_signature(spark, inputs)})
 
 
 def build_table(spark: SparkSession, data_dir: str, name: str, inputs: list[str],
                 build: Callable[[], DataFrame]) -> DataFrame:
     """Writes ``build()`` as a new version carrying the input manifest; returns a scan of it."""
-    signature = _signature(spark, inputs)
+    signature = signature_of(spark, inputs)
     return TableStore(spark, dataset_dir(spark, data_dir)).write(name, build(), signature=signature)
 
 
@@ -68,7 +69,7 @@ def current_table(spark: SparkSession, data_dir: str, name: str, inputs: list[st
                   build: Callable[[], DataFrame]) -> DataFrame:
     """The stored table when its manifest matches ``inputs``, else a newly built version."""
     store = TableStore(spark, dataset_dir(spark, data_dir))
-    signature = _signature(spark, inputs)
+    signature = signature_of(spark, inputs)
     found = store.current(name)
     if found is not None and found[1] == signature:
         table = store.read(name)

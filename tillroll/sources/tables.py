@@ -20,6 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+# CSV with doubled quotes, in which every text comes back as it was: nothing between two commas is
+# null, "" is an empty text, and line breaks, backslashes and outer white space stay as they are.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+# One task reads a CSV file as a whole, as its texts may hold line breaks; so files are kept small.
+CSV_ROWS_PER_FILE = 500_000
+
 LOG_SCHEMA = "Table string, Version string, Signature string, CommittedAt timestamp"
 
 
@@ -39,6 +49,28 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | str | No
         return None
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Writes a new folder of CSV files with headers that ``read_csv`` restores exactly."""
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS, emptyValue='""',
+                                            maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A table written by ``write_csv`` with its declared types; None if there is none.
+
+    Headers must match the declared columns and every value must parse.
+    """
+    # The parser would turn an empty text into null, so it marks empty texts instead.
+    mark = uuid.uuid4().hex
+    found = read_or_none(spark, path, schema, "csv", **CSV_OPTIONS, emptyValue=mark, multiLine="true",
+                         mode="FAILFAST", enforceSchema="false")
+    if found is None:
+        return None
+    return found.select(*[
+        F.when(F.col(f.name) == mark, "").otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
+
+
 def append_rows(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
     """Appends a few bookkeeping rows as a new file; nothing existing is touched."""
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
@@ -71,21 +103,27 @@ class TableStore:
               signature: str | None = None) -> DataFrame:
         """Writes ``df`` as a new version, commits it and returns a scan of it."""
         version = new_id()
-        writer = df.write.mode("errorifexists").format(fmt)
+        path = self.version_path(name, version)
         if fmt == "csv":
-            writer = writer.option("header", "true")
-        writer.save(self.version_path(name, version))
+            write_csv(df, path)
+        else:
+            df.write.mode("errorifexists").format(fmt).save(path)
+        self.commit(name, version, signature)
+        return self._scan(path, df.schema, fmt)
+
+    def commit(self, name: str, version: str, signature: str | None = None) -> None:
+        """Makes a version that is completely written the current one."""
         append_rows(self.spark, self.log_path,
                     [(name, version, signature, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
-        return self.read(name, df.schema, fmt)
 
     def read(self, name: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame | None:
         """The latest committed version, read with ``schema`` when given; None if absent."""
         found = self.current(name)
         if found is None:
             return None
-        path = self.version_path(name, found[0])
+        return self._scan(self.version_path(name, found[0]), schema, fmt)
+
+    def _scan(self, path: str, schema: T.StructType | None, fmt: str) -> DataFrame | None:
         if fmt == "csv":
-            return read_or_none(self.spark, path, schema, "csv", header="true", mode="FAILFAST",
-                                enforceSchema="false")
+            return read_csv(self.spark, path, schema)
         return read_or_none(self.spark, path, schema, fmt)
