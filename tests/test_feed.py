@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from compare import assert_same_rows
 from conftest import data_dir
 from fixture_lines import fixture_log
 from tillroll.operators import cleaning
-from tillroll.plans import feed_merge
+from tillroll.operators.differences import row_changes
+from tillroll.plans import feed_merge, jobs
 from tillroll.schemas import FEED_SCHEMA, LOG_COLUMNS
 from tillroll.sources.feed import parse_line_feed
 from tillroll.sources.retail_log import read_line_arrivals, read_retail_lines
+from tillroll.streaming import arrivals
 
 UTC = dt.timezone.utc
 
@@ -59,46 +62,93 @@ def _brute_force_clean(spark, raw, feed):
     return cleaning.clean_retail(raw.unionByName(accepted.select(*LOG_COLUMNS)))
 
 
-def test_merge_equals_cleaning_the_union_and_reruns_add_nothing(spark, sources, tmp_path):
-    raw, feed = sources
-    root = str(tmp_path / "state")
-    first = feed_merge.merge_arrivals(spark, raw, feed, root).collect()
-    again = feed_merge.merge_arrivals(spark, raw, feed, root).collect()
-    expected = _brute_force_clean(spark, raw, feed).collect()
-    cols = list(expected[0].asDict())
-    assert_same_rows([tuple(r) for r in first], [tuple(r) for r in expected], cols)
-    assert_same_rows([tuple(r) for r in again], [tuple(r) for r in expected], cols)
+def _deliver(feed, folder, name):
+    """Adds one delivery file to a folder of deliveries."""
+    feed.coalesce(1).write.parquet(os.path.join(folder, name))
+
+
+def _merged(spark, raw, root):
+    new = arrivals.delivered_lines(spark, root, raw)
+    return cleaning.clean_retail(raw).unionByName(new.drop("FirstBatchId"))
+
 
+def _equal(left, right):
+    """No row of either table is missing in the other, repeated rows counted."""
+    return row_changes(left, right).first()[2:] == (0, 0)
 
-def test_merge_in_two_deliveries_equals_one_pass(spark, sources, tmp_path):
+
+def test_merge_equals_cleaning_the_union_however_lines_are_delivered(spark, sources, tmp_path):
     raw, feed = sources
+    folder, root = str(tmp_path / "feed"), str(tmp_path / "state")
     batches = sorted(r[0] for r in feed.select("BatchId").distinct().collect())
     cut = batches[len(batches) // 2]
-    root = str(tmp_path / "state")
-    feed_merge.merge_arrivals(spark, raw, feed.filter(F.col("BatchId") < cut), root)
-    # A restart that re-delivers an already applied batch along with the rest.
-    late = feed.filter(F.col("BatchId") >= batches[len(batches) // 2 - 1])
-    result = feed_merge.merge_arrivals(spark, raw, late, root).collect()
-    expected = _brute_force_clean(spark, raw, feed).collect()
-    assert_same_rows([tuple(r) for r in result], [tuple(r) for r in expected], list(expected[0].asDict()))
+    _deliver(feed.filter(F.col("BatchId") < cut), folder, "first")
+    arrivals.take_in_deliveries(spark, folder + "/*", root)
+    assert _equal(_merged(spark, raw, root), _brute_force_clean(spark, raw, feed.filter(F.col("BatchId") < cut)))
+    # The second delivery sends the last batch of the first one again, with the rest.
+    again = batches[len(batches) // 2 - 1]
+    _deliver(feed.filter(F.col("BatchId") >= again), folder, "second")
+    stored = [0]
+    for _ in range(2):
+        arrivals.take_in_deliveries(spark, folder + "/*", root)
+        assert _equal(_merged(spark, raw, root), _brute_force_clean(spark, raw, feed))
+        stored.append(spark.read.parquet(root + "/lines").count())
+    accepted, rejected = parse_line_feed(feed)
+    # Neither the batch sent twice nor the run without new files stored anything more.
+    assert stored[1] == stored[2] == accepted.select(*LOG_COLUMNS, "BatchId").distinct().count()
+    assert _equal(arrivals.rejected_rows(spark, root).distinct(), rejected.distinct())
+
+
+def test_first_batch_is_the_smallest_even_if_it_comes_last(spark, tmp_path):
+    folder, root = str(tmp_path / "feed"), str(tmp_path / "state")
+    for name, batch in (("a", 30), ("b", 10), ("c", 20)):
+        row = feed_row("7001", "2", "1.50", "2024-01-02 10:00:00", batch=batch)
+        _deliver(spark.createDataFrame([row], FEED_SCHEMA), folder, name)
+        arrivals.take_in_deliveries(spark, folder + "/*", root)
+    lines = arrivals.delivered_lines(spark, root, fixture_log(spark)).collect()
+    assert [(r.InvoiceNo, r.FirstBatchId) for r in lines] == [("7001", 10)]
+
+
+def test_a_replaced_log_is_followed(spark, tmp_path):
+    folder = str(tmp_path)
+    log = fixture_log(spark).checkpoint()
+    delivered = [feed_row("7001", "2", "1.50", "2011-01-02 10:00:00", cust="1"),
+                 feed_row("7002", "3", "1.50", "2011-01-03 10:00:00", cust="2")]
+    feed = spark.createDataFrame(delivered, FEED_SCHEMA)
+    feed.write.parquet(f"{folder}/line_arrivals.parquet")
+    typed = parse_line_feed(feed)[0].select(*LOG_COLUMNS)
+    # First the whole log, then a part of it that holds a delivered line by now, then with another file.
+    part = log.filter("CustomerID <= 2").union(typed.limit(1)).checkpoint()
+    for mode, written, now in (("overwrite", log, log), ("overwrite", part, part),
+                               ("append", log.limit(5), part.union(log.limit(5)))):
+        written.write.mode(mode).parquet(f"{folder}/retail_lines.parquet")
+        clean = cleaning.clean_retail(now.union(typed))
+        assert _equal(jobs.merge_arrivals_into_clean(spark, folder), clean)
+        lines = jobs.stream_clean_arrivals(spark, folder)
+        assert lines.count() == typed.join(now, arrivals.same_line(typed, now), "left_anti").count()
+        days = {r.InvoiceDay: r.Orders for r in jobs.stream_daily_net_revenue(spark, folder).collect()}
+        assert days == {r[0]: 1 for r in lines.select(F.to_date("InvoiceDate")).collect()}
+        customers = {r.CustomerID: (r.Frequency, r.Monetary)
+                     for r in jobs.upsert_customer_metrics(spark, folder).collect()}
+        assert customers == {r.CustomerID: (r.Frequency, float(r.Spend)) for r in arrivals.customer_summary(
+            cleaning.identified_sales(clean)).collect()}
+
+
+def _customers(spark, root, raw):
+    clean = cleaning.clean_retail(raw)
+    summary = arrivals.customer_summary(cleaning.identified_sales(clean))
+    return arrivals.keep_customers(spark, root, root, raw, clean, summary)
 
 
 def test_incremental_customer_summary_equals_full_rebuild(spark, sources, tmp_path):
     raw, feed = sources
-    root = str(tmp_path / "state")
-    store = feed_merge.CleanTableStore(spark, root)
-    customers = feed_merge.CustomerSummaryStore(spark, root)
-    store.merge(raw)
-    customers.sync(store)
+    folder, root = str(tmp_path / "feed"), str(tmp_path / "state")
     batches = sorted(r[0] for r in feed.select("BatchId").distinct().collect())
-    for part in (feed.filter(F.col("BatchId") < batches[40]), feed):
-        feed_merge.merge_arrivals(spark, raw, part, root)
-        customers.sync(store)
-    # Replaying the last pass must change nothing.
-    customers.upsert(store.lines_after(0))
-    got = customers.table().collect()
-    clean = _brute_force_clean(spark, raw, feed)
-    ident = cleaning.identified_sales(clean)
+    for name, part in (("first", feed.filter(F.col("BatchId") < batches[40])), ("all", feed)):
+        _deliver(part, folder, name)
+        arrivals.take_in_deliveries(spark, folder + "/*", root)
+        got = _customers(spark, root, raw).collect()
+    ident = cleaning.identified_sales(_brute_force_clean(spark, raw, feed))
     expected = ident.groupBy("CustomerID").agg(
         F.min("InvoiceDate"), F.max("InvoiceDate"),
         F.sum(F.col("Quantity").cast("decimal(20,0)") * F.col("UnitPrice")).cast("double"),
@@ -107,43 +157,15 @@ def test_incremental_customer_summary_equals_full_rebuild(spark, sources, tmp_pa
                      ["CustomerID", "FirstPurchase", "LastPurchase", "Monetary", "Frequency"])
 
 
-def test_late_lines_of_a_known_batch_and_a_grown_log_are_folded_in(spark, sources, tmp_path):
-    raw, feed = sources
-    root = str(tmp_path / "state")
-    even = F.pmod(F.hash("InvoiceNo", "StockCode"), F.lit(2)) == 0
-    feed_merge.merge_arrivals(spark, raw.filter(even), feed.filter(even), root)
-    result = feed_merge.merge_arrivals(spark, raw, feed, root).collect()
-    expected = _brute_force_clean(spark, raw, feed).collect()
-    assert_same_rows([tuple(r) for r in result], [tuple(r) for r in expected], list(expected[0].asDict()))
-
-
-def test_each_file_is_read_once_and_new_files_are_found(spark, tmp_path):
-    log, feed, root = (str(tmp_path / name) for name in ("log", "feed", "state"))
-    fixture_log(spark).write.parquet(log)
-    spark.createDataFrame([feed_row("7001", "2", "1.50", "2024-01-02 10:00:00")], FEED_SCHEMA).write.parquet(feed)
-    store = feed_merge.CleanTableStore(spark, root)
-    feed_merge.merge_new_files(spark, root, log, feed)
-    before = store.clean_table().count()
-    feed_merge.merge_new_files(spark, root, log, feed)
-    assert store.last_pass() == 0 and store.clean_table().count() == before
-    late = [feed_row("7002", "3", "1.50", "2024-01-02 11:00:00"), feed_row("7003", "x", "1", "")]
-    spark.createDataFrame(late, FEED_SCHEMA).write.mode("append").parquet(feed)
-    feed_merge.merge_new_files(spark, root, log, feed)
-    assert store.last_pass() == 1 and store.clean_table().count() == before + 1
-    assert [r["InvoiceNo"] for r in store.rejects().collect()] == ["7003"]
-
-
 def test_only_customers_with_new_lines_get_a_new_row(spark, tmp_path):
-    root = str(tmp_path / "state")
-    store, customers = feed_merge.CleanTableStore(spark, root), feed_merge.CustomerSummaryStore(spark, root)
-    store.merge(fixture_log(spark))
-    customers.sync(store)
+    folder, root, log = str(tmp_path / "feed"), str(tmp_path / "state"), fixture_log(spark)
     row = feed_row("7001", "2", "1.50", "2024-01-02 10:00:00", cust="5")
-    store.merge(feed=spark.createDataFrame([row], FEED_SCHEMA))
-    got = {r["CustomerID"]: r["Frequency"] for r in customers.sync(store).collect()}
-    assert got == {1: 2, 2: 1, 3: 1, 4: 1, 5: 3}
-    written = spark.read.parquet(customers.path)
-    assert [r["CustomerID"] for r in written.filter("Pass = 1").collect()] == [5]
+    for name in ("new", "again"):
+        _deliver(spark.createDataFrame([row], FEED_SCHEMA), folder, name)
+        arrivals.take_in_deliveries(spark, folder + "/*", root)
+        got = {r["CustomerID"]: r["Frequency"] for r in _customers(spark, root, log).collect()}
+        assert got == {1: 2, 2: 1, 3: 1, 4: 1, 5: 3}
+        assert [r["CustomerID"] for r in spark.read.parquet(root + "/customers").collect()] == [5]
 
 
 def test_batch_audit_counts_every_line(spark, sources):

@@ -1,87 +1,12 @@
-"""A write that fails before its commit leaves nothing that later reads see."""
+"""Writing a table never touches its earlier versions."""
 
 from __future__ import annotations
 
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from compare import assert_same_rows
-from conftest import data_dir, duck_for
-from tillroll.operators import cleaning
-from tillroll.plans import feed_merge, oracles
-from tillroll.schemas import LOG_COLUMNS
-from tillroll.sources.feed import parse_line_feed
-from tillroll.sources.retail_log import read_line_arrivals, read_retail_lines
 from tillroll.sources.tables import TableStore
-from tillroll.streaming import arrivals
-
-
-class Crash(RuntimeError):
-    """Stands in for a driver or executor failure."""
-
-
-@pytest.fixture(scope="module")
-def sources(spark):
-    folder = data_dir("sf0.01")
-    return read_retail_lines(spark, folder), read_line_arrivals(spark, folder)
-
-
-def test_failed_pass_is_invisible_and_rerun_is_exact(spark, sources, tmp_path, monkeypatch):
-    raw, feed = sources
-    root = str(tmp_path / "state")
-    store = feed_merge.CleanTableStore(spark, root)
-    store.merge(raw)
-    monkeypatch.setattr(feed_merge.CleanTableStore, "_commit",
-                        lambda *a: (_ for _ in ()).throw(Crash("lost before commit")))
-    with pytest.raises(Crash):
-        feed_merge.merge_arrivals(spark, raw, feed, root)
-    # The lines were written, but nothing reads them: the table is still the log alone.
-    assert store.clean_table().count() == cleaning.clean_retail(raw).count()
-    monkeypatch.undo()
-    result = feed_merge.merge_arrivals(spark, raw, feed, root).collect()
-    accepted, _ = parse_line_feed(feed)
-    expected = cleaning.clean_retail(raw.unionByName(accepted.select(*LOG_COLUMNS))).collect()
-    assert_same_rows([tuple(r) for r in result], [tuple(r) for r in expected], list(expected[0].asDict()))
-
-
-def test_failed_upsert_is_invisible(spark, sources, tmp_path, monkeypatch):
-    raw, feed = sources
-    root = str(tmp_path / "state")
-    store = feed_merge.CleanTableStore(spark, root)
-    customers = feed_merge.CustomerSummaryStore(spark, root)
-    store.merge(raw)
-    before = sorted(tuple(r) for r in customers.sync(store).collect())
-    feed_merge.merge_arrivals(spark, raw, feed, root)
-    monkeypatch.setattr(feed_merge.CustomerSummaryStore, "_commit",
-                        lambda *a: (_ for _ in ()).throw(Crash("lost before commit")))
-    with pytest.raises(Crash):
-        customers.sync(store)
-    assert sorted(tuple(r) for r in customers.table().collect()) == before
-    monkeypatch.undo()
-    got = customers.sync(store).collect()
-    expected = duck_for(data_dir("sf0.01")).execute(oracles.ORACLES["upsert_customer_metrics"]).fetchall()
-    assert_same_rows([tuple(r) for r in got], expected,
-                     ["CustomerID", "FirstPurchase", "LastPurchase", "Monetary", "Frequency"])
-
-
-def test_failed_micro_batch_is_replayed_once(spark, tmp_path, monkeypatch):
-    folder = data_dir("sf0.01")
-    log = read_retail_lines(spark, folder)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    feed_merge.merge_arrivals(spark, log, None, out)
-    monkeypatch.setattr(feed_merge.CleanTableStore, "_commit",
-                        lambda *a: (_ for _ in ()).throw(Crash("lost before commit")))
-    pattern = os.path.join(folder, "[l]ine_arrivals.parquet")
-    with pytest.raises(Exception):
-        arrivals.run_arrivals_stream(spark, pattern, None, out, ckpt)
-    assert arrivals.clean_arrivals_table(spark, out).count() == 0
-    monkeypatch.undo()
-    arrivals.run_arrivals_stream(spark, pattern, None, out, ckpt)
-    lines = arrivals.clean_arrivals_table(spark, out)
-    expected = duck_for(folder).execute(oracles.ORACLES["stream_clean_arrivals"]).fetchall()
-    assert_same_rows([tuple(r) for r in lines.collect()], expected, lines.columns)
 
 
 def test_table_versions_never_overwrite(spark, tmp_path):
@@ -91,3 +16,18 @@ def test_table_versions_never_overwrite(spark, tmp_path):
     store.write("t", spark.range(5))
     assert store.read("t").count() == 5
     assert os.path.isdir(store.version_path("t", first))
+
+
+def test_a_write_that_fails_before_its_commit_is_invisible(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    store.write("t", spark.range(3))
+
+    def lost(*args):
+        raise RuntimeError("lost before commit")
+
+    monkeypatch.setattr(TableStore, "commit", lost)
+    with pytest.raises(RuntimeError):
+        store.write("t", spark.range(5))
+    assert store.read("t").count() == 3
+    monkeypatch.undo()
+    assert store.write("t", spark.range(5)).count() == store.read("t").count() == 5

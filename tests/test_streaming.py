@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -33,24 +34,44 @@ def _assert_complete(folder, lines, daily):
         assert_same_rows([tuple(r) for r in df.collect()], con.execute(sql).fetchall(), df.columns)
 
 
-@pytest.mark.parametrize("same_checkpoint", [True, False])
-def test_restart_neither_loses_nor_repeats_lines(spark, tmp_path, same_checkpoint):
+def test_restart_neither_loses_nor_repeats_lines(spark, tmp_path):
     folder = data_dir("sf0.01")
     deliveries = _split_feed(spark, folder, tmp_path)
     log = read_retail_lines(spark, folder)
-    out = str(tmp_path / "out")
-    first, second = str(tmp_path / "one"), str(tmp_path / ("one" if same_checkpoint else "two"))
+    root = str(tmp_path / "out")
     # The second delivery lands after the first run has stopped.
     hidden = str(tmp_path / "later")
     os.rename(os.path.join(deliveries, "d2"), hidden)
-    arrivals.run_arrivals_stream(spark, deliveries + "/*", log, out, first)
-    before = arrivals.clean_arrivals_table(spark, out).count()
+    arrivals.take_in_deliveries(spark, deliveries + "/*", root)
+    before = arrivals.delivered_lines(spark, root, log).count()
+    arrivals.keep_days(spark, root, root, log)
     os.rename(hidden, os.path.join(deliveries, "d2"))
-    arrivals.run_arrivals_stream(spark, deliveries + "/*", None, out, second, max_files_per_trigger=1)
-    arrivals.run_arrivals_stream(spark, deliveries + "/*", None, out, second, max_files_per_trigger=1)
-    lines = arrivals.clean_arrivals_table(spark, out)
+    for _ in range(2):
+        arrivals.take_in_deliveries(spark, deliveries + "/*", root, max_files_per_trigger=1)
+    lines = arrivals.delivered_lines(spark, root, log)
     assert 0 < before < lines.count()
-    _assert_complete(folder, lines, arrivals.daily_table(spark, out))
+    _assert_complete(folder, lines, arrivals.keep_days(spark, root, root, log))
+
+
+def test_failed_and_repeated_micro_batches_leave_the_same_days(spark, tmp_path, monkeypatch):
+    folder, root = data_dir("sf0.01"), str(tmp_path / "out")
+    log = read_retail_lines(spark, folder)
+    arrivals.take_in_deliveries(spark, os.path.join(folder, "[l]ine_arrivals.parquet"), root)
+
+    def lost(lines):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(arrivals, "daily_totals", lost)
+    with pytest.raises(StreamingQueryException):
+        arrivals.keep_days(spark, root, root, log)
+    monkeypatch.undo()
+    days = arrivals.keep_days(spark, root, root, log)
+    lines = arrivals.delivered_lines(spark, root, log)
+    _assert_complete(folder, lines, days)
+    # A stop between writing a micro-batch and noting it: the batch runs again under its number.
+    os.rename(root + "/checkpoints/days", root + "/checkpoints/before")
+    _assert_complete(folder, lines, arrivals.keep_days(spark, root, root, log))
+    assert spark.read.parquet(root + "/days").count() == days.count()
 
 
 def test_feed_folder_gives_the_same_stream_as_a_feed_file(spark, tmp_path):

@@ -1,312 +1,13 @@
-"""Folding new log lines and deliveries into the stored clean table and what is derived from it.
-
-Every fold is a pass: it compares the lines it is given with the stored ones on
-all eight raw columns and appends those that are new. It therefore does not
-matter whether a line comes late in a known batch, again, or after a restart.
-
-Stored layout under one state folder; every folder is append-only:
-
-``clean/``      the clean lines, partitioned by ``Pass``, ``Attempt`` and
-                ``InvoiceMonth``. ``SourceBatch`` is the first batch that
-                carried the line (0: the log) and ``RawStockCode`` the code as
-                written, because line identity is judged on the raw values.
-``rejects/``    feed rows that do not parse, with the reason.
-``applied/``    the commit log of passes: one row per batch a pass was given.
-``customers/``  the per-customer purchase summary: each pass adds a new row for
-                every customer whose lines it adds, and for no other.
-``invoices/``   (CustomerID, InvoiceNo) pairs of identified sales.
-``days/``       totals per invoice day of delivered lines, added likewise.
-
-Rows are written under a new attempt id, and a row in the commit log then makes
-the attempt visible. A pass that fails part way leaves files that nobody reads.
-Nothing is deleted or overwritten. One pass may run at a time.
-"""
+"""Audit of the delivery feed, and reference SQL for what deliveries add to the clean table."""
 
 from __future__ import annotations
 
-import posixpath
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillroll.functions.columns import line_value, normalise_code
-from tillroll.operators.cleaning import RETURN, SALE, label_transactions, valid_line
-from tillroll.schemas import CLEAN_SCHEMA, FEED_SCHEMA, LOG_COLUMNS, RAW_SCHEMA
-from tillroll.settings import ensure_checkpoint_dir
+from tillroll.schemas import LOG_COLUMNS
 from tillroll.sources.feed import parse_line_feed
-from tillroll.sources.retail_log import read_declared
-from tillroll.sources.tables import append_rows, new_id, read_or_none
-
-BASE_BATCH = 0
-
-_VERSION = [T.StructField("Pass", T.LongType()), T.StructField("Attempt", T.StringType())]
-STORED_CLEAN = T.StructType(
-    CLEAN_SCHEMA.fields + [
-        T.StructField("RawStockCode", T.StringType()), T.StructField("SourceBatch", T.LongType()),
-        *_VERSION, T.StructField("InvoiceMonth", T.StringType()),
-    ])
-REJECTS = T.StructType(FEED_SCHEMA.fields + [T.StructField("Reason", T.StringType()), *_VERSION])
-APPLIED_SCHEMA = "BatchId bigint, NewLines bigint, Pass bigint, Attempt string"
-PROGRESS_SCHEMA = "Pass bigint, Attempt string"
-FILES_SCHEMA = "path string, length bigint, modificationTime timestamp"
-CUSTOMER_STATE = T.StructType([
-    T.StructField("CustomerID", T.LongType()), T.StructField("FirstPurchase", T.TimestampNTZType()),
-    T.StructField("LastPurchase", T.TimestampNTZType()),
-    T.StructField("MonetaryExact", T.DecimalType(38, 4)), T.StructField("Frequency", T.LongType()),
-    *_VERSION,
-])
-INVOICE_STATE = T.StructType([
-    T.StructField("CustomerID", T.LongType()), T.StructField("InvoiceNo", T.StringType()), *_VERSION])
-DAY_STATE = T.StructType([
-    T.StructField("InvoiceDay", T.DateType()), T.StructField("SalesValue", T.DoubleType()),
-    T.StructField("ReturnsValue", T.DoubleType()), T.StructField("NetValue", T.DoubleType()),
-    T.StructField("Orders", T.LongType()), T.StructField("Returns", T.LongType()), *_VERSION])
-
-
-def _same_line(left: DataFrame, right: DataFrame, right_code: str = "StockCode") -> Column:
-    """Null-safe equality on all eight raw columns."""
-    conds = [left[c].eqNullSafe(right[right_code if c == "StockCode" else c]) for c in LOG_COLUMNS]
-    return reduce(lambda a, b: a & b, conds)
-
-
-def _append(df: DataFrame, path: str, schema: T.StructType, pass_no: int, attempt: str, *more: str) -> None:
-    """Adds new partition files of one attempt; existing files are never touched."""
-    df.withColumn("Pass", F.lit(pass_no).cast("long")).withColumn("Attempt", F.lit(attempt)).select(
-        *schema.fieldNames()).write.mode("append").partitionBy("Pass", "Attempt", *more).parquet(path)
-
-
-def _committed(spark: SparkSession, path: str, schema: T.StructType, log: DataFrame | None) -> DataFrame:
-    """Rows of the attempts in a commit log, which Spark broadcasts while it is small."""
-    rows = None if log is None else read_or_none(spark, path, schema)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.join(log.select("Attempt").distinct(), "Attempt", "left_semi")
-
-
-class CleanTableStore:
-    """The stored clean table and its commit log of applied batches."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.clean_path = posixpath.join(root, "clean")
-        self.rejects_path = posixpath.join(root, "rejects")
-        self.applied_path = posixpath.join(root, "applied")
-
-    def _log(self) -> DataFrame | None:
-        return read_or_none(self.spark, self.applied_path, APPLIED_SCHEMA)
-
-    def last_pass(self) -> int | None:
-        log = self._log()
-        return None if log is None else log.select(F.max("Pass")).first()[0]
-
-    def merge(self, raw_log: DataFrame | None = None, feed: DataFrame | None = None) -> None:
-        """One pass over log lines, feed rows or both; lines stored already add nothing.
-
-        A new line records the smallest batch that carries it, which is what
-        applying the batches one by one in BatchId order gives.
-        """
-        ensure_checkpoint_dir(self.spark)
-        last = self.last_pass()
-        pass_no, attempt = (0 if last is None else last + 1), new_id()
-        base = F.lit(BASE_BATCH).cast("long").alias("SourceBatch")
-        given = self.spark.range(1).select(base)
-        lines = self.spark.createDataFrame([], RAW_SCHEMA).select("*", base)
-        if raw_log is not None:
-            lines = lines.unionByName(raw_log.select(*LOG_COLUMNS, base))
-        if feed is not None:
-            accepted, rejected = parse_line_feed(feed)
-            lines = lines.unionByName(accepted.select(*LOG_COLUMNS, F.col("BatchId").alias("SourceBatch")))
-            given = given.unionByName(feed.select(F.col("BatchId").alias("SourceBatch")).distinct())
-            _append(rejected, self.rejects_path, REJECTS, pass_no, attempt)
-        lines = lines.filter(valid_line()).groupBy(*LOG_COLUMNS).agg(F.min("SourceBatch").alias("SourceBatch"))
-        lines = lines.withColumn("InvoiceMonth", F.date_format("InvoiceDate", "yyyy-MM"))
-        if last is not None:
-            lines = lines.checkpoint()
-            # One value per calendar month, so that only those partitions are read.
-            months = [r[0] for r in lines.select("InvoiceMonth").distinct().collect()]
-            stored = self.stored().filter(F.col("InvoiceMonth").isin(months)).select(
-                *[c for c in LOG_COLUMNS if c != "StockCode"], "RawStockCode")
-            lines = lines.join(stored, _same_line(lines, stored, "RawStockCode"), "left_anti")
-        new = label_transactions(lines.withColumn("RawStockCode", F.col("StockCode")).withColumn(
-            "StockCode", normalise_code(F.col("StockCode"))))
-        _append(new, self.clean_path, STORED_CLEAN, pass_no, attempt, "InvoiceMonth")
-        written = read_or_none(self.spark, self.clean_path, STORED_CLEAN)
-        if written is None:
-            written = self.spark.createDataFrame([], STORED_CLEAN)
-        counts = written.filter((F.col("Pass") == pass_no) & (F.col("Attempt") == attempt)).groupBy(
-            "SourceBatch").agg(F.count(F.lit(1)).alias("NewLines"))
-        self._commit(given.join(counts, "SourceBatch", "left").select(
-            F.col("SourceBatch").alias("BatchId"), F.coalesce("NewLines", F.lit(0)).alias("NewLines"),
-            F.lit(pass_no).cast("long").alias("Pass"), F.lit(attempt).alias("Attempt")))
-
-    def _commit(self, batches: DataFrame) -> None:
-        batches.coalesce(1).write.mode("append").parquet(self.applied_path)
-
-    def stored(self) -> DataFrame:
-        """Lines of committed passes."""
-        return _committed(self.spark, self.clean_path, STORED_CLEAN, self._log())
-
-    def clean_table(self) -> DataFrame:
-        return self.stored().select(*CLEAN_SCHEMA.fieldNames())
-
-    def delivered(self) -> DataFrame:
-        """Clean lines that a delivery brought and the log did not hold by then."""
-        return self.stored().filter(F.col("SourceBatch") != BASE_BATCH).select(
-            *CLEAN_SCHEMA.fieldNames(), F.col("SourceBatch").alias("FirstBatchId"))
-
-    def rejects(self) -> DataFrame:
-        """Distinct feed rows that did not parse, however often they were delivered."""
-        return _committed(self.spark, self.rejects_path, REJECTS, self._log()).drop(
-            "Pass", "Attempt").dropDuplicates()
-
-    def lines_after(self, pass_no: int) -> DataFrame:
-        """Committed lines of passes after ``pass_no`` (pruned on the partition column)."""
-        return self.stored().filter(F.col("Pass") > pass_no)
-
-
-def merge_arrivals(spark: SparkSession, raw_log: DataFrame | None, feed: DataFrame | None,
-                   root: str) -> DataFrame:
-    """Folds log lines and feed rows into the clean table under ``root`` and returns it."""
-    store = CleanTableStore(spark, root)
-    store.merge(raw_log, feed)
-    return store.clean_table()
-
-
-def merge_new_files(spark: SparkSession, root: str, log_path: str, feed_path: str | None = None) -> None:
-    """One pass over those files of the log and the feed that no earlier pass has read.
-
-    Files count as read once their pass is committed. A stop in between has them
-    read again, which adds nothing.
-    """
-    ledger = posixpath.join(root, "files")
-    paths = [p for p in (log_path, feed_path) if p]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    seen = read_or_none(spark, ledger, FILES_SCHEMA)
-    frames, found = [], []
-    for path, schema in zip(paths, (RAW_SCHEMA, FEED_SCHEMA)):
-        unread = files.load(path).select("path", "length", "modificationTime")
-        if seen is not None:
-            unread = unread.join(seen, ["path", "length", "modificationTime"], "left_anti")
-        rows = [tuple(r) for r in unread.collect()]
-        found += rows
-        frames.append(read_declared(spark, [r[0] for r in rows], schema) if rows else None)
-    if found:
-        CleanTableStore(spark, root).merge(*frames)
-        append_rows(spark, ledger, found, FILES_SCHEMA)
-
-
-# ---- tables derived from the clean table ----------------------------------
-
-
-class _Derived:
-    """A keyed table that takes in the passes of the clean table after its last one."""
-
-    name: str
-    key: str
-    schema: T.StructType
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.path = posixpath.join(root, self.name)
-        self.progress_path = posixpath.join(root, f"{self.name}_progress")
-
-    def _log(self) -> DataFrame | None:
-        return read_or_none(self.spark, self.progress_path, PROGRESS_SCHEMA)
-
-    def progress(self) -> int:
-        """The last pass taken in, or -1."""
-        log = self._log()
-        return -1 if log is None else log.select(F.max("Pass")).first()[0]
-
-    def current(self) -> DataFrame:
-        """The latest row of every key."""
-        rows = _committed(self.spark, self.path, self.schema, self._log())
-        values = [c for c in self.schema.fieldNames() if c not in (self.key, "Pass", "Attempt")]
-        latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*values), "Pass").alias("_row"))
-        return latest.select(self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-    def _commit(self, pass_no: int, attempt: str) -> None:
-        append_rows(self.spark, self.progress_path, [(pass_no, attempt)], PROGRESS_SCHEMA)
-
-
-class CustomerSummaryStore(_Derived):
-    """Per-customer first and last purchase, exact spend and distinct orders."""
-
-    name, key, schema = "customers", "CustomerID", CUSTOMER_STATE
-
-    def sync(self, clean_store: CleanTableStore) -> DataFrame:
-        """Brings the summary up to the stored clean table and returns it."""
-        self.upsert(clean_store.lines_after(self.progress()))
-        return self.table()
-
-    def upsert(self, added: DataFrame) -> None:
-        """Writes a new row for each customer with added lines; lines taken in before count once."""
-        added = added.filter(F.col("Pass") > self.progress())
-        top = added.select(F.max("Pass")).first()[0]
-        if top is None:
-            return
-        attempt, pairs_path = new_id(), posixpath.join(self.root, "invoices")
-        sales = added.filter((F.col("TransactionType") == SALE) & F.col("CustomerID").isNotNull())
-        known = _committed(self.spark, pairs_path, INVOICE_STATE, self._log())
-        pairs = sales.select("CustomerID", "InvoiceNo").distinct().join(
-            known, ["CustomerID", "InvoiceNo"], "left_anti").checkpoint()
-        _append(pairs, pairs_path, INVOICE_STATE, top, attempt)
-        change = sales.groupBy("CustomerID").agg(
-            F.min("InvoiceDate").alias("_first"), F.max("InvoiceDate").alias("_last"),
-            F.sum(line_value()).alias("_value"))
-        orders = pairs.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("_orders"))
-        rows = change.join(orders, "CustomerID", "left").join(self.current(), "CustomerID", "left").select(
-            "CustomerID", F.least("FirstPurchase", "_first").alias("FirstPurchase"),
-            F.greatest("LastPurchase", "_last").alias("LastPurchase"),
-            (F.coalesce("MonetaryExact", F.lit(0)) + F.col("_value")).cast("decimal(38,4)").alias("MonetaryExact"),
-            (F.coalesce("Frequency", F.lit(0)) + F.coalesce("_orders", F.lit(0))).cast("long").alias("Frequency"))
-        _append(rows, self.path, CUSTOMER_STATE, top, attempt)
-        self._commit(top, attempt)
-
-    def table(self) -> DataFrame:
-        return self.current().select("CustomerID", "FirstPurchase", "LastPurchase",
-                                     F.col("MonetaryExact").cast("double").alias("Monetary"), "Frequency")
-
-
-class DailyTotalsStore(_Derived):
-    """Sales, returns and orders of delivered lines per invoice day."""
-
-    name, key, schema = "days", "InvoiceDay", DAY_STATE
-
-    def sync(self, clean_store: CleanTableStore) -> DataFrame:
-        """Recomputes the days that passes since the last one added lines to; returns all days."""
-        last = clean_store.last_pass()
-        if last is not None and last > self.progress():
-            lines = clean_store.stored().filter(F.col("SourceBatch") != BASE_BATCH).withColumn(
-                "InvoiceDay", F.to_date("InvoiceDate"))
-            added = lines.filter(F.col("Pass") > self.progress())
-            # One value per calendar month, so that only those partitions are read.
-            months = [r[0] for r in added.select("InvoiceMonth").distinct().collect()]
-            days = added.select("InvoiceDay").distinct()
-            attempt = new_id()
-            _append(daily_totals(lines.filter(F.col("InvoiceMonth").isin(months)).join(
-                days, "InvoiceDay", "left_semi")), self.path, DAY_STATE, last, attempt)
-            self._commit(last, attempt)
-        return self.current()
-
-
-def daily_totals(lines: DataFrame) -> DataFrame:
-    """Per invoice day: sales and returns value, net value, orders and return invoices."""
-    sale, back = F.col("TransactionType") == SALE, F.col("TransactionType") == RETURN
-    sales_value = F.coalesce(F.sum(F.when(sale, line_value())), F.lit(0))
-    returns_value = F.coalesce(F.sum(F.when(back, -line_value())), F.lit(0))
-    return lines.groupBy("InvoiceDay").agg(
-        sales_value.cast("double").alias("SalesValue"),
-        returns_value.cast("double").alias("ReturnsValue"),
-        (sales_value - returns_value).cast("double").alias("NetValue"),
-        F.count_distinct(F.when(sale, F.col("InvoiceNo"))).alias("Orders"),
-        F.count_distinct(F.when(back, F.col("InvoiceNo"))).alias("Returns"),
-    )
-
-
-# ---- batch audit ----------------------------------------------------------
+from tillroll.streaming.arrivals import same_line, within_dates_of
 
 _DAY_MICROS = 86_400_000_000
 
@@ -329,15 +30,8 @@ def feed_batch_audit(feed: DataFrame, raw_log: DataFrame) -> DataFrame:
     late = (F.unix_micros(F.col("ArrivedAt")) - invoice_micros) > _DAY_MICROS
     copies = accepted.groupBy(*LOG_COLUMNS, "BatchId").agg(
         F.count(F.lit(1)).alias("_copies"), F.sum(F.when(late, 1).otherwise(0)).alias("_late"))
-    # The log rows that can match: only invoice dates the feed carries.
-    # Two values to the driver, so the date filter reaches the log's Parquet scan.
-    low, high = accepted.agg(F.min("InvoiceDate"), F.max("InvoiceDate")).first()
-    log_keys = raw_log.select(*LOG_COLUMNS)
-    if low is not None:
-        log_keys = log_keys.filter(F.col("InvoiceDate").between(
-            *[F.lit(str(bound)).cast("timestamp_ntz") for bound in (low, high)]))
-    log_keys = log_keys.dropDuplicates().withColumn("_in_log", F.lit(True))
-    keyed = copies.join(log_keys, _same_line(copies, log_keys), "left").select(
+    log_keys = within_dates_of(raw_log.select(*LOG_COLUMNS), accepted).dropDuplicates().withColumn("_in_log", F.lit(True))
+    keyed = copies.join(log_keys, same_line(copies, log_keys), "left").select(
         *[copies[c] for c in LOG_COLUMNS], copies["BatchId"], "_copies", "_late",
         F.coalesce(F.col("_in_log"), F.lit(False)).alias("_in_log"))
     first_batch = F.min("BatchId").over(Window.partitionBy(*LOG_COLUMNS))

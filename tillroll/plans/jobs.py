@@ -8,6 +8,7 @@ session's shared table folder and return a scan of what they wrote.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -564,24 +565,34 @@ def parse_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted
 
 
-def merge_arrivals_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored clean table with every delivered batch folded in, idempotently."""
+def _take_in_deliveries(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the delivered lines, after taking in files that came since the last time."""
     root = _feed_root(spark, data_dir)
-    feed_merge.merge_new_files(spark, root, input_path(data_dir, "retail_lines"),
-                               input_path(data_dir, "line_arrivals"))
-    return feed_merge.CleanTableStore(spark, root).clean_table()
+    # A pattern, as a stream takes a single file only from one; it also finds a folder of parts.
+    arrivals.take_in_deliveries(spark, input_path(data_dir, "[l]ine_arrivals"), root)
+    return root
+
+
+def _state_of_log(spark: SparkSession, data_dir: str) -> str:
+    """Folder for tables derived from deliveries and the log; another one once the log changes."""
+    signature = stored.signature_of(spark, _log_path(data_dir))
+    return posixpath.join(_feed_root(spark, data_dir), hashlib.sha1(signature.encode()).hexdigest()[:12])
+
+
+def merge_arrivals_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table with every delivered line that the log lacks; each line counts once."""
+    root = _take_in_deliveries(spark, data_dir)
+    new = arrivals.delivered_lines(spark, root, raw_lines(spark, data_dir))
+    return clean_lines(spark, data_dir).unionByName(new.drop("FirstBatchId"))
 
 
 def upsert_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer purchase summary kept current batch by batch."""
-    root = _feed_root(spark, data_dir)
-    store = feed_merge.CleanTableStore(spark, root)
-    customers = feed_merge.CustomerSummaryStore(spark, root)
-    # Summarise the log first, then fold the deliveries in as they would arrive.
-    feed_merge.merge_new_files(spark, root, input_path(data_dir, "retail_lines"))
-    customers.sync(store)
-    merge_arrivals_into_clean(spark, data_dir)
-    return customers.sync(store)
+    """Per-customer purchase summary, revised for the customers that new deliveries concern."""
+    root, clean = _take_in_deliveries(spark, data_dir), clean_lines(spark, data_dir)
+    summary = stored.current_table(spark, data_dir, "customer_summary", _log_path(data_dir),
+                                   lambda: arrivals.customer_summary(cleaning.identified_sales(clean)))
+    return arrivals.keep_customers(spark, root, _state_of_log(spark, data_dir), raw_lines(spark, data_dir),
+                                   clean, summary)
 
 
 def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -589,23 +600,15 @@ def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_merge.feed_batch_audit(read_line_arrivals(spark, data_dir), raw_lines(spark, data_dir))
 
 
-def _run_stream(spark: SparkSession, data_dir: str) -> str:
-    root = _feed_root(spark, data_dir)
-    feed_merge.merge_new_files(spark, root, input_path(data_dir, "retail_lines"))
-    # A pattern, as a stream takes a single file only from one; it also finds a folder of parts.
-    arrivals.run_arrivals_stream(spark, input_path(data_dir, "[l]ine_arrivals"), None, root,
-                                 posixpath.join(root, "stream_checkpoint"))
-    return root
-
-
 def stream_clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """New valid feed lines, cleaned by a restartable stream."""
-    return arrivals.clean_arrivals_table(spark, _run_stream(spark, data_dir))
+    return arrivals.delivered_lines(spark, _take_in_deliveries(spark, data_dir), raw_lines(spark, data_dir))
 
 
 def stream_daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales, returns and orders from the feed stream, revised by late lines."""
-    return arrivals.daily_table(spark, _run_stream(spark, data_dir))
+    root = _take_in_deliveries(spark, data_dir)
+    return arrivals.keep_days(spark, root, _state_of_log(spark, data_dir), raw_lines(spark, data_dir))
 
 
 def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

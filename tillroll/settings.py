@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 TABLES_DIR_KEY = "tillroll.tablesDir"
 # Version of the stored layout (tables, feed state, stream output). A new
 # layout gets a new folder, so it never reads state written in an older one.
-LAYOUT_VERSION = "v5"
+LAYOUT_VERSION = "v6"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
