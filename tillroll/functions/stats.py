@@ -1,21 +1,25 @@
 """Exact quantiles, equal-width histograms and box-plot statistics.
 
 Quantiles interpolate linearly between order statistics at position
-(n - 1) * p. Rather than holding a whole group in one task (as an exact
-percentile aggregate does), values are first reduced to (value, count) pairs,
-a distributed running count gives each distinct value its range of positions,
-and only the few values that bracket a requested position are looked up.
+(n - 1) * p. Rather than sorting all values, or holding a whole group in one
+task as an exact percentile aggregate does, a sketch first gives a narrow range
+that surely holds the wanted position. One pass then counts the values below
+that range and each value within it, and only the latter are put in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import round_even
-from tillroll.functions.ranking import with_running_sum
+from tillroll.settings import ensure_checkpoint_dir
+
+#: The sketch places values within 1 / ACCURACY of all; ranges reach ten times as far each way.
+ACCURACY = 10_000
+MARGIN = 10 / ACCURACY
 
 _ALL = "_all"
 
@@ -30,32 +34,41 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                     group_col: str | None = None) -> DataFrame:
     """(group_col, P, Q) rows: the linearly interpolated p-quantile of each group.
 
-    Null values are ignored; a group without values yields no rows.
+    Null values are ignored; a group without values yields no rows. Groups must be few.
     """
     data, g = _grouped(df, group_col)
-    counts = (data.filter(F.col(value_col).isNotNull())
-              .groupBy(g, F.col(value_col).cast("double").alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_c")))
-    cum = with_running_sum(counts, [F.col("_v").asc()], ["_c"], ["_cum"], group_col=g)
-    cum = cum.withColumn("_from", F.col("_cum") - F.col("_c"))
-    sizes = cum.groupBy(g).agg(F.max("_cum").alias("_n"))
-    pos = sizes.select(g, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("P"))
-    pos = pos.withColumn("_pos", (F.col("_n") - 1) * F.col("P")).withColumn(
-        "_lo", F.floor("_pos").cast("long")).withColumn(
-        "_hi", F.ceil("_pos").cast("long")).withColumn("_frac", F.col("_pos") - F.col("_lo"))
-    targets = pos.select(F.col(g).alias("_tg"), F.explode(F.array("_lo", "_hi")).alias("_j")).distinct()
-    ranges = cum.select(F.col(g).alias("_cg"), "_from", "_cum", "_v")
-    # Each target position lies in exactly one distinct value's [from, cum) range.
-    hit = ranges.join(
-        F.broadcast(targets),
-        (F.col("_cg") == F.col("_tg")) & (F.col("_from") <= F.col("_j")) & (F.col("_j") < F.col("_cum")),
-    ).select(F.col("_cg").alias(g), "_j", "_v")
-    lo = hit.select(F.col(g), F.col("_j").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = hit.select(F.col(g), F.col("_j").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = pos.join(lo, [g, "_lo"]).join(hi, [g, "_hi"])
-    q = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
-    cols = ([F.col(g)] if group_col else []) + [F.col("P"), q.alias("Q")]
-    return out.select(*cols)
+    ensure_checkpoint_dir(df.sparkSession)
+    values = (data.select(g, F.col(value_col).cast("double").alias("_v"))
+              .where(F.col("_v").isNotNull()).checkpoint())
+    edges = [min(1.0, max(0.0, float(p) + side * MARGIN)) for p in probs for side in (-1, 1)]
+    ranges = values.groupBy(g).agg(F.count(F.lit(1)).alias("_n"),
+                                   F.percentile_approx("_v", edges, ACCURACY).alias("_edge"))
+    ranges = ranges.select(g, "_n", F.inline(F.array(*[
+        F.struct(F.lit(float(p)).alias("P"), F.col("_edge")[2 * i].alias("_low"),
+                 F.col("_edge")[2 * i + 1].alias("_high")) for i, p in enumerate(probs)])))
+    # Values below the range are one count, and so are those above it. The wanted position can lie
+    # one before or after the range, so these counts carry the value next to it.
+    v, side = F.col("_v"), F.col("_side")
+    counts = (values.join(F.broadcast(ranges), g)
+              .groupBy(g, "P", "_n", F.when(v < F.col("_low"), -1).when(v > F.col("_high"), 1).otherwise(0)
+                       .alias("_side"), F.when(v.between(F.col("_low"), F.col("_high")), v).alias("_key"))
+              .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_min"), F.max("_v").alias("_max")))
+    counts = counts.withColumn("_cum", F.sum("_c").over(Window.partitionBy(g, "P").orderBy("_side", "_key")))
+    place = (F.col("_n") - 1) * F.col("P")
+    lower, upper = F.floor(place), F.ceil(place)
+
+    def at(position):
+        return F.min(F.when(F.col("_cum") > position, F.when(side < 0, F.col("_max")).otherwise(F.col("_min"))))
+
+    outside = (((side < 0) & (F.col("_cum") > lower + 1))
+               | ((side > 0) & (F.col("_cum") - F.col("_c") < upper)))
+    found = counts.groupBy(g, "P").agg(at(lower).alias("_lower"), at(upper).alias("_upper"),
+                                       F.first(place - lower).alias("_part"), F.bool_or(outside).alias("_outside"))
+    # The sketch's error bound rules this out; a wrong figure would be worse than a failed job.
+    q = F.when(F.col("_outside"), F.raise_error(F.lit(
+        "An approximate quantile was off by more than its bound"))).otherwise(
+        F.col("_lower") + (F.col("_upper") - F.col("_lower")) * F.col("_part"))
+    return found.select(*([F.col(g)] if group_col else []), "P", q.alias("Q"))
 
 
 def quantile_columns(quantiles: DataFrame, names: dict[float, str], group_col: str | None = None) -> DataFrame:

@@ -25,9 +25,9 @@ def _count_if(cond: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
 
-def sales_as_written(raw: DataFrame) -> DataFrame:
+def sales_as_written(distinct_rows: DataFrame) -> DataFrame:
     """Clean sale lines with the stock code exactly as written in the log."""
-    lines = label_transactions(filter_valid_lines(dedupe_lines(raw)))
+    lines = label_transactions(filter_valid_lines(distinct_rows))
     return lines.filter(F.col("TransactionType") == "Sale")
 
 
@@ -236,12 +236,20 @@ def description_conflicts(distinct_rows: DataFrame) -> DataFrame:
 
 
 def sales_overview(sales_written: DataFrame) -> DataFrame:
-    """Lines, orders, products (as written), customers, countries, dates and revenue."""
-    return sales_written.agg(
-        F.count(F.lit(1)).alias("Lines"), F.count_distinct("InvoiceNo").alias("Orders"),
-        F.count_distinct("StockCode").alias("Products"), F.count_distinct("CustomerID").alias("Customers"),
-        F.count_distinct("Country").alias("Countries"), F.min("InvoiceDate").alias("FirstDate"),
+    """Lines, orders, products (as written), customers, countries, dates and revenue.
+
+    Each distinct count reads its own column only; counted together, every line would be shuffled
+    once for each of them.
+    """
+    totals = sales_written.agg(
+        F.count(F.lit(1)).alias("Lines"), F.min("InvoiceDate").alias("FirstDate"),
         F.max("InvoiceDate").alias("LastDate"), F.sum(line_value()).cast("double").alias("Revenue"))
+    for column, name in (("InvoiceNo", "Orders"), ("StockCode", "Products"), ("CustomerID", "Customers"),
+                         ("Country", "Countries")):
+        totals = totals.unionByName(sales_written.agg(F.count_distinct(column).alias(name)),
+                                    allowMissingColumns=True)
+    return totals.agg(*[F.max(c).alias(c) for c in (
+        "Lines", "Orders", "Products", "Customers", "Countries", "FirstDate", "LastDate", "Revenue")])
 
 
 def top_products(sales: DataFrame, n: int = 10) -> DataFrame:

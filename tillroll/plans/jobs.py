@@ -366,7 +366,9 @@ def quality_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.dedupe_lines(raw_lines(spark, data_dir))
+    """The log without repeated rows, reused from storage while the log is unchanged."""
+    return stored.current_table(spark, data_dir, "distinct_lines", _log_path(data_dir),
+                                lambda: cleaning.dedupe_lines(raw_lines(spark, data_dir)))
 
 
 def _scored_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,7 +473,7 @@ def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of clean sales."""
-    return profiling.sales_overview(profiling.sales_as_written(raw_lines(spark, data_dir)))
+    return profiling.sales_overview(profiling.sales_as_written(_distinct_rows(spark, data_dir)))
 
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
