@@ -11,19 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import month_label, round_even
+from tillroll.functions.columns import line_value, month_label, round_even
 from tillroll.operators.cleaning import CLEAN_RETAIL_SQL
 from tillroll.schemas import COHORT_OFFSETS
 
 
+def customer_months(identified_sales: DataFrame) -> DataFrame:
+    """CustomerID, Month and exact Revenue of every month in which a customer bought."""
+    return identified_sales.groupBy("CustomerID", F.trunc("InvoiceDate", "month").alias("Month")).agg(
+        F.sum(line_value()).cast("decimal(38,4)").alias("Revenue"))
+
+
 def cohort_activity(identified_sales: DataFrame) -> DataFrame:
     """CohortMonth (date), MonthsElapsed, ActiveCustomers per observed cell."""
-    months = identified_sales.select(
-        "CustomerID", F.trunc("InvoiceDate", "month").alias("_month")
-    ).distinct()
-    first = F.min("_month").over(Window.partitionBy("CustomerID"))
+    return monthly_activity(customer_months(identified_sales))
+
+
+def monthly_activity(months: DataFrame) -> DataFrame:
+    """``cohort_activity`` from a table of ``customer_months``."""
+    first = F.min("Month").over(Window.partitionBy("CustomerID"))
     cells = months.withColumn("_cohort", first).withColumn(
-        "MonthsElapsed", F.months_between("_month", "_cohort").cast("int")
+        "MonthsElapsed", F.months_between("Month", "_cohort").cast("int")
     )
     return cells.groupBy(F.col("_cohort").alias("CohortMonth"), "MonthsElapsed").agg(
         F.count(F.lit(1)).alias("ActiveCustomers")
@@ -96,6 +104,47 @@ def retention_matrix(long_table: DataFrame, offsets: int = 12) -> DataFrame:
     return long_table.groupBy("CohortMonth").agg(*cols)
 
 
+def comeback_by_gap(months: DataFrame) -> DataFrame:
+    """How many customers return after each number of silent months, and what they then spend.
+
+    ``months`` is a table of ``customer_months``. For each month after the first, every earlier
+    customer has been away for the whole months since the last one with a purchase. One row per
+    Month and MonthsAway: Customers, CameBack and CameBackPct (those active in the month), and their
+    Revenue in it. Customers are counted per pair of successive active months first, so silent
+    months are filled in on a few rows rather than for each customer.
+    """
+    following = Window.partitionBy("CustomerID").orderBy("Month")
+    spans = months.select(
+        F.col("Month").alias("last"), F.lead("Month").over(following).alias("next"),
+        F.lead("Revenue").over(following).alias("value"),
+    ).groupBy("last", "next").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("value"))
+    # A span without a next purchase runs to the end of the data.
+    end = F.coalesce("next", F.max(F.greatest("last", "next")).over(Window.partitionBy()))
+    spans = spans.withColumn("end", end).where(F.col("end") > F.col("last"))
+    filled = spans.withColumn("Month", F.explode(F.sequence(
+        F.add_months("last", 1), F.col("end"), F.expr("INTERVAL 1 MONTH"))))
+    back = F.col("Month") == F.col("next")
+    counted = filled.groupBy("Month", (F.months_between("Month", "last") - 1).cast("int").alias("MonthsAway")).agg(
+        F.sum("n").alias("Customers"), F.coalesce(F.sum(F.when(back, F.col("n"))), F.lit(0)).alias("CameBack"),
+        F.coalesce(F.sum(F.when(back, F.col("value"))), F.lit(0)).cast("double").alias("Revenue"))
+    return counted.select("Month", "MonthsAway", "Customers", "CameBack",
+                          (100.0 * F.col("CameBack") / F.col("Customers")).alias("CameBackPct"), "Revenue")
+
+
+COMEBACK_BY_GAP_SQL = f"""
+WITH m AS (SELECT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month,
+                  sum(Quantity * UnitPrice) AS value
+           FROM ({CLEAN_RETAIL_SQL}) AS c
+           WHERE TransactionType = 'Sale' AND CustomerID IS NOT NULL GROUP BY ALL),
+s AS (SELECT CAST(unnest(generate_series(min(month) + INTERVAL 1 MONTH, max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM m),
+e AS (SELECT s.month, m.CustomerID, max(m.month) AS latest FROM s JOIN m ON m.month < s.month GROUP BY ALL)
+SELECT e.month AS Month, CAST(datediff('month', latest, e.month) - 1 AS INT) AS MonthsAway,
+       count(*) AS Customers, count(m.month) AS CameBack, 100.0 * count(m.month) / count(*) AS CameBackPct,
+       CAST(coalesce(sum(m.value), 0) AS DOUBLE) AS Revenue
+FROM e LEFT JOIN m ON m.CustomerID = e.CustomerID AND m.month = e.month GROUP BY ALL
+"""
+
 _CELLS_SQL = f"""
 WITH m AS (
   SELECT DISTINCT CustomerID, date_trunc('month', InvoiceDate) AS mon

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import (
     approx, baskets, cleaning, cohorts, cube, geography, history, measures, model, products, profiling,
-    repurchase, rfm, segment_reports)
+    reach, repurchase, rfm, segment_reports)
 from tillroll.plans import csv_report, deliveries, feed_merge, refresh, stored
 from tillroll.settings import dataset_dir, ensure_checkpoint_dir
 from tillroll.sources.tables import TableStore
@@ -146,10 +146,16 @@ def product_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_segment_matrix(_affinity(spark, data_dir, 5))
 
 
+def _customer_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which each customer bought, reused from storage while the log is unchanged."""
+    return stored.current_table(spark, data_dir, "customer_months", _log_path(data_dir),
+                                lambda: cohorts.customer_months(_identified(spark, data_dir)))
+
+
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     # Cohorts x offsets: a few hundred rows at most, so a checkpoint is cheap.
-    return cohorts.cohort_activity(_identified(spark, data_dir)).checkpoint(eager=True)
+    return cohorts.monthly_activity(_customer_months(spark, data_dir)).checkpoint(eager=True)
 
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +181,18 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention_matrix(cohorts.cohort_retention_long(_activity(spark, data_dir)))
 
 
+def comeback_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who return after each number of silent months, and what they then spend."""
+    return cohorts.comeback_by_gap(_customer_months(spark, data_dir))
+
+
+def reach_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers and orders of any span of months, from stored monthly sketches."""
+    return reach.reach_by_period(stored.current_table(
+        spark, data_dir, "monthly_sketches", _log_path(data_dir),
+        lambda: reach.monthly_sketches(_sales(spark, data_dir))))
+
+
 class _Model:
     """The dimensional model of one input folder, built on demand."""
 

@@ -26,6 +26,7 @@ ORACLES: dict[str, str] = {
     "cohort_counts": cohorts.COHORT_COUNTS_SQL,
     "cohort_retention": cohorts.COHORT_RETENTION_SQL,
     "cohort_retention_long": cohorts.COHORT_RETENTION_LONG_SQL,
+    "comeback_by_gap": cohorts.COMEBACK_BY_GAP_SQL,
     "retention_matrix": cohorts.RETENTION_MATRIX_SQL,
     "fact_sales": model.FACT_SALES_SQL,
     "fact_returns": model.FACT_RETURNS_SQL,
