@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import (
-    approx, baskets, cleaning, cohorts, cube, geography, history, measures, model, products, profiling,
+    approx, baskets, cleaning, cohorts, cube, geography, history, measures, model, product_names, products, profiling,
     reach, repurchase, rfm, segment_reports)
 from tillroll.plans import csv_report, deliveries, feed_merge, refresh, stored
 from tillroll.settings import dataset_dir, ensure_checkpoint_dir
@@ -489,6 +489,11 @@ def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.description_conflicts(_distinct_rows(spark, data_dir))
 
 
+def unify_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each description with the standard name of those that differ from it only in spelling."""
+    return product_names.unify_product_names(clean_lines(spark, data_dir))
+
+
 def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of clean sales."""
     return profiling.sales_overview(profiling.sales_as_written(_distinct_rows(spark, data_dir)))

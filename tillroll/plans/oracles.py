@@ -10,7 +10,7 @@ from tillroll.plans import feed_merge
 from tillroll.sources import feed, retail_log
 from tillroll.streaming import arrivals
 from tillroll.operators import (
-    baskets, cleaning, cohorts, cube, geography, history, measures, model, products, profiling, rfm,
+    baskets, cleaning, cohorts, cube, geography, history, measures, model, product_names, products, profiling, rfm,
     segment_reports)
 
 ORACLES: dict[str, str] = {
@@ -54,6 +54,7 @@ ORACLES: dict[str, str] = {
     "top_returned_products": profiling.TOP_RETURNED_PRODUCTS_SQL,
     "service_code_audit": profiling.SERVICE_CODE_AUDIT_SQL,
     "description_conflicts": profiling.DESCRIPTION_CONFLICTS_SQL,
+    "unify_product_names": product_names.UNIFY_PRODUCT_NAMES_SQL,
     "sales_overview": profiling.SALES_OVERVIEW_SQL,
     "top_products": profiling.TOP_PRODUCTS_SQL,
     "monthly_revenue": profiling.MONTHLY_REVENUE_SQL,
