@@ -66,8 +66,8 @@ def match_returns_to_sales(clean: DataFrame) -> DataFrame:
     Sold and returned units are numbered per customer and product. Returns use up
     sold units in order, but never more than were sold by their date, so after
     each return the units undone are those returned so far, less the largest
-    excess of returns over sales up to then. Return and purchase then join where
-    their ranges of unit numbers overlap.
+    excess of returns over sales up to then. One sweep over the unit numbers then
+    meets, wherever a purchase or a return begins, the two that hold the next units.
     """
     key = ["CustomerID", "StockCode"]
     entries = clean.filter(F.col("CustomerID").isNotNull()).groupBy(
@@ -81,14 +81,20 @@ def match_returns_to_sales(clean: DataFrame) -> DataFrame:
     short = F.min(F.when(~sale, F.col("_sold") - F.col("_back"))).over(so_far)
     numbered = numbered.withColumn("_undone", F.col("_back") + F.least(F.lit(0), short))
     numbered = numbered.withColumn("_before", F.coalesce(F.lag("_undone").over(order), F.lit(0)))
+    starts = numbered.filter(sale | (F.col("_undone") > F.col("_before"))).groupBy(
+        *key, F.when(sale, F.col("_sold") - F.col("_units")).otherwise(F.col("_before")).alias("_at")).agg(
+        F.max(F.when(sale, F.struct("InvoiceNo", "InvoiceDate", F.col("_sold").alias("end")))).alias("_s"),
+        F.max(F.when(~sale, F.struct("InvoiceNo", "InvoiceDate", F.col("_undone").alias("end")))).alias("_r"))
+    sweep = Window.partitionBy(*key).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = starts.select(*key, "_at", *[F.last(c, ignorenulls=True).over(sweep).alias(c) for c in ("_s", "_r")])
+    matched = matched.select(
+        *key, F.col("_r.InvoiceNo").alias("ReturnInvoice"), F.col("_r.InvoiceDate").alias("ReturnDate"),
+        F.col("_s.InvoiceNo").alias("SaleInvoice"), F.col("_s.InvoiceDate").alias("SaleDate"),
+        (F.least("_r.end", "_s.end") - F.col("_at")).alias("Units")).filter(
+        F.col("ReturnInvoice").isNotNull() & (F.col("Units") > 0))
     returned = numbered.filter(~sale).select(
         *key, F.col("InvoiceNo").alias("ReturnInvoice"), F.col("InvoiceDate").alias("ReturnDate"),
         "_units", "_before", "_undone")
-    sold = numbered.filter(sale).select(
-        *key, F.col("InvoiceNo").alias("SaleInvoice"), F.col("InvoiceDate").alias("SaleDate"),
-        (F.col("_sold") - F.col("_units")).alias("_from"), F.col("_sold").alias("_to"))
-    units = F.least("_undone", "_to") - F.greatest("_before", "_from")
-    matched = returned.join(sold, key).withColumn("Units", units).filter(F.col("Units") > 0)
     columns = [*key, "ReturnInvoice", "ReturnDate", "SaleInvoice", "SaleDate", "Units", "DaysToReturn"]
     matched = matched.withColumn("DaysToReturn", F.timestamp_diff("DAY", F.col("SaleDate"), F.col("ReturnDate")))
     open_units = returned.withColumn("Units", F.col("_units") - F.col("_undone") + F.col("_before")).filter(

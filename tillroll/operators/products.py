@@ -11,6 +11,27 @@ from tillroll.operators.cleaning import CLEAN_RETAIL_SQL
 from tillroll.operators.rfm import CUSTOMER_SEGMENTATION_SQL
 
 
+#: An account with more than this share of all orders is large; so there are at most a thousand.
+LARGE_ACCOUNT = 0.001
+
+
+def with_segments(orders: DataFrame, rfm: DataFrame) -> DataFrame:
+    """Joins rows that have a CustomerID and an InvoiceNo with the Segment of scored customers.
+
+    Rows of large accounts get theirs from a broadcast table of these few accounts. In the join of
+    all others they are spread by invoice over keys that match nothing, so no task gets them all.
+    """
+    scores = rfm.select("CustomerID", "Segment", "Frequency")
+    total = scores.agg(F.sum("Frequency")).first()[0] or 0
+    large = scores.where(F.col("Frequency") > LARGE_ACCOUNT * total).select(
+        "CustomerID", F.col("Segment").alias("_large"))
+    spread = F.when(F.col("_large").isNull(), "").otherwise(F.col("InvoiceNo"))
+    return (orders.join(F.broadcast(large), "CustomerID", "left").withColumn("_spread", spread)
+            .join(scores.select("CustomerID", "Segment", F.lit("").alias("_spread")), ["CustomerID", "_spread"], "left")
+            .withColumn("Segment", F.coalesce("_large", "Segment")).where("Segment IS NOT NULL")
+            .drop("_large", "_spread"))
+
+
 def product_affinity(identified_sales: DataFrame, rfm: DataFrame, top_n: int = 10) -> DataFrame:
     """Per segment, the ``top_n`` (StockCode, Description) groups by revenue.
 
@@ -26,8 +47,7 @@ def product_affinity(identified_sales: DataFrame, rfm: DataFrame, top_n: int = 1
     per_invoice = lines.groupBy("CustomerID", "StockCode", "Description", "InvoiceNo").agg(
         F.sum(line_value()).alias("_value"), F.sum("Quantity").alias("_qty")
     )
-    joined = per_invoice.join(rfm.select("CustomerID", "Segment"), "CustomerID")
-    groups = joined.groupBy("Segment", "StockCode", "Description").agg(
+    groups = with_segments(per_invoice, rfm).groupBy("Segment", "StockCode", "Description").agg(
         F.sum("_value").alias("_revenue"),
         F.sum("_qty").cast("long").alias("Quantity"),
         F.count_distinct("InvoiceNo").alias("Orders"),
