@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import (
-    approx, baskets, cleaning, cohorts, cube, geography, history, measures, model, product_names, products, profiling,
-    reach, repurchase, rfm, segment_reports)
+    alerts, approx, baskets, cleaning, cohorts, cube, geography, history, measures, model, product_names,
+    products, profiling, reach, repurchase, rfm, segment_reports)
 from tillroll.plans import csv_report, deliveries, feed_merge, refresh, stored
 from tillroll.settings import dataset_dir, ensure_checkpoint_dir
 from tillroll.sources.tables import TableStore
@@ -625,6 +625,18 @@ def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_merge.feed_batch_audit(read_line_arrivals(spark, data_dir), raw_lines(spark, data_dir))
 
 
+def segment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose segment each delivery changed; reused from storage until new files come."""
+    def build() -> DataFrame:
+        new = arrivals.delivered_lines(spark, _take_in_deliveries(spark, data_dir), raw_lines(spark, data_dir))
+        return alerts.segment_alerts(alerts.metrics_after_deliveries(
+            _identified(spark, data_dir), cleaning.identified_sales(new)))
+
+    ensure_checkpoint_dir(spark)
+    inputs = _log_path(data_dir) + [input_path(data_dir, "line_arrivals")]
+    return stored.current_table(spark, data_dir, "segment_alerts", inputs, build)
+
+
 def stream_clean_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """New valid feed lines, cleaned by a restartable stream."""
     return arrivals.delivered_lines(spark, _take_in_deliveries(spark, data_dir), raw_lines(spark, data_dir))
