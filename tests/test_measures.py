@@ -75,3 +75,20 @@ def test_campaign_brief_for_guests_segment(model):
     gross, back, orders, _ = brute_totals(sales, returns, dim, "Unknown")
     assert math.isclose(row["NetRevenue"], gross - back, abs_tol=1e-6)
     assert row["Customers"] == dim.filter(F.col("Segment") == "Unknown").count()
+
+
+@pytest.mark.parametrize("country,month", [("United Kingdom", 202311), ("France", None), (None, 202306)])
+def test_campaign_page_for_one_market_and_month(spark, model, country, month):
+    sales, returns, dim = model
+    folder = data_dir("sf0.01")
+    gross, back, orders, _ = brute_totals(sales, returns, dim, "Champions", country, month)
+    brief = jobs.campaign_brief(spark, folder, "Champions", country, month).first()
+    assert math.isclose(brief["NetRevenue"], gross - back, abs_tol=1e-6)
+    assert brief["AvgOrderValue"] is None if not orders else math.isclose(brief["AvgOrderValue"], gross / orders)
+    profile = jobs.segment_profiles(spark, folder, country, month).filter("Segment = 'Champions'").collect()
+    assert [p["AvgOrderValue"] for p in profile] == [brief["AvgOrderValue"]] * len(profile)
+    products = jobs.segment_top_products(spark, folder, "Champions", 100_000, country, month).collect()
+    assert math.isclose(sum(p["Revenue"] for p in products), gross, abs_tol=1e-6)
+    markets = {r["Country"]: r["NetRevenue"] for r in jobs.segment_net_revenue_by_country(
+        spark, folder, "Champions", month).collect()}
+    assert math.isclose(markets.get(country, 0) if country else sum(markets.values()), gross - back, abs_tol=1e-6)

@@ -11,6 +11,21 @@ from tillroll.operators.model import DIM_PRODUCT_SQL
 from tillroll.operators.rfm import CUSTOMER_SEGMENTATION_SQL
 
 
+def _pair_counts(baskets: DataFrame, *keys: str) -> DataFrame:
+    """OrdersTogether of every two products, the lesser code first, by ``keys`` of their baskets."""
+    other = baskets.select("InvoiceNo", F.col("StockCode").alias("PartnerCode"))
+    return baskets.join(other, "InvoiceNo").filter(F.col("StockCode") < F.col("PartnerCode")).groupBy(
+        *keys, "StockCode", "PartnerCode").agg(F.count(F.lit(1)).alias("OrdersTogether"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair as seen from either product."""
+    rest = [c for c in pairs.columns if c not in ("StockCode", "PartnerCode")]
+    return pairs.select(*rest, F.inline(F.array(
+        F.struct("StockCode", "PartnerCode"),
+        F.struct(F.col("PartnerCode").alias("StockCode"), F.col("StockCode").alias("PartnerCode")))))
+
+
 def bought_together(sales: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
     """Per product, the ``n`` products whose orders overlap most with its own.
 
@@ -20,13 +35,7 @@ def bought_together(sales: DataFrame, dim_product: DataFrame, n: int = 10) -> Da
     pairs are counted within each task before they are shuffled.
     """
     baskets = sales.filter(~F.col("StockCode").isin(SERVICE_CODES)).select("InvoiceNo", "StockCode").distinct()
-    other = baskets.select("InvoiceNo", F.col("StockCode").alias("PartnerCode"))
-    pairs = baskets.join(other, "InvoiceNo").filter(F.col("StockCode") < F.col("PartnerCode")).groupBy(
-        "StockCode", "PartnerCode").agg(F.count(F.lit(1)).alias("OrdersTogether"))
-    both = pairs.select(F.explode(F.array(
-        F.struct("StockCode", "PartnerCode", "OrdersTogether"),
-        F.struct(F.col("PartnerCode").alias("StockCode"), F.col("StockCode").alias("PartnerCode"),
-                 "OrdersTogether"))).alias("_p")).select("_p.*")
+    both = _both_ways(_pair_counts(baskets))
     orders = baskets.groupBy("StockCode").agg(F.count(F.lit(1)).alias("_own"))
     total = float(baskets.select("InvoiceNo").distinct().count())
     together = F.col("OrdersTogether")
@@ -42,6 +51,39 @@ def bought_together(sales: DataFrame, dim_product: DataFrame, n: int = 10) -> Da
         (together * F.lit(total) / (F.col("_own").cast("double") * F.col("_partner"))).alias("Lift"))
 
 
+def monthly_bought_together(sales: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
+    """Per month and product, the ``n`` partners whose orders together rose and fell the most.
+
+    Change compares with the calendar month before. Months run from the second one with a basket to
+    the last; a basket belongs to the month of its earliest line. Pairs are counted once per month,
+    and each count then serves as this month's figure and as the next month's figure before.
+    """
+    baskets = sales.filter(~F.col("StockCode").isin(SERVICE_CODES)).groupBy("InvoiceNo", "StockCode").agg(
+        F.min("InvoiceDate").alias("_first"))
+    month = F.trunc(F.min("_first").over(Window.partitionBy("InvoiceNo")), "month")
+    baskets = baskets.select("InvoiceNo", "StockCode", month.alias("Month")).checkpoint()
+    first, last = baskets.agg(F.min("Month"), F.max("Month")).first()
+    nothing = F.lit(0).cast("long")
+    counts = _pair_counts(baskets, "Month").select(
+        "StockCode", "PartnerCode", F.inline(F.array(
+            F.struct("Month", F.col("OrdersTogether").alias("now"), nothing.alias("before")),
+            F.struct(F.add_months("Month", 1).alias("Month"), nothing.alias("now"),
+                     F.col("OrdersTogether").alias("before")))))
+    changes = counts.where((F.col("Month") > F.lit(first)) & (F.col("Month") <= F.lit(last))).groupBy(
+        "Month", "StockCode", "PartnerCode").agg(F.sum("now").alias("OrdersTogether"),
+                                                 F.sum("before").alias("OrdersBefore"))
+    changes = _both_ways(changes.withColumn("Change", F.col("OrdersTogether") - F.col("OrdersBefore"))
+                         .where("Change != 0"))
+    direction = F.when(F.col("Change") > 0, "rise").otherwise("fall")
+    most = Window.partitionBy("Month", "StockCode", "Direction").orderBy(F.abs("Change").desc(), "PartnerCode")
+    top = changes.withColumn("Direction", direction).withColumn("Rank", F.row_number().over(most)).where(
+        F.col("Rank") <= n)
+    names = dim_product.select(F.col("StockCode").alias("PartnerCode"), F.col("Description").alias("PartnerDescription"))
+    return top.join(names, "PartnerCode", "left").select(
+        "Month", "StockCode", "Direction", "Rank", "PartnerCode", "PartnerDescription", "OrdersTogether",
+        "OrdersBefore", "Change")
+
+
 def recommend_products(identified_sales: DataFrame, partners: DataFrame, scores: DataFrame,
                        dim_product: DataFrame, m: int = 5) -> DataFrame:
     """Per customer, the ``m`` products most often listed beside what they bought, but not bought yet.
@@ -121,6 +163,27 @@ SELECT r.StockCode, Rank, PartnerCode, d.Description AS PartnerDescription, t AS
 FROM r LEFT JOIN ({DIM_PRODUCT_SQL}) AS d ON d.StockCode = PartnerCode WHERE Rank <= 10
 """
 
+MONTHLY_BOUGHT_TOGETHER_SQL = f"""
+WITH l AS (SELECT InvoiceNo, StockCode, InvoiceDate FROM ({CLEAN_RETAIL_SQL}) AS c
+           WHERE TransactionType = 'Sale' AND StockCode NOT IN ({_SERVICES})),
+i AS (SELECT InvoiceNo, CAST(date_trunc('month', min(InvoiceDate)) AS DATE) AS month FROM l GROUP BY ALL),
+b AS (SELECT DISTINCT InvoiceNo, StockCode, month FROM l JOIN i USING (InvoiceNo)),
+p AS (SELECT x.month, x.StockCode, y.StockCode AS PartnerCode, count(*) AS t
+      FROM b AS x JOIN b AS y ON x.InvoiceNo = y.InvoiceNo AND x.StockCode <> y.StockCode GROUP BY ALL),
+s AS (SELECT CAST(unnest(generate_series(min(month) + INTERVAL 1 MONTH, max(month), INTERVAL 1 MONTH)) AS DATE) AS Month
+      FROM i),
+c AS (SELECT s.Month, StockCode, PartnerCode, coalesce(sum(t) FILTER (WHERE p.month = s.Month), 0) AS now,
+             coalesce(sum(t) FILTER (WHERE p.month < s.Month), 0) AS before
+      FROM s JOIN p ON p.month IN (s.Month, CAST(s.Month - INTERVAL 1 MONTH AS DATE)) GROUP BY ALL),
+d AS (SELECT *, now - before AS Change, CASE WHEN now > before THEN 'rise' ELSE 'fall' END AS Direction
+      FROM c WHERE now <> before),
+r AS (SELECT *, row_number() OVER (PARTITION BY Month, StockCode, Direction
+                                   ORDER BY abs(Change) DESC, PartnerCode) AS Rank FROM d)
+SELECT Month, r.StockCode, Direction, Rank, PartnerCode, n.Description AS PartnerDescription,
+       CAST(now AS BIGINT) AS OrdersTogether, CAST(before AS BIGINT) AS OrdersBefore, CAST(Change AS BIGINT) AS Change
+FROM r LEFT JOIN ({DIM_PRODUCT_SQL}) AS n ON n.StockCode = PartnerCode WHERE Rank <= 10
+"""
+
 RECOMMEND_PRODUCTS_SQL = f"""
 WITH b AS (SELECT DISTINCT CustomerID, StockCode FROM ({CLEAN_RETAIL_SQL}) AS c
            WHERE TransactionType = 'Sale' AND CustomerID IS NOT NULL),

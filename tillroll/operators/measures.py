@@ -41,6 +41,16 @@ def _invoice_totals(facts: DataFrame, *keys: str) -> DataFrame:
     return facts.groupBy(*keys, "InvoiceNo", "_sale").agg(F.sum(_money()).alias("_rev"))
 
 
+def in_month(facts: DataFrame, month: int | None) -> DataFrame:
+    """The fact rows of one month (yyyyMM), or all of them."""
+    return facts if month is None else facts.filter((F.col("DateKey") / 100).cast("int") == month)
+
+
+def of_country(dim_customer: DataFrame, country: str | None) -> DataFrame:
+    """The customers whose home country it is, or all of them."""
+    return dim_customer if country is None else dim_customer.filter(F.col("Country") == country)
+
+
 def filter_facts(facts: DataFrame, keys: list[str], dim_customer: DataFrame | None = None,
                  segment: str | None = None, country: str | None = None,
                  month: int | None = None) -> DataFrame:
@@ -51,8 +61,7 @@ def filter_facts(facts: DataFrame, keys: list[str], dim_customer: DataFrame | No
     are summed per customer and ``keys`` before they meet the dimension;
     without a segment or country they stay as they are.
     """
-    if month is not None:
-        facts = facts.filter((F.col("DateKey") / 100).cast("int") == month)
+    facts = in_month(facts, month)
     if segment is None and country is None:
         return facts
     if segment is not None and segment != UNKNOWN or country is not None and country != UNKNOWN:

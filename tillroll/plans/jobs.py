@@ -283,17 +283,17 @@ def kpi_orders_by_hour(spark: SparkSession, data_dir: str, segment: str | None =
     return measures.kpi_orders_by_hour(m.fact_sales(), dim, segment, country)
 
 
-def net_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked net revenue by the customer's home country."""
-    m = _Model(spark, data_dir)
-    return measures.net_revenue_by_country(m.fact_sales(), m.fact_returns(), m.dim_customer())
+def net_revenue_by_country(spark: SparkSession, data_dir: str, month: int | None = None) -> DataFrame:
+    """Ranked net revenue by the customer's home country, optionally of one month."""
+    return segment_net_revenue_by_country(spark, data_dir, None, month)
 
 
-def segment_net_revenue_by_country(spark: SparkSession, data_dir: str,
-                                   segment: str = "Champions") -> DataFrame:
+def segment_net_revenue_by_country(spark: SparkSession, data_dir: str, segment: str | None = "Champions",
+                                   month: int | None = None) -> DataFrame:
     """Ranked net revenue by home country of one segment's customers."""
     m = _Model(spark, data_dir)
-    return measures.net_revenue_by_country(m.fact_sales(), m.fact_returns(), m.dim_customer(), segment)
+    return measures.net_revenue_by_country(
+        measures.in_month(m.fact_sales(), month), measures.in_month(m.fact_returns(), month), m.dim_customer(), segment)
 
 
 def daily_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,25 +302,33 @@ def daily_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.daily_revenue_orders(m.fact_sales(), m.fact_returns(), m.dim_date())
 
 
-def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, share, averages and order value of each scored segment."""
+def segment_profiles(spark: SparkSession, data_dir: str, country: str | None = None,
+                     month: int | None = None) -> DataFrame:
+    """Size, share, averages and order value of each scored segment.
+
+    A country narrows the customers, a month (yyyyMM) the orders; both do in the next two as well.
+    """
     m = _Model(spark, data_dir)
-    return measures.segment_profiles(m.dim_customer(), m.fact_sales())
+    return measures.segment_profiles(measures.of_country(m.dim_customer(), country),
+                                     measures.in_month(m.fact_sales(), month))
 
 
-def campaign_brief(spark: SparkSession, data_dir: str, segment: str = "Champions") -> DataFrame:
+def campaign_brief(spark: SparkSession, data_dir: str, segment: str = "Champions", country: str | None = None,
+                   month: int | None = None) -> DataFrame:
     """One-segment campaign brief."""
     m = _Model(spark, data_dir)
-    return measures.campaign_brief(m.dim_customer(), m.dim_segment(), m.fact_sales(),
-                                   m.fact_returns(), segment)
+    return measures.campaign_brief(
+        measures.of_country(m.dim_customer(), country), m.dim_segment(),
+        measures.in_month(m.fact_sales(), month), measures.in_month(m.fact_returns(), month), segment)
 
 
-def segment_top_products(spark: SparkSession, data_dir: str, segment: str = "Champions",
-                         n: int = 10) -> DataFrame:
+def segment_top_products(spark: SparkSession, data_dir: str, segment: str = "Champions", n: int = 10,
+                         country: str | None = None, month: int | None = None) -> DataFrame:
     """Best-selling stock codes of one segment, named from the product dimension."""
     m = _Model(spark, data_dir)
-    return measures.segment_top_products(m.fact_sales(), m.dim_customer(), m.dim_product(),
-                                         segment, n)
+    return measures.segment_top_products(
+        measures.in_month(m.fact_sales(), month), measures.of_country(m.dim_customer(), country),
+        m.dim_product(), segment, n)
 
 
 def segment_country_top_products(spark: SparkSession, data_dir: str, segment: str | None = None,
@@ -342,6 +350,12 @@ def bought_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     return baskets.bought_together(_sales(spark, data_dir), _Model(spark, data_dir).dim_product(), n)
 
 
+def monthly_bought_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Product pairs whose orders together rise or fall from month to month."""
+    ensure_checkpoint_dir(spark)
+    return baskets.monthly_bought_together(_sales(spark, data_dir), _Model(spark, data_dir).dim_product(), n)
+
+
 def recommend_products(spark: SparkSession, data_dir: str, m: int = 5) -> DataFrame:
     """For every customer, products not bought yet that sell together with what they have."""
     return baskets.recommend_products(_identified(spark, data_dir), bought_together(spark, data_dir),

@@ -92,6 +92,7 @@ ORACLES: dict[str, str] = {
     "segment_country_top_products": measures.SEGMENT_COUNTRY_TOP_PRODUCTS_SQL,
     "dashboard_cube": cube.DASHBOARD_CUBE_SQL,
     "bought_together": baskets.BOUGHT_TOGETHER_SQL,
+    "monthly_bought_together": baskets.MONTHLY_BOUGHT_TOGETHER_SQL,
     "recommend_products": baskets.RECOMMEND_PRODUCTS_SQL,
     "segment_net_revenue_by_country": measures.SEGMENT_NET_REVENUE_BY_COUNTRY_SQL,
 }
