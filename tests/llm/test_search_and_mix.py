@@ -41,6 +41,16 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_queries_of_another_length_take_no_part(spark):
+    schema = "vec_id long, embedding array<double>"
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(1, 9)] + [(20, [1.0])], schema)
+    # Most queries have a length that few vectors have.
+    queries = spark.createDataFrame([(1, [1.0, 1.0])] + [(i, [1.0]) for i in range(20, 25)], schema)
+    found = neighbours.nearest_neighbours(vectors, queries, 3).collect()
+    assert [(r.query_id, r.vec_id) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 8), (1, 7), (1, 6)]
+    assert neighbours.nearest_neighbours(vectors, queries.where("vec_id > 1"), 3).collect() == []
+
+
 @pytest.mark.parametrize("spread", [0.05, 10])
 def test_neighbours_among_many_copies(spark, spread):
     rng = np.random.default_rng(2)
