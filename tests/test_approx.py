@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from tillroll.functions.ranking import with_rank
 from tillroll.operators import approx, cleaning, rfm
 from tillroll.plans import jobs
 
