@@ -112,12 +112,55 @@ def test_passages_around_a_common_phrase_are_all_matched(spark):
     texts = [" ".join(words(rng, 14) + phrase + words(rng, 14)) for _ in range(2000)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(5000 + i, t) for i, t in enumerate(texts[:1500])]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    # A copy starts and ends with its document, so short paragraphs at its rim can be left out.
     pairs = {(r.doc_id, r.first_doc_id) for r in found if r.removed}
     whole = {r.doc_id for r in found}
     assert all(a == b + 5000 for a, b in pairs)
     assert {d for d in whole if d < 5000} == {d - 5000 for d in whole if d >= 5000}
-    assert len(pairs) >= 0.6 * 1500
+    assert len(pairs) >= 0.98 * 1500
+
+
+def test_short_passages_are_found_whole_despite_a_changed_word(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(300):
+        passage = words(rng, 51)
+        changed = list(passage)
+        if i % 2:
+            changed[rng.randrange(51)] = "changed"
+        rows.append((i, " ".join(words(rng, 60) + passage + words(rng, 60))))
+        rows.append((1000 + i, " ".join(words(rng, 80) + changed + words(rng, 40))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [r for r in repeated_passages(docs, min_words=40).collect() if r.removed]
+    assert all(r.doc_id == r.first_doc_id + 1000 for r in found)
+    exact = [r for r in found if r.doc_id % 2 == 0]
+    assert len({r.doc_id for r in exact}) >= 0.97 * 150
+    assert len({r.doc_id for r in found}) >= 0.97 * 300
+    # A few words beyond the passage may go with a long paragraph; hardly any of its own are left.
+    assert all(r.begin_word >= 80 - 8 and r.end_word <= 131 + 8 for r in exact)
+    assert sum(r.end_word - r.begin_word for r in exact) >= 0.97 * 51 * 150
+
+
+def test_crowded_phrases_lose_no_near_copy(spark):
+    rng = random.Random(8)
+    phrase = "terms and conditions apply to this offer today".split()
+    texts = [phrase + words(rng, 32) for _ in range(400)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    rows += [(1000 + i, " ".join(t[:39] + ["altered"])) for i, t in enumerate(texts)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    copies = {(r.doc_id, r.first_doc_id) for r in found if r.removed and r.doc_id >= 1000}
+    assert len({d for d, first in copies if first == d - 1000}) >= 0.97 * 400
+
+
+def test_passages_of_odd_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert repeated_passages(none).count() == 0
+    line = " ".join(f"x{i}" for i in range(60))
+    rows = [(1, line, 5, "a"), (2, line, None, None), (3, None, 1, "b"), (4, " \n ", 1, "b"),
+            (5, "word " * 200_000, 1, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, begin int, content string")
+    found = {r.doc_id: r for r in repeated_passages(docs).collect() if r.doc_id < 5}
+    assert {d: (r.begin_word, r.end_word, r.first_doc_id, r.removed) for d, r in found.items()} == {
+        1: (0, 60, 1, False), 2: (0, 60, 1, True)}
 
 
 def test_benchmark_leaks_survive_edits(spark):

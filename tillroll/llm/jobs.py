@@ -87,9 +87,13 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licences.find_licences(_table(spark, folder, "documents"))
 
 
+#: Passages of fifty words count as copied text, even where an edit near an edge cuts some off.
+PASSAGE_WORDS = 40
+
+
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that repeat across documents, and which occurrences to remove."""
-    return passages.repeated_passages(_table(spark, folder, "documents"))
+    return passages.repeated_passages(_table(spark, folder, "documents"), min_words=PASSAGE_WORDS)
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
