@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.segments import segment_catalogue
 from tillroll.operators import (
-    alerts, approx, baskets, cleaning, cohorts, cube, geography, history, measures, model, product_names,
-    products, profiling, reach, repurchase, rfm, segment_reports)
+    alerts, approx, baskets, campaigns, cleaning, cohorts, cube, forecast, geography, history, measures, model,
+    product_names, products, profiling, reach, repurchase, rfm, segment_reports)
 from tillroll.plans import csv_report, deliveries, feed_merge, refresh, stored
 from tillroll.settings import dataset_dir, ensure_checkpoint_dir
 from tillroll.sources.tables import TableStore
@@ -345,6 +345,12 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.dashboard_cube(m.fact_sales(), m.fact_returns(), m.dim_customer())
 
 
+def campaign_pages(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The campaign page of every choice of segment, country and month."""
+    m = _Model(spark, data_dir)
+    return campaigns.campaign_pages(m.fact_sales(), m.fact_returns(), m.dim_customer(), m.dim_product(), n)
+
+
 def bought_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For every product, the products most often bought in the same order."""
     return baskets.bought_together(_sales(spark, data_dir), _Model(spark, data_dir).dim_product(), n)
@@ -672,6 +678,11 @@ def repurchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return repurchase.repurchase_scores(_identified(spark, data_dir))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units each product will sell in each of the next four weeks, with a back-test on the latest four."""
+    return forecast.demand_forecast(_sales(spark, data_dir))
+
+
 def segment_migration(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Customers moving between segments from a cut-off date to the latest data."""
     return history.segment_migration(_identified(spark, data_dir), cutoff)

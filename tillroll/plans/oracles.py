@@ -10,8 +10,8 @@ from tillroll.plans import feed_merge
 from tillroll.sources import feed, retail_log
 from tillroll.streaming import arrivals
 from tillroll.operators import (
-    baskets, cleaning, cohorts, cube, geography, history, measures, model, product_names, products, profiling, rfm,
-    segment_reports)
+    baskets, campaigns, cleaning, cohorts, cube, geography, history, measures, model, product_names, products,
+    profiling, rfm, segment_reports)
 
 ORACLES: dict[str, str] = {
     "clean_retail": cleaning.CLEAN_RETAIL_SQL,
@@ -90,6 +90,7 @@ ORACLES: dict[str, str] = {
     "unit_price_summary": profiling.UNIT_PRICE_SUMMARY_SQL,
     "order_value_summary": profiling.ORDER_VALUE_SUMMARY_SQL,
     "segment_country_top_products": measures.SEGMENT_COUNTRY_TOP_PRODUCTS_SQL,
+    "campaign_pages": campaigns.CAMPAIGN_PAGES_SQL,
     "dashboard_cube": cube.DASHBOARD_CUBE_SQL,
     "bought_together": baskets.BOUGHT_TOGETHER_SQL,
     "monthly_bought_together": baskets.MONTHLY_BOUGHT_TOGETHER_SQL,
