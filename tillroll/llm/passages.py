@@ -4,7 +4,7 @@ Texts are cut into paragraphs of about eleven words at places that the words the
 so a copied passage is cut alike in every document, whatever surrounds it. Paragraphs meet by the
 MinHash of their five-word shingles and are verified by exact Jaccard similarity; what is linked
 forms components, and each component keeps its first occurrence. A band holds one MinHash value,
-which two paragraphs share as often as they are similar: at 0.8, three bands find 99 % of pairs.
+which two paragraphs share as often as they are similar: at 0.8, two bands find 96 % of pairs.
 
 A match is then followed word by word to both sides, across single changed words too, so that the
 words between a passage's edge and its first common cut count, and one matching paragraph is
@@ -30,7 +30,7 @@ REACH = 5            # a cut is the smallest word hash of so many words to eithe
 LONGEST = 64         # words in a paragraph
 #: Words that a repeated stretch must have; shorter ones are everyday phrases.
 MIN_WORDS = 25
-BANDS = 3
+BANDS = 2
 #: Words to either side of a paragraph that a match can grow by.
 AROUND = 24
 #: Distinct paragraphs that a bucket compares with each other. Larger buckets gather around common
