@@ -35,6 +35,14 @@ def test_distinct_counts_are_split_for_hot_customers(spark):
     assert "hashpartitioning(CustomerID" in plan and "InvoiceNo" in plan
 
 
+def test_lines_are_not_merged_before_they_are_shuffled(spark):
+    from tillroll.operators import cleaning
+
+    plan = plan_text(cleaning.dedupe_lines(jobs.raw_lines(spark, data_dir("sf0.001"))))
+    # A merge of all columns below the exchange would hold every line of a file in memory.
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 JOBS_WITH_JOINS = [
     "segment_by_country", "product_affinity", "dim_customer", "net_revenue_by_country",
     "segment_profiles", "campaign_brief", "segment_top_products", "kpi_month_over_month",

@@ -23,10 +23,10 @@ RETURN = "Return"
 def dedupe_lines(raw: DataFrame) -> DataFrame:
     """One copy of every group of lines equal on all eight columns.
 
-    Hash aggregation on all columns spreads the work evenly, with a map-side
-    partial de-duplication before the shuffle.
+    The lines of an invoice are brought together first: they share most of their values, so they
+    shuffle and are stored in less space, and no task has to remember all lines of a large file.
     """
-    return raw.select(*LOG_COLUMNS).dropDuplicates()
+    return raw.select(*LOG_COLUMNS).repartition("InvoiceNo").dropDuplicates()
 
 
 def normalise_keys(df: DataFrame) -> DataFrame:

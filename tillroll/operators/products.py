@@ -9,23 +9,24 @@ from tillroll.functions.columns import SERVICE_CODES, line_value, round_decimal_
 from tillroll.functions.segments import SEGMENTS
 from tillroll.operators.cleaning import CLEAN_RETAIL_SQL
 from tillroll.operators.rfm import CUSTOMER_SEGMENTATION_SQL
+from tillroll.settings import ensure_checkpoint_dir
 
 
 #: An account with more than this share of all orders is large; so there are at most a thousand.
 LARGE_ACCOUNT = 0.001
 
 
-def with_segments(orders: DataFrame, rfm: DataFrame) -> DataFrame:
-    """Joins rows that have a CustomerID and an InvoiceNo with the Segment of scored customers.
+def with_segments(orders: DataFrame, rfm: DataFrame, spread_by: str = "InvoiceNo") -> DataFrame:
+    """Joins rows that have a CustomerID with the Segment of scored customers.
 
-    Rows of large accounts get theirs from a broadcast table of these few accounts. In the join of
-    all others they are spread by invoice over keys that match nothing, so no task gets them all.
+    Rows of large accounts get theirs from a broadcast table of these few accounts. In the join of all
+    others they are spread by ``spread_by`` over keys that match nothing, so no task gets them all.
     """
     scores = rfm.select("CustomerID", "Segment", "Frequency")
     total = scores.agg(F.sum("Frequency")).first()[0] or 0
     large = scores.where(F.col("Frequency") > LARGE_ACCOUNT * total).select(
         "CustomerID", F.col("Segment").alias("_large"))
-    spread = F.when(F.col("_large").isNull(), "").otherwise(F.col("InvoiceNo"))
+    spread = F.when(F.col("_large").isNull(), "").otherwise(F.col(spread_by))
     return (orders.join(F.broadcast(large), "CustomerID", "left").withColumn("_spread", spread)
             .join(scores.select("CustomerID", "Segment", F.lit("").alias("_spread")), ["CustomerID", "_spread"], "left")
             .withColumn("Segment", F.coalesce("_large", "Segment")).where("Segment IS NOT NULL")
@@ -36,28 +37,31 @@ def product_affinity(identified_sales: DataFrame, rfm: DataFrame, top_n: int = 1
     """Per segment, the ``top_n`` (StockCode, Description) groups by revenue.
 
     Service codes and lines without a description are left out; gift cards
-    stay. Lines are summed per (customer, product, invoice) before the join
-    with the customer table. Ranking uses the exact revenue (ties to code, then
+    stay. Lines are summed per (customer, product) before the join with the
+    customer table. Ranking uses the exact revenue (ties to code, then
     description); the kept revenue is then rounded half to even to 2 decimals.
-    Spark evaluates the per-segment limit before the final shuffle.
+    Orders and customers are counted for the top products alone.
     """
+    ensure_checkpoint_dir(identified_sales.sparkSession)
+    group = ["Segment", "StockCode", "Description"]
     lines = identified_sales.filter(
         F.col("Description").isNotNull() & ~F.col("StockCode").isin(SERVICE_CODES)
     )
-    per_invoice = lines.groupBy("CustomerID", "StockCode", "Description", "InvoiceNo").agg(
+    bought = lines.groupBy("CustomerID", "StockCode", "Description").agg(
         F.sum(line_value()).alias("_value"), F.sum("Quantity").alias("_qty")
     )
-    groups = with_segments(per_invoice, rfm).groupBy("Segment", "StockCode", "Description").agg(
-        F.sum("_value").alias("_revenue"),
-        F.sum("_qty").cast("long").alias("Quantity"),
-        F.count_distinct("InvoiceNo").alias("Orders"),
-        F.count_distinct("CustomerID").alias("Customers"),
-    )
+    groups = with_segments(bought, rfm, "StockCode").groupBy(*group).agg(
+        F.sum("_value").alias("_revenue"), F.sum("_qty").cast("long").alias("Quantity"))
     w = Window.partitionBy("Segment").orderBy(
         F.col("_revenue").desc(), F.col("StockCode").asc(), F.col("Description").asc()
     )
-    top = groups.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= top_n)
-    return top.select(
+    # At most top_n rows for each segment.
+    top = groups.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= top_n).checkpoint()
+    kept = F.broadcast(top.select("StockCode", "Description").distinct())
+    orders = lines.join(kept, ["StockCode", "Description"]).select("CustomerID", *group[1:], "InvoiceNo").distinct()
+    counts = with_segments(orders, rfm).groupBy(*group).agg(
+        F.count_distinct("InvoiceNo").alias("Orders"), F.count_distinct("CustomerID").alias("Customers"))
+    return top.join(counts, group).select(
         "Segment", "StockCode", "Description",
         round_decimal_even(F.col("_revenue"), 2).alias("Revenue"),
         "Quantity", "Orders", "Customers",
