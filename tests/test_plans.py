@@ -43,6 +43,16 @@ def test_lines_are_not_merged_before_they_are_shuffled(spark):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_pairs_are_counted_where_they_are_made(spark):
+    from tillroll.operators import baskets
+
+    rows = [(str(i), code, 1) for i in range(9) for code in "ABCD"[i % 3:]]
+    orders = spark.createDataFrame(rows, "InvoiceNo string, StockCode string, Month int")
+    products = baskets._numbered_products(orders)
+    plan = plan_text(baskets._pair_counts(orders, products, "Month"))
+    assert plan.count("Exchange") == 1 and "Generate" in plan[:plan.index("Exchange")]
+
+
 JOBS_WITH_JOINS = [
     "segment_by_country", "product_affinity", "dim_customer", "net_revenue_by_country",
     "segment_profiles", "campaign_brief", "segment_top_products", "kpi_month_over_month",

@@ -68,7 +68,8 @@ def campaign_pages(fact_sales: DataFrame, fact_returns: DataFrame, dim_customer:
     things = rows.select(*CHOICE, "StockCode", F.inline(counted))
     all_codes = _choices(things.drop("StockCode").distinct()).withColumn("StockCode", F.lit(None).cast("string"))
     each = _choices(things.distinct())
-    sellers = top.select(*CHOICE, "StockCode")
+    # Few rows for each selection, however many lines there are; lines of other products aren't shuffled.
+    sellers = F.broadcast(top.select(*CHOICE, "StockCode"))
     each = each.join(sellers, _same(each, sellers, *CHOICE, "StockCode"), "left_semi")
     ids = all_codes.unionByName(each).groupBy(*CHOICE, "StockCode", "kind", "id").agg(
         *[F.max(c).alias(c) for c in PROFILE])
