@@ -53,6 +53,11 @@ def test_pairs_are_counted_where_they_are_made(spark):
     assert plan.count("Exchange") == 1 and "Generate" in plan[:plan.index("Exchange")]
 
 
+def test_lines_without_a_return_are_left_out_before_matching(spark):
+    plan = plan_text(jobs.match_returns_to_sales(spark, data_dir("sf0.001")))
+    assert "LeftSemi" in plan[plan.index("Window"):]
+
+
 JOBS_WITH_JOINS = [
     "segment_by_country", "product_affinity", "dim_customer", "net_revenue_by_country",
     "segment_profiles", "campaign_brief", "segment_top_products", "kpi_month_over_month",

@@ -131,7 +131,13 @@ def match_returns_to_sales(clean: DataFrame) -> DataFrame:
     meets, wherever a purchase or a return begins, the two that hold the next units.
     """
     key = ["CustomerID", "StockCode"]
-    entries = clean.filter(F.col("CustomerID").isNotNull()).groupBy(
+    known = clean.filter(F.col("CustomerID").isNotNull())
+    returned = known.filter(F.col("TransactionType") != SALE).select(
+        F.col("CustomerID").alias("_customer"), F.col("StockCode").alias("_code")).distinct()
+    # Most products are never returned by their buyer; their lines take no part in what follows.
+    concerned = known.join(returned.hint("shuffle_hash"), (F.col("CustomerID") == F.col("_customer"))
+                           & F.col("StockCode").eqNullSafe(F.col("_code")), "left_semi")
+    entries = concerned.groupBy(
         *key, "TransactionType", "InvoiceNo", "InvoiceDate").agg(F.sum(F.abs("Quantity")).alias("_units"))
     sale = F.col("TransactionType") == SALE
     # A purchase at the very time of a return comes before it.
