@@ -58,6 +58,12 @@ def test_lines_without_a_return_are_left_out_before_matching(spark):
     assert "LeftSemi" in plan[plan.index("Window"):]
 
 
+def test_campaign_pages_shuffle_lines_of_best_sellers_only(spark):
+    plan = plan_text(jobs.campaign_pages(spark, data_dir("sf0.001")))
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
+
+
 JOBS_WITH_JOINS = [
     "segment_by_country", "product_affinity", "dim_customer", "net_revenue_by_country",
     "segment_profiles", "campaign_brief", "segment_top_products", "kpi_month_over_month",

@@ -56,7 +56,9 @@ def campaign_pages(fact_sales: DataFrame, fact_returns: DataFrame, dim_customer:
     best = Window.partitionBy(*CHOICE).orderBy(F.col("_gross").desc(), "StockCode")
     top = (codes.filter("_gross is not null").withColumn("Rank", F.row_number().over(best))
            .filter(F.col("Rank") <= n))
-    whole = codes.groupBy(*CHOICE).agg(*[F.sum(c).alias(c) for c in sums]).withColumn("Rank", F.lit(0))
+    # Summed over products first, so that few rows are repeated for each selection.
+    whole = _choices(finest.groupBy(*CHOICE).agg(*[F.sum(c).alias(c) for c in sums])).groupBy(*CHOICE).agg(
+        *[F.sum(c).alias(c) for c in sums]).withColumn("Rank", F.lit(0))
     pages = whole.unionByName(top, allowMissingColumns=True)
 
     # What is counted: each invoice, and the customer of a sale with their scores.
