@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 from collections import Counter
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fixture_lines import ROWS, UK, fixture_log, ts
 from tillroll.functions.columns import strip_space
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, quality
 from tillroll.operators.differences import row_changes
 from tillroll.plans import csv_report, deliveries, refresh
 from tillroll.schemas import CLEAN_SCHEMA, EXPORT_TABLES, FEED_SCHEMA, LOG_COLUMNS
@@ -51,6 +52,19 @@ def test_changes_count_repeated_rows(spark):
     assert tuple(row_changes(old.where("false"), old.where("false")).first()) == (0, 0, 0, 0)
 
 
+def test_differences_shuffle_keys_instead_of_texts(spark):
+    table = spark.range(9).withColumn("text", F.repeat(F.lit("x"), 1000))
+    plan = row_changes(table, table)._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert len(keys) == 1 and "text" not in keys[0]
+
+
+def test_row_bounds_follow_the_distinct_lines(spark):
+    log = fixture_log(spark)
+    rows = len({tuple(r) for r in log.collect()})
+    assert quality.default_row_bounds(log.union(log)) == (math.ceil(rows * 0.95), rows)
+
+
 def test_round_trip_check_finds_a_changed_value(spark):
     codes = spark.createDataFrame([("A", "x "), ("B", "y")], "Segment string, Description string")
     trimmed = codes.withColumn("Description", strip_space(F.col("Description")))

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_keys(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of all columns, nulls included: equal for equal rows.
+
+    Among a trillion different rows, the chance that any two share both is below one in a hundred trillion.
+    """
+    values = [F.col(c) for c in df.columns] + [F.col(c).isNull() for c in df.columns]
+    return [F.xxhash64(*values).alias("_key"), F.xxhash64(F.lit(1), *values).alias("_key2")]
+
+
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: RowsBefore, RowsAfter, and how many rows were Added and Removed.
 
     Both tables have the same columns. Rows are equal if all columns are, nulls equal too. Copies
-    of a row count one by one, so RowsAfter = RowsBefore + Added - Removed. Equal rows are counted
-    before the shuffle and meet in one group, so neither table is sorted or joined.
+    of a row count one by one, so RowsAfter = RowsBefore + Added - Removed. Only the keys of rows are
+    shuffled, and equal ones meet in one group, so neither table is sorted or joined.
     """
-    names = before.columns
-    both = (before.select("*", F.lit(1).alias("_before"), F.lit(0).alias("_after"))
-            .unionByName(after.select(*names, F.lit(0).alias("_before"), F.lit(1).alias("_after"))))
-    counts = both.groupBy(*names).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    after = after.select(*before.columns)
+    both = (before.select(*row_keys(before), F.lit(1).alias("_before"), F.lit(0).alias("_after"))
+            .unionByName(after.select(*row_keys(after), F.lit(0).alias("_before"), F.lit(1).alias("_after"))))
+    counts = both.groupBy("_key", "_key2").agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
     more = F.col("_after") - F.col("_before")
 
     def total(number):

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import SALE_INVOICE
 from tillroll.functions.segments import SEGMENTS
-from tillroll.operators.cleaning import dedupe_lines
+from tillroll.operators.differences import row_keys
 from tillroll.operators.rfm import RFM_COLUMNS
-from tillroll.schemas import CLEAN_SCHEMA
+from tillroll.schemas import CLEAN_SCHEMA, LOG_COLUMNS
 
 #: Share of the log's distinct rows that cleaning may leave.
 KEPT_SHARE = (0.95, 1.0)
@@ -51,7 +51,8 @@ def _violations(df: DataFrame, **conds: Column) -> dict[str, int]:
 
 def default_row_bounds(raw: DataFrame) -> tuple[int, int]:
     """Bounds on the clean table's rows that follow the size of the log."""
-    rows = dedupe_lines(raw).count()
+    lines = raw.select(*LOG_COLUMNS)
+    rows = lines.select(*row_keys(lines)).distinct().count()
     return math.ceil(rows * KEPT_SHARE[0]), math.floor(rows * KEPT_SHARE[1])
 
 
