@@ -43,6 +43,17 @@ def test_lines_are_not_merged_before_they_are_shuffled(spark):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_tasks_compare_about_as_many_lines_of_a_longer_log(spark, monkeypatch):
+    from tillroll.operators import cleaning
+
+    monkeypatch.setattr(cleaning, "LINES", 100)
+    lines = jobs.raw_lines(spark, data_dir("sf0.001"))
+    twice = lines.unionByName(lines)
+    for log in (lines, twice):
+        assert cleaning.dedupe_lines(log).rdd.getNumPartitions() == 1 + log.count() // 100
+    assert cleaning.dedupe_lines(twice).count() == lines.distinct().count()
+
+
 def test_pairs_are_counted_where_they_are_made(spark):
     from tillroll.operators import baskets
 

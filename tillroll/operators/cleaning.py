@@ -18,15 +18,18 @@ from tillroll.schemas import LOG_COLUMNS
 
 SALE = "Sale"
 RETURN = "Return"
+#: Lines that one task compares.
+LINES = 500_000
 
 
 def dedupe_lines(raw: DataFrame) -> DataFrame:
     """One copy of every group of lines equal on all eight columns.
 
     The lines of an invoice are brought together first: they share most of their values, so they
-    shuffle and are stored in less space, and no task has to remember all lines of a large file.
+    shuffle and are stored in less space. The longer the log, the more tasks share it, so that each
+    remembers about as many lines.
     """
-    return raw.select(*LOG_COLUMNS).repartition("InvoiceNo").dropDuplicates()
+    return raw.select(*LOG_COLUMNS).repartition(1 + raw.count() // LINES, "InvoiceNo").dropDuplicates()
 
 
 def normalise_keys(df: DataFrame) -> DataFrame:
