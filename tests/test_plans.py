@@ -47,11 +47,26 @@ def test_tasks_compare_about_as_many_lines_of_a_longer_log(spark, monkeypatch):
     from tillroll.operators import cleaning
 
     monkeypatch.setattr(cleaning, "LINES", 100)
-    lines = jobs.raw_lines(spark, data_dir("sf0.001"))
+    lines = spark.range(250).selectExpr(
+        "CAST(id % 40 AS string) AS InvoiceNo", "CAST(id AS string) AS StockCode", "'CUP' AS Description",
+        "1 AS Quantity", "NULL AS InvoiceDate", "2 AS UnitPrice", "id AS CustomerID", "NULL AS Country")
     twice = lines.unionByName(lines)
-    for log in (lines, twice):
-        assert cleaning.dedupe_lines(log).rdd.getNumPartitions() == 1 + log.count() // 100
-    assert cleaning.dedupe_lines(twice).count() == lines.distinct().count()
+    assert cleaning.dedupe_lines(lines).rdd.getNumPartitions() == 3
+    assert cleaning.dedupe_lines(twice).rdd.getNumPartitions() == 6
+    assert cleaning.dedupe_lines(twice).count() == 250
+
+
+def test_customers_are_not_shuffled_once_for_each_delivery(spark):
+    from tillroll.operators import alerts
+
+    sales = spark.createDataFrame(
+        [(c, f"{c}{b}", "2024-01-01", 1, 1, b) for c in range(1, 8) for b in range(1, 4) if (c + b) % 3],
+        "CustomerID long, InvoiceNo string, day string, Quantity long, UnitPrice int, FirstBatchId long").selectExpr(
+        "CustomerID", "InvoiceNo", "CAST(day AS timestamp_ntz) AS InvoiceDate", "Quantity",
+        "CAST(UnitPrice AS decimal(18,4)) AS UnitPrice", "FirstBatchId")
+    metrics = alerts.metrics_after_deliveries(sales.where("false").drop("FirstBatchId"), sales)
+    plan = plan_text(alerts.segment_alerts(metrics))
+    assert "hashpartitioning" not in plan[:plan.index("Generate")]
 
 
 def test_pairs_are_counted_where_they_are_made(spark):
