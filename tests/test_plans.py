@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from conftest import data_dir
 from tillroll.plans import jobs
 
@@ -56,6 +58,33 @@ def test_tasks_compare_about_as_many_lines_of_a_longer_log(spark, monkeypatch):
     assert cleaning.dedupe_lines(twice).count() == 250
 
 
+def test_dashboard_cube_shuffles_no_ids_by_selection(spark, monkeypatch):
+    from tillroll.operators import cube
+
+    monkeypatch.setattr(cube, "ROWS", 5)
+    # Some invoices go on over an hour, a day or a month, or belong to two customers.
+    rows = [(f"{i % 17}", "A", i % 5 + 1, 20240130 + i % 2 if i % 3 else 20240201, 9 + i % 4, 1, 2.5) for i in range(40)]
+    sales = spark.createDataFrame(
+        rows, "InvoiceNo string, StockCode string, CustomerID long, DateKey int, Hour int, Quantity long, Revenue double")
+    people = {c: (f"S{c % 2}", f"C{c % 3}", c) for c in range(1, 6)}
+    found = cube.dashboard_cube(sales, sales.where("false"), spark.createDataFrame(
+        [(c, *person) for c, person in people.items()], "CustomerID long, Segment string, Country string, Recency long"))
+    expected = {}
+    for invoice, _, customer, day, hour, _, _ in rows:
+        segment, country, _ = people[customer]
+        for key in itertools.product((segment, "All"), (country, "All"), (day // 100, 0),
+                                     (("total", 0), ("hour", hour), ("day", day))):
+            orders, customers = expected.setdefault(key, (set(), set()))
+            orders.add(invoice)
+            customers.add(customer)
+    assert {(r.Segment, r.Country, r.MonthYearKey, (r.Chart, r.Item)): (r.Orders, r.Customers, r.AvgRecency)
+            for r in found.collect()} == {
+        key: (len(orders), len(customers), sum(customers) / len(customers))
+        for key, (orders, customers) in expected.items()}
+    by_chart = [line for line in plan_text(found).splitlines() if "hashpartitioning" in line and "Chart" in line]
+    assert by_chart and not any(" id#" in line for line in by_chart)
+
+
 def test_customers_are_not_shuffled_once_for_each_delivery(spark):
     from tillroll.operators import alerts
 

@@ -2,24 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.measures import GUEST, UNKNOWN, _money, _tagged_facts
 from tillroll.operators.model import DIM_CUSTOMER_SQL, FACT_RETURNS_SQL, FACT_SALES_SQL
+from tillroll.settings import ensure_checkpoint_dir
 
+#: Invoices and customers that one task adds up.
+ROWS = 100_000
 SELECTION = ["Segment", "Country", "MonthYearKey", "Chart", "Item"]
 
 
+def _selections() -> list[Column]:
+    """The selections of a row, each with ``first``: whether no earlier row of its kind and id is in it."""
+    def month(day: Column) -> Column:
+        return F.floor(day / 100).cast("int")
+
+    day, found = F.col("DateKey"), []
+    for segment, country in itertools.product((True, False), repeat=2):
+        same = ["kind", "id"] + ["Segment"] * segment + ["Country"] * country
+        before = F.lag(day).over(Window.partitionBy(*same).orderBy("DateKey", "Hour"))
+        same_hour = F.lag(day).over(Window.partitionBy(*same, "Hour").orderBy("DateKey"))
+        for chart, item, last in (("total", F.lit(0), before), ("hour", F.col("Hour"), same_hour), ("day", day, before)):
+            for one_month in (True, False):
+                first = last.isNull()
+                if chart == "day":
+                    first = first | (last != day)
+                elif one_month:
+                    first = first | (month(last) != month(day))
+                found.append(F.struct(
+                    (F.col("Segment") if segment else F.lit("All")).alias("Segment"),
+                    (F.col("Country") if country else F.lit("All")).alias("Country"),
+                    (month(day) if one_month else F.lit(0)).alias("MonthYearKey"),
+                    F.lit(chart).alias("Chart"), item.cast("int").alias("Item"), first.alias("first")))
+    return found
+
+
 def dashboard_cube(fact_sales: DataFrame, fact_returns: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """One total row, and one per hour and day, for each selection with fact lines.
 
     A selection is one segment or ``All``, one country or ``All``, and one month
     or 0 for all. Lines are summed per invoice first. Each invoice then counts
     once as an order or return and once for its customer in every selection it
-    belongs to; ids are merged before they are counted, so no selection's ids
-    have to fit in one task.
+    belongs to: at the first of its rows there. So rows are added up by selection
+    where they are, and no table of ids by selection is ever held or shuffled.
     """
+    ensure_checkpoint_dir(fact_sales.sparkSession)
     sale = F.col("_sale")
     per_invoice = _tagged_facts(fact_sales, fact_returns).groupBy(
         "CustomerID", "InvoiceNo", "DateKey", "Hour", "_sale").agg(F.sum(_money()).alias("_value"))
@@ -27,38 +58,33 @@ def dashboard_cube(fact_sales: DataFrame, fact_returns: DataFrame, dim_customer:
         dim_customer.select("CustomerID", "Segment", "Country", "Recency"), "CustomerID")
     guests = per_invoice.filter(F.col("CustomerID") == GUEST).select(
         "*", F.lit(UNKNOWN).alias("Segment"), F.lit(UNKNOWN).alias("Country"))
-    rows = known.unionByName(guests, allowMissingColumns=True)
+    place = ["Segment", "Country", "DateKey", "Hour"]
     # What is counted: the invoice with its value, and the customer of a sale.
-    invoice = F.struct(F.when(sale, "order").otherwise("return").alias("kind"), F.col("InvoiceNo").alias("id"),
-                       F.col("_value").alias("value"), F.lit(None).cast("double").alias("recency"))
-    customer = F.struct(F.lit("customer").alias("kind"), F.col("CustomerID").cast("string").alias("id"),
-                        F.lit(None).cast("decimal(38,2)").alias("value"),
-                        F.col("Recency").cast("double").alias("recency"))
-    counted = F.when(sale & (F.col("CustomerID") != GUEST), F.array(invoice, customer)).otherwise(F.array(invoice))
-    charts = F.array(*[F.struct(F.lit(name).alias("Chart"), item.cast("int").alias("Item")) for name, item in (
-        ("total", F.lit(0)), ("hour", F.col("Hour")), ("day", F.col("DateKey")))])
-    month = F.floor(F.col("DateKey") / 100).cast("int")
-    rows = rows.select("Segment", "Country", month.alias("_month"), charts.alias("_charts"),
-                       F.explode(counted).alias("_c"))
-    for column, choices in (("Segment", F.array("Segment", F.lit("All"))),
-                            ("Country", F.array("Country", F.lit("All"))),
-                            ("MonthYearKey", F.array("_month", F.lit(0))), ("_chart", F.col("_charts"))):
-        rows = rows.withColumn(column, F.explode(choices))
-    ids = rows.select("Segment", "Country", "MonthYearKey", "_chart.*", "_c.*").groupBy(*SELECTION, "kind", "id").agg(
-        F.sum("value").alias("value"), F.max("recency").alias("recency"))
+    invoices = known.unionByName(guests, allowMissingColumns=True).select(
+        F.when(sale, "order").otherwise("return").alias("kind"), F.col("InvoiceNo").alias("id"), *place,
+        F.col("_value").alias("value"))
+    customers = known.filter(sale).groupBy("CustomerID", *place).agg(
+        F.max("Recency").cast("double").alias("recency")).select(
+        F.lit("customer").alias("kind"), F.col("CustomerID").cast("string").alias("id"), *place, "recency")
+    counted = invoices.unionByName(customers, allowMissingColumns=True).checkpoint()
+    rows = counted.repartition(1 + counted.count() // ROWS, "kind", "id").select("kind", "value", "recency", F.array(*_selections()).alias("_in")).select(
+        "kind", "value", "recency", F.inline("_in"))
 
     def of(kind: str, value: str):
         return F.when(F.col("kind") == kind, F.col(value))
 
+    def number(kind: str):
+        return F.count_if((F.col("kind") == kind) & F.col("first"))
+
     gross = F.coalesce(F.sum(of("order", "value")), F.lit(0))
-    cube = ids.groupBy(*SELECTION).agg(
+    cube = rows.groupBy(*SELECTION).agg(
         gross.cast("double").alias("GrossRevenue"),
         (gross - F.coalesce(F.sum(of("return", "value")), F.lit(0))).cast("double").alias("NetRevenue"),
-        F.count(of("order", "id")).alias("Orders"), F.count(of("return", "id")).alias("Returns"),
-        F.count(of("customer", "id")).alias("Customers"), F.avg(of("customer", "recency")).alias("AvgRecency"))
+        number("order").alias("Orders"), number("return").alias("Returns"), number("customer").alias("Customers"),
+        F.avg(F.when(F.col("first"), of("customer", "recency"))).alias("AvgRecency"))
     months = Window.partitionBy("Segment", "Country", "Chart", "Item").orderBy("MonthYearKey")
-    number = F.floor(F.col("MonthYearKey") / 100) * 12 + F.col("MonthYearKey") % 100
-    follows = (F.col("Chart") == "total") & (F.col("MonthYearKey") > 0) & (number - F.lag(number).over(months) == 1)
+    count = F.floor(F.col("MonthYearKey") / 100) * 12 + F.col("MonthYearKey") % 100
+    follows = (F.col("Chart") == "total") & (F.col("MonthYearKey") > 0) & (count - F.lag(count).over(months) == 1)
 
     def change(name: str):
         before = F.lag(name).over(months)
