@@ -52,6 +52,16 @@ def test_changes_count_repeated_rows(spark):
     assert tuple(row_changes(old.where("false"), old.where("false")).first()) == (0, 0, 0, 0)
 
 
+def test_only_orders_that_differ_are_compared_line_by_line(spark):
+    old = spark.range(90).selectExpr("id % 9 AS k", "id AS n")
+    # Order 3 loses a line and gets another, order 4 gets a copy of a line, and order 9 is new.
+    new = old.where("n != 3").union(spark.createDataFrame([(3, 100), (4, 4), (9, 1), (9, 1)], "k long, n long"))
+    found = row_changes(old, new)
+    assert tuple(found.first()) == (90, 93, 4, 1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("hashpartitioning(_key"):]
+
+
 def test_differences_shuffle_keys_instead_of_texts(spark):
     table = spark.range(9).withColumn("text", F.repeat(F.lit("x"), 1000))
     plan = row_changes(table, table)._jdf.queryExecution().executedPlan().toString()
