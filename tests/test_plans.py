@@ -108,6 +108,15 @@ def test_pairs_are_counted_where_they_are_made(spark):
     assert plan.count("Exchange") == 1 and "Generate" in plan[:plan.index("Exchange")]
 
 
+def test_pairs_are_not_hashed_row_by_row(spark):
+    from tillroll.operators import baskets
+
+    rows = [(str(i), code) for i in range(9) for code in "ABCD"[i % 3:]]
+    orders = spark.createDataFrame(rows, "InvoiceNo string, StockCode string")
+    plan = plan_text(baskets._pair_counts(orders, baskets._numbered_products(orders)))
+    assert "Aggregate" not in plan[:plan.index("Exchange")]
+
+
 def test_lines_without_a_return_are_left_out_before_matching(spark):
     plan = plan_text(jobs.match_returns_to_sales(spark, data_dir("sf0.001")))
     assert "LeftSemi" in plan[plan.index("Window"):]
