@@ -117,6 +117,23 @@ def test_pairs_are_not_hashed_row_by_row(spark):
     assert "Aggregate" not in plan[:plan.index("Exchange")]
 
 
+def test_listings_are_dealt_out_by_customer_once(spark):
+    from tillroll.operators import baskets
+
+    bought = spark.createDataFrame(
+        [(1, "A"), (1, "B"), (1, "A"), (2, "C"), (3, "D")], "CustomerID long, StockCode string")
+    partners = spark.createDataFrame(
+        [("A", "B", 9), ("A", "C", 2), ("B", "C", 3), ("A", "E", 4), ("B", "F", 4), ("C", "D", 1)],
+        "StockCode string, PartnerCode string, OrdersTogether long")
+    found = baskets.recommend_products(
+        bought, partners, bought.selectExpr("CustomerID", "'Lost' AS Segment").distinct(),
+        bought.selectExpr("StockCode", "'CUP' AS Description").distinct(), 2)
+    assert sorted((r.CustomerID, r.Rank, r.StockCode, r.Description, r.Votes) for r in found.collect()) == [
+        (1, 1, "C", "CUP", 2), (1, 2, "E", None, 1), (2, 1, "D", "CUP", 1)]
+    plan = plan_text(found)
+    assert "LeftAnti" not in plan and "Generate" in plan[:plan.index("REPARTITION_BY_NUM")]
+
+
 def test_lines_without_a_return_are_left_out_before_matching(spark):
     plan = plan_text(jobs.match_returns_to_sales(spark, data_dir("sf0.001")))
     assert "LeftSemi" in plan[plan.index("Window"):]
